@@ -1,0 +1,24 @@
+"""Quoting of values and names inside Spark SQL expressions."""
+
+from collections.abc import Iterable
+
+
+def literal(text: str) -> str:
+    """A SQL string literal that stands for exactly ``text``, safe from variable substitution."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """Comma-separated string literals, as ``IN (...)`` and ``array(...)`` take them."""
+    return ", ".join(map(literal, texts))
+
+
+def identifier(name: str) -> str:
+    """A column name that is safe in SQL whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def identifiers(names: Iterable[str]) -> str:
+    """Comma-separated column names."""
+    return ", ".join(map(identifier, names))
