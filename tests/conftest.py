@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.made_up import awkward_tables, write_snapshot
 from tillworks.session import build_session, configured
 from tillworks.sources.store import Store
 
@@ -32,6 +33,11 @@ def snapshots() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_snapshot(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -73,7 +73,6 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
         Store(spark, options.store),
         Datasets(options.customers, options.products, options.transactions),
         options.time,
-        multiline=not options.single_line_records,
         keep_rejects=options.keep_rejects,
     )
     _show(report.sort(report.dataset == "overall", "dataset"))
@@ -155,11 +154,6 @@ def _parser() -> argparse.ArgumentParser:
     for dataset in Datasets._fields:
         load.add_argument(dataset, help="CSV file or folder")
     load.add_argument("--keep-rejects", action="store_true", help="quarantine the dropped rows")
-    load.add_argument(
-        "--single-line-records",
-        action="store_true",
-        help="no field holds a line break, so large files may be split",
-    )
 
     command(_merge, store, time).add_argument("uploads", help="Parquet table of uploaded files")
     command(_revenue, store, time).add_argument("--sql", action="store_true", help="use the script")

@@ -137,6 +137,7 @@ def _normalised(raw_customers: DataFrame) -> DataFrame:
         "nullif(array_join(words, ''), '') AS spelling",
         f"nullif(regexp_extract({personal}, {address}, 1), '') AS mailbox",
         f"nullif(regexp_extract({personal}, {address}, 2), '') AS domain",
+        "regexp_replace(mailbox, '[^0-9]', '') AS number",
     )
 
 
@@ -151,9 +152,10 @@ def _blocks(records: DataFrame) -> DataFrame:
         key = f"xxhash64('{field}', {shortened}, {exact})"
         return f"transform(sequence(1, length({field}) + 1), place -> {key})"
 
-    keys = f"""concat({with_typo_in("mailbox", "domain")},
+    keys = f"""concat({with_typo_in("letters", "number, domain")},
                       coalesce({with_typo_in("spelling", "mailbox")}, array()))"""
     with_address = records.where("mailbox IS NOT NULL")
+    with_address = with_address.selectExpr("*", "regexp_replace(mailbox, '[0-9]', '') AS letters")
     return with_address.selectExpr("row_no", f"explode(array_distinct({keys})) AS block")
 
 
@@ -169,13 +171,21 @@ def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
 
 
 def _agreement() -> list[str]:
-    """Names are also close if one has all words of the other, as with a nickname or a comma."""
-    common_words = "size(array_intersect(record_a.words, record_b.words))"
-    same_words = f"{common_words} >= greatest(2, least(size(record_a.words), size(record_b.words)))"
+    """Each field's outcome for a pair: ``same``, ``close`` or ``different``, null if one lacks it.
+
+    Names are also close if one has all words of the other, as with a nickname or a comma. Mailboxes
+    with different numbers never are, since that is how namesakes tell theirs apart.
+    """
+    close = {
+        field: f"levenshtein(record_a.{field}, record_b.{field}, {CLOSE_EDITS}) >= 0"
+        for field in FIELDS
+    }
+    close["spelling"] += """ OR size(array_intersect(record_a.words, record_b.words))
+                             >= greatest(2, least(size(record_a.words), size(record_b.words)))"""
+    close["mailbox"] += " AND record_a.number = record_b.number"
     return [
         f"""CASE WHEN record_a.{field} = record_b.{field} THEN 'same'
-                 WHEN levenshtein(record_a.{field}, record_b.{field}, {CLOSE_EDITS}) >= 0
-                      OR {same_words if field == "spelling" else "false"} THEN 'close'
+                 WHEN {close[field]} THEN 'close'
                  WHEN record_a.{field} != record_b.{field} THEN 'different'
             END AS {field}"""
         for field in FIELDS

@@ -30,12 +30,7 @@ _REPORT = Table(
 
 
 def run_load(
-    store: Store,
-    locations: Datasets[str],
-    loaded_at: datetime,
-    *,
-    multiline: bool = True,
-    keep_rejects: bool = False,
+    store: Store, locations: Datasets[str], loaded_at: datetime, keep_rejects: bool = False
 ) -> DataFrame:
     """Read, clean and load the CSV exports at ``locations``, and reconcile the row counts.
 
@@ -47,7 +42,7 @@ def run_load(
     ``keep_rejects`` the rows that cleaning drops go to the quarantine tables.
     """
     with scratch_folder(store.spark, "landing") as landing:
-        raw = land_exports(store.spark, locations, landing.path, multiline)
+        raw = land_exports(store.spark, locations, landing.path)
         report = load_exports(store, raw, loaded_at)
         if keep_rejects:
             rejects.quarantine(store, EXPORTS.customers, rejects.judge_customers(raw.customers))

@@ -15,9 +15,13 @@ from tillworks.sources.versions import Version
 
 
 def run_query(store: Store, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Run a SQL query against the current version of the stored tables."""
+    """Run a SQL query against the current version of the stored tables.
+
+    Only a query parses inside parentheses, so no statement can change published files this way.
+    """
+    query = text.strip().removesuffix(";")
     with _mounted(store):
-        return store.spark.sql(text, args=dict(parameters or {}))
+        return store.spark.sql(f"({query}\n)", args=dict(parameters or {}))
 
 
 def run_script(
@@ -30,7 +34,8 @@ def run_script(
     """
     versions = store.versions(writes.name)
     base, location = versions.current(), versions.new_location()
-    result = run_query(store, text, {**(parameters or {}), "next_location": location})
+    with _mounted(store):
+        result = store.spark.sql(text, args={**(parameters or {}), "next_location": location})
     version = Version(base.number + 1, (location,), writes.ddl, base.batch)
     store.publish(Draft(writes, version, judge(store.read(writes, version), writes)))
     return result

@@ -1,12 +1,14 @@
 """CSV exports on storage, written and read so that values and record order survive."""
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
 from os.path import commonprefix
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,9 +21,17 @@ from tillworks.session import side_by_side
 from tillworks.sources.scratch import materialize
 from tillworks.sources.versions import Version, VersionedFolder
 
+# A line whose last unpaired quote starts a field and is followed by text, so it cannot close one.
+_ENDS_AFTER_OPENING = r'(?:\A|,)"(?:"")*+[^",](?:[^"]++|"")*+\z'
+
 
 class UnreadableExport(ValueError):
-    """An export is missing, or one of its files has no header with the required columns."""
+    """An export is missing, or one of its files is empty, lacks a column or is damaged."""
+
+
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    multiline: bool
 
 
 def write_export(rows: DataFrame, folder: str, columns: Sequence[str], order: str = "row_no") -> str:
@@ -44,75 +54,98 @@ def write_export(rows: DataFrame, folder: str, columns: Sequence[str], order: st
     return location
 
 
-def read_export(
-    spark: SparkSession, location: str, export: Export, multiline: bool = True
-) -> DataFrame:
+def write_exports(rows: Datasets[DataFrame], folder: str) -> Datasets[str]:
+    """Replace the three exports under ``folder``, and return the folder of each."""
+    folders = Datasets(*(f"{folder}/{export.name}" for export in EXPORTS))
+    columns = (export.columns for export in EXPORTS)
+    side_by_side(rows.customers.sparkSession, write_export, rows, folders, columns)
+    return folders
+
+
+def read_export(spark: SparkSession, location: str, export: Export) -> DataFrame:
     """Read a file, a folder of files or a folder kept by ``write_export`` as text columns.
 
     Columns are bound by each file's own header. ``row_no`` is a sortable value that follows path
     and then position. Short records are padded with nulls, and an over-long one fails the scan.
 
-    Line breaks inside quotes need ``multiline``, which gives each file to one task. Turn it off
-    for very large files that have none, and Spark splits them as well.
+    A first pass over plain lines finds each file's layout. Only a file with line breaks inside
+    quotes must then be read by one task; Spark splits all others.
     """
     (location,) = VersionedFolder(spark, location).current().parts or (str(location),)
-    headers = _headers(spark, location, export)
-    layouts = defaultdict(list)
-    for path, header in headers.items():
-        layouts[header].append(unquote(path))
-    file_order = _telling_part("_metadata.file_path", sorted(headers))
+    layouts = _find_layouts(spark, location, export)
+    alike = defaultdict(list)
+    for path, layout in layouts.items():
+        alike[layout].append(_as_input_path(path))
+    file_order = _telling_part("_metadata.file_path", sorted(layouts))
     return union_all(
-        _read_layout(
-            spark, paths if len(layouts) > 1 else [location], header, export, file_order, multiline
-        )
-        for header, paths in layouts.items()
+        _read_files(spark, paths if len(alike) > 1 else [location], layout, export, file_order)
+        for layout, paths in alike.items()
     )
 
 
-def write_exports(rows: Datasets[DataFrame], folder: str) -> Datasets[str]:
-    """Replace the three exports under ``folder``, and return the folder of each."""
-    folders = Datasets(*(f"{folder}/{export.name}" for export in EXPORTS))
-    columns = (export.columns for export in EXPORTS)
-    side_by_side(rows.customers.sparkSession, write_export, rows, folders, columns)
-    return folders
-
-
-def land_exports(
-    spark: SparkSession, locations: Datasets[str], folder: str, multiline: bool = True
-) -> Datasets[DataFrame]:
+def land_exports(spark: SparkSession, locations: Datasets[str], folder: str) -> Datasets[DataFrame]:
     """Parse the three exports into Parquet under ``folder``, so that CSV is parsed only once."""
 
     def land(location: str, export: Export) -> DataFrame:
-        return materialize(read_export(spark, location, export, multiline), f"{folder}/{export.name}")
+        try:
+            return materialize(read_export(spark, location, export), f"{folder}/{export.name}")
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise UnreadableExport(error.getMessageParameters()["errorMessage"]) from error
 
     return Datasets(*side_by_side(spark, land, locations, EXPORTS))
 
 
-def _headers(spark: SparkSession, location: str, export: Export) -> dict[str, tuple[str, ...]]:
-    """The header of every file: one entry per file, like the listing that Spark itself holds."""
+def _find_layouts(spark: SparkSession, location: str, export: Export) -> dict[str, _Layout]:
+    """One entry per file, like the listing that Spark itself holds."""
     try:
         lines = spark.read.text(location, recursiveFileLookup=True)
     except AnalysisException as error:
         raise UnreadableExport(f"Cannot read {export.name} from {location}") from error
+    layouts = {}
+    for file in _summarise_files(lines, export).collect():
+        if not set(export.required) <= set(file.header or ()):
+            raise UnreadableExport(f"{file.path} has no header naming {', '.join(export.required)}")
+        if file.cut_off:
+            raise UnreadableExport(f"{file.path} ends inside a quoted field")
+        layouts[file.path] = _Layout(tuple(file.header), file.multiline)
+    if len(layouts) < max(1, len(lines.inputFiles())):
+        raise UnreadableExport(f"{location} holds an empty file, or no {export.name} file at all")
+    return layouts
+
+
+def _summarise_files(lines: DataFrame, export: Export) -> DataFrame:
+    """Each file's ``header``, and whether it is ``multiline`` or ``cut_off``.
+
+    Every split is first reduced to a few line numbers, without sorting or keeping its text.
+    """
     names_required = " AND ".join(f"contains(value, {literal(name)})" for name in export.required)
-    found = (
-        lines.where(f"_metadata.file_block_start = 0 AND {names_required}")
-        .selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS line")
-        .groupBy("path")
-        .agg(F.expr("min_by(value, line) AS first_line"))
-        .select("path", csv_fields("first_line"))
-        .collect()
+    lines = lines.where("value != ''").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        f"IF({names_required}, value, NULL) AS header",
+        """IF(contains(value, '"'), value, NULL) AS quoted""",
+    )
+    splits = lines.groupBy("path", "split", "header").agg(
+        F.expr("min(line) AS first"),
+        F.expr("""max(IF(contains(replace(quoted, '""'), '"'), line, NULL)) AS last_quote"""),
+        F.expr(f"max(IF(quoted RLIKE {literal(_ENDS_AFTER_OPENING)}, line, NULL)) AS last_opening"),
+        F.count_if(has_unclosed_quote("quoted")).alias("open_lines"),
     )
-    headers = {path: tuple(names) for path, names in found if set(export.required) <= set(names)}
-    files = lines.inputFiles()
-    if not files:
-        raise UnreadableExport(f"{location} holds no {export.name} files")
-    if len(headers) < len(files):
-        raise UnreadableExport(
-            f"{len(files) - len(headers)} of the {len(files)} files in {location} "
-            f"have no header naming {', '.join(export.required)}"
-        )
-    return headers
+    last_quote = "IF(last_quote IS NULL, NULL, struct(split, last_quote))"
+    files = splits.groupBy("path").agg(
+        F.expr("min_by(header, struct(split, first)) AS header"),
+        F.expr("sum(open_lines) > 0 AS multiline"),
+        F.expr(f"max_by(last_opening <=> last_quote, {last_quote}) AS cut_off"),
+    )
+    return files.withColumn("header", csv_fields("header"))
+
+
+def _as_input_path(uri: str) -> str:
+    """A file's URI as a path that names only that file, even if it holds glob characters."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
 def _telling_part(path: str, sorted_paths: Sequence[str]) -> str:
@@ -121,22 +154,18 @@ def _telling_part(path: str, sorted_paths: Sequence[str]) -> str:
     return f"substring({path}, {min(shared) + 1}, {max(shared) - min(shared) + 1})"
 
 
-def _read_layout(
-    spark: SparkSession,
-    paths: list[str],
-    header: Sequence[str],
-    export: Export,
-    file_order: str,
-    multiline: bool,
+def _read_files(
+    spark: SparkSession, paths: list[str], layout: _Layout, export: Export, file_order: str
 ) -> DataFrame:
-    """Read the files that share one header. Spark hands over records of another width as text."""
+    """Read files of one layout. Spark hands over the text of each record of another width."""
+    header = layout.header
     fields = [*(f"field_{place}" for place in range(len(header))), "misfit"]
-    records = spark.read.csv(
+    records = spark.read.option("columnPruning", False).csv(
         paths,
         StructType([StructField(name, StringType()) for name in fields]),
         header=True,
         escape='"',
-        multiLine=multiline,
+        multiLine=layout.multiline,
         columnNameOfCorruptRecord="misfit",
         recursiveFileLookup=True,
     )
@@ -151,6 +180,6 @@ def _read_layout(
         f"{position} AS row_no", *bound, "btrim(misfit, '\r\n') AS misfit", "_metadata.file_path"
     )
     broken = (csv_field_count("misfit") > len(header)) | has_unclosed_quote("misfit")
-    failure = F.expr("raise_error(concat('Over-long or cut-off record in ', file_path))")
+    failure = F.expr("raise_error(concat(file_path, ' has an over-long or cut-off record'))")
     records = records.where(F.when(broken, failure).otherwise(True))
     return with_defaults(records, export.defaults).select("row_no", *export.columns)

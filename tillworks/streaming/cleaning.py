@@ -19,6 +19,11 @@ def _arrivals_table(name: str, table: Table, nullable: tuple[str, ...]) -> Table
 
 ADMITTED_CUSTOMERS = _arrivals_table("admitted_customers", CUSTOMERS, ("customer_id", "name"))
 ACCEPTED_TRANSACTIONS = _arrivals_table("accepted_transactions", TRANSACTIONS, ("transaction_id",))
+QUARANTINED_TRANSACTIONS = Table(
+    "quarantined_transactions",
+    {"row_no": "bigint", **dict.fromkeys((*EXPORTS.transactions.columns, "reason"), "string")},
+    nullable=EXPORTS.transactions.columns,
+)
 
 
 def admit_customers(store: Store, raw: DataFrame) -> StreamJob:
@@ -49,10 +54,10 @@ def accept_transactions(store: Store, raw: DataFrame) -> StreamJob:
         judged = rejects.with_transaction_reason(mark_first(batch), *parents)
         with scratch_folder(store.spark, "batch") as folder:
             judged = materialize(judged, folder / "judged")
-            rejected = rejects.rejected_rows(judged)
-            store.append(rejects.quarantine_table(EXPORTS.transactions, rejected), rejected, number)
+            store.append(QUARANTINED_TRANSACTIONS, rejects.rejected_rows(judged), number)
             store.append(ACCEPTED_TRANSACTIONS, judged.where("reason IS NULL"), number)
 
     store.create(ACCEPTED_TRANSACTIONS)
+    store.create(QUARANTINED_TRANSACTIONS)
     rows = cleaning.convert_transactions(rejects.with_original(raw, EXPORTS.transactions))
     return StreamJob("accept_transactions", store, with_transaction_claims(rows), write_batch)
