@@ -10,9 +10,9 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillworks.functions import csv_text, dates, emails, labels, missing, money, numbers
-from tillworks.functions.quoting import literal
 from tillworks.plans.cleaning import convert_dates
 from tillworks.plans.date_recovery import recover_dates
 from tillworks.session import configured
@@ -39,9 +39,10 @@ def either_ansi_mode(request, spark):
         yield
 
 
-def test_literals_stand_for_exactly_their_text(spark):
-    texts = ["", "it's", "back\\slash\\", "${spark.master}", "%_\\%", "\n\t", '"', "\\u0041"]
-    assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
+def test_functions_take_columns_as_well_as_names(spark):
+    rows = spark.createDataFrame([(" 12.5", "x15-01-2024")], ["unit price", "it's"])
+    day = dates.parse_date(F.substring("it's", 2, 10))
+    assert tuple(rows.select(numbers.to_number("unit price"), day).first()) == (12.5, date(2024, 1, 15))
 
 
 def test_only_exact_tokens_are_missing(spark):

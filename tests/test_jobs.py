@@ -105,8 +105,8 @@ def test_the_quarantine_names_the_first_broken_rule(first_load):
 
 
 def test_a_row_dropped_for_its_id_still_blocks_its_email(spark):
-    judged = rejects.judge_customers(raw_frame(spark, EXPORTS.customers, SHOP.customers))
-    repeats = rejects.rejected_rows(judged).dropna().select("name", "reason", "beaten_by")
+    screened = rejects.screen_customers(raw_frame(spark, EXPORTS.customers, SHOP.customers))
+    repeats = rejects.rejected_rows(screened).dropna().select("name", "reason", "beaten_by")
     expected = [("Di", "repeated_email", 10), ("Ed", "repeated_id", 10), ("Flo", "repeated_email", 50)]
     assert_rows(repeats, expected)
 
@@ -147,8 +147,8 @@ def test_a_refused_table_and_those_after_it_keep_their_rows(spark, shop):
 
 def test_rows_lost_in_storage_fail_the_reconciliation(spark, tmp_path):
     class LossyStore(Store):
-        def read(self, table, version=None):
-            rows = super().read(table, version)
+        def read(self, table):
+            rows = super().read(table)
             return rows.where("amount < 100") if table is TRANSACTIONS else rows
 
     report = loading.load_exports(LossyStore(spark, tmp_path), as_frames(spark, SHOP), utc(MONDAY))

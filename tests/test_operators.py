@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tillworks.operators.components import connected_components, star_edges
 from tillworks.operators.dedup import keep_first, mark_repeats
-from tillworks.operators.joins import fits_broadcast, lookup
+from tillworks.operators.joins import lookup
 from tillworks.operators.merge import changes, replace_matching
 from tillworks.operators.ranking import sample_per_group
 from tillworks.operators.running import number_rows, running
-from tillworks.session import configured
+from tillworks.session import configured, fits_broadcast
 from tillworks.sources.scratch import materialize
 
 
@@ -38,7 +38,7 @@ def test_keep_first_and_mark_repeats_follow_the_order_column(spark, no_broadcast
     kept = keep_first(rows.where("value > 0"), ["key", "value"])
     assert_rows(kept, [(row_no, *keys) for keys, row_no in first.items()])
 
-    marked = mark_repeats(rows, ["key", "value"], "beaten_by", among="value > 0").collect()
+    marked = mark_repeats(rows, ["key", "value"], "beaten_by", among=rows.value > 0).collect()
     assert len(marked) == 3000
     for row in marked:
         winner = first.get((row.key, row.value))

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.made_up import EARLIER, SHOP, numbered, raw_frame
@@ -65,7 +66,7 @@ def inbox(tmp_path):
 @pytest.mark.parametrize("delivery", ["0", "greatest(least(row_no, 70), 30)"])
 def test_claims_hold_within_and_across_batches(spark, store, delivery):
     raw = raw_frame(spark, EXPORTS.customers, SHOP.customers)
-    replay(store, cleaning.admit_customers, raw, delivery)
+    replay(store, cleaning.admit_customers, raw, F.expr(delivery))
     admitted = store.read(cleaning.ADMITTED_CUSTOMERS)
     assert_rows(admitted.select("row_no", "name"), [(10, "Ada"), (70, "Gus"), (80, "Hal")])
 
@@ -93,7 +94,7 @@ def test_a_late_row_corrects_its_day(spark, store):
     on_the_seventh_day = EARLIER.replace(hour=23, minute=59)
     rows = [sale(0, on_the_seventh_day), sale(1, EARLIER.replace(day=2)), sale(2, EARLIER.replace(2040))]
     raw = spark.createDataFrame(rows, raw_schema(EXPORTS.transactions))
-    replay(store, totals.track_daily_revenue, raw, "row_no")
+    replay(store, totals.track_daily_revenue, raw, raw.row_no)
     assert_rows(store.read(totals.DAILY_REVENUE), [(date(2026, 6, 24), 3, 4.5, 2, 3)])
 
 

@@ -1,5 +1,5 @@
 """Column expressions built from Spark's own functions.
 
-Each function takes a column name, or any SQL expression as text, and returns a ``Column``. None of
-them raises on bad data, whether or not ANSI mode is on.
+Like those, each takes columns or column names and returns a ``Column``. None of them raises on bad
+data, whether or not ANSI mode is on.
 """

@@ -9,44 +9,51 @@ quotes; any other quote is literal. All repetition is possessive, so matching ta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import literal
+from tillworks.functions.columns import ColumnOrName, as_column
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
-_START = r"(?:\A\x{FEFF})?+"
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 
-_NEXT_RECORD = literal(rf"\G{_START}[\r\n]*+(?!\z)({_FIELD}(?:,{_FIELD})*+)")
-_NEXT_FIELD = literal(rf"\G({_FIELD}),")
-_QUOTED_FIELD = literal(rf'\A"({_INSIDE_QUOTES})"((?s:.*))')
-_ALL_QUOTES_CLOSED = literal(rf"\A{_START}{_FIELD}(?:[,\r\n]{_FIELD})*+\z")
+_NEXT_RECORD = rf"\G{_BYTE_ORDER_MARK}[\r\n]*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_NEXT_FIELD = rf"\G({_FIELD}),"
+_QUOTED_FIELD = rf'\A"({_INSIDE_QUOTES})"((?s:.*))'
+_ALL_QUOTES_CLOSED = rf"\A{_BYTE_ORDER_MARK}{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
 
 
-def _fields(record: str) -> str:
-    unquoted = f"""concat(replace(regexp_extract(field, {_QUOTED_FIELD}, 1), '""', '"'),
-                          regexp_extract(field, {_QUOTED_FIELD}, 2))"""
-    return f"""
-        IF(contains({record}, '"'),
-           transform(regexp_extract_all(concat({record}, ','), {_NEXT_FIELD}),
-                     field -> IF(startswith(field, '"'), {unquoted}, field)),
-           split({record}, ','))"""
+def csv_record_texts(text: ColumnOrName) -> Column:
+    """The text of every record, header included, without empty lines or a byte-order mark."""
+    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD))
 
 
-def csv_fields(record: str) -> Column:
+def csv_records(text: ColumnOrName) -> Column:
+    """The fields of each of the ``csv_record_texts``."""
+    return F.transform(csv_record_texts(text), csv_fields)
+
+
+def csv_fields(record: ColumnOrName) -> Column:
     """The unquoted fields of one record."""
-    return F.expr(_fields(record))
+    with_quotes = F.transform(F.regexp_extract_all(_ended(record), F.lit(_NEXT_FIELD)), _unquoted)
+    return F.when(as_column(record).contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def csv_field_count(record: str) -> Column:
+def csv_field_count(record: ColumnOrName) -> Column:
     """How many fields one record has."""
-    return F.expr(f"regexp_count(concat({record}, ','), {_NEXT_FIELD})")
+    return F.regexp_count(_ended(record), F.lit(_NEXT_FIELD))
+
 
+def has_unclosed_quote(text: ColumnOrName) -> Column:
+    """True if the text ends inside a quoted field, as a file that was cut off may."""
+    text = as_column(text)
+    return text.contains('"') & ~text.rlike(_ALL_QUOTES_CLOSED)
 
-def csv_records(text: str) -> Column:
-    """The fields of every record, header included, without empty lines or a byte-order mark."""
-    records = f"regexp_extract_all({text}, {_NEXT_RECORD})"
-    return F.expr(f"transform({records}, record -> {_fields('record')})")
 
+def _ended(record: ColumnOrName) -> Column:
+    """With a comma after the last field too, every field matches the same pattern."""
+    return F.concat(record, F.lit(","))
 
-def has_unclosed_quote(text: str) -> Column:
-    """True if the text ends inside a quoted field, as a file that was cut off may."""
-    return F.expr(f"""contains({text}, '"') AND {text} NOT RLIKE {_ALL_QUOTES_CLOSED}""")
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

@@ -1,14 +1,17 @@
 """Calendar dates from the mixed layouts that tills and branch offices write.
 
-One pattern rewrites every accepted layout as year-month-day, and Spark's own date parser then
-decides whether that day exists.
+Patterns recognise the accepted layouts and rewrite them as year-month-day. Spark's own date parser
+then decides whether that day exists.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import ColumnOrName, as_column, first_match
 from tillworks.functions.missing import is_missing
-from tillworks.functions.quoting import literal
 
 # The years in which a purchase is believable.
 FIRST_YEAR, LAST_YEAR = 1900, 2100
@@ -54,95 +57,101 @@ SUSPECT_DATES = (
     "2024 01 15",
 )
 
+_SECONDS_PER_DAY = 86_400
+
 # Matches a full or three-letter month name and captures its first three letters.
 _MONTH_NAME = "(?=(?<m>...))(?i:{})".format("|".join(f"{name}|{name[:3]}" for name in MONTHS))
+_TIME_OF_DAY = r"[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
 
+_ISO = r"\d{4}-\d\d?-\d\d?"
 _YEAR_FIRST = r"(?<y>\d{4}|3[2-9]|[4-9]\d)(?<s>[-/. ])(?<m>\d\d?)\k<s>(?<d>\d\d?)"
 _DAY_FIRST = r"(?<d>1[3-9]|2\d|3[01])(?<s>[-/. ])(?<m>\d\d?)\k<s>(?<y>\d{4}|\d\d?)"
 _MONTH_FIRST = r"(?<m>1[0-2]|0?\d)(?<s>[-/. ])(?<d>\d\d?)\k<s>(?<y>\d{4}|\d\d?)"
-_LAYOUTS = (
-    _YEAR_FIRST,
-    _DAY_FIRST,
-    _MONTH_FIRST,
-    r"(?<y>\d{4})(?<m>\d\d)(?<d>\d\d)",
-    rf"(?<d>\d\d?) {_MONTH_NAME} (?<y>\d{{4}})",
-    rf"{_MONTH_NAME} (?<d>\d\d?), (?<y>\d{{4}})",
-)
-_TIME_OF_DAY = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
-_ISO_DATE = r"\A\d{4}-\d\d-\d\d\z"
-
-
-def _whole_text(layout: str) -> str:
-    return rf"\A *+(?:{layout}){_TIME_OF_DAY} *+\z"
-
-
-def _year_month_day(text: str) -> str:
-    """The three fields joined by hyphens, all empty if no layout fits.
+_EIGHT_DIGITS = r"(?<y>\d{4})(?<m>\d\d)(?<d>\d\d)"
+_DAY_THEN_NAME = rf"(?<d>\d\d?) {_MONTH_NAME} (?<y>\d{{4}})"
+_NAME_THEN_DAY = rf"{_MONTH_NAME} (?<d>\d\d?), (?<y>\d{{4}})"
 
-    Group names get their layout's number, since they must be unique. The groups of the layouts
-    that did not match add nothing to the replacement.
-    """
-    numbers = range(len(_LAYOUTS))
-    any_layout = "|".join(_LAYOUTS[number].replace(">", f"{number}>") for number in numbers)
-    fields = "-".join("".join(f"${{{field}{number}}}" for number in numbers) for field in "ymd")
-    pattern = rf"{_whole_text(any_layout)}|\A(?s:.*)"
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(fields)})"
-
-
-def _with_century(fields: str) -> str:
-    century, first = divmod(FIRST_SHORT_YEAR, 100)
-    earlier_years = "|".join(f"{year:02}" for year in range(first, 100))
-    for year, prefix in ((r"\d", 0), (earlier_years, century), (r"\d\d", century + 1)):
-        starts_with_year = literal(rf"\A(?=(?:{year})-)")
-        fields = f"regexp_replace({fields}, {starts_with_year}, '{prefix}')"
-    return fields
 
-
-def parse_date(text: str) -> Column:
+def parse_date(text: ColumnOrName) -> Column:
     """The date that the text names, in any year, or null.
 
     Accepted are ``20240105``, ``5 Jan 2024``, ``January 5, 2024`` and three numbers with one
     separator. Those read as year-month-day if the first has four digits or exceeds 31, as
     day-month-year if it exceeds 12, and else as month-day-year; so ``24-01-15`` is in 2015. Outer
-    spaces and a trailing time of day are ignored. Plain ISO dates skip the rewriting.
+    spaces and a trailing time of day are ignored. ISO dates, the usual case, skip the rewriting.
     """
-    return F.expr(f"""
-        IF({text} RLIKE {literal(_ISO_DATE)},
-           try_cast({text} AS DATE),
-           try_to_date({_with_century(_year_month_day(text))}, 'yyyy-[MMM][M]-d'))""")
-
-
-def _in_year_range(date: str) -> str:
-    return f"{date} >= DATE'{FIRST_YEAR}-01-01' AND {date} <= DATE'{LAST_YEAR}-12-31'"
+    text = as_column(text)
+    numbers = _as_year_month_day(text, [_YEAR_FIRST, _DAY_FIRST, _MONTH_FIRST, _EIGHT_DIGITS])
+    named = _as_year_month_day(text, [_DAY_THEN_NAME, _NAME_THEN_DAY])
+    return F.when(text.rlike(_whole_text(_ISO)), F.try_to_date(text)).otherwise(
+        F.coalesce(F.try_to_date(_with_century(numbers)), F.try_to_date(named, "yyyy-MMM-d"))
+    )
 
 
-def believable_date(date: str) -> Column:
+def believable_date(day: ColumnOrName) -> Column:
     """The date if its year is in the accepted range, else null. Future dates pass."""
-    return F.expr(f"IF({_in_year_range(date)}, {date}, NULL)")
+    return F.when(_in_year_range(day), as_column(day))
 
 
-def date_status(text: str, parsed: str) -> Column:
+def date_status(text: ColumnOrName, parsed: ColumnOrName) -> Column:
     """``ok``, ``out_of_range``, ``missing`` or ``invalid``, from a text and its ``parse_date``."""
-    return (
-        F.when(F.expr(_in_year_range(parsed)), "ok")
-        .when(F.expr(f"{parsed} IS NOT NULL"), "out_of_range")
-        .when(is_missing(text), "missing")
-        .otherwise("invalid")
-    )
+    return first_match(
+        {
+            "ok": _in_year_range(parsed),
+            "out_of_range": F.isnotnull(parsed),
+            "missing": is_missing(text),
+        }
+    ).otherwise("invalid")
 
 
-def could_be_day_first(text: str, parsed: str) -> Column:
+def could_be_day_first(text: ColumnOrName, parsed: ColumnOrName) -> Column:
     """True where the text was read month first, but day first would give another valid date."""
-    return F.expr(f"""
-        day({parsed}) <= 12 AND day({parsed}) != month({parsed})
-        AND {text} RLIKE {literal(_whole_text(_MONTH_FIRST))}""")
+    can_swap = (F.day(parsed) <= 12) & (F.day(parsed) != F.month(parsed))
+    return can_swap & as_column(text).rlike(_whole_text(_MONTH_FIRST))
 
 
-def iso_text(date: str) -> Column:
+def iso_text(day: ColumnOrName) -> Column:
     """The date as ``yyyy-MM-dd``."""
-    return F.expr(f"CAST({date} AS STRING)")
+    return as_column(day).cast("string")
+
+
+def month_start(day: ColumnOrName) -> Column:
+    """The first day of the date's month, named ``month_start``."""
+    return F.trunc(day, "month").alias("month_start")
+
 
+def month_number(day: ColumnOrName) -> Column:
+    """A number that rises by one from each calendar month to the next."""
+    return F.year(day) * 12 + F.month(day)
 
-def utc_date(timestamp: str) -> Column:
+
+def utc_date(timestamp: ColumnOrName) -> Column:
     """The day of an instant in UTC, whatever the session's time zone."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+
+
+def _whole_text(layout: str) -> str:
+    return rf"\A *+{layout}(?:{_TIME_OF_DAY})? *+\z"
+
+
+def _as_year_month_day(text: Column, layouts: Iterable[str]) -> Column:
+    """The three fields joined by hyphens, or null if no layout fits."""
+    return F.coalesce(
+        *(
+            F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${y}-${m}-${d}"))
+            for pattern in map(_whole_text, layouts)
+        )
+    )
+
+
+def _with_century(fields: Column) -> Column:
+    """Pad a leading year of one digit to two, and put the century before one of two digits."""
+    century, first = divmod(FIRST_SHORT_YEAR, 100)
+    in_that_century = "|".join(f"{year:02}" for year in range(first, 100))
+    fields = F.regexp_replace(fields, r"\A(?=\d-)", "0")
+    fields = F.regexp_replace(fields, rf"\A(?=\d\d-)(?={in_that_century})", str(century))
+    return F.regexp_replace(fields, r"\A(?=\d\d-)", str(century + 1))
+
+
+def _in_year_range(day: ColumnOrName) -> Column:
+    return as_column(day).between(str(date(FIRST_YEAR, 1, 1)), str(date(LAST_YEAR, 12, 31)))

@@ -11,48 +11,52 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import literal, literals
+from tillworks.functions.columns import ColumnOrName
 
-_UUID_GROUPS = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+_DOUBLE_BITS = 53
 
 
 @dataclass(frozen=True)
 class Draws:
-    """Draws for the rows identified by the column ``row_id``; different labels are independent."""
+    """Draws for the rows identified by ``row_id``. Draws with different labels are independent."""
 
     seed: int
-    row_id: str
-
-    def _hash(self, label: str) -> str:
-        return f"xxhash64({self.row_id}, {self.seed}L, {literal(label)})"
-
-    def _choice(self, label: str, options: Sequence[str]) -> str:
-        return f"array({literals(options)})[int(pmod({self._hash(label)}, {len(options)}))]"
+    row_id: ColumnOrName
 
     def uniform(self, label: str, low: float = 0.0, high: float = 1.0) -> Column:
         """A double from ``low`` up to ``high``."""
-        share = f"shiftrightunsigned({self._hash(label)}, 11) / {2**53}"
-        return F.expr(f"{low}D + {high - low}D * ({share})")
+        steps = F.shiftrightunsigned(self._hash(label), 64 - _DOUBLE_BITS)
+        return steps * ((high - low) / 2**_DOUBLE_BITS) + low
 
     def integer(self, label: str, low: int, high: int) -> Column:
         """A whole number from ``low`` to ``high``, both included."""
-        return F.expr(f"{low} + pmod({self._hash(label)}, {high - low + 1})")
+        return self._below(label, high - low + 1) + low
 
     def day(self, label: str, first: date, last: date) -> Column:
         """A date from ``first`` to ``last``, both included."""
-        offset = f"int(pmod({self._hash(label)}, {(last - first).days + 1}))"
-        return F.expr(f"date_add(DATE'{first.isoformat()}', {offset})")
+        return F.date_add(F.lit(first), self._below(label, (last - first).days + 1).cast("int"))
 
     def choice(self, label: str, options: Sequence[str]) -> Column:
         """One of the options, each equally likely."""
-        return F.expr(self._choice(label, options))
+        return F.get(F.lit(list(options)), self._below(label, len(options)))
 
     def weighted(self, label: str, weights: Mapping[str, int]) -> Column:
         """One of the keys, in proportion to its whole-number weight."""
         return self.choice(label, [key for key, weight in weights.items() for _ in range(weight)])
 
     def uuid(self, label: str) -> Column:
-        """A lower-case version 4 UUID."""
-        digest = f"md5(concat({literal(f'{self.seed}:{label}:')}, string({self.row_id})))"
-        shaped = f"regexp_replace({digest}, '{_UUID_GROUPS}', '$1-$2-4$3-_$4-$5')"
-        return F.expr(f"replace({shaped}, '_', {self._choice(label, '89ab')})")
+        """A lower-case version 4 UUID: a digest with the hyphens, version and variant put in."""
+        text = F.md5(F.concat_ws(":", self._salt(label), self.row_id))
+        text = F.overlay(text, F.lit("-"), 21, 0)
+        text = F.overlay(text, self.choice(label, ("-8", "-9", "-a", "-b")), 17, 1)
+        text = F.overlay(text, F.lit("-4"), 13, 1)
+        return F.overlay(text, F.lit("-"), 9, 0)
+
+    def _salt(self, label: str) -> Column:
+        return F.lit(f"{self.seed}:{label}")
+
+    def _hash(self, label: str) -> Column:
+        return F.xxhash64(self.row_id, self._salt(label))
+
+    def _below(self, label: str, count: int) -> Column:
+        return F.pmod(self._hash(label), F.lit(count))

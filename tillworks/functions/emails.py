@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import literal, literals
+from tillworks.functions.columns import ColumnOrName, as_column
 
 # The shape that a whole address must have.
 EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
@@ -25,26 +25,24 @@ DENIED_EMAILS = (
     "user@example-.com",
 )
 
-_WHOLE_ADDRESS = literal(rf"\A{EMAIL_PATTERN}\n?\z")
 
-
-def is_denied_email(email: str) -> Column:
+def is_denied_email(email: ColumnOrName) -> Column:
     """True for the addresses on the deny list, false for null."""
-    return F.expr(f"{email} IS NOT NULL AND {email} IN ({literals(DENIED_EMAILS)})")
+    return F.isnotnull(email) & as_column(email).isin(*DENIED_EMAILS)
 
 
-def has_email_shape(email: str) -> Column:
+def has_email_shape(email: ColumnOrName) -> Column:
     """True if all of the text fits the pattern, but for one trailing line feed; false for null."""
-    return F.expr(f"{email} IS NOT NULL AND {email} RLIKE {_WHOLE_ADDRESS}")
+    return F.isnotnull(email) & as_column(email).rlike(rf"\A{EMAIL_PATTERN}\n?\z")
 
 
-def is_valid_email(email: str) -> Column:
+def is_valid_email(email: ColumnOrName) -> Column:
     """True for a well-formed address that is not on the deny list."""
     return has_email_shape(email) & ~is_denied_email(email)
 
 
-def email_domain(email: str) -> Column:
+def email_domain(email: ColumnOrName) -> Column:
     """The trimmed text after the last ``@`` with ASCII letters in lower case, else empty text."""
-    domain = f"btrim(substring_index({email}, '@', -1), {literal(whitespace)})"
-    lowered = f"translate({domain}, '{ascii_uppercase}', '{ascii_lowercase}')"
-    return F.expr(f"IF(contains({email}, '@'), {lowered}, '')")
+    domain = F.btrim(F.substring_index(email, "@", -1), F.lit(whitespace))
+    lowered = F.translate(domain, ascii_uppercase, ascii_lowercase)
+    return F.when(as_column(email).contains("@"), lowered).otherwise("")

@@ -7,8 +7,8 @@ order that ``parse_date`` reads, so its rules on field order and short years hol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import ColumnOrName, as_column
 from tillworks.functions.dates import MONTHS
-from tillworks.functions.quoting import literal, literals
 
 _MONTH = "(?<m>{})".format("|".join(name[:3] for name in MONTHS))
 _WEEKDAY = "(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
@@ -48,30 +48,35 @@ _LAYOUTS = {
 }
 
 
-def date_words(text: str) -> Column:
+def date_words(text: ColumnOrName) -> Column:
     """The text without weekday, time, zone, ordinal endings and punctuation.
 
     The day stays as written: a zone offset does not move it.
     """
-    words = f"lower({text})"
+    words = F.lower(text)
     for pattern, replacement in _SIMPLIFICATIONS:
-        words = f"regexp_replace({words}, {literal(pattern)}, {literal(replacement)})"
-    return F.expr(f"trim({words})")
+        words = F.regexp_replace(words, pattern, replacement)
+    return F.trim(words)
 
 
-def guessed_layout(words: str) -> Column:
+def guessed_layout(words: ColumnOrName) -> Column:
     """From ``date_words``, a struct of the reordered ``text`` and the ``precision`` it had."""
-    cases = []
+
+    def guess(text: Column, precision: str) -> Column:
+        return F.struct(text.alias("text"), F.lit(precision).alias("precision"))
+
+    words, guesses = as_column(words), []
     for precision, layouts in _LAYOUTS.items():
         for layout, replacement in layouts.items():
-            whole = literal(rf"\A(?:{layout})\z")
-            text = f"regexp_replace({words}, {whole}, {literal(replacement)})"
-            guess = f"struct({text} AS text, '{precision}' AS precision)"
-            cases.append(f"WHEN {words} RLIKE {whole} THEN {guess}")
-    return F.expr(f"CASE {' '.join(cases)} ELSE struct({words} AS text, 'day' AS precision) END")
+            whole = rf"\A(?:{layout})\z"
+            reordered = F.regexp_replace(words, whole, replacement)
+            guesses.append(F.when(words.rlike(whole), guess(reordered, precision)))
+    return F.coalesce(*guesses, guess(words, "day"))
 
 
-def with_month_number(text: str) -> Column:
+def with_month_number(text: ColumnOrName) -> Column:
     """The text with a leading three-letter month replaced by its number."""
-    number = f"array_position(array({literals(name[:3] + ' ' for name in MONTHS)}), left({text}, 4))"
-    return F.expr(f"IF({number} > 0, concat(string({number}), substring({text}, 4)), {text})")
+    number = F.array_position(F.lit([f"{name[:3]} " for name in MONTHS]), F.substring(text, 1, 4))
+    return F.when(number > 0, F.overlay(text, number.cast("string"), 1, 3)).otherwise(
+        as_column(text)
+    )

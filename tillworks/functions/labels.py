@@ -1,22 +1,37 @@
 """Standard spellings of product categories and names."""
 
+import re
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import literal
+from tillworks.functions.columns import ColumnOrName, as_column, first_match
 
 # The categories that have one standard spelling.
 STANDARD_CATEGORIES = ("Electronics", "Books", "Home")
 
+# Each accented Latin letter with the plain letter that its Unicode name mentions.
+_PLAIN_LETTERS = {
+    letter: named[1].lower()
+    for letter in map(chr, range(0xE0, 0x180))
+    if (named := re.match("LATIN SMALL LETTER (.) WITH", unicodedata.name(letter)))
+}
 
-def standard_spelling(text: str, standards: Iterable[str] = STANDARD_CATEGORIES) -> Column:
+
+def standard_spelling(text: ColumnOrName, standards: Iterable[str] = STANDARD_CATEGORIES) -> Column:
     """The standard that equals the text apart from case; any other text stays as written."""
-    cases = " ".join(f"WHEN {literal(name.lower())} THEN {literal(name)}" for name in standards)
-    return F.expr(f"CASE lower({text}) {cases} ELSE {text} END")
+    matches = {standard: F.lower(text) == standard.lower() for standard in standards}
+    return first_match(matches).otherwise(as_column(text))
 
 
-def capitalized(text: str) -> Column:
+def capitalized(text: ColumnOrName) -> Column:
     """The first character in upper case and all others in lower case."""
-    return F.expr(f"concat(upper(left({text}, 1)), lower(substring({text}, 2)))")
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+
+
+def plain_words(text: ColumnOrName) -> Column:
+    """The words of a name without case, accents or punctuation."""
+    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}++"), 0)

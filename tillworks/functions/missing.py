@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import literals
+from tillworks.functions.columns import ColumnOrName, all_of, any_of, as_column
 
 # Tokens that spreadsheets, databases and numeric libraries write in place of a missing value.
 MISSING_TOKENS = (
@@ -30,25 +30,21 @@ MISSING_TOKENS = (
 )
 
 
-def _missing(text: str) -> str:
-    return f"({text} IS NULL OR {text} IN ('', {literals(MISSING_TOKENS)}))"
-
-
-def is_missing(text: str) -> Column:
+def is_missing(text: ColumnOrName) -> Column:
     """True for null, empty text and the exact tokens; case and white space count."""
-    return F.expr(_missing(text))
+    return F.coalesce(text, F.lit("")).isin("", *MISSING_TOKENS)
 
 
-def all_missing(texts: Iterable[str]) -> Column:
+def all_missing(texts: Iterable[ColumnOrName]) -> Column:
     """True when none of the fields has a value."""
-    return F.expr(" AND ".join(map(_missing, texts)))
+    return all_of(map(is_missing, texts))
 
 
-def any_missing(texts: Iterable[str]) -> Column:
+def any_missing(texts: Iterable[ColumnOrName]) -> Column:
     """True when at least one of the fields lacks a value."""
-    return F.expr(" OR ".join(map(_missing, texts)))
+    return any_of(map(is_missing, texts))
 
 
-def null_if_missing(text: str) -> Column:
+def null_if_missing(text: ColumnOrName) -> Column:
     """The text unchanged, or null where it is missing."""
-    return F.expr(f"IF({_missing(text)}, NULL, {text})")
+    return F.when(~is_missing(text), as_column(text))

@@ -1,8 +1,17 @@
-"""Range rule, repeatable sums and display of money."""
+"""Range rule, repeatable sums and display of money.
+
+A floating-point sum changes with the order of its terms, and so with partitioning and task retries.
+Sums here add whole cents and the billionths left over as integers. That is repeatable, and much
+cheaper than casting every row to a decimal.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import ColumnOrName, as_column
+
 # The highest believable price or amount.
 MONEY_LIMIT = 10_000
 
@@ -12,34 +21,46 @@ EXACT_MONEY = "decimal(28,9)"
 COMPARED_DECIMALS = 6
 
 
-def in_money_range(amount: str, limit: float = MONEY_LIMIT) -> Column:
+def in_money_range(amount: ColumnOrName, limit: float = MONEY_LIMIT) -> Column:
     """True above zero and up to the limit, so refunds fail; false for null."""
-    return F.expr(f"{amount} IS NOT NULL AND {amount} > 0 AND {amount} <= {limit}")
+    amount = as_column(amount)
+    return F.coalesce((amount > 0) & (amount <= limit), F.lit(False))
+
 
+def split_money(amount: ColumnOrName) -> tuple[Column, Column]:
+    """A double as two integers: the nearest whole cents, and the billionths left over."""
+    amount = as_column(amount)
+    cents = F.rint(amount * 100)
+    return cents.cast("bigint"), F.rint((amount - cents / 100) * 1e9).cast("bigint")
 
-def exact_sum(amount: str) -> Column:
-    """Aggregate: the sum of a double column as a decimal with nine places, zero without rows.
 
-    A floating-point sum changes with the order of its terms, and so with partitioning and task
-    retries. Whole cents and the billionths left over are added as integers instead, which is
-    repeatable and much cheaper than casting every row to a decimal.
-    """
-    cents = f"rint({amount} * 100)"
-    billionths = f"rint(({amount} - {cents} / 100) * 1e9)"
-    total = f"sum(bigint({cents})) * 0.01 + sum(bigint({billionths})) * 0.000000001"
-    return F.expr(f"CAST(coalesce({total}, 0) AS {EXACT_MONEY})")
+def join_money(cents: ColumnOrName, billionths: ColumnOrName) -> Column:
+    """The decimal that the two integers of ``split_money``, or sums of them, stand for."""
+    total = as_column(cents) * Decimal("0.01") + as_column(billionths) * Decimal("0.000000001")
+    return total.cast(EXACT_MONEY)
 
 
-def money_sum(amount: str) -> Column:
+def exact_sum(amount: ColumnOrName) -> Column:
+    """Aggregate: the sum of a double column as a decimal with nine places, zero without rows."""
+    cents, billionths = split_money(amount)
+    return F.zeroifnull(join_money(F.sum(cents), F.sum(billionths)))
+
+
+def money_sum(amount: ColumnOrName) -> Column:
     """Aggregate: ``exact_sum`` as a double, for a total that is not added up any further."""
     return exact_sum(amount).cast("double")
 
 
-def to_cents(amount: str) -> Column:
+def reported(total: ColumnOrName) -> Column:
+    """An exact total as reports show it: a double, and zero where there was nothing to add."""
+    return F.zeroifnull(total).cast("double")
+
+
+def to_cents(amount: ColumnOrName) -> Column:
     """The amount with two decimals; half a cent goes to the even neighbour."""
-    return F.expr(f"bround({amount}, 2)")
+    return F.bround(amount, 2)
 
 
-def currency_text(amount: str) -> Column:
+def currency_text(amount: ColumnOrName) -> Column:
     """``$`` and two decimals without grouping; half a cent goes up."""
-    return F.expr(f"format_string('$%.2f', round({amount}, {COMPARED_DECIMALS}))")
+    return F.format_string("$%.2f", F.round(amount, COMPARED_DECIMALS))

@@ -4,42 +4,42 @@ A bare cast also accepts ``1d``, ``0x1p3``, ``NaN`` and ``Infinity``, so a patte
 what counts as a number: a sign, ASCII digits with at most one point, and an exponent.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import literal
+from tillworks.functions.columns import ColumnOrName, as_column
 
+_START = r"\A\s*+[+-]?"
 _EXPONENT = r"(?:[eE][+-]?\d++)?"
+_END = r"\s*+\z"
 
-
-def _signed(body: str) -> str:
-    return literal(rf"\A\s*+[+-]?{body}\s*+\z")
-
-
-_NUMBER = _signed(rf"(?:\d++\.?\d*+|\.\d++){_EXPONENT}")
-_PLAIN_DIGITS = _signed(r"\d++")
-_ZERO = _signed(rf"[0.]++{_EXPONENT}")
-_UP_TO_19_SIGNIFICANT_DIGITS = _signed(rf"[0.]*+(?:\d\.?){{1,19}}+[0.]*+{_EXPONENT}")
+_NUMBER = rf"{_START}(?:\d++\.?\d*+|\.\d++){_EXPONENT}{_END}"
+_PLAIN_DIGITS = rf"{_START}\d++{_END}"
+_ZERO = rf"{_START}[0.]++{_EXPONENT}{_END}"
+_UP_TO_19_SIGNIFICANT_DIGITS = rf"{_START}[0.]*+(?:\d\.?){{1,19}}+[0.]*+{_EXPONENT}{_END}"
 
 
-def to_number(text: str) -> Column:
+def to_number(text: ColumnOrName) -> Column:
     """The nearest double, or null if the text is no number or overflows."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return F.expr(f"IF({text} RLIKE {_NUMBER} AND abs({value}) < double('inf'), {value}, NULL)")
+    text = as_column(text)
+    value = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
 
 
-def to_whole_number(text: str) -> Column:
+def to_whole_number(text: ColumnOrName) -> Column:
     """The exact value if it is a whole number within 64 bits, else null.
 
     ``7``, ``007``, ``7.0`` and ``0.7e1`` are all 7. A 64-bit integer has at most 19 significant
     digits, so the decimal that tests for a fraction never has to round.
     """
-    exact = f"try_cast({text} AS DECIMAL(38, 18))"
-    return F.expr(f"""
-        CASE WHEN {text} RLIKE {_PLAIN_DIGITS} THEN try_cast({text} AS BIGINT)
-             WHEN {text} NOT RLIKE {_NUMBER} THEN NULL
-             WHEN {text} RLIKE {_ZERO} THEN 0L
-             WHEN {text} RLIKE {_UP_TO_19_SIGNIFICANT_DIGITS}
-                  AND abs(try_cast({text} AS DOUBLE)) >= 1
-                  AND {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT)
-        END""")
+    text = as_column(text)
+    exact = text.try_cast("decimal(38,18)")
+    fits_decimal = text.rlike(_UP_TO_19_SIGNIFICANT_DIGITS) & (F.abs(text.try_cast("double")) >= 1)
+    return (
+        F.when(text.rlike(_PLAIN_DIGITS), text.try_cast("bigint"))
+        .when(~text.rlike(_NUMBER), None)
+        .when(text.rlike(_ZERO), 0)
+        .when(fits_decimal & (exact % 1 == 0), exact.try_cast("bigint"))
+    )

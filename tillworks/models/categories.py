@@ -5,11 +5,11 @@ The model is a table with one row per word, so the vocabulary may be of any size
 
 from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import first_match
 from tillworks.functions.labels import STANDARD_CATEGORIES
-from tillworks.functions.quoting import literal, literals
 from tillworks.operators.joins import lookup
 
 HELD_OUT_EVERY = 5
@@ -18,55 +18,64 @@ HELD_OUT_EVERY = 5
 # model code that occurred once says little, and an unseen word says nothing.
 PRIOR_SIGHTINGS = 2
 
-_WORD = literal(r"[\p{L}\p{N}]++")
+# Evidence is held as whole millionths, so that equal names get exactly equal scores.
+_EVIDENCE_UNITS = 1e6
+
+_WORD = r"[\p{L}\p{N}]++"
 
 
 def with_split(products: DataFrame) -> DataFrame:
     """Label products ``train``, ``test`` or, without a standard category, ``unlabelled``."""
-    return products.selectExpr(
-        "*",
-        f"""CASE WHEN category NOT IN ({literals(STANDARD_CATEGORIES)}) THEN 'unlabelled'
-                 WHEN product_id % {HELD_OUT_EVERY} = 0 THEN 'test'
-                 ELSE 'train'
-            END AS split""",
-    )
+    not_for_training = {
+        "unlabelled": ~F.col("category").isin(*STANDARD_CATEGORIES),
+        "test": F.col("product_id") % HELD_OUT_EVERY == 0,
+    }
+    return products.withColumn("split", first_match(not_for_training).otherwise("train"))
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """Learn from the ``train`` rows, and give every product a prediction and its ``confidence``."""
     products = with_split(products)
     identity = ["product_id", "category", "split"]
-    tallies = [f"count_if(category = {literal(name)})" for name in STANDARD_CATEGORIES]
-    examples = products.where("split = 'train'").selectExpr(*tallies).first()
+    examples = products.where("split = 'train'").agg(*map(_tally, STANDARD_CATEGORIES)).first()
     if sum(examples) == 0:
         return products.selectExpr(
             *identity, "string(NULL) AS predicted_category", "double(NULL) AS confidence"
         )
-    priors = [(count + 1) / (sum(examples) + len(examples)) for count in examples]
+    priors = {
+        category: (count + 1) / (sum(examples) + len(examples))
+        for category, count in zip(STANDARD_CATEGORIES, examples)
+    }
 
-    words = products.selectExpr(
-        *identity, f"explode_outer(array_distinct(regexp_extract_all(lower(name), {_WORD}, 0))) word"
-    )
-    # Evidence is held in millionths as integers, so that equal names get exactly equal scores.
-    evidence = [
-        f"bigint(1e6 * ln(({tally} / {prior}D + {PRIOR_SIGHTINGS}) / (count(*) + {PRIOR_SIGHTINGS})))"
-        for tally, prior in zip(tallies, priors)
-    ]
-    model = words.where("split = 'train'").groupBy("word")
-    model = model.agg(F.expr(f"array({', '.join(evidence)}) AS evidence"))
-
-    scores = ", ".join(
-        f"{log(prior)}D + coalesce(sum(evidence[{place}]), 0) / 1e6"
-        for place, prior in enumerate(priors)
+    name_words = F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(_WORD), 0))
+    words = products.select(*identity, F.explode_outer(name_words).alias("word"))
+    model = (
+        words.where("split = 'train'")
+        .groupBy("word")
+        .agg(*(_evidence(category, prior) for category, prior in priors.items()))
     )
-    best = "int(array_position(scores, array_max(scores)))"
-    return (
+    scores = (
         lookup(words, model, "word", "left", spread_by="product_id")
         .groupBy(identity)
-        .agg(F.expr(f"array({scores}) AS scores"))
-        .selectExpr(
-            *identity,
-            f"element_at(array({literals(STANDARD_CATEGORIES)}), {best}) AS predicted_category",
-            "1 / aggregate(scores, 0D, (total, s) -> total + exp(s - array_max(scores))) confidence",
-        )
+        .agg(*(_log_score(category, prior) for category, prior in priors.items()))
+    )
+    best = F.greatest(*priors)
+    predicted = first_match({category: F.col(category) == best for category in priors})
+    confidence = 1 / sum(F.exp(F.col(category) - best) for category in priors)
+    return scores.select(
+        *identity, predicted.alias("predicted_category"), confidence.alias("confidence")
     )
+
+
+def _tally(category: str) -> Column:
+    return F.count_if(F.col("category") == category)
+
+
+def _evidence(category: str, prior: float) -> Column:
+    """Aggregate: the log of how much likelier a word makes the category."""
+    lift = (_tally(category) / prior + PRIOR_SIGHTINGS) / (F.count("*") + PRIOR_SIGHTINGS)
+    return (F.ln(lift) * _EVIDENCE_UNITS).cast("bigint").alias(category)
+
+
+def _log_score(category: str, prior: float) -> Column:
+    return (F.zeroifnull(F.sum(category)) / _EVIDENCE_UNITS + log(prior)).alias(category)

@@ -4,14 +4,15 @@ Both are estimated twice, from the category alone and from all sales together, a
 many transactions the category has. Thin categories so borrow the trend and seasons of the whole.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import sum_where
+from tillworks.functions.dates import month_number
 from tillworks.functions.money import money_sum
 from tillworks.sources.scratch import materialize
 
@@ -38,51 +39,56 @@ def forecast_revenue(sales: DataFrame, cutoff: date) -> DataFrame:
     ``sales`` are transactions with a ``category``. Beside the forecast stand the month's actual
     revenue and a baseline, which is a twelfth of the year before.
     """
-    start = f"DATE'{cutoff}'"
-    ahead = f"int(months_between(trunc(transaction_date, 'month'), {start}))"
+    start, months = F.lit(cutoff), range(12)
+    ahead = month_number("transaction_date") - month_number(start)
     monthly = materialize(
-        sales.where(f"transaction_date < add_months({start}, 12)")
-        .groupBy("category", F.expr(f"{ahead} AS ahead"))
-        .agg(F.expr("count(*) AS sales"), money_sum("amount").alias("revenue"))
-        .selectExpr("* EXCEPT (ahead)", "int(-floor(ahead / 12)) years_ago", "pmod(ahead, 12) month")
+        sales.where(F.col("transaction_date") < F.add_months(start, 12))
+        .groupBy(
+            "category",
+            (-F.floor(ahead / 12)).alias("years_ago"),
+            F.pmod(ahead, 12).alias("month"),
+        )
+        .agg(F.count("*").alias("sales"), money_sum("amount").alias("revenue"))
     )
     pooled = _pool(monthly)
+    years_ago, month = F.col("years_ago"), F.col("month")
 
-    def weighted(weights: np.ndarray, column: str) -> str:
-        return f"coalesce(get({_array(weights)}, years_ago - 1) * {column}, 0D)"
+    def weighted(by_year: np.ndarray) -> Column:
+        return F.get(F.lit(by_year), years_ago - 1) * F.col("revenue")
 
-    def by_month(value: str) -> str:
-        return "array({})".format(", ".join(f"sum(IF(month = {m}, {value}, 0D))" for m in range(12)))
+    def by_month(condition: Column, value: Column) -> Column:
+        return F.array(*(sum_where(condition & (month == each), value) for each in months))
 
-    typical = weighted(pooled.mean_weights, "revenue")
+    past = years_ago > 0
     categories = monthly.groupBy("category").agg(
-        F.expr("sum(IF(years_ago > 0, sales, 0)) AS sales"),
-        F.expr("sum(IF(years_ago = 1, revenue, 0D)) / 12 AS baseline_revenue"),
-        F.expr(f"sum({typical}) AS typical_year"),
-        F.expr(f"sum({weighted(pooled.trend_weights, 'revenue')}) AS trend_year"),
-        F.expr(f"{by_month(typical)} AS typical_months"),
-        F.expr(f"{by_month('IF(years_ago = 0, revenue, 0D)')} AS actual_months"),
+        sum_where(past, "sales").alias("sales"),
+        (sum_where(years_ago == 1, "revenue") / 12).alias("baseline_revenue"),
+        sum_where(past, weighted(pooled.mean_weights)).alias("typical_year"),
+        sum_where(past, weighted(pooled.trend_weights)).alias("trend_year"),
+        by_month(past, weighted(pooled.mean_weights)).alias("typical_months"),
+        by_month(years_ago == 0, F.col("revenue")).alias("actual_months"),
     )
-    level = f"trust * trend_year + (1 - trust) * typical_year * {pooled.growth}D"
-    own_season = "coalesce(try_divide(typical_months[month], typical_year), 0D)"
-    season = f"trust * {own_season} + (1 - trust) * {_array(pooled.seasons)}[month]"
+    own_season = F.zeroifnull(F.try_divide(F.get("typical_months", month), "typical_year"))
+    season = _blend(own_season, F.get(F.lit(pooled.seasons), month))
+    level = _blend(F.col("trend_year"), F.col("typical_year") * pooled.growth)
     return (
         categories.where("sales > 0")
-        .selectExpr(
-            "*",
-            f"sales / (sales + {HALF_TRUST_TRANSACTIONS}) AS trust",
-            "posexplode(actual_months) AS (month, actual_revenue)",
-        )
-        .selectExpr(
+        .select("*", F.posexplode("actual_months").alias("month", "actual_revenue"))
+        .select(
             "category",
-            f"add_months({start}, month) AS month_start",
+            F.add_months(start, month).alias("month_start"),
             "actual_revenue",
             "baseline_revenue",
-            f"greatest({level}, 0D) * ({season}) AS forecast_revenue",
+            (F.greatest(level, F.lit(0.0)) * season).alias("forecast_revenue"),
         )
     )
 
 
+def _blend(own: Column, pooled: Column) -> Column:
+    trust = F.col("sales") / (F.col("sales") + HALF_TRUST_TRANSACTIONS)
+    return trust * own + (1 - trust) * pooled
+
+
 def _pool(monthly: DataFrame) -> _Pooled:
     """Fit the total of each past month, of which the accepted years hold at most 2,412.
 
@@ -108,7 +114,3 @@ def _pool(monthly: DataFrame) -> _Pooled:
         return _Pooled(mean_weights, trend_weights, 1.0, np.full(12, 1 / 12))
     growth = float((trend_weights @ grid).sum() / typical_months.sum())
     return _Pooled(mean_weights, trend_weights, growth, typical_months / typical_months.sum())
-
-
-def _array(values: Iterable[float]) -> str:
-    return "array({})".format(", ".join(f"{value}D" for value in values))

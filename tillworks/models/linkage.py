@@ -6,16 +6,16 @@ learned without labels, by expectation maximisation. Likely matches and shared c
 followed transitively. The work is linear in the rows, whatever the size of a block.
 """
 
-import unicodedata
 from collections import Counter
 from collections.abc import Mapping
 from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.emails import DENIED_EMAILS
-from tillworks.functions.quoting import literal, literals
+from tillworks.functions.columns import first_match
+from tillworks.functions.emails import is_denied_email
+from tillworks.functions.labels import plain_words
 from tillworks.operators.components import connected_components, star_edges
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import literal_rows
@@ -30,68 +30,66 @@ LEARNING_STEPS = 30
 # Where learning starts: how often a field is the same, close or different in one person's rows.
 _FIRST_GUESS = {"same": 0.6, "close": 0.35, "different": 0.05}
 
+# Mailbox and domain, also of an address that is padded, cut short or spelled with " at ".
+_ADDRESS = r"\A\s*+([^@\s]++)(?:@| at )([\w.-]*\w)?"
+
 # How a pair agrees on each of FIELDS; None where either row lacks the field.
 Pattern = tuple[str | None, ...]
 
-_ACCENTED = {
-    letter: unicodedata.name(letter).split()[3].lower()
-    for letter in map(chr, range(0xE0, 0x180))
-    if unicodedata.name(letter).startswith("LATIN SMALL LETTER") and " WITH " in unicodedata.name(letter)
-}
-
 
 def link_customers(raw_customers: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Every row with its ``person_id``, which is the lowest ``row_no`` among that person's rows.
 
-    ``match_probability`` is that of the row's best match under another id, null without a candidate.
+    ``match_probability`` is that of the row's best match under another id, null if it has none.
     """
     records = materialize(_normalised(raw_customers))
     scored = score_candidates(records)
     same_id = records.where("customer_id IS NOT NULL").select("customer_id", "row_no")
-    links = scored.where(f"probability >= {threshold}").select("a", "b")
+    links = scored.where(F.col("probability") >= threshold).select("a", "b")
     people = connected_components(links.union(star_edges(same_id, "customer_id", "row_no")))
     best = (
-        scored.selectExpr("explode(array(a, b)) AS row_no", "probability")
+        scored.select(F.explode(F.array("a", "b")).alias("row_no"), "probability")
         .groupBy("row_no")
-        .agg(F.expr("max(probability) AS match_probability"))
+        .agg(F.max("probability").alias("match_probability"))
     )
     return (
         raw_customers.join(people.withColumnRenamed("node", "row_no"), "row_no", "left")
         .join(best, "row_no", "left")
-        .selectExpr(
-            "* EXCEPT (component, size, match_probability)",
-            "coalesce(component, row_no) AS person_id",
-            "coalesce(size, 1) AS person_rows",
+        .select(
+            *raw_customers.columns,
+            F.coalesce("component", "row_no").alias("person_id"),
+            F.coalesce("size", F.lit(1)).alias("person_rows"),
             "match_probability",
         )
     )
 
 
 def score_candidates(records: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of rows under different ids that share a block, with their ``probability``."""
+    """Pairs ``(a, b)`` of rows under different ids that share a block, with a ``probability``."""
     record_count = records.count()
     pairs = materialize(star_edges(_blocks(records), "block", "row_no").distinct())
     compared = pairs
     for end, other in ("ab", "ba"):
-        fields = records.selectExpr(f"row_no AS {end}", f"struct(*) AS record_{end}")
+        fields = records.select(F.col("row_no").alias(end), F.struct("*").alias(f"record_{end}"))
         compared = lookup(compared, fields, end, spread_by=other, sample_from=pairs)
     other_id = "coalesce(record_a.customer_id != record_b.customer_id, true)"
-    candidates = materialize(compared.where(other_id).selectExpr("a", "b", *_agreement()))
+    agreement = _agreement(F.col("record_a"), F.col("record_b")).alias("pattern")
+    candidates = materialize(compared.where(other_id).select("a", "b", agreement))
 
-    strangers = _random_pairs(records, record_count).selectExpr(*_agreement())
+    strangers = _random_pairs(records, record_count).select(agreement)
     learned = learn_match_probabilities(_tally(candidates), _tally(strangers), record_count)
     model = literal_rows(
         records.sparkSession,
-        [{"pattern": dict(zip(FIELDS, pattern)), "probability": p} for pattern, p in learned.items()],
-        f"pattern struct<{', '.join(f'{field} string' for field in FIELDS)}>, probability double",
+        [{"pattern": dict(zip(FIELDS, each)), "probability": learned[each]} for each in learned],
+        f"pattern {candidates.schema['pattern'].dataType.simpleString()}, probability double",
     )
-    return candidates.withColumn("pattern", F.struct(*FIELDS)).join(model, "pattern")
+    return candidates.join(model, "pattern")
 
 
 def learn_match_probabilities(
     candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, int], record_count: int
 ) -> dict[Pattern, float]:
-    """The chance that a pair with each pattern is one person, from the two tallies of patterns."""
+    """The chance that a pair with each pattern is one person, from two tallies of patterns."""
 
     def rates(tally: Mapping[Pattern, float], start: Mapping[str, float]) -> list[dict[str, float]]:
         per_field = [Counter(start) for _ in FIELDS]
@@ -108,7 +106,8 @@ def learn_match_probabilities(
     for _ in range(LEARNING_STEPS):
         for pattern in candidates:
             evidence = zip(pattern, in_matches, by_chance)
-            odds = matches / all_pairs * prod(m[level] / u[level] for level, m, u in evidence if level)
+            lifts = (match[level] / chance[level] for level, match, chance in evidence if level)
+            odds = matches / all_pairs * prod(lifts)
             probabilities[pattern] = odds / (1 + odds)
         expected = {pattern: candidates[pattern] * p for pattern, p in probabilities.items()}
         in_matches, matches = rates(expected, _FIRST_GUESS), sum(expected.values())
@@ -117,82 +116,82 @@ def learn_match_probabilities(
 
 def _normalised(raw_customers: DataFrame) -> DataFrame:
     """Names without case, accents or punctuation, and personal addresses split at the ``@``."""
-    plain = f"translate(lower(name), '{''.join(_ACCENTED)}', '{''.join(_ACCENTED.values())}')"
-    word = literal(r"\p{L}++")
-    address = literal(r"\A\s*+([^@\s]++)(?:@| at )([\w.-]*\w)?")
-    usable = f"IF(email IN ({literals(DENIED_EMAILS)}), NULL, lower(email))"
-    rows = convert_customers(raw_customers).selectExpr(
-        "row_no",
-        "customer_id",
-        f"regexp_extract_all({plain}, {word}, 0) AS words",
-        f"{usable} AS email",
+
+    def unless_empty(text: Column) -> Column:
+        return F.nullif(text, F.lit(""))
+
+    usable = F.when(~is_denied_email("email"), F.lower("email"))
+    rows = convert_customers(raw_customers).select(
+        "row_no", "customer_id", plain_words("name").alias("words"), usable.alias("email")
     )
-    holders = rows.groupBy("email").agg(F.expr("count(DISTINCT customer_id) AS holders"))
-    shared = holders.where(f"holders > {MAX_IDS_PER_PERSONAL_EMAIL}")
-    personal = "IF(holders IS NULL, email, NULL)"
-    return lookup(rows, materialize(shared), "email", "left", spread_by="row_no").selectExpr(
-        "row_no",
-        "customer_id",
-        "words",
-        "nullif(array_join(words, ''), '') AS spelling",
-        f"nullif(regexp_extract({personal}, {address}, 1), '') AS mailbox",
-        f"nullif(regexp_extract({personal}, {address}, 2), '') AS domain",
-        "regexp_replace(mailbox, '[^0-9]', '') AS number",
+    holders = rows.groupBy("email").agg(F.count_distinct("customer_id").alias("holders"))
+    shared = materialize(holders.where(F.col("holders") > MAX_IDS_PER_PERSONAL_EMAIL))
+    personal = F.when(F.isnull("holders"), F.col("email"))
+    return (
+        lookup(rows, shared, "email", "left", spread_by="row_no")
+        .select(
+            "row_no",
+            "customer_id",
+            "words",
+            unless_empty(F.array_join("words", "")).alias("spelling"),
+            unless_empty(F.regexp_extract(personal, _ADDRESS, 1)).alias("mailbox"),
+            unless_empty(F.regexp_extract(personal, _ADDRESS, 2)).alias("domain"),
+        )
+        .withColumn("number", F.regexp_replace("mailbox", "[^0-9]", ""))
     )
 
 
 def _blocks(records: DataFrame) -> DataFrame:
-    """Rows share a block if they are a typo apart in mailbox or in name, and equal in a second field.
+    """Rows share a block if they are a typo apart in mailbox or name, and equal in another field.
 
     Two texts that are one typo apart become equal when at most one character is left out of each.
     """
 
-    def with_typo_in(field: str, exact: str) -> str:
-        shortened = f"overlay({field} PLACING '' FROM place FOR 1)"
-        key = f"xxhash64('{field}', {shortened}, {exact})"
-        return f"transform(sequence(1, length({field}) + 1), place -> {key})"
+    def with_typo_in(field: str, *exact: str) -> Column:
+        def key(left_out: Column) -> Column:
+            return F.xxhash64(F.lit(field), F.overlay(field, F.lit(""), left_out, 1), *exact)
 
-    keys = f"""concat({with_typo_in("letters", "number, domain")},
-                      coalesce({with_typo_in("spelling", "mailbox")}, array()))"""
-    with_address = records.where("mailbox IS NOT NULL")
-    with_address = with_address.selectExpr("*", "regexp_replace(mailbox, '[0-9]', '') AS letters")
-    return with_address.selectExpr("row_no", f"explode(array_distinct({keys})) AS block")
+        return F.coalesce(F.transform(F.sequence(F.lit(1), F.length(field) + 1), key), F.array())
+
+    by_mailbox = with_typo_in("letters", "number", "domain")
+    by_name = with_typo_in("spelling", "mailbox")
+    return (
+        records.where("mailbox IS NOT NULL")
+        .withColumn("letters", F.regexp_replace("mailbox", "[0-9]", ""))
+        .select("row_no", F.explode(F.array_union(by_mailbox, by_name)).alias("block"))
+    )
 
 
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
     """Unrelated rows, paired by throwing all rows into half as many buckets."""
-    bucket = F.expr(f"pmod(xxhash64(row_no), {record_count // 2 + 1}) AS bucket")
-    ends = (
-        records.selectExpr("row_no", "struct(*) AS record")
-        .groupBy(bucket)
-        .agg(F.expr("min_by(record, row_no) record_a"), F.expr("max_by(record, row_no) record_b"))
+    bucket = F.pmod(F.xxhash64("row_no"), record_count // 2 + 1)
+    record = F.struct(*records.columns)
+    ends = records.groupBy(bucket).agg(
+        F.min_by(record, "row_no").alias("record_a"), F.max_by(record, "row_no").alias("record_b")
     )
     return ends.where("record_a.row_no != record_b.row_no")
 
 
-def _agreement() -> list[str]:
-    """Each field's outcome for a pair: ``same``, ``close`` or ``different``, null if one lacks it.
+def _agreement(one: Column, other: Column) -> Column:
+    """Per field, whether two records are the ``same``, ``close`` or ``different``, or else null.
 
     Names are also close if one has all words of the other, as with a nickname or a comma. Mailboxes
     with different numbers never are, since that is how namesakes tell theirs apart.
     """
-    close = {
-        field: f"levenshtein(record_a.{field}, record_b.{field}, {CLOSE_EDITS}) >= 0"
-        for field in FIELDS
-    }
-    close["spelling"] += """ OR size(array_intersect(record_a.words, record_b.words))
-                             >= greatest(2, least(size(record_a.words), size(record_b.words)))"""
-    close["mailbox"] += " AND record_a.number = record_b.number"
-    return [
-        f"""CASE WHEN record_a.{field} = record_b.{field} THEN 'same'
-                 WHEN {close[field]} THEN 'close'
-                 WHEN record_a.{field} != record_b.{field} THEN 'different'
-            END AS {field}"""
-        for field in FIELDS
-    ]
+    close = {field: F.levenshtein(one[field], other[field], CLOSE_EDITS) >= 0 for field in FIELDS}
+    shared_words = F.size(F.array_intersect(one.words, other.words))
+    fewer_words = F.least(F.size(one.words), F.size(other.words))
+    close["spelling"] |= shared_words >= F.greatest(fewer_words, F.lit(2))
+    close["mailbox"] &= one.number == other.number
+
+    def outcome(field: str) -> Column:
+        same = one[field] == other[field]
+        return first_match({"same": same, "close": close[field], "different": ~same}).alias(field)
+
+    return F.struct(*map(outcome, FIELDS))
 
 
 def _tally(compared: DataFrame) -> dict[Pattern, int]:
     """Pairs per pattern. Three fields with four outcomes each make at most 64 rows."""
-    counts = sorted(compared.groupBy(*FIELDS).count().collect(), key=str)
-    return {tuple(pattern): pairs for *pattern, pairs in counts}
+    counts = sorted(compared.groupBy("pattern").count().collect(), key=str)
+    return {tuple(pattern): pairs for pattern, pairs in counts}

@@ -6,13 +6,14 @@ cutoff on can influence a probability.
 """
 
 from datetime import date
+from math import log
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialized
 
 FEATURES = ("recency_days", "tenure_days", "purchases", "purchases_last_year")
 
@@ -21,52 +22,54 @@ FEATURES = ("recency_days", "tenure_days", "purchases", "purchases_last_year")
 POOLED_DECIMALS = 1
 
 
-def _history(name: str, before: str) -> Column:
-    earlier = f"FILTER (WHERE transaction_date < {before})"
-    return F.expr(f"""struct(
-        datediff({before}, max(transaction_date) {earlier}) AS recency_days,
-        datediff({before}, min(transaction_date) {earlier}) AS tenure_days,
-        count(*) {earlier} AS purchases,
-        count_if(transaction_date >= add_months({before}, -12)) {earlier} AS purchases_last_year
-    ) AS {name}""")
-
-
 def repeat_purchase_odds(customers: DataFrame, transactions: DataFrame, cutoff: date) -> DataFrame:
-    """Each stored customer's ``probability`` at the cutoff, beside whether they ``bought_again``."""
-    now = f"DATE'{cutoff}'"
-    in_next_year = f"transaction_date >= {now} AND transaction_date < add_months({now}, 12)"
+    """Each stored customer's ``probability`` at the cutoff, and whether they ``bought_again``."""
+    now = F.lit(cutoff)
     histories = materialize(
         transactions.groupBy("customer_id")
         .agg(
-            _history("past", f"add_months({now}, -12)"),
-            _history("present", now),
-            F.expr(f"bool_or({in_next_year}) AS bought_again"),
+            _history(F.add_months(now, -12)).alias("past"),
+            _history(now).alias("present"),
+            F.bool_or(_in_year_before(F.add_months(now, 12))).alias("bought_again"),
         )
         .where("present.purchases > 0")
         .join(customers, "customer_id", "left_semi")
     )
-    return histories.selectExpr(
-        "customer_id",
-        "present.recency_days",
-        "bought_again",
-        f"1 / (1 + exp(-({_learn_log_odds(histories)}))) AS probability",
+    probability = 1 / (1 + F.exp(-_learn_log_odds(histories)))
+    return histories.select(
+        "customer_id", "present.recency_days", "bought_again", probability.alias("probability")
+    )
+
+
+def _in_year_before(end: Column) -> Column:
+    return F.col("transaction_date").between(F.add_months(end, -12), F.date_sub(end, 1))
+
+
+def _history(end: Column) -> Column:
+    """Aggregate: the ``FEATURES`` of the purchases before a date."""
+    earlier = F.when(F.col("transaction_date") < end, F.col("transaction_date"))
+    return F.struct(
+        F.datediff(end, F.max(earlier)).alias("recency_days"),
+        F.datediff(end, F.min(earlier)).alias("tenure_days"),
+        F.count(earlier).alias("purchases"),
+        F.count_if(_in_year_before(end)).alias("purchases_last_year"),
     )
 
 
-def _learn_log_odds(histories: DataFrame) -> str:
-    """The fitted model as a SQL expression over ``present``; a constant without both outcomes."""
-    point = ", ".join(f"round(log1p(past.{name}), {POOLED_DECIMALS})" for name in FEATURES)
-    examples = materialize(
+def _learn_log_odds(histories: DataFrame) -> Column:
+    """The fitted model as an expression over ``present``; a constant without both outcomes."""
+    point = F.array(*(F.round(F.log1p(f"past.{name}"), POOLED_DECIMALS) for name in FEATURES))
+    came_back = (F.col("present.purchases_last_year") > 0).cast("int")
+    pooled = (
         histories.where("past.purchases > 0")
-        .groupBy(F.expr(f"array({point}) point"), F.expr("int(present.purchases_last_year > 0) label"))
-        .agg(F.expr("count(*) AS customers"))
+        .groupBy(point.alias("point"), came_back.alias("label"))
+        .agg(F.count("*").alias("customers"))
     )
-    returned, left = examples.selectExpr(
-        "coalesce(sum(customers * label), 0)", "coalesce(sum(customers * (1 - label)), 0)"
-    ).first()
-    if not returned or not left:
-        return f"ln({(returned + 1) / (left + 1)}D)"
-    learner = LogisticRegression(weightCol="customers", regParam=0.001, tol=1e-4)
-    model = learner.fit(examples.withColumn("features", array_to_vector("point")))
-    terms = (f"{w}D * log1p(present.{name})" for w, name in zip(model.coefficients, FEATURES))
-    return " + ".join([f"{model.intercept}D", *terms])
+    with materialized(histories.sparkSession, pooled) as examples:
+        by_label = dict(examples.groupBy("label").sum("customers").collect())
+        if len(by_label) < 2:
+            return F.lit(log((by_label.get(1, 0) + 1) / (by_label.get(0, 0) + 1)))
+        learner = LogisticRegression(weightCol="customers", regParam=0.001, tol=1e-4)
+        model = learner.fit(examples.withColumn("features", array_to_vector("point")))
+    weights = zip(FEATURES, model.coefficients.toArray().tolist())
+    return sum(F.log1p(f"present.{name}") * weight for name, weight in weights) + model.intercept

@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.money import money_sum
 from tillworks.session import side_by_side
 from tillworks.sources.scratch import materialize
@@ -18,16 +19,18 @@ FEATURES = ("recency_days", "transaction_count", "total_amount")
 CELL_WIDTH = 0.05
 RESTARTS = 4
 
+# Means are rounded to this many decimals, so that the order of addition cannot change the result.
+_DECIMALS = 9
+
 
 def purchase_habits(customers: DataFrame, transactions: DataFrame, before: date) -> DataFrame:
     """The ``FEATURES`` of each stored customer who bought something before a date."""
-    cutoff = f"DATE'{before}'"
     return (
-        transactions.where(f"transaction_date < {cutoff}")
+        transactions.where(F.col("transaction_date") < before)
         .groupBy("customer_id")
         .agg(
-            F.expr(f"datediff({cutoff}, max(transaction_date)) AS recency_days"),
-            F.expr("count(*) AS transaction_count"),
+            F.datediff(F.lit(before), F.max("transaction_date")).alias("recency_days"),
+            F.count("*").alias("transaction_count"),
             money_sum("amount").alias("total_amount"),
         )
         .join(customers, "customer_id", "left_semi")
@@ -43,35 +46,38 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 42) -> D
     """
     habits = materialize(habits)
     axes = _standardised_axes(habits)
-    centres = sorted(_centres(habits, axes, segments, seed), key=lambda centre: centre[::-1])
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(axes, centre)) for centre in centres
-    )
-    return habits.selectExpr("*", f"array({distances or '0D'}) AS distances").selectExpr(
-        "* EXCEPT (distances)", "int(array_position(distances, array_min(distances))) AS segment"
-    )
+
+    def candidate(number: int, centre: Sequence[float]) -> Column:
+        distance = sum((axis - position) ** 2 for axis, position in zip(axes, centre))
+        return F.struct(distance.alias("distance"), F.lit(number).alias("segment"))
+
+    centres = _centres(habits, axes, segments, seed) or [[0.0] * len(axes)]
+    by_spend = enumerate(sorted(centres, key=lambda centre: centre[::-1]), start=1)
+    nearest = F.array_min(F.array(*(candidate(number, centre) for number, centre in by_spend)))
+    return habits.withColumn("segment", nearest["segment"])
 
 
-def _standardised_axes(habits: DataFrame) -> list[str]:
-    logs = [f"log1p({feature})" for feature in FEATURES]
-    moments = habits.selectExpr(
-        *(f"struct(avg({x}), IF(min({x}) < max({x}), stddev_pop({x}), NULL))" for x in logs)
+def _standardised_axes(habits: DataFrame) -> list[Column]:
+    """Each logged feature at mean 0 and variance 1, or 0 if it is constant."""
+    logs = [F.log1p(feature) for feature in FEATURES]
+    moments = habits.agg(
+        *(F.array(F.round(F.avg(x), _DECIMALS), F.round(F.stddev_pop(x), _DECIMALS)) for x in logs)
     ).first()
     return [
-        f"({x} - {mean:.12g}D) / {spread:.12g}D" if spread else "0D"
-        for x, (mean, spread) in zip(logs, moments)
+        (logged - mean) / spread if spread else F.lit(0.0)
+        for logged, (mean, spread) in zip(logs, moments)
     ]
 
 
-def _centres(habits: DataFrame, axes: Sequence[str], count: int, seed: int) -> list[list[float]]:
-    def pooled_by(*cell: str) -> DataFrame:
-        position = ", ".join(f"round(avg({axis}), 9)" for axis in axes)
-        cells = habits.groupBy(F.expr(f"struct({', '.join(cell)}) AS cell")).agg(
-            F.expr(f"array({position}) AS features"), F.expr("double(count(*)) AS customers")
+def _centres(habits: DataFrame, axes: Sequence[Column], count: int, seed: int) -> list[list[float]]:
+    def pooled_by(*cell: ColumnOrName) -> DataFrame:
+        position = F.array(*(F.round(F.avg(axis), _DECIMALS) for axis in axes))
+        cells = habits.groupBy(F.struct(*cell).alias("cell")).agg(
+            position.alias("features"), F.count("*").alias("customers")
         )
         return materialize(cells.drop("cell").orderBy("features"))
 
-    cells = pooled_by(*(f"floor({axis} / {CELL_WIDTH}D)" for axis in axes))
+    cells = pooled_by(*(F.floor(axis / CELL_WIDTH) for axis in axes))
     if cells.count() <= count:
         cells = pooled_by(*FEATURES)
         few = cells.take(count + 1)
@@ -81,7 +87,8 @@ def _centres(habits: DataFrame, axes: Sequence[str], count: int, seed: int) -> l
     points = cells.withColumn("features", array_to_vector("features"))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=count, weightCol="customers", seed=start, maxIter=100, tol=0.002).fit(points)
+        learner = KMeans(k=count, weightCol="customers", seed=start, maxIter=100, tol=0.002)
+        return learner.fit(points)
 
     models = side_by_side(habits.sparkSession, fit, range(seed, seed + RESTARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

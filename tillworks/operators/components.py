@@ -8,7 +8,6 @@ logarithmic even for long chains, and finished components leave the graph at onc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import identifier
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import materialize, scratch_folder
 
@@ -18,15 +17,16 @@ REMNANT_EDGES = 100_000
 
 
 def star_edges(members: DataFrame, group: str, node: str, max_size: int | None = None) -> DataFrame:
-    """Edges ``(a, b)`` that connect each group: one per member, to the lowest, instead of all pairs.
+    """Edges ``(a, b)`` that connect each group: one from each member to the lowest, not all pairs.
 
     ``members`` has distinct rows. A group with more than ``max_size`` members connects nobody.
     """
-    member = identifier(node)
-    hubs = members.groupBy(group).agg(F.expr(f"min({member}) AS b"), F.expr("count(*) AS size"))
-    hubs = hubs.where("size > 1" if max_size is None else f"size BETWEEN 2 AND {max_size}")
+    hubs = members.groupBy(group).agg(F.min(node).alias("b"), F.count("*").alias("size"))
+    hubs = hubs.where("size > 1")
+    if max_size is not None:
+        hubs = hubs.where(F.col("size") <= max_size)
     spokes = lookup(members, hubs.drop("size"), group, spread_by=node)
-    return spokes.selectExpr(f"{member} AS a", "b").where("a != b")
+    return spokes.select(F.col(node).alias("a"), "b").where("a != b")
 
 
 def connected_components(edges: DataFrame, remnant_edges: int = REMNANT_EDGES) -> DataFrame:
@@ -39,34 +39,34 @@ def connected_components(edges: DataFrame, remnant_edges: int = REMNANT_EDGES) -
             merges.append(materialize(_draw_roots(edges, step), folder / f"roots-{step}"))
             edges = materialize(_contract(edges, merges[-1]), folder / f"edges-{step}")
 
-        roots = materialize(_join_remnant(edges), folder / "remnant")
+        roots = _join_remnant(edges)
         for step, merge in reversed(list(enumerate(merges))):
             roots = materialize(_follow(merge, roots), folder / f"followed-{step}")
 
         summary = roots.groupBy("root").agg(
-            F.expr("min(node) AS component"), F.expr("count(*) AS size")
+            F.min("node").alias("component"), F.count("*").alias("size")
         )
         return materialize(lookup(roots, summary, "root", spread_by="node").drop("root"))
 
 
 def _draw_roots(edges: DataFrame, step: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    lot = f"struct(xxhash64(neighbour, {step}), neighbour)"
-    return neighbours.groupBy("node").agg(F.expr(f"min_by(neighbour, {lot}) AS root"))
+    lot = F.struct(F.xxhash64("neighbour", F.lit(step)), "neighbour")
+    return neighbours.groupBy("node").agg(F.min(lot)["neighbour"].alias("root"))
 
 
 def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The edges between different roots, each once."""
-    edges = lookup(edges, roots.toDF("a", "root_a"), "a", spread_by="b")
-    edges = lookup(edges, roots.toDF("b", "root_b"), "b", spread_by="a")
-    between = edges.where("root_a != root_b")
-    return between.selectExpr("least(root_a, root_b) a", "greatest(root_a, root_b) b").distinct()
+    ends = lookup(edges, roots.toDF("a", "root_a"), "a", spread_by="b")
+    ends = lookup(ends, roots.toDF("b", "root_b"), "b", spread_by="a", sample_from=edges)
+    lower, higher = F.least("root_a", "root_b"), F.greatest("root_a", "root_b")
+    return ends.where("root_a != root_b").select(lower.alias("a"), higher.alias("b")).distinct()
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Point the nodes of an earlier pass at the roots that their own roots ended up with."""
     followed = lookup(earlier, later.toDF("root", "last_root"), "root", "left", spread_by="node")
-    return followed.selectExpr("node", "coalesce(last_root, root) AS root")
+    return followed.select("node", F.coalesce("last_root", "root").alias("root"))
 
 
 def _join_remnant(edges: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import identifier, literal
+from tillworks.functions.columns import any_of
 from tillworks.operators.joins import lookup
-from tillworks.operators.rows import column_values
+from tillworks.operators.rows import column_values, summary_rows
 from tillworks.schema import Table
 
 
@@ -27,35 +27,35 @@ class Verdict:
 
 def row_measures(table: Table) -> list[Column]:
     """Aggregates for ``offered_rows``, and for ``null_rows`` with a null in a required column."""
-    has_null = " OR ".join(f"{identifier(column)} IS NULL" for column in table.required) or "false"
-    return [F.expr("count(*) AS offered_rows"), F.expr(f"count_if({has_null}) AS null_rows")]
+    has_null = any_of(map(F.isnull, table.required))
+    return [F.count("*").alias("offered_rows"), F.count_if(has_null).alias("null_rows")]
 
 
 def count_repeated_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """Per column, how many different non-null values occur more than once."""
+    if not columns:
+        return {}
     values = column_values(rows, columns).where("value IS NOT NULL")
     repeated = values.groupBy("column_name", "value").count().where("count > 1")
-    counts = (f"count_if(column_name = {literal(column)})" for column in columns)
-    return dict(zip(columns, repeated.selectExpr(*counts).first()))
+    return dict.fromkeys(columns, 0) | dict(repeated.groupBy("column_name").count().collect())
 
 
-def judge(rows: DataFrame, table: Table) -> Verdict:
+def check_constraints(rows: DataFrame, table: Table) -> Verdict:
     """Check rows against all enforced constraints of a table."""
     measures = rows.agg(*row_measures(table)).first().asDict()
-    repeated = count_repeated_values(rows, table.unique) if table.unique else {}
-    return Verdict(**measures, repeated_values=repeated)
+    return Verdict(**measures, repeated_values=count_repeated_values(rows, table.unique))
 
 
 def null_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its ``null_rows``, the ``first_row_no`` among them and whether it ``passed``."""
-    figures = ", ".join(
-        f"""struct({literal(column)} AS column_name,
-                   count_if({identifier(column)} IS NULL) AS null_rows,
-                   min(IF({identifier(column)} IS NULL, row_no, NULL)) AS first_row_no)"""
+    figures = {
+        column: [
+            F.count_if(F.isnull(column)).alias("null_rows"),
+            F.min(F.when(F.isnull(column), F.col("row_no"))).alias("first_row_no"),
+        ]
         for column in columns
-    )
-    report = rows.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
-    return report.selectExpr("*", "null_rows = 0 AS passed")
+    }
+    return summary_rows(rows, "column_name", figures).withColumn("passed", F.col("null_rows") == 0)
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,9 +66,9 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumnRenamed("value", "key_value")
         .groupBy("column_name", "key_value")
         .agg(
-            F.expr("count(*) AS occurrences"),
-            F.expr("min(row_no) AS first_row_no"),
-            F.expr("max(row_no) AS last_row_no"),
+            F.count("*").alias("occurrences"),
+            F.min("row_no").alias("first_row_no"),
+            F.max("row_no").alias("last_row_no"),
         )
         .where("occurrences > 1")
     )
@@ -78,10 +78,10 @@ def broken_references(
     children: DataFrame, child_key: str, parents: DataFrame, column: str
 ) -> DataFrame:
     """The child rows whose ``column`` has no parent, with the value that is missing."""
-    references = children.selectExpr(f"{identifier(child_key)} AS child_key", identifier(column))
+    references = children.select(F.col(child_key).cast("string").alias("child_key"), column)
     orphans = lookup(references, parents.select(column), column, "left_anti", spread_by="child_key")
-    return orphans.selectExpr(
-        "string(child_key) AS child_key",
-        f"{literal(column)} AS column_name",
-        f"string({identifier(column)}) AS missing_value",
+    return orphans.select(
+        "child_key",
+        F.lit(column).alias("column_name"),
+        F.col(column).cast("string").alias("missing_value"),
     )

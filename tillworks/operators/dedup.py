@@ -1,54 +1,54 @@
 """Deduplication in which the earliest row wins, which ``dropDuplicates`` does not promise.
 
-Nulls count as equal keys. Everything here aggregates before it shuffles, so a key with a billion
-copies sends one row per task across the network.
+Nulls count as equal keys, and ``order`` is any unique, sortable column.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import identifier, identifiers, literal
-from tillworks.operators.joins import lookup
+from tillworks.functions.columns import ColumnOrName, all_matches
+from tillworks.operators.ranking import top_per_group
+from tillworks.operators.skew import find_hot_keys
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
-    """The row with the lowest ``order`` per key. ``order`` is any unique, sortable column."""
-    columns = rows.columns
-    others = identifiers(column for column in columns if column not in keys)
-    first = F.expr(f"min_by(struct({others}), {identifier(order)}) AS _first")
-    restored = (identifier(name) if name in keys else f"_first.{identifier(name)}" for name in columns)
-    return rows.groupBy(*keys).agg(first).selectExpr(*restored)
+    """The row with the lowest ``order`` per key.
+
+    Each task drops its own repeats before the shuffle, so a key with a billion copies sends one
+    row per task across the network.
+    """
+    return top_per_group(rows, keys, [order], 1, place="_place").drop("_place")
 
 
 def mark_repeats(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[ColumnOrName],
     output: str,
     *,
-    among: str = "true",
+    among: Column | None = None,
     order: str = "row_no",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Keep every row, and give those that ``keep_first`` would drop the winner's ``order``.
 
-    Only rows that meet the SQL condition ``among`` compete. ``output`` is null for all others and
-    for the winners. Only keys that do repeat are joined back. ``sample_from`` is as in ``lookup``.
+    Only rows that meet ``among`` compete. ``output`` is null for all others and for the winners.
+    The rows are shuffled once. Hot keys are cut into pieces for that, and their winners, one row
+    per hot key, are aggregated on the side and broadcast. ``sample_from`` is as in ``lookup``.
     """
-    key, place = F.struct(*keys), identifier(order)
-    keyed = rows.withColumn("_key", key)
-    winners = (
-        rows.where(among)
-        .groupBy(*keys)
-        .agg(F.expr(f"min({place}) AS _winner"), F.expr("count(*) AS _copies"))
-        .where("_copies > 1")
-        .select(key.alias("_key"), "_winner")
-    )
-    sampled = (sample_from or rows).select(key.alias("_key"))
-    marked = lookup(keyed, winners, "_key", "left", spread_by=order, sample_from=sampled)
-    beaten_by = F.expr(f"IF(({among}) AND {place} != _winner, _winner, NULL)")
-    return marked.withColumn(output, beaten_by).drop("_key", "_winner")
+    entry = F.col(order) if among is None else F.when(among, F.col(order))
+    hot = find_hot_keys(sample_from or rows, *keys)
+    if hot:
+        key = F.struct(*keys).alias("_key")
+        winners = rows.where(hot.pieces(*keys) > 1).groupBy(key).agg(F.min(entry).alias("_winner"))
+        marked = rows.select("*", key).join(F.broadcast(winners), "_key", "left")
+        same_piece = Window.partitionBy(*keys, hot.piece(*keys, row_id=order))
+        winner = F.coalesce("_winner", F.min(entry).over(same_piece))
+    else:
+        marked, winner = rows, F.min(entry).over(Window.partitionBy(*keys))
+    beaten_by = F.when(F.col(output) < entry, F.col(output)).alias(output)
+    return marked.withColumn(output, winner).select(*rows.columns, beaten_by)
 
 
 def conflicting_versions(
@@ -59,20 +59,18 @@ def conflicting_versions(
     Gives ``row_count``, ``version_count``, the lowest ``order`` as ``first_<order>``, and the
     comma-separated ``differing_columns``. A null equals a null and differs from any value.
     """
-    first = identifier(f"first_{order}")
 
-    def name_if_varying(column: str) -> str:
-        value = identifier(column)
-        varies = f"min({value}) != max({value}) OR count({value}) NOT IN (0, count(*))"
-        return f"IF({varies}, {literal(column)}, NULL)"
+    def varies(column: str) -> Column:
+        partly_null = F.count(column).between(1, F.count("*") - 1)
+        return partly_null | (F.min(column) != F.max(column))
 
     versions = rows.groupBy(key, *columns).agg(
-        F.expr("count(*) AS _copies"), F.expr(f"min({identifier(order)}) AS {first}")
+        F.count("*").alias("_copies"), F.min(order).alias(order)
     )
     per_key = versions.groupBy(key).agg(
-        F.expr("sum(_copies) AS row_count"),
-        F.expr("count(*) AS version_count"),
-        F.expr(f"min({first}) AS {first}"),
-        F.expr(f"concat_ws(',', {', '.join(map(name_if_varying, columns))}) AS differing_columns"),
+        F.sum("_copies").alias("row_count"),
+        F.count("*").alias("version_count"),
+        F.min(order).alias(f"first_{order}"),
+        all_matches({column: varies(column) for column in columns}).alias("differing_columns"),
     )
     return per_key.where("version_count > 1")

@@ -1,26 +1,10 @@
 """Joins from many rows to one, which stay balanced when a single key holds much of the data."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
-
-from tillworks.functions.quoting import identifier
-from tillworks.session import shuffle_partitions
-
-SAMPLED_SHARE = 0.01
 
-# At most this many keys are spread. Any other key holds under a thousandth of the rows and joins
-# in the ordinary way.
-MAX_HOT_KEYS = 1000
-
-# Sampled rows that a key needs before its share is believed.
-MIN_SAMPLED_ROWS = 5
-
-# A hot key is cut into pieces this many times smaller than an average partition, because hashing
-# lets several pieces land together.
-PIECES_PER_PARTITION = 8
+from tillworks.operators.skew import find_hot_keys
+from tillworks.session import fits_broadcast
 
 
 def lookup(
@@ -35,55 +19,17 @@ def lookup(
     """Join ``rows`` to a ``table`` that has few rows per key; the result is that of ``join``.
 
     A table within the session's broadcast limit is broadcast by Spark, and ``rows`` stay where
-    they are. Beyond it both sides shuffle: a sample then finds the hot keys, null included, whose
-    rows are spread by a hash of the row id ``spread_by`` while only their table rows are copied.
-    The sample decides where rows go, never which rows come out. Pass ``sample_from`` if a frame
-    with much the same keys is cheaper to scan than ``rows``.
+    they are. Beyond it both sides shuffle. The rows of hot keys are then spread by a hash of the
+    row id ``spread_by``, and only their table rows are copied. Pass ``sample_from`` if a frame with
+    much the same keys is cheaper to scan than ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    hot = None if fits_broadcast(table) else hot_keys(sample_from or rows, key)
-    if hot is None:
+    hot = None if fits_broadcast(table) else find_hot_keys(sample_from or rows, key)
+    if not hot:
         return rows.join(table, key, how)
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        is_hot = F.expr(f"{identifier(key)} <=> _hot_key")
-        return side.join(F.broadcast(hot), is_hot, "left").drop("_hot_key")
-
-    one_piece = F.expr(f"int(pmod(xxhash64({identifier(spread_by)}), coalesce(_pieces, 1)))")
-    every_piece = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    spread = with_pieces(rows).withColumn("_piece", one_piece).drop("_pieces")
-    copied = with_pieces(table).withColumn("_piece", every_piece).drop("_pieces")
+    table_key = F.col(key).try_cast(rows.schema[key].dataType)
+    spread = rows.withColumn("_piece", hot.piece(key, row_id=spread_by))
+    copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.pieces(table_key) - 1)))
     return spread.join(copied, [key, "_piece"], how).drop("_piece")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """Up to ``MAX_HOT_KEYS`` rows of ``_hot_key`` and the ``_pieces`` it needs; None if no key is hot.
-
-    The rows are constants, so both sides of a join and every retried task see the same ones.
-    """
-    spark = rows.sparkSession
-    counts = (
-        rows.sample(SAMPLED_SHARE, seed=0)
-        .rollup(key)
-        .agg(F.expr("count(*) AS _sampled"), F.expr("grouping_id() AS _is_total"))
-        .orderBy(F.desc("_is_total"), F.desc("_sampled"))
-        .limit(1 + MAX_HOT_KEYS)
-        .collect()
-    )
-    if not counts:
-        return None
-    rows_per_piece = counts[0]["_sampled"] / (PIECES_PER_PARTITION * shuffle_partitions(spark))
-    hot = [
-        (value, ceil(sampled / rows_per_piece))
-        for value, sampled, _ in counts[1:]
-        if sampled > max(rows_per_piece, MIN_SAMPLED_ROWS)
-    ]
-    schema = StructType().add("_hot_key", rows.schema[key].dataType).add("_pieces", IntegerType())
-    return spark.createDataFrame(hot, schema) if hot else None

@@ -3,18 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import identifier, identifiers, literal
+from tillworks.functions.columns import all_matches, first_match
 
 
-def replace_matching(old: DataFrame, new: DataFrame, unique: Sequence[str]) -> DataFrame:
-    """All new rows, plus the old rows that share no value of a ``unique`` column with any of them.
-
-    With two unique columns, one new row can displace two old ones.
-    """
+def without_matching(old: DataFrame, new: DataFrame, unique: Sequence[str]) -> DataFrame:
+    """The old rows that share no value of a ``unique`` column with any new row."""
+    kept = old
     for column in unique:
-        old = old.join(new.select(column), column, "left_anti")
-    return new.unionByName(old)
+        kept = kept.join(new.select(column), column, "left_anti")
+    return kept.select(*old.columns)
+
+
+def replace_matching(old: DataFrame, new: DataFrame, unique: Sequence[str]) -> DataFrame:
+    """The new rows in place of the old ones they match; with two unique columns, up to two each."""
+    return new.unionByName(without_matching(old, new, unique))
 
 
 def changes(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -24,17 +28,14 @@ def changes(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) ->
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        keyed = rows.where(f"{identifier(key)} IS NOT NULL")
-        return keyed.selectExpr(identifier(key), f"struct({identifiers(columns)}) AS {name}")
+        return rows.where(F.isnotnull(key)).select(key, F.struct(*columns).alias(name))
 
-    differing = ", ".join(
-        f"IF(_old.{identifier(column)} <=> _new.{identifier(column)}, NULL, {literal(column)})"
-        for column in columns
-    )
+    before, after = F.col("_old"), F.col("_new")
+    one_sided = first_match({"added": before.isNull(), "removed": after.isNull()})
+    differing = all_matches({name: ~F.equal_null(before[name], after[name]) for name in columns})
     pairs = packed(old, "_old").join(packed(new, "_new"), key, "full")
-    return pairs.where("NOT _old <=> _new").selectExpr(
-        f"string({identifier(key)}) AS row_key",
-        """CASE WHEN _old IS NULL THEN 'added' WHEN _new IS NULL THEN 'removed' ELSE 'changed'
-           END AS change_type""",
-        f"IF(_old IS NULL OR _new IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
+    return pairs.where(~F.equal_null(before, after)).select(
+        F.col(key).cast("string").alias("row_key"),
+        one_sided.otherwise("changed").alias("change_type"),
+        F.when(one_sided.isNull(), differing).alias("changed_columns"),
     )

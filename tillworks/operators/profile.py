@@ -1,24 +1,17 @@
-"""Exact and estimated profiles of columns. Null stands for a missing value throughout."""
+"""Exact profiles of columns. Null stands for a missing value throughout."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import identifier, literal
+from tillworks.functions.columns import sum_where
 from tillworks.operators.rows import column_values, literal_rows
 
-# HyperLogLog sketches with 2^14 registers take 16 kB and have a standard error under 1%.
-SKETCH_BITS = 14
-
-# The frequent-items sketch miscounts a value by under 0.1% of the rows with this many counters.
-TRACKED_VALUES = 4096
-
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """The ``row_count`` of each non-null value."""
-    present = rows.where(f"{identifier(column)} IS NOT NULL")
-    return present.groupBy(column).agg(F.expr("count(*) AS row_count"))
+    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,52 +22,18 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         [{"column_name": column, "count": 0} for column in columns],
         "column_name string, value string, count bigint",
     )
-    commonest = "min(struct(-count AS rank, value)) FILTER (WHERE value IS NOT NULL)"
+    present = F.isnotnull("value")
+    commonest = F.min(F.when(present, F.struct(F.negative("count"), "value")))
     return (
         counts.unionByName(even_without_rows)
         .groupBy("column_name")
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(value IS NULL, count, 0)) AS missing_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("min(length(value)) AS min_length"),
-            F.expr("max(length(value)) AS max_length"),
-            F.expr(f"({commonest}).value AS top_value"),
-            F.expr("max(IF(value IS NULL, 0, count)) AS top_count"),
+            F.sum("count").alias("row_count"),
+            sum_where(~present, "count").alias("missing_count"),
+            F.count("value").alias("distinct_count"),
+            F.min(F.length("value")).alias("min_length"),
+            F.max(F.length("value")).alias("max_length"),
+            commonest["value"].alias("top_value"),
+            F.zeroifnull(F.max(F.when(present, F.col("count")))).alias("top_count"),
         )
     )
-
-
-def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, its exact ``value_count`` and a ``distinct_estimate``, from one scan."""
-    figures = ", ".join(
-        f"""struct({literal(column)} AS column_name,
-                   count({identifier(column)}) AS value_count,
-                   hll_sketch_estimate(hll_sketch_agg({identifier(column)}, {SKETCH_BITS}))
-                       AS distinct_estimate)"""
-        for column in columns
-    )
-    return rows.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
-
-
-def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values that hold at least ``share`` of the rows, from one scan with bounded memory.
-
-    The cut lies at three quarters of the share, so that the sketch's error can neither hide such a
-    value nor report one that holds less than half the share.
-    """
-    if share < 16 / TRACKED_VALUES:
-        raise ValueError(f"A share of {share} is within the sketch's error")
-    cut = 0.75 * share
-    sketches = ", ".join(
-        f"""struct({literal(column)} AS column_name,
-                   approx_top_k(string({identifier(column)}), {int(2 / share)}, {TRACKED_VALUES})
-                       AS commonest)"""
-        for column in columns
-    )
-    return (
-        rows.selectExpr(f"array({sketches}) AS sketches", "count(*) AS total_rows")
-        .selectExpr("inline(sketches)", "total_rows")
-        .selectExpr("column_name", "inline(commonest) AS (key_value, row_estimate)", "total_rows")
-        .where(f"key_value IS NOT NULL AND row_estimate >= {cut}D * total_rows")
-    )

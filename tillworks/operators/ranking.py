@@ -2,25 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.draws import Draws
 
 
 def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column | str], count: int
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    count: int,
+    place: str = "place",
 ) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``place``.
+    """The first ``count`` rows of each group, numbered in the column ``place``.
 
-    Spark applies a filter on ``row_number`` in every task before the shuffle, for counts up to
+    Spark applies a limit on ``row_number`` in every task before the shuffle, for counts up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``, so a large group never meets in one task.
     """
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {count}")
+    number = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
+    return rows.withColumn(place, number).where(F.col(place) <= count)
 
 
 def sample_per_group(rows: DataFrame, group: str, row_id: str, count: int, seed: int) -> DataFrame:
     """``count`` equally likely rows of each group, or all it has; the same for any partitioning."""
     lot = Draws(seed, row_id).uniform("sample")
-    return top_per_group(rows, group, [lot, row_id], count).drop("place")
+    return top_per_group(rows, [group], [lot, row_id], count, place="_place").drop("_place")

@@ -1,4 +1,4 @@
-"""Projections that shape rows for the next step. None of them shuffles."""
+"""Small steps that shape rows for the next operator."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.missing import null_if_missing
-from tillworks.functions.quoting import identifier, literal
 
 
 def null_missing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn empty fields and missing-value tokens in the given text columns into nulls."""
-    return rows.withColumns({column: null_if_missing(identifier(column)) for column in columns})
+    return rows.withColumns({column: null_if_missing(column) for column in columns})
 
 
 def with_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
@@ -26,15 +25,14 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Keep exactly the given columns, in their order and cast to their SQL types."""
-    casts = (f"CAST({identifier(name)} AS {to}) AS {identifier(name)}" for name, to in types.items())
-    return rows.selectExpr(*casts)
+    return rows.select(*(F.col(name).cast(sql_type) for name, sql_type in types.items()))
 
 
 def stamp(rows: DataFrame, at: datetime) -> DataFrame:
     """Set ``created_at`` to a load time, in whole seconds."""
     if at.tzinfo is None:
         raise ValueError("A load time needs a time zone")
-    return rows.withColumn("created_at", F.expr(f"timestamp_seconds({int(at.timestamp())})"))
+    return rows.withColumn("created_at", F.timestamp_seconds(F.lit(int(at.timestamp()))))
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -48,8 +46,17 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 def column_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per field, as ``column_name`` and text ``value``, so one scan serves all columns."""
-    pairs = ", ".join(f"{literal(column)}, string({identifier(column)})" for column in columns)
-    return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (column_name, value)")
+    texts = rows.select(*keep, *(F.col(column).cast("string") for column in columns))
+    return texts.unpivot(list(keep), list(columns), "column_name", "value")
+
+
+def summary_rows(rows: DataFrame, label: str, figures: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """One row per entry of ``figures``: its name in the column ``label``, then its aggregates.
+
+    A single aggregation computes them all, so the rows are there even if the input is empty.
+    """
+    entries = (F.struct(F.lit(name).alias(label), *values) for name, values in figures.items())
+    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -59,13 +66,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the frames, each preceded by its frame's name in the column ``label``."""
-    return union_all(
-        rows.selectExpr(f"{literal(name)} AS {identifier(label)}", "*")
-        for name, rows in frames.items()
-    )
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], ddl: str) -> DataFrame:
     """A few rows as a constant in the plan, which needs no Python worker to read."""
     fields = F.from_json(F.lit(json.dumps(list(rows))), f"ARRAY<STRUCT<{ddl}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(fields))
+    return spark.range(1, numPartitions=1).select(F.inline(fields))

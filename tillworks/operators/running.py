@@ -6,19 +6,23 @@ earlier blocks hold completes them. The rows are shuffled once.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from tillworks.functions.quoting import identifier, identifiers
 from tillworks.session import shuffle_partitions
 
 BLOCKS_PER_PARTITION = 8
 SAMPLED_ROWS_PER_BLOCK = 20
 
 # Bounds the sample, the list of cuts and the broadcast table, which has at most two rows per cut.
-MAX_BLOCKS = 16_384
+MAX_BLOCKS = 65_536
+
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def running(
@@ -34,33 +38,35 @@ def running(
     non-null columns ``sums``; and ``previous_<c>`` for each of ``lags``. The order must have no
     ties within a group. ``rows`` is scanned several times, so materialize it if it is costly.
     """
-    sort_key = F.struct(*group_by, *order_by)
-    cuts, cut_count = _cuts(rows, sort_key)
-    block = _cuts_below(sort_key, cuts, cut_count)
-
-    inside = _window(["_block", *group_by], order_by)
-    within_blocks = rows.withColumn("_block", block).selectExpr(
-        "*",
-        f"row_number() OVER ({inside}) AS position",
-        f"count(*) OVER ({inside} {_WHOLE}) AS group_size",
-        *(f"sum({identifier(c)}) OVER ({inside} {_SO_FAR}) AS `running_{c}`" for c in sums),
-        *(f"sum({identifier(c)}) OVER ({inside} {_WHOLE}) AS `total_{c}`" for c in sums),
-        *(f"lag({identifier(c)}) OVER ({inside}) AS `previous_{c}`" for c in lags),
-    )
-
-    split_groups = _groups_with_a_cut(rows, group_by, cuts).withColumn("_block", block)
-    carried = _carried_into_blocks(split_groups, order_by, group_by, sums, lags)
-    completed = {
-        "position": "position + coalesce(_carried.rows_before, 0L)",
-        "group_size": "coalesce(_carried.rows_in_all, group_size)",
-        **{f"running_{c}": f"`running_{c}` + coalesce(_carried.`before_{c}`, 0)" for c in sums},
-        **{f"total_{c}": f"coalesce(_carried.`all_{c}`, `total_{c}`)" for c in sums},
-        **{f"previous_{c}": f"IF(position = 1, _carried.`last_{c}`, `previous_{c}`)" for c in lags},
+    cuts = _Cuts.sample(rows.select(*group_by, *order_by))
+    spanning = cuts.with_block(cuts.cut_groups(rows, group_by))
+    carried = _carried(spanning, order_by, group_by, sums, lags)
+
+    inside = Window.partitionBy(*group_by, "_block").orderBy(*order_by)
+    so_far, whole = inside.rowsBetween(*_SO_FAR), inside.rowsBetween(*_ALL)
+    in_block = {"position": F.row_number().over(inside), "group_size": F.count("*").over(whole)}
+    in_group = {
+        "position": F.zeroifnull("_carried.rows_before") + F.col("position"),
+        "group_size": F.coalesce("_carried.rows_in_all", "group_size"),
     }
+    for name in sums:
+        so_far_name, total_name = f"running_{name}", f"total_{name}"
+        in_block[so_far_name] = F.sum(name).over(so_far)
+        in_block[total_name] = F.sum(name).over(whole)
+        in_group[so_far_name] = F.zeroifnull(f"_carried.before_{name}") + F.col(so_far_name)
+        in_group[total_name] = F.coalesce(f"_carried.all_{name}", total_name)
+    for name in lags:
+        lag_name = f"previous_{name}"
+        from_earlier_block = F.when(F.col("position") == 1, F.col(f"_carried.last_{name}"))
+        in_block[lag_name] = F.lag(name).over(inside)
+        in_group[lag_name] = from_earlier_block.otherwise(F.col(lag_name))
+
     return (
-        within_blocks.withColumn("_stretch", F.struct("_block", *group_by))
+        cuts.with_block(rows)
+        .withColumns(in_block)
+        .withColumn("_stretch", F.struct("_block", *group_by))
         .join(F.broadcast(carried), "_stretch", "left")
-        .withColumns({name: F.expr(value) for name, value in completed.items()})
+        .withColumns(in_group)
         .drop("_stretch", "_block", "_carried")
     )
 
@@ -70,58 +76,53 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], output: str) -> DataFr
     return running(rows, order_by).drop("group_size").withColumnRenamed("position", output)
 
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-
-def _window(partition_by: Sequence[str], order_by: Sequence[str]) -> str:
-    partition = f"PARTITION BY {identifiers(partition_by)} " if partition_by else ""
-    return f"{partition}ORDER BY {identifiers(order_by)}"
-
-
-def _cuts(rows: DataFrame, sort_key: Column) -> tuple[Column, int]:
-    """Evenly spaced sort keys from a sample, as a constant array, and their number.
+@dataclass(frozen=True)
+class _Cuts:
+    """Evenly spaced sort keys in ascending order, each as JSON text.
 
     Any cuts give the same result. As constants they are the same in every scan and every retry,
     which the boundaries of ``repartitionByRange`` are not.
     """
-    blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    keys = rows.select(sort_key.alias("key"))
-    share = min(1.0, blocks * SAMPLED_ROWS_PER_BLOCK / max(1, rows.count()))
-    spaced = f"(key, place) -> (place + 1) % {SAMPLED_ROWS_PER_BLOCK} = 0"
-    text, count = (
-        keys.sample(share, seed=0)
-        .selectExpr(f"filter(sort_array(collect_list(key)), {spaced}) AS cuts")
-        .selectExpr("to_json(cuts)", "size(cuts)")
-        .first()
-    )
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), count
-
-
-def _cuts_below(sort_key: Column, cuts: Column, cut_count: int) -> Column:
-    """A row's block is the number of cuts below it, found by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(1, cut_count.bit_length()))))
-    return F.aggregate(
-        F.expr(f"array({steps})"),
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < sort_key, below + step).otherwise(
-            below
-        ),
-    )
-
 
-def _groups_with_a_cut(rows: DataFrame, group_by: Sequence[str], cuts: Column) -> DataFrame:
-    """Only a group in which a cut falls can span blocks."""
-    if not group_by:
-        return rows
-    group = F.struct(*group_by)
-    cut_keys = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(cuts))
-    cut_groups = F.broadcast(cut_keys.select(group.alias("_group")))
-    return rows.withColumn("_group", group).join(cut_groups, "_group", "left_semi").drop("_group")
-
-
-def _carried_into_blocks(
+    key: StructType
+    values: list[str]
+
+    @classmethod
+    def sample(cls, keys: DataFrame) -> "_Cuts":
+        blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * shuffle_partitions(keys.sparkSession))
+        share = min(1.0, blocks * SAMPLED_ROWS_PER_BLOCK / max(1, keys.count()))
+        in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
+        spaced = F.filter(in_order, lambda _, place: (place + 1) % SAMPLED_ROWS_PER_BLOCK == 0)
+        as_text = F.transform(spaced, lambda key: F.to_json(key))
+        return cls(keys.schema, keys.sample(share, seed=0).agg(as_text).first()[0])
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``, the number of cuts below a row's key.
+
+        A binary search finds it, with one projection per step so that it runs as generated code.
+        """
+        rows = rows.withColumns({"_key": F.struct(*self.key.names), "_block": F.lit(0)})
+        key, lower_half = F.col("_key"), F.col("_block") * 2
+        for step in reversed(range(len(self.values).bit_length())):
+            middles = self._as_array(self.values[2**step - 1 :: 2 ** (step + 1)])
+            is_above = F.get(middles, "_block") < key
+            rows = rows.withColumn("_block", lower_half + F.zeroifnull(is_above.cast("int")))
+        return rows.drop("_key")
+
+    def cut_groups(self, rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
+        """The rows of the groups in which a cut falls; no other group can span blocks."""
+        if not group_by:
+            return rows
+        group = F.struct(*group_by).alias("_group")
+        one_row = rows.sparkSession.range(1, numPartitions=1)
+        groups = one_row.select(F.inline(self._as_array(self.values))).select(group)
+        return rows.select("*", group).join(F.broadcast(groups), "_group", "semi").drop("_group")
+
+    def _as_array(self, values: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(self.key))
+
+
+def _carried(
     rows: DataFrame,
     order_by: Sequence[str],
     group_by: Sequence[str],
@@ -129,21 +130,20 @@ def _carried_into_blocks(
     lags: Sequence[str],
 ) -> DataFrame:
     """Per block and group, what the group's earlier blocks hold and what all of them hold."""
-    order = identifiers(order_by)
     stretches = rows.groupBy("_block", *group_by).agg(
-        F.expr("count(*) AS _rows"),
-        *(F.expr(f"sum({identifier(c)}) AS `_sum_{c}`") for c in sums),
-        *(F.expr(f"max_by({identifier(c)}, struct({order})) AS `_last_{c}`") for c in lags),
+        F.count("*").alias("_rows"),
+        *(F.sum(name).alias(f"_sum_{name}") for name in sums),
+        *(F.max_by(name, F.struct(*order_by)).alias(f"_last_{name}") for name in lags),
+    )
+    across = Window.partitionBy(*group_by).orderBy("_block")
+    before, whole = across.rowsBetween(*_BEFORE), across.rowsBetween(*_ALL)
+    figures = F.struct(
+        F.sum("_rows").over(before).alias("rows_before"),
+        F.sum("_rows").over(whole).alias("rows_in_all"),
+        *(F.sum(f"_sum_{name}").over(before).alias(f"before_{name}") for name in sums),
+        *(F.sum(f"_sum_{name}").over(whole).alias(f"all_{name}") for name in sums),
+        *(F.lag(f"_last_{name}").over(across).alias(f"last_{name}") for name in lags),
     )
-    across = _window(group_by, ["_block"])
-    figures = [
-        f"sum(_rows) OVER ({across} {_BEFORE}) AS rows_before",
-        f"sum(_rows) OVER ({across} {_WHOLE}) AS rows_in_all",
-        *(f"sum(`_sum_{c}`) OVER ({across} {_BEFORE}) AS `before_{c}`" for c in sums),
-        *(f"sum(`_sum_{c}`) OVER ({across} {_WHOLE}) AS `all_{c}`" for c in sums),
-        *(f"lag(`_last_{c}`) OVER ({across}) AS `last_{c}`" for c in lags),
-    ]
-    return stretches.selectExpr(
-        f"struct({identifiers(['_block', *group_by])}) AS _stretch",
-        f"struct({', '.join(figures)}) AS _carried",
+    return stretches.select(
+        F.struct("_block", *group_by).alias("_stretch"), figures.alias("_carried")
     )

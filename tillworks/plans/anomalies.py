@@ -1,8 +1,9 @@
 """Suspicious transactions that the cleaning rules let through. Nothing is deleted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import first_match
 from tillworks.functions.money import COMPARED_DECIMALS
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import running
@@ -10,8 +11,6 @@ from tillworks.sources.scratch import materialize
 
 OUTLIER_FACTOR = 10
 
-_COMPARED = f"DECIMAL(18, {COMPARED_DECIMALS})"
-
 
 def near_duplicates(transactions: DataFrame) -> DataFrame:
     """Transactions that repeat a customer, product and amount under another id.
@@ -20,12 +19,13 @@ def near_duplicates(transactions: DataFrame) -> DataFrame:
     """
     same_purchase = ["customer_id", "product_id", "amount"]
     in_time = ["transaction_date", "transaction_id"]
-    rows = running(transactions.select(*same_purchase, *in_time), in_time, same_purchase, lags=in_time)
-    return rows.where("position > 1").selectExpr(
+    rows = transactions.select(*same_purchase, *in_time)
+    repeats = running(rows, in_time, same_purchase, lags=in_time).where("position > 1")
+    return repeats.select(
         "transaction_id",
         *same_purchase,
-        "previous_transaction_id AS previous_id",
-        "datediff(transaction_date, previous_transaction_date) AS days_apart",
+        F.col("previous_transaction_id").alias("previous_id"),
+        F.datediff("transaction_date", "previous_transaction_date").alias("days_apart"),
         "group_size",
     )
 
@@ -35,11 +35,11 @@ def median_amounts(transactions: DataFrame) -> DataFrame:
 
     Equal amounts are counted first; a running count then shows which of them hold the middle.
     """
-    sales = transactions.groupBy("product_id", "amount").agg(F.expr("count(*) AS sales"))
+    sales = transactions.groupBy("product_id", "amount").agg(F.count("*").alias("sales"))
     counted = running(materialize(sales), ["amount"], ["product_id"], sums=["sales"])
     middle = counted.where("total_sales BETWEEN 2 * (running_sales - sales) AND 2 * running_sales")
     return middle.groupBy("product_id").agg(
-        F.expr("min(amount) AS lower_median"), F.expr("max(amount) AS upper_median")
+        F.min("amount").alias("lower_median"), F.max("amount").alias("upper_median")
     )
 
 
@@ -48,22 +48,25 @@ def amount_outliers(transactions: DataFrame) -> DataFrame:
 
     The comparison uses decimals, so that exactly ten times is no outlier.
     """
-    medians = median_amounts(transactions).selectExpr(
+
+    def exact(name: str) -> Column:
+        return F.col(name).cast(f"decimal(14,{COMPARED_DECIMALS})")
+
+    medians = median_amounts(transactions).select(
         "product_id",
-        "(lower_median + upper_median) / 2 AS median_amount",
-        f"(CAST(lower_median AS {_COMPARED}) + CAST(upper_median AS {_COMPARED})) * 0.5 AS usual",
+        ((F.col("lower_median") + F.col("upper_median")) / 2).alias("median_amount"),
+        (exact("lower_median") + exact("upper_median")).alias("twice_median"),
+    )
+    twice_amount, twice_median = exact("amount") * 2, F.col("twice_median")
+    direction = first_match(
+        {
+            "high": twice_amount > twice_median * OUTLIER_FACTOR,
+            "low": twice_amount * OUTLIER_FACTOR < twice_median,
+        }
     )
     rows = transactions.select("transaction_id", "product_id", "amount")
     return (
         lookup(rows, materialize(medians), "product_id", spread_by="transaction_id")
-        .selectExpr(
-            "transaction_id",
-            "product_id",
-            "amount",
-            "median_amount",
-            f"""CASE WHEN CAST(amount AS {_COMPARED}) > usual * {OUTLIER_FACTOR} THEN 'high'
-                     WHEN CAST(amount AS {_COMPARED}) * {OUTLIER_FACTOR} < usual THEN 'low'
-                END AS direction""",
-        )
+        .select(*rows.columns, "median_amount", direction.alias("direction"))
         .where("direction IS NOT NULL")
     )

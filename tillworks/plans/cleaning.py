@@ -22,13 +22,13 @@ from tillworks.schema import EXPORTS, TRANSACTIONS, Datasets
 
 
 def convert_customers(raw: DataFrame) -> DataFrame:
-    """Every row, with nulls for missing values and a stand-in name if there is no such column."""
+    """Every row, with nulls for missing values and a stand-in name if that column is absent."""
     export = EXPORTS.customers
     return null_missing(with_defaults(raw, export.defaults), export.columns)
 
 
 def convert_products(raw: DataFrame) -> DataFrame:
-    """Every row, with numeric id and price, a standard category, and nulls for what is unusable."""
+    """Every row, with numeric id and price, a standard category, and nulls for unusable text."""
     return null_missing(raw, ["name", "category"]).withColumns(
         {
             "product_id": to_whole_number("product_id"),
@@ -69,7 +69,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
-    """The first product per id, of those the first per name and category, if its price is sane."""
+    """The first product per id, then the first per name and category, if its price is sane."""
     return (
         convert_products(raw)
         .select("row_no", *EXPORTS.products.columns)
@@ -102,7 +102,7 @@ def with_parent(
     kept = lookup(
         transactions, keys, key, "left_semi", spread_by="transaction_id", sample_from=sample_from
     )
-    return kept.selectExpr(*transactions.columns)
+    return kept.select(*transactions.columns)
 
 
 def sales_of_clean_products(raw: Datasets[DataFrame]) -> DataFrame:
@@ -127,5 +127,5 @@ def loadable_transactions(raw: DataFrame, customers: DataFrame, products: DataFr
 
 def clean_exports(raw: Datasets[DataFrame]) -> Datasets[DataFrame]:
     """The rows that a load would offer to each of the three tables."""
-    customers, products = clean_customers(raw.customers), clean_products(raw.products)
-    return Datasets(customers, products, loadable_transactions(raw.transactions, customers, products))
+    parents = clean_customers(raw.customers), clean_products(raw.products)
+    return Datasets(*parents, loadable_transactions(raw.transactions, *parents))

@@ -15,19 +15,20 @@ def recover_dates(raw: DataFrame) -> DataFrame:
     named a ``day`` or only a ``month``, ``quarter`` or ``year``. Impossible dates stay invalid, and
     a missing year is never made up.
     """
+    status = F.col("date_status")
     return (
         convert_dates(raw)
-        .withColumn("words", date_words("IF(date_status = 'invalid', date, NULL)"))
+        .withColumn("words", date_words(F.when(status == "invalid", F.col("date"))))
         .withColumn("layout", guessed_layout("words"))
         .withColumn("numbers", with_month_number("layout.text"))
         .withColumn("guess", parse_date("numbers"))
         .withColumn("guess", believable_date("guess"))
         .withColumn("transaction_date", F.coalesce("transaction_date", "guess"))
-        .selectExpr(
+        .select(
             "row_no",
             "date",
-            "IF(guess IS NULL, date_status, 'guessed') AS status",
+            F.when(F.isnotnull("guess"), "guessed").otherwise(status).alias("status"),
             "transaction_date",
-            "IF(transaction_date IS NULL, NULL, layout.precision) AS precision",
+            F.when(F.isnotnull("transaction_date"), F.col("layout.precision")).alias("precision"),
         )
     )

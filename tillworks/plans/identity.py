@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import sum_where
 from tillworks.functions.emails import is_valid_email
-from tillworks.functions.money import exact_sum
+from tillworks.functions.money import exact_sum, reported
 from tillworks.operators.components import connected_components, star_edges
 from tillworks.plans import cleaning
 
@@ -19,17 +20,21 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
     everything that chains of such links reach, however long.
     """
     rows = cleaning.convert_customers(raw_customers).where("customer_id IS NOT NULL")
-    addresses = rows.where(is_valid_email("email")).selectExpr("lower(email) AS email", "customer_id")
-    links = star_edges(addresses.distinct(), "email", "customer_id", MAX_IDS_PER_PERSONAL_EMAIL)
+    addresses = (
+        rows.where(is_valid_email("email"))
+        .select(F.lower("email").alias("email"), "customer_id")
+        .distinct()
+    )
+    links = star_edges(addresses, "email", "customer_id", MAX_IDS_PER_PERSONAL_EMAIL)
     clusters = connected_components(links).withColumnRenamed("node", "customer_id")
     return (
         rows.select("customer_id")
         .distinct()
         .join(clusters, "customer_id", "left")
-        .selectExpr(
+        .select(
             "customer_id",
-            "coalesce(component, customer_id) AS cluster_id",
-            "coalesce(size, 1) AS cluster_size",
+            F.coalesce("component", "customer_id").alias("cluster_id"),
+            F.coalesce("size", F.lit(1)).alias("cluster_size"),
         )
     )
 
@@ -39,15 +44,16 @@ def revenue_by_identity(
 ) -> DataFrame:
     """Spend per cluster. ``recovered_amount`` is the part from ids that cleaning does not keep."""
     per_id = transactions.groupBy("customer_id").agg(
-        F.expr("count(*) AS purchases"), exact_sum("amount").alias("spend")
+        F.count("*").alias("purchases"), exact_sum("amount").alias("spend")
     )
+    kept = kept_customers.select("customer_id", F.lit(True).alias("is_kept"))
     return (
         clusters.join(per_id, "customer_id", "left")
-        .join(kept_customers.selectExpr("customer_id", "true AS is_kept"), "customer_id", "left")
+        .join(kept, "customer_id", "left")
         .groupBy("cluster_id", "cluster_size")
         .agg(
-            F.expr("coalesce(sum(purchases), 0) AS transaction_count"),
-            F.expr("double(coalesce(sum(spend), 0)) AS total_amount"),
-            F.expr("double(coalesce(sum(IF(is_kept, 0, spend)), 0)) AS recovered_amount"),
+            F.zeroifnull(F.sum("purchases")).alias("transaction_count"),
+            reported(F.sum("spend")).alias("total_amount"),
+            reported(sum_where(F.isnull("is_kept"), "spend")).alias("recovered_amount"),
         )
     )

@@ -30,7 +30,8 @@ def null_violations(raw: Datasets[DataFrame]) -> DataFrame:
 def unique_violations(raw: Datasets[DataFrame]) -> DataFrame:
     """The values of unique columns that would repeat if loaded without cleaning."""
     converted = _converted(raw)._replace(transactions=cleaning.convert_ids(raw.transactions))
-    reports = {table.name: repeated_values(rows, table.unique) for table, rows in zip(TABLES, converted)}
+    pairs = zip(TABLES, converted)
+    reports = {table.name: repeated_values(rows, table.unique) for table, rows in pairs}
     return union_labelled("dataset", reports)
 
 

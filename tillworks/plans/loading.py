@@ -3,9 +3,10 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import sum_where
 from tillworks.operators.constraints import Verdict
 from tillworks.operators.rows import literal_rows, stamp, union_labelled
 from tillworks.plans import cleaning, rejects
@@ -45,9 +46,8 @@ def run_load(
         raw = land_exports(store.spark, locations, landing.path)
         report = load_exports(store, raw, loaded_at)
         if keep_rejects:
-            rejects.quarantine(store, EXPORTS.customers, rejects.judge_customers(raw.customers))
-            rejects.quarantine(store, EXPORTS.products, rejects.judge_products(raw.products))
-            rejects.quarantine(store, EXPORTS.transactions, rejects.judge_exported_transactions(raw))
+            for export, screened in zip(EXPORTS, rejects.screen_exports(raw)):
+                rejects.quarantine(store, export, screened)
     return report
 
 
@@ -69,7 +69,8 @@ def load_exports(store: Store, raw: Datasets[DataFrame], loaded_at: datetime) ->
             status = "PASS" if offered == loaded else "FAIL"
         else:
             status = "REFUSED" if place == published else "SKIPPED"
-        return dict(zip(_REPORT.columns, (draft.table.name, export.count(), offered, loaded, status)))
+        line = draft.table.name, export.count(), offered, loaded, status
+        return dict(zip(_REPORT.columns, line))
 
     lines = side_by_side(store.spark, reconcile, range(len(drafts)), raw, drafts)
     return with_overall(literal_rows(store.spark, lines, _REPORT.ddl))
@@ -83,13 +84,13 @@ def _stage_tables(store: Store, raw: Datasets[DataFrame], loaded_at: datetime) -
 
     cleaned = cleaning.clean_customers(raw.customers), cleaning.clean_products(raw.products)
     parents = side_by_side(store.spark, stage, (CUSTOMERS, PRODUCTS), cleaned)
-    written = [store.read(draft.table, draft.version) for draft in parents]
+    written = [store.read_version(draft.version) for draft in parents]
     loadable = cleaning.loadable_transactions(raw.transactions, *written)
     return Datasets(*parents, stage(TRANSACTIONS, loadable))
 
 
 def _publish_until_refused(store: Store, drafts: Datasets[Draft]) -> int:
-    """Publish in order and return how many went through. All are written, so this takes moments."""
+    """Publish in order and say how many went through. All are written, so this takes moments."""
     for published, draft in enumerate(drafts):
         try:
             store.publish(draft)
@@ -111,39 +112,36 @@ def load_table(store: Store, table: Table, rows: DataFrame, loaded_at: datetime)
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each ``dataset``."""
-    counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
     return union_labelled("dataset", counts)
 
 
 def reconcile_counts(offered: Datasets[DataFrame], stored: Datasets[DataFrame]) -> DataFrame:
-    """Whether each stored table has as many rows as a load would offer it. Nothing is written."""
+    """Whether each stored table has as many rows as a load would offer. Nothing is written."""
     sides = {"offered": row_counts(offered._asdict()), "stored": row_counts(stored._asdict())}
-    counts = (
+    return with_overall(
         union_labelled("side", sides)
         .groupBy("dataset")
         .agg(
-            F.expr("sum(row_count) FILTER (WHERE side = 'offered') AS transformed_rows"),
-            F.expr("sum(row_count) FILTER (WHERE side = 'stored') AS loaded_rows"),
-        )
-    )
-    return with_overall(
-        counts.selectExpr(
-            "*",
-            "loaded_rows - transformed_rows AS difference",
-            "IF(loaded_rows = transformed_rows, 'PASS', 'FAIL') AS status",
+            sum_where(F.col("side") == "offered", "row_count").alias("transformed_rows"),
+            sum_where(F.col("side") == "stored", "row_count").alias("loaded_rows"),
         )
+        .withColumn("difference", F.col("loaded_rows") - F.col("transformed_rows"))
+        .withColumn("status", _pass_if(F.col("difference") == 0))
     )
 
 
 def with_overall(report: DataFrame) -> DataFrame:
     """Add the row ``overall``, which sums the figures and passes only if every dataset does."""
     figures = [column for column in report.columns if column not in ("dataset", "status")]
-    overall = "IF(bool_and(status = 'PASS'), 'PASS', 'FAIL')"
+    overall = _pass_if(F.bool_and(F.col("status") == "PASS"))
+    status = F.when(F.grouping("dataset") == 1, overall).otherwise(F.max("status"))
     return (
         report.rollup("dataset")
-        .agg(
-            *(F.expr(f"sum({figure}) AS {figure}") for figure in figures),
-            F.expr(f"IF(grouping(dataset) = 1, {overall}, max(status)) AS status"),
-        )
+        .agg(*(F.sum(figure).alias(figure) for figure in figures), status.alias("status"))
         .fillna({"dataset": "overall"})
     )
+
+
+def _pass_if(condition: Column) -> Column:
+    return F.when(condition, "PASS").otherwise("FAIL")

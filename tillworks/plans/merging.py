@@ -1,44 +1,51 @@
 """Merging uploaded files into the store, instead of reloading it.
 
-Incoming rows are written to scratch before they are merged. Spark then knows their true size, and
-broadcasts their keys when they are few, so the stored table is rewritten without a shuffle. Every
-merge is all or nothing, and doing it twice changes nothing.
+Only the files of a table that hold a replaced row are rewritten. Every merge is all or nothing, and
+doing it twice changes nothing.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillworks.functions.money import exact_sum
-from tillworks.operators.joins import fits_broadcast
+from tillworks.functions.money import exact_sum, reported
 from tillworks.operators.rows import stamp
 from tillworks.plans import cleaning
 from tillworks.plans.revenue import as_revenue_rows, spend_by_customer
 from tillworks.schema import CUSTOMER_REVENUE, CUSTOMERS, EXPORTS, PRODUCTS, TRANSACTIONS, Table
-from tillworks.sources.scratch import materialize
+from tillworks.session import fits_broadcast
+from tillworks.sources.scratch import materialize, materialized
 from tillworks.sources.store import Store
 from tillworks.sources.uploads import uploads_as_export
 
 
-def _incoming(cleaned: DataFrame, table: Table) -> DataFrame:
-    """A row with a null is set aside, so that one branch's slip does not block all the others."""
-    return materialize(cleaned.select(*table.data_columns).dropna())
+def merge_uploads(store: Store, uploads: DataFrame, merged_at: datetime) -> DataFrame:
+    """Merge a batch of uploads into all four tables, and return the revenue that it changed."""
+    merge_customers(store, uploads_as_export(uploads, EXPORTS.customers), merged_at)
+    merge_products(store, uploads_as_export(uploads, EXPORTS.products), merged_at)
+    store.create(TRANSACTIONS)
+    raw = uploads_as_export(uploads, EXPORTS.transactions)
+    with materialized(store.spark, incoming_transactions(store, raw)) as incoming:
+        changed = refresh_touched_revenue(store, incoming, merged_at)
+        merge_transactions(store, incoming, merged_at)
+    return changed
 
 
 def merge_customers(store: Store, raw: DataFrame, merged_at: datetime) -> None:
     """Clean and upsert customers; each displaces the old rows with its id or its email."""
-    store.upsert(CUSTOMERS, stamp(_incoming(cleaning.clean_customers(raw), CUSTOMERS), merged_at))
+    store.upsert(CUSTOMERS, stamp(_complete(cleaning.clean_customers(raw), CUSTOMERS), merged_at))
 
 
 def merge_products(store: Store, raw: DataFrame, merged_at: datetime) -> None:
     """Clean price lists and new articles, and upsert them by product id."""
-    store.upsert(PRODUCTS, stamp(_incoming(cleaning.clean_products(raw), PRODUCTS), merged_at))
+    store.upsert(PRODUCTS, stamp(_complete(cleaning.clean_products(raw), PRODUCTS), merged_at))
 
 
 def incoming_transactions(store: Store, raw: DataFrame) -> DataFrame:
     """The raw transactions that are clean and refer to a stored customer and product."""
     loadable = cleaning.loadable_transactions(raw, store.read(CUSTOMERS), store.read(PRODUCTS))
-    return _incoming(loadable, TRANSACTIONS)
+    return _complete(loadable, TRANSACTIONS)
 
 
 def merge_transactions(store: Store, incoming: DataFrame, merged_at: datetime) -> None:
@@ -49,14 +56,15 @@ def merge_transactions(store: Store, incoming: DataFrame, merged_at: datetime) -
 def refresh_touched_revenue(store: Store, incoming: DataFrame, run_time: datetime) -> DataFrame:
     """Refresh the revenue of the customers who own an incoming transaction or one it replaces.
 
-    Run this before ``merge_transactions``, which forgets who owned a corrected transaction. Returns
-    these customers' totals before and after, and whether their row was ``replaced`` or ``added``.
+    Run this before ``merge_transactions``, which forgets who owned a corrected transaction, and
+    materialize ``incoming``, which is read twice. Returns these customers' totals before and after,
+    and whether their row was ``replaced`` or ``added``.
     """
     store.create(CUSTOMER_REVENUE)
     stored = store.read(TRANSACTIONS)
     replaced = stored.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
-    movements = incoming.select("customer_id", "amount").unionByName(
-        replaced.selectExpr("customer_id", "-amount AS amount")
+    movements = incoming.select("customer_id", "amount").union(
+        replaced.select("customer_id", F.negative("amount"))
     )
     touched = materialize(movements.groupBy("customer_id").agg(exact_sum("amount").alias("change")))
 
@@ -64,28 +72,22 @@ def refresh_touched_revenue(store: Store, incoming: DataFrame, run_time: datetim
     # cheaper than shuffling the transactions to pick them out.
     if fits_broadcast(touched.select("customer_id")):
         stored = stored.join(touched.select("customer_id"), "customer_id", "left_semi")
-    had_row = store.read(CUSTOMER_REVENUE).selectExpr("customer_id", "true AS had_row")
+    with_row = store.read(CUSTOMER_REVENUE).select("customer_id", F.lit("replaced").alias("action"))
     refreshed = materialize(
         touched.join(store.read(CUSTOMERS), "customer_id")
         .join(spend_by_customer(stored), "customer_id", "left")
-        .join(had_row, "customer_id", "left")
-        .selectExpr(
+        .join(with_row, "customer_id", "left")
+        .select(
             *CUSTOMERS.data_columns,
-            "double(coalesce(spend, 0)) AS total_before",
-            "double(coalesce(spend, 0) + change) AS total_after",
-            "IF(had_row, 'replaced', 'added') AS action",
+            reported("spend").alias("total_before"),
+            reported(F.zeroifnull("spend") + F.col("change")).alias("total_after"),
+            F.coalesce("action", F.lit("added")).alias("action"),
         )
     )
     store.upsert(CUSTOMER_REVENUE, stamp(as_revenue_rows(refreshed, "total_after"), run_time))
     return refreshed.drop("name", "email")
 
 
-def merge_uploads(store: Store, uploads: DataFrame, merged_at: datetime) -> DataFrame:
-    """Merge a batch of uploads into all four tables, and return the revenue that it changed."""
-    merge_customers(store, uploads_as_export(uploads, EXPORTS.customers), merged_at)
-    merge_products(store, uploads_as_export(uploads, EXPORTS.products), merged_at)
-    store.create(TRANSACTIONS)
-    incoming = incoming_transactions(store, uploads_as_export(uploads, EXPORTS.transactions))
-    changed = refresh_touched_revenue(store, incoming, merged_at)
-    merge_transactions(store, incoming, merged_at)
-    return changed
+def _complete(cleaned: DataFrame, table: Table) -> DataFrame:
+    """A row with a null is set aside, so that one branch's slip does not block all the others."""
+    return cleaned.select(*table.data_columns).dropna()

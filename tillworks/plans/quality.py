@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from string import ascii_letters, digits
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import sum_where
 from tillworks.functions.dates import SUSPECT_DATES, could_be_day_first, utc_date
-from tillworks.functions.emails import DENIED_EMAILS, email_domain, is_valid_email
+from tillworks.functions.emails import email_domain, is_denied_email, is_valid_email
 from tillworks.functions.labels import STANDARD_CATEGORIES, standard_spelling
 from tillworks.functions.missing import all_missing, is_missing
 from tillworks.functions.money import in_money_range
 from tillworks.functions.numbers import to_number
-from tillworks.functions.quoting import literals
 from tillworks.operators.joins import lookup
 from tillworks.operators.profile import value_counts
 from tillworks.operators.rows import column_values, null_missing, union_labelled
@@ -28,26 +28,28 @@ def missing_markers(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         column_values(raw, columns)
         .where(is_missing("value"))
-        .groupBy("column_name", F.expr("coalesce(value, '') AS marker"))
-        .agg(F.expr("count(*) AS row_count"))
+        .groupBy("column_name", F.coalesce("value", F.lit("")).alias("marker"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
 def email_defects(raw_customers: DataFrame) -> DataFrame:
     """One row of counts. ``invalid_emails`` are the missing ones plus those on the deny list."""
-    return null_missing(raw_customers, ["email"]).selectExpr(
-        "count(*) AS rows",
-        "count_if(email IS NULL) AS missing_emails",
-        f"count_if(email IS NULL OR email IN ({literals(DENIED_EMAILS)})) AS invalid_emails",
+    missing = is_missing("email")
+    return raw_customers.agg(
+        F.count("*").alias("rows"),
+        F.count_if(missing).alias("missing_emails"),
+        F.count_if(missing | is_denied_email("email")).alias("invalid_emails"),
     )
 
 
 def date_defects(raw_transactions: DataFrame) -> DataFrame:
     """One row of counts. ``invalid_dates`` are the missing ones plus the known suspect texts."""
-    return null_missing(raw_transactions, ["date"]).selectExpr(
-        "count(*) AS rows",
-        "count_if(date IS NULL) AS missing_dates",
-        f"count_if(date IS NULL OR date IN ({literals(SUSPECT_DATES)})) AS invalid_dates",
+    missing = is_missing("date")
+    return raw_transactions.agg(
+        F.count("*").alias("rows"),
+        F.count_if(missing).alias("missing_dates"),
+        F.count_if(missing | F.col("date").isin(*SUSPECT_DATES)).alias("invalid_dates"),
     )
 
 
@@ -55,7 +57,7 @@ def duplicate_count(raw_transactions: DataFrame) -> DataFrame:
     """One row: how many transactions equal an earlier one in every field."""
     columns = EXPORTS.transactions.columns
     copies = null_missing(raw_transactions, columns).groupBy(*columns).count()
-    return copies.selectExpr("coalesce(sum(count - 1), 0) AS duplicate_rows")
+    return copies.agg(F.zeroifnull(F.sum(F.col("count") - 1)).alias("duplicate_rows"))
 
 
 def spelling_counts(raw_products: DataFrame) -> DataFrame:
@@ -64,18 +66,25 @@ def spelling_counts(raw_products: DataFrame) -> DataFrame:
     return counts.withColumnRenamed("category", "spelling")
 
 
+def spelling_variety(raw_products: DataFrame) -> DataFrame:
+    """One row: the number of different category spellings, as ``category_variations``."""
+    return spelling_counts(raw_products).agg(F.count("*").alias("category_variations"))
+
+
 def quality_summary(raw: Datasets[DataFrame]) -> DataFrame:
     """All defect counts of the three exports, as ``dataset``, ``metric`` and ``value``."""
 
     def metrics(counts: DataFrame) -> DataFrame:
         return counts.unpivot([], counts.columns, "metric", "value")
 
-    spellings = spelling_counts(raw.products)
+    per_spelling = spelling_counts(raw.products).select(
+        F.concat(F.lit("category:"), "spelling"), "row_count"
+    )
     per_dataset = Datasets(
         customers=metrics(email_defects(raw.customers)),
-        products=metrics(raw.products.selectExpr("count(*) AS rows"))
-        .union(metrics(spellings.selectExpr("count(*) AS category_variations")))
-        .union(spellings.selectExpr("concat('category:', spelling)", "row_count")),
+        products=metrics(raw.products.agg(F.count("*").alias("rows")))
+        .union(metrics(spelling_variety(raw.products)))
+        .union(per_spelling),
         transactions=metrics(date_defects(raw.transactions)).union(
             metrics(duplicate_count(raw.transactions))
         ),
@@ -90,19 +99,18 @@ def category_spellings(raw_products: DataFrame) -> DataFrame:
     a category has no more spellings than its name has mixes of case. So both windows stay small.
     """
     counts = spelling_counts(raw_products)
-    places = counts.groupBy("row_count").count()
-    places = places.selectExpr(
-        "row_count", "1 + sum(count) OVER (ORDER BY row_count DESC) - count AS place"
-    )
+    commoner = Window.orderBy(F.desc("row_count")).rowsBetween(Window.unboundedPreceding, -1)
+    place = F.zeroifnull(F.sum("count").over(commoner)) + 1
+    places = counts.groupBy("row_count").count().select("row_count", place.alias("place"))
     return (
         lookup(counts, places, "row_count", spread_by="spelling")
         .withColumn("category", standard_spelling("spelling"))
-        .selectExpr(
+        .select(
             "spelling",
             "category",
-            f"category IN ({literals(STANDARD_CATEGORIES)}) AS recognised",
+            F.col("category").isin(*STANDARD_CATEGORIES).alias("recognised"),
             "row_count",
-            "count(*) OVER (PARTITION BY category) AS variations",
+            F.count("*").over(Window.partitionBy("category")).alias("variations"),
             "place",
         )
     )
@@ -115,33 +123,33 @@ def date_shapes(raw_transactions: DataFrame) -> DataFrame:
     """
     texts = value_counts(null_missing(raw_transactions, ["date"]), "date")
     masks = "9" * len(digits) + "a" * len(ascii_letters)
+    ambiguous = could_be_day_first("date", "transaction_date")
     return (
         cleaning.convert_dates(texts)
-        .withColumn("ambiguous", could_be_day_first("date", "transaction_date"))
-        .groupBy(F.expr(f"translate(date, '{digits}{ascii_letters}', '{masks}') AS shape"))
+        .groupBy(F.translate("date", digits + ascii_letters, masks).alias("shape"))
         .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(IF(date_status = 'ok', row_count, 0)) AS ok_rows"),
-            F.expr("sum(IF(ambiguous, row_count, 0)) AS ambiguous_rows"),
-            F.expr("min(transaction_date) AS earliest_date"),
-            F.expr("max(transaction_date) AS latest_date"),
+            F.sum("row_count").alias("row_count"),
+            sum_where(F.col("date_status") == "ok", "row_count").alias("ok_rows"),
+            sum_where(ambiguous, "row_count").alias("ambiguous_rows"),
+            F.min("transaction_date").alias("earliest_date"),
+            F.max("transaction_date").alias("latest_date"),
         )
     )
 
 
 def email_domains(raw_customers: DataFrame) -> DataFrame:
     """Per email domain: its rows, the valid ones, their different addresses, and the survivors."""
-    exported = raw_customers.groupBy("email").agg(F.expr("count(*) AS exported"))
-    kept = cleaning.clean_customers(raw_customers).selectExpr("email", "1L AS kept")
+    exported = raw_customers.groupBy("email").agg(F.count("*").alias("exported"))
+    kept = cleaning.clean_customers(raw_customers).select("email", F.lit(True).alias("is_kept"))
     return (
         exported.withColumn("is_valid", is_valid_email("email"))
         .unionByName(kept, allowMissingColumns=True)
         .groupBy(email_domain("email").alias("email_domain"))
         .agg(
-            F.expr("sum(exported) AS row_count"),
-            F.expr("sum(IF(is_valid, exported, 0)) AS valid_rows"),
-            F.expr("count_if(is_valid) AS distinct_valid_emails"),
-            F.expr("count(kept) AS kept_rows"),
+            F.sum("exported").alias("row_count"),
+            sum_where(F.col("is_valid"), "exported").alias("valid_rows"),
+            F.count_if("is_valid").alias("distinct_valid_emails"),
+            F.count_if("is_kept").alias("kept_rows"),
         )
     )
 
@@ -151,19 +159,14 @@ def daily_defects(raw_transactions: DataFrame) -> DataFrame:
 
     The input may be a stream.
     """
-    rows = cleaning.convert_dates(raw_transactions).withColumns(
-        {
-            "arrival_day": utc_date("received_at"),
-            "is_empty": all_missing(EXPORTS.transactions.columns),
-            "money": to_number("amount"),
-        }
-    )
-    return rows.groupBy("arrival_day").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(is_empty) AS empty_rows"),
-        F.expr("count_if(date_status = 'missing') AS missing_dates"),
-        F.expr("count_if(date_status IN ('invalid', 'out_of_range')) AS bad_dates"),
-        F.expr("count_if(transaction_date > arrival_day) AS future_dates"),
+    status, arrival_day = F.col("date_status"), utc_date("received_at")
+    rows = cleaning.convert_dates(raw_transactions).withColumn("money", to_number("amount"))
+    return rows.groupBy(arrival_day.alias("arrival_day")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(all_missing(EXPORTS.transactions.columns)).alias("empty_rows"),
+        F.count_if(status == "missing").alias("missing_dates"),
+        F.count_if(status.isin("invalid", "out_of_range")).alias("bad_dates"),
+        F.count_if(F.col("transaction_date") > arrival_day).alias("future_dates"),
         F.count_if(~in_money_range("money")).alias("bad_amounts"),
     )
 
@@ -174,24 +177,26 @@ def defect_alerts(daily: DataFrame) -> DataFrame:
     Each day hands its counts to the days whose baseline it is part of. Rates are compared by
     multiplying out, so a day at exactly the factor raises no alert.
     """
-    shared = daily.selectExpr(
-        "arrival_day AS day",
-        "row_count AS total",
-        "missing_dates + bad_dates AS bad",
-        f"explode(sequence(0, {BASELINE_DAYS})) AS days_later",
+    shared = daily.select(
+        "arrival_day",
+        "row_count",
+        (F.col("missing_dates") + F.col("bad_dates")).alias("bad_rows"),
+        F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))).alias("days_later"),
     )
-    days = shared.groupBy(F.expr("date_add(day, days_later) AS arrival_day")).agg(
-        F.expr("sum(total) FILTER (WHERE days_later = 0) AS row_count"),
-        F.expr("sum(bad) FILTER (WHERE days_later = 0) AS bad_rows"),
-        F.expr("sum(total) FILTER (WHERE days_later > 0) AS earlier_rows"),
-        F.expr("sum(bad) FILTER (WHERE days_later > 0) AS earlier_bad"),
+    own = F.col("days_later") == 0
+    days = shared.groupBy(F.date_add("arrival_day", "days_later").alias("arrival_day")).agg(
+        sum_where(own, "row_count").alias("row_count"),
+        sum_where(own, "bad_rows").alias("bad_rows"),
+        sum_where(~own, "row_count").alias("earlier_rows"),
+        sum_where(~own, "bad_rows").alias("earlier_bad"),
     )
-    exceeds = f"1BD * bad_rows * earlier_rows > {ALERT_FACTOR}BD * earlier_bad * row_count"
-    return days.where("row_count IS NOT NULL").selectExpr(
+    seen = F.col("bad_rows").cast("decimal(19,0)") * F.col("earlier_rows")
+    usual = F.col("earlier_bad").cast("decimal(19,0)") * F.col("row_count")
+    return days.where("row_count > 0").select(
         "arrival_day",
         "row_count",
         "bad_rows",
-        "bad_rows / row_count AS bad_rate",
-        "earlier_bad / earlier_rows AS baseline_rate",
-        f"coalesce({exceeds}, false) AS alert",
+        F.try_divide("bad_rows", "row_count").alias("bad_rate"),
+        F.try_divide("earlier_bad", "earlier_rows").alias("baseline_rate"),
+        (seen > usual * ALERT_FACTOR).alias("alert"),
     )

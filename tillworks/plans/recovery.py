@@ -13,8 +13,6 @@ from tillworks.plans.loading import run_load
 from tillworks.schema import TABLES, TRANSACTIONS, Datasets
 from tillworks.sources.store import Draft, Store
 
-_MONEY = Datasets(customers="0D", products="price", transactions="amount")
-
 
 class _Stopped(Exception):
     """Stands in for the loss of the application."""
@@ -31,11 +29,12 @@ class _StoreThatStops(Store):
 
 def inspect_store(store: Store) -> DataFrame:
     """Rows and money in each table, as of the versions that are current at this call."""
+    amounts = Datasets(customers=F.lit(0.0), products="price", transactions="amount")
     figures = {
         table.name: store.read(table).agg(
-            F.expr("count(*) AS row_count"), money_sum(money).alias("money_total")
+            F.count("*").alias("row_count"), money_sum(amount).alias("money_total")
         )
-        for table, money in zip(TABLES, _MONEY)
+        for table, amount in zip(TABLES, amounts)
     }
     return union_labelled("dataset", figures)
 

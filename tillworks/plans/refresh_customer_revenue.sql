@@ -1,6 +1,6 @@
 -- Refreshes customer_revenue from the tables customers and transactions.
 --   :run_time       the created_at of the refreshed rows
---   :next_location  an unused folder for the table's next version
+--   :next_location  an unused folder for the table's next version, published after the script
 BEGIN
     CREATE TABLE IF NOT EXISTS customer_revenue (
         customer_id STRING,
@@ -30,12 +30,8 @@ BEGIN
     FROM customer_revenue
     LEFT ANTI JOIN customers USING (customer_id);
 
-    -- The helper table is external: dropping it leaves the files that were just written.
-    ALTER TABLE customer_revenue SET LOCATION :next_location;
-    DROP TABLE next_customer_revenue;
-
     SELECT
         count(*) AS total_customer_revenue_records,
         coalesce(sum(total_transaction_amount), 0) AS total_amount
-    FROM customer_revenue;
+    FROM next_customer_revenue;
 END

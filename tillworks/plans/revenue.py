@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import COMPARED_DECIMALS, currency_text, exact_sum
+from tillworks.functions.columns import ColumnOrName, first_match
+from tillworks.functions.money import COMPARED_DECIMALS, currency_text, exact_sum, reported
 from tillworks.operators.rows import stamp
 from tillworks.operators.running import running
 from tillworks.plans import cleaning
@@ -19,6 +20,8 @@ from tillworks.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+TOTAL = "total_transaction_amount"
+
 
 @dataclass(frozen=True)
 class RevenueSummary:
@@ -33,14 +36,9 @@ def spend_by_customer(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("customer_id").agg(exact_sum("amount").alias("spend"))
 
 
-def as_revenue_rows(customers: DataFrame, total: str) -> DataFrame:
-    """Customers with a total, given as a SQL expression, in the layout of the revenue table."""
-    return customers.selectExpr(
-        "customer_id",
-        "name AS customer_name",
-        "email AS customer_email",
-        f"coalesce(double({total}), 0D) AS total_transaction_amount",
-    )
+def as_revenue_rows(customers: DataFrame, total: ColumnOrName) -> DataFrame:
+    """Customers with a total, in the layout of the revenue table."""
+    return customers.select(*CUSTOMERS.data_columns, total).toDF(*CUSTOMER_REVENUE.data_columns)
 
 
 def customer_totals(customers: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -49,8 +47,8 @@ def customer_totals(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     Summing comes before the join. Only partial sums are shuffled, however busy one customer is, and
     the join reuses their partitioning.
     """
-    spend = spend_by_customer(transactions)
-    return as_revenue_rows(customers.join(spend, "customer_id", "left"), "spend")
+    with_spend = customers.join(spend_by_customer(transactions), "customer_id", "left")
+    return as_revenue_rows(with_spend, reported("spend"))
 
 
 def revenue_from_exports(raw: Datasets[DataFrame]) -> DataFrame:
@@ -65,9 +63,11 @@ def revenue_from_exports(raw: Datasets[DataFrame]) -> DataFrame:
 def refresh_revenue(store: Store, run_time: datetime) -> RevenueSummary:
     """Upsert every stored customer's total. Rows of customers who have left stay as they are.
 
-    The table changes all at once or not at all, so a stopped refresh can simply be run again.
+    The table is created if it is absent. It changes all at once or not at all, so a stopped refresh
+    can simply be run again.
     """
     totals = customer_totals(store.read(CUSTOMERS), store.read(TRANSACTIONS))
+    store.create(CUSTOMER_REVENUE)
     store.upsert(CUSTOMER_REVENUE, stamp(totals, run_time))
     revenue = store.read(CUSTOMER_REVENUE)
     summary = RevenueSummary(revenue.count(), top_customers(revenue).collect())
@@ -87,54 +87,57 @@ def highest_first(total: str) -> list[Column]:
 
 
 def top_customers(revenue: DataFrame, count: int = 5) -> DataFrame:
-    """The rows of a revenue table with the highest totals, each with its ``place``."""
-    best = revenue.orderBy(highest_first("total_transaction_amount")).limit(count)
-    rank = f"-round(total_transaction_amount, {COMPARED_DECIMALS}) AS rank"
-    fields = "customer_id, customer_name, customer_email, total_transaction_amount"
-    return (
-        best.selectExpr(f"sort_array(collect_list(struct({rank}, {fields}))) AS best")
-        .selectExpr("posexplode(best) AS (before, customer)")
-        .selectExpr("before + 1 AS place", "customer.* EXCEPT (rank, customer_id)")
-        .withColumn("total_text", currency_text("total_transaction_amount"))
+    """The rows of a revenue table with the highest totals, each with its ``place``.
+
+    Every task keeps only its own best ``count`` rows, and only the overall best are numbered.
+    """
+    order = highest_first(TOTAL)
+    best = revenue.orderBy(order).limit(count)
+    return best.select(
+        F.row_number().over(Window.orderBy(order)).alias("place"),
+        "customer_name",
+        "customer_email",
+        TOTAL,
+        currency_text(TOTAL).alias("total_text"),
     )
 
 
 def revenue_ranking(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """All customers by spend, each with the share of revenue held down to their ``place``."""
-    spend = customers.join(spend_by_customer(transactions), "customer_id", "left").selectExpr(
-        "customer_id",
-        "coalesce(spend, 0) AS spend",
-        f"-round(coalesce(spend, 0), {COMPARED_DECIMALS}) AS rank",
+    spend = (
+        customers.join(spend_by_customer(transactions), "customer_id", "left")
+        .select("customer_id", F.zeroifnull("spend").alias("spend"))
+        .withColumn("highest_first", -F.round("spend", COMPARED_DECIMALS))
     )
-    return running(materialize(spend), ["rank", "customer_id"], sums=["spend"]).selectExpr(
+    return running(materialize(spend), ["highest_first", "customer_id"], sums=["spend"]).select(
         "customer_id",
-        "double(spend) AS total_transaction_amount",
-        "position AS place",
-        "try_divide(double(running_spend), double(total_spend)) AS cumulative_share",
+        reported("spend").alias(TOTAL),
+        F.col("position").alias("place"),
+        F.try_divide(reported("running_spend"), reported("total_spend")).alias("cumulative_share"),
     )
 
 
 def audit_revenue(customers: DataFrame, transactions: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Whether each customer's revenue row is ``stale``, ``missing``, ``outdated`` or ``current``."""
+    """Whether each customer's row is ``stale``, ``missing``, ``outdated`` or ``current``."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(
-            "customer_id",
-            f"struct(customer_name, customer_email) AS {name}_contact",
-            f"total_transaction_amount AS {name}_total",
+        contact = F.struct("customer_name", "customer_email")
+        return rows.select(
+            "customer_id", contact.alias(f"{name}_contact"), F.col(TOTAL).alias(f"{name}_total")
         )
 
+    difference = F.round(F.col("current_total") - F.col("stored_total"), COMPARED_DECIMALS)
+    faults = {
+        "stale": F.isnull("current_total"),
+        "missing": F.isnull("stored_total"),
+        "outdated": (difference != 0) | (F.col("stored_contact") != F.col("current_contact")),
+    }
     current = customer_totals(customers, transactions)
-    return (
-        side(revenue, "stored")
-        .join(side(current, "current"), "customer_id", "full")
-        .selectExpr("*", f"round(current_total - stored_total, {COMPARED_DECIMALS}) AS difference")
-        .selectExpr(
-            "* EXCEPT (stored_contact, current_contact)",
-            """CASE WHEN current_total IS NULL THEN 'stale'
-                    WHEN stored_total IS NULL THEN 'missing'
-                    WHEN difference != 0 OR stored_contact != current_contact THEN 'outdated'
-                    ELSE 'current'
-               END AS state""",
-        )
+    pairs = side(revenue, "stored").join(side(current, "current"), "customer_id", "full")
+    return pairs.select(
+        "customer_id",
+        "stored_total",
+        "current_total",
+        difference.alias("difference"),
+        first_match(faults).otherwise("current").alias("state"),
     )

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import EXACT_MONEY, exact_sum
+from tillworks.functions.columns import first_match
+from tillworks.functions.dates import month_number, month_start
+from tillworks.functions.money import exact_sum, join_money, reported, split_money
 from tillworks.operators.joins import lookup
-from tillworks.operators.profile import SKETCH_BITS
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.rows import literal_rows
 from tillworks.operators.running import running
+from tillworks.operators.sketches import distinct_sketches, quantiles
 from tillworks.plans.revenue import highest_first
 from tillworks.schema import TABLES, Datasets, Table
 from tillworks.sources.store import Store
@@ -32,10 +34,7 @@ TRANSACTION_DETAILS = Table(
     nullable=("customer_name", "customer_email", "product_name", "category", "price"),
 )
 
-MONTH_START = "trunc(transaction_date, 'month') AS month_start"
-
-# The rank of a reported quantile is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 10_000
+PERCENTILES = (1, 25, 50, 75, 95, 99)
 
 
 def with_category(transactions: DataFrame, products: DataFrame) -> DataFrame:
@@ -46,20 +45,15 @@ def with_category(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 def transaction_details(tables: Datasets[DataFrame]) -> DataFrame:
     """Every transaction with its customer and product; a parent that is not stored gives nulls."""
-    parents = {
-        "product_id": tables.products.selectExpr(
-            "product_id", "name AS product_name", "category", "price"
-        ),
-        "customer_id": tables.customers.selectExpr(
-            "customer_id", "name AS customer_name", "email AS customer_email"
-        ),
-    }
-    rows = tables.transactions
-    for key, parent in parents.items():
-        rows = lookup(
-            rows, parent, key, "left", spread_by="transaction_id", sample_from=tables.transactions
-        )
-    return rows.select(*TRANSACTION_DETAILS.columns)
+    customers, products, transactions = (rows.drop("created_at") for rows in tables)
+    customers = customers.withColumnsRenamed({"name": "customer_name", "email": "customer_email"})
+    products = products.withColumnRenamed("name", "product_name")
+    spread = {"spread_by": "transaction_id", "sample_from": transactions}
+    return (
+        transactions.transform(lookup, products, "product_id", "left", **spread)
+        .transform(lookup, customers, "customer_id", "left", **spread)
+        .select(*TRANSACTION_DETAILS.columns)
+    )
 
 
 def publish_transaction_details(store: Store) -> None:
@@ -69,24 +63,19 @@ def publish_transaction_details(store: Store) -> None:
 
 def product_revenue(products: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every product's revenue, sales and different buyers, with zeros if it never sold."""
-    per_buyer = transactions.groupBy("product_id", "customer_id").agg(
-        F.expr("count(*) AS purchases"),
+    sold = transactions.groupBy("product_id").agg(
+        F.count("*").alias("purchases"),
+        F.count_distinct("customer_id").alias("buyers"),
         exact_sum("amount").alias("spend"),
-        F.expr("max(transaction_date) AS last_sold"),
-    )
-    sold = per_buyer.groupBy("product_id").agg(
-        F.expr("sum(purchases) AS purchases"),
-        F.expr("count(*) AS buyers"),
-        F.expr("sum(spend) AS spend"),
-        F.expr("max(last_sold) AS last_sold"),
+        F.max("transaction_date").alias("last_sold"),
     )
-    return products.join(sold, "product_id", "left").selectExpr(
+    return products.join(sold, "product_id", "left").select(
         "product_id",
         "name",
         "category",
-        "coalesce(purchases, 0) AS transaction_count",
-        "coalesce(buyers, 0) AS customer_count",
-        "double(coalesce(spend, 0)) AS revenue",
+        F.zeroifnull("purchases").alias("transaction_count"),
+        F.zeroifnull("buyers").alias("customer_count"),
+        reported("spend").alias("revenue"),
         "last_sold",
     )
 
@@ -96,62 +85,70 @@ def category_month_rollup(products: DataFrame, transactions: DataFrame) -> DataF
 
     Rows are reduced to one per buyer, category and month before the cube multiplies them.
     """
+    cell = ["category", "month_start"]
+    totals = [F.sum(name).alias(name) for name in ("purchases", "cents", "billionths")]
     per_buyer = (
-        with_category(transactions, products)
-        .groupBy("category", F.expr(MONTH_START), "customer_id")
-        .agg(F.expr("count(*) AS purchases"), exact_sum("amount").alias("spend"))
+        _with_money_parts(with_category(transactions, products))
+        .select("*", month_start("transaction_date"), F.lit(1).alias("purchases"))
+        .groupBy(*cell, "customer_id")
+        .agg(*totals)
     )
-    grains = [["category", "month_start"], ["category"], ["month_start"], []]
-    per_grain = per_buyer.groupingSets(
-        [[*grain, "customer_id"] for grain in grains], "category", "month_start", "customer_id"
-    ).agg(F.expr("sum(purchases) AS purchases"), F.expr("sum(spend) AS spend"))
+    grains = [[*grain, "customer_id"] for grain in (cell, ["category"], ["month_start"], [])]
     total_even_without_sales = literal_rows(
-        products.sparkSession, [{"purchases": 0, "spend": 0}], f"purchases bigint, spend {EXACT_MONEY}"
+        products.sparkSession, [{"purchases": 0}], "purchases bigint"
+    )
+    grain = first_match(
+        {
+            "total": F.isnull("category") & F.isnull("month_start"),
+            "month": F.isnull("category"),
+            "category": F.isnull("month_start"),
+        }
     )
     return (
-        per_grain.unionByName(total_even_without_sales, allowMissingColumns=True)
-        .groupBy("category", "month_start")
+        per_buyer.groupingSets(grains, *cell, "customer_id")
+        .agg(*totals)
+        .unionByName(total_even_without_sales, allowMissingColumns=True)
+        .groupBy(*cell)
         .agg(
-            F.expr("sum(purchases) AS transaction_count"),
-            F.expr("count(customer_id) AS customer_count"),
-            F.expr("double(sum(spend)) AS revenue"),
-        )
-        .selectExpr(
-            """CASE WHEN category IS NULL THEN IF(month_start IS NULL, 'total', 'month')
-                    ELSE IF(month_start IS NULL, 'category', 'category_month')
-               END AS grain""",
-            "*",
+            F.sum("purchases").alias("transaction_count"),
+            F.count("customer_id").alias("customer_count"),
+            reported(join_money(F.sum("cents"), F.sum("billionths"))).alias("revenue"),
         )
+        .select(grain.otherwise("category_month").alias("grain"), "*")
     )
 
 
 def top_customers_per_category(tables: Datasets[DataFrame], count: int = 5) -> DataFrame:
     """The stored customers who spent most in each category."""
+    customers, products, transactions = tables
     spend = (
-        with_category(tables.transactions, tables.products)
+        with_category(transactions, products)
         .groupBy("category", "customer_id")
         .agg(exact_sum("amount").alias("spend"))
     )
-    names = tables.customers.selectExpr("customer_id", "name AS customer_name")
-    named = lookup(spend, names, "customer_id", spread_by="category", sample_from=tables.transactions)
-    return top_per_group(named, "category", highest_first("spend"), count).selectExpr(
-        "category", "place", "customer_id", "customer_name", "double(spend) AS revenue"
+    names = customers.select("customer_id", F.col("name").alias("customer_name"))
+    named = lookup(spend, names, "customer_id", spread_by="category", sample_from=transactions)
+    return top_per_group(named, ["category"], highest_first("spend"), count).select(
+        "category", "place", "customer_id", "customer_name", reported("spend").alias("revenue")
     )
 
 
 def spend_history(transactions: DataFrame) -> DataFrame:
     """An account statement for every customer: each purchase with the total so far."""
-    rows = transactions.selectExpr(
-        "transaction_id", "customer_id", "transaction_date", "CAST(amount AS DECIMAL(18, 9)) AS paid"
+    statement = running(
+        _with_money_parts(transactions),
+        order_by=["transaction_date", "transaction_id"],
+        group_by=["customer_id"],
+        sums=["cents", "billionths"],
+        lags=["transaction_date"],
     )
-    in_time = ["transaction_date", "transaction_id"]
-    return running(rows, in_time, ["customer_id"], sums=["paid"], lags=in_time[:1]).selectExpr(
+    return statement.select(
         "transaction_id",
         "customer_id",
         "transaction_date",
-        "position AS purchase_no",
-        "double(running_paid) AS running_total",
-        "datediff(transaction_date, previous_transaction_date) AS days_since_previous",
+        F.col("position").alias("purchase_no"),
+        reported(join_money("running_cents", "running_billionths")).alias("running_total"),
+        F.datediff("transaction_date", "previous_transaction_date").alias("days_since_previous"),
     )
 
 
@@ -161,61 +158,54 @@ def cohort_revenue(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     Both windows run over monthly rows, so the calendar bounds them however busy a customer is.
     """
     active_months = (
-        transactions.groupBy("customer_id", F.expr(MONTH_START))
+        transactions.groupBy("customer_id", month_start("transaction_date"))
         .agg(exact_sum("amount").alias("spend"))
         .join(customers, "customer_id", "left_semi")
-        .selectExpr("*", "min(month_start) OVER (PARTITION BY customer_id) AS cohort_month")
+        .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("customer_id")))
     )
-    cells = active_months.groupBy(
-        "cohort_month", F.expr("int(months_between(month_start, cohort_month)) AS months_since")
-    ).agg(F.expr("count(*) AS active_customers"), F.expr("double(sum(spend)) AS revenue"))
-    return cells.selectExpr(
+    months_since = month_number("month_start") - month_number("cohort_month")
+    cells = active_months.groupBy("cohort_month", months_since.alias("months_since")).agg(
+        F.count("*").alias("active_customers"), reported(F.sum("spend")).alias("revenue")
+    )
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", cohort_size).select(
         "cohort_month",
         "months_since",
-        "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size",
+        "cohort_size",
         "active_customers",
-        "active_customers / cohort_size AS retention",
+        F.try_divide("active_customers", "cohort_size").alias("retention"),
         "revenue",
     )
 
 
 def amount_quantiles(
-    products: DataFrame, transactions: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 95, 99)
+    products: DataFrame, transactions: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Estimated percentiles of the amounts in each category, from mergeable summaries."""
-    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    summaries = (
-        with_category(transactions, products)
-        .groupBy("category")
-        .agg(
-            F.expr("count(*) AS transaction_count"),
-            F.expr(f"percentile_approx(amount, array({shares}), {QUANTILE_ACCURACY}) AS amounts"),
-        )
-    )
-    labelled = f"arrays_zip(array({', '.join(map(str, percentiles))}), amounts)"
-    return summaries.selectExpr(
-        "category", "transaction_count", f"inline({labelled}) AS (percentile, amount)"
-    ).select("category", "percentile", "transaction_count", "amount")
+    """Estimated percentiles of the amounts in each category."""
+    estimates = quantiles(with_category(transactions, products), "category", "amount", percentiles)
+    count = F.col("row_count").alias("transaction_count")
+    return estimates.select("category", "percentile", count, "amount")
 
 
 def active_customers(transactions: DataFrame) -> DataFrame:
     """Estimated different buyers per month, over its trailing year and to date.
 
-    One scan makes a sketch per month. The windows merge those, at most 2,412 for the accepted years.
+    One scan makes a sketch per month. The windows merge those: at most 2,412 in the accepted years.
     """
-    months = transactions.groupBy(F.expr(MONTH_START)).agg(
-        F.expr("count(*) AS transaction_count"),
-        F.expr(f"hll_sketch_agg(customer_id, {SKETCH_BITS}) AS buyers"),
-    )
 
-    def buyers_since(start: str) -> str:
-        frame = f"ORDER BY 12 * year(month_start) + month(month_start) RANGE {start} PRECEDING"
-        return f"hll_sketch_estimate(hll_union_agg(buyers) OVER ({frame}))"
+    def buyers_since(months_back: int) -> Column:
+        period = Window.orderBy(month_number("month_start")).rangeBetween(months_back, 0)
+        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(period))
 
-    return months.selectExpr(
+    purchases = transactions.select("customer_id", month_start("transaction_date"))
+    return distinct_sketches(purchases, "month_start", "customer_id").select(
         "month_start",
-        "transaction_count",
-        "hll_sketch_estimate(buyers) AS month_customers",
-        f"{buyers_since('11')} AS year_customers",
-        f"{buyers_since('UNBOUNDED')} AS to_date_customers",
+        F.col("row_count").alias("transaction_count"),
+        F.hll_sketch_estimate("sketch").alias("month_customers"),
+        buyers_since(-11).alias("year_customers"),
+        buyers_since(Window.unboundedPreceding).alias("to_date_customers"),
     )
+
+
+def _with_money_parts(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumns(dict(zip(("cents", "billionths"), split_money("amount"))))

@@ -17,7 +17,7 @@ from tillworks.functions.labels import capitalized
 from tillworks.functions.money import to_cents
 from tillworks.operators.running import number_rows
 from tillworks.schema import EXPORTS, Datasets
-from tillworks.sources.csv_files import write_exports
+from tillworks.sources.csv_files import MAX_FILES, write_exports
 from tillworks.sources.scratch import materialize
 
 DEFAULT_SEED = 42
@@ -59,18 +59,29 @@ RECENT_YEARS = 10
 EXACT_COPY_RATE = 0.05
 NEAR_COPY_RATE = 0.03
 
-_SYLLABLES = tuple(consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou")
+# Generated rows per task, unless that would leave cores idle or make too many files.
+ROWS_PER_TASK = 1_000_000
+
+_SYLLABLES = "".join(consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou")
 _DOMAINS = ("example.com", "example.net", "example.org")
 
 
 def _word(draws: Draws, label: str, syllables: int) -> Column:
-    return F.concat(*(draws.choice(f"{label} {place}", _SYLLABLES) for place in range(syllables)))
+    last = len(_SYLLABLES) // 2 - 1
+    drawn = (draws.integer(f"{label} {place}", 0, last) for place in range(syllables))
+    return F.concat(*(F.substring(F.lit(_SYLLABLES), number * 2 + 1, 2) for number in drawn))
+
+
+def _numbers(spark: SparkSession, count: int, name: str) -> DataFrame:
+    """The numbers from 1 to ``count``, in order across the partitions."""
+    tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
+    return spark.range(1, count + 1, numPartitions=min(tasks, MAX_FILES)).toDF(name)
 
 
 def _by_kind(kind: str, values: Mapping[str, Column]) -> Column:
     """The text drawn for a row's kind, and null for a kind without one."""
     return F.coalesce(
-        *(F.when(F.expr(f"{kind} = '{name}'"), value.cast("string")) for name, value in values.items())
+        *(F.when(F.col(kind) == name, value.cast("string")) for name, value in values.items())
     )
 
 
@@ -86,7 +97,7 @@ def _customer_id(seed: int, row_no: str) -> Column:
 def generate_customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Customers numbered from 1, whose ``email_kind`` says what is wrong with their address."""
     draws = Draws(seed, "row_no")
-    people = spark.range(1, count + 1).toDF("row_no").withColumns(
+    people = _numbers(spark, count, "row_no").withColumns(
         {
             "given": _word(draws, "given name", 2),
             "family": _word(draws, "family name", 3),
@@ -97,7 +108,7 @@ def generate_customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED
     emails = {
         "invalid": draws.choice("email", DENIED_EMAILS),
         "borderline": draws.choice("email", BORDERLINE_EMAILS),
-        "valid": F.expr("concat(given, '.', family, string(row_no), '@', domain)"),
+        "valid": F.concat("given", F.lit("."), "family", "row_no", F.lit("@"), "domain"),
     }
     return people.withColumns(
         {
@@ -111,7 +122,7 @@ def generate_customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED
 def generate_products(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Products with ids from 1, one-word names and categories in mixed case."""
     draws = Draws(seed, "product_id")
-    drawn = spark.range(1, count + 1).toDF("product_id").withColumns(
+    drawn = _numbers(spark, count, "product_id").withColumns(
         {
             "name": _word(draws, "product name", 5),
             "category": draws.weighted("category", CATEGORY_SPELLINGS),
@@ -124,7 +135,7 @@ def generate_products(spark: SparkSession, count: int, seed: int = DEFAULT_SEED)
 def _purchases(spark: SparkSession, sizes: Datasets[int], seed: int, today: date) -> DataFrame:
     """Transactions that name their customer and product by position, counted from 1."""
     draws = Draws(seed, "row_no")
-    drawn = spark.range(1, sizes.transactions + 1).toDF("row_no").withColumns(
+    drawn = _numbers(spark, sizes.transactions, "row_no").withColumns(
         {
             "transaction_id": draws.uuid("transaction"),
             "customer_no": draws.integer("buyer", 1, max(1, sizes.customers)),
@@ -177,17 +188,17 @@ def inject_duplicates(
     """
     draws = Draws(seed, "source_id")
     kinds = (
-        F.when(draws.uniform("exact copy") < EXACT_COPY_RATE, F.expr("array('original', 'exact')"))
-        .when(draws.uniform("near copy") < NEAR_COPY_RATE, F.expr("array('original', 'near')"))
-        .otherwise(F.expr("array('original')"))
+        F.when(draws.uniform("exact copy") < EXACT_COPY_RATE, F.lit(["original", "exact"]))
+        .when(draws.uniform("near copy") < NEAR_COPY_RATE, F.lit(["original", "near"]))
+        .otherwise(F.lit(["original"]))
     )
-    rows = transactions.selectExpr("transaction_id AS source_id", "*")
+    rows = transactions.select(F.col("transaction_id").alias("source_id"), "*")
     date_type = transactions.schema[date_column].dataType
     renewed = {
         "transaction_id": draws.uuid("near copy"),
         date_column: _recent_day(draws, "date of near copy", today).cast(date_type),
     }
-    is_near = F.expr("kind = 'near'")
+    is_near = F.col("kind") == "near"
     return rows.withColumn("kind", F.explode(kinds)).withColumns(
         {name: F.when(is_near, new).otherwise(F.col(name)) for name, new in renewed.items()}
     )
@@ -203,16 +214,19 @@ def generate_exports(
     purchases = _purchases(spark, sizes, seed, today).withColumns(
         {"customer_id": _customer_id(seed, "customer_no"), "product_id": F.col("product_no")}
     )
-    with_repeats = inject_duplicates(purchases, "date", today, seed)
+    place = F.col("row_no") * 2 + (F.col("kind") != "original").cast("int")
     return Datasets(
         generate_customers(spark, sizes.customers, seed),
-        generate_products(spark, sizes.products, seed).selectExpr("product_id AS row_no", "*"),
-        with_repeats.withColumn("row_no", F.expr("2 * row_no + IF(kind = 'original', 0, 1)")),
+        generate_products(spark, sizes.products, seed).withColumn("row_no", F.col("product_id")),
+        inject_duplicates(purchases, "date", today, seed).withColumn("row_no", place),
     )
 
 
 def write_test_exports(
     spark: SparkSession, folder: str, sizes: Datasets[int], today: date, seed: int = DEFAULT_SEED
 ) -> Datasets[str]:
-    """Replace the three CSV exports under ``folder`` with generated ones; returns their folders."""
-    return write_exports(generate_exports(spark, sizes, today, seed), folder)
+    """Replace the three CSV exports under ``folder`` with generated ones, and return their folders.
+
+    The rows are made in order, so they go to the files without a shuffle.
+    """
+    return write_exports(generate_exports(spark, sizes, today, seed), folder, order=None)

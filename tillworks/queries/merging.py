@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans import merging
 from tillworks.schema import CUSTOMER_REVENUE, CUSTOMERS, EXPORTS, PRODUCTS, TABLES, TRANSACTIONS
+from tillworks.sources.scratch import materialize
 from tillworks.sources.snapshot import SNAPSHOT_TIME, Snapshot
 
 
@@ -45,4 +46,4 @@ def revenue_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = snapshot.scratch_store(*TABLES, CUSTOMER_REVENUE)
     incoming = merging.incoming_transactions(store, snapshot.uploaded(EXPORTS.transactions))
-    return merging.refresh_touched_revenue(store, incoming, SNAPSHOT_TIME)
+    return merging.refresh_touched_revenue(store, materialize(incoming), SNAPSHOT_TIME)

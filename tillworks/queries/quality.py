@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import profile
+from tillworks.operators import profile, sketches
 from tillworks.operators.rows import null_missing, union_labelled
 from tillworks.plans import cleaning, quality
 from tillworks.schema import EXPORTS
@@ -40,14 +40,14 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap estimate of every export column's different values."""
     return _per_export(
         Snapshot(spark, folder),
-        lambda raw, columns: profile.distinct_estimates(null_missing(raw, columns), columns),
+        lambda raw, columns: sketches.distinct_estimates(null_missing(raw, columns), columns),
     )
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The customers and products that hold a hundredth or more of the transaction export."""
     ids = cleaning.convert_ids(Snapshot(spark, folder).raw(EXPORTS.transactions))
-    return profile.heavy_values(ids, ["customer_id", "product_id"])
+    return sketches.heavy_values(ids, ["customer_id", "product_id"])
 
 
 def category_spellings(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,5 +94,4 @@ def spelling_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """How many different category spellings there are."""
-    counts = quality.spelling_counts(Snapshot(spark, folder).raw(EXPORTS.products))
-    return counts.selectExpr("count(*) AS category_variations")
+    return quality.spelling_variety(Snapshot(spark, folder).raw(EXPORTS.products))

@@ -30,7 +30,8 @@ def customer_revenue_sql_script(spark: SparkSession, folder: str) -> DataFrame:
         "existing": snapshot.scratch_store(CUSTOMERS, TRANSACTIONS, CUSTOMER_REVENUE),
     }
     results = {
-        state: revenue.refresh_revenue_in_sql(store, SNAPSHOT_TIME) for state, store in stores.items()
+        state: revenue.refresh_revenue_in_sql(store, SNAPSHOT_TIME)
+        for state, store in stores.items()
     }
     return union_labelled("starting_state", results)
 

@@ -30,7 +30,7 @@ class Export:
         return tuple(column for column in self.columns if column not in self.defaults)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A stored table: SQL types by column, and the constraints that every version must meet.
 

@@ -1,17 +1,15 @@
 """Spark SQL over a store's tables by name."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.functions.quoting import identifier, literal
-from tillworks.operators.constraints import judge
+from tillworks.operators.constraints import check_constraints
 from tillworks.schema import Table
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.store import Draft, Store
-from tillworks.sources.versions import Version
 
 
 def run_query(store: Store, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
@@ -20,7 +18,7 @@ def run_query(store: Store, text: str, parameters: Mapping[str, object] | None =
     Only a query parses inside parentheses, so no statement can change published files this way.
     """
     query = text.strip().removesuffix(";")
-    with _mounted(store):
+    with _tables_as_views(store, text):
         return store.spark.sql(f"({query}\n)", args=dict(parameters or {}))
 
 
@@ -33,39 +31,34 @@ def run_script(
     script has finished and the rows have met the table's constraints.
     """
     versions = store.versions(writes.name)
-    base, location = versions.current(), versions.new_location()
-    with _mounted(store):
+    location = versions.new_location()
+    version = versions.current().successor([location], writes.ddl)
+    with _throw_away_database(store.spark), _tables_as_views(store, text):
         result = store.spark.sql(text, args={**(parameters or {}), "next_location": location})
-    version = Version(base.number + 1, (location,), writes.ddl, base.batch)
-    store.publish(Draft(writes, version, judge(store.read(writes, version), writes)))
+    store.publish(Draft(writes, version, check_constraints(store.read_version(version), writes)))
     return result
 
 
 @contextmanager
-def _mounted(store: Store) -> Iterator[None]:
-    """Work in a throw-away database of external tables; dropping it leaves their files alone."""
-    spark = store.spark
+def _tables_as_views(store: Store, text: str) -> Iterator[None]:
+    """Opening a table lists its files, so only those that the text mentions get a view."""
+    with ExitStack() as views:
+        for name, version in store.contents().items():
+            if name.lower() in text.lower():
+                store.read_version(version).createTempView(name)
+                views.callback(store.spark.catalog.dropTempView, name)
+        yield
+
+
+@contextmanager
+def _throw_away_database(spark: SparkSession) -> Iterator[None]:
+    """Keep a script's helper tables out of the shared catalog. External tables keep their files."""
     database, earlier = f"tillworks_{uuid4().hex}", spark.catalog.currentDatabase()
-    spark.sql(f"CREATE DATABASE {database} LOCATION {literal(scratch_folder(spark, 'sql').path)}")
+    home = scratch_folder(spark, "sql").path
+    spark.sql(f"CREATE DATABASE {database} LOCATION :home", args={"home": home})
     try:
         spark.catalog.setCurrentDatabase(database)
-        for name, version in store.contents().items():
-            if spark.catalog.tableExists(identifier(name)):
-                raise ValueError(f"A temporary view hides the stored table {name}")
-            columns, location = version.schema, _location_clause(version)
-            spark.sql(f"CREATE TABLE {identifier(name)} ({columns}) USING parquet {location}")
         yield
     finally:
         spark.catalog.setCurrentDatabase(earlier)
         spark.sql(f"DROP DATABASE {database} CASCADE")
-
-
-def _location_clause(version: Version) -> str:
-    """A catalog table has one location, so the parts of an appended table are named by a glob."""
-    if not version.parts:
-        return ""
-    if len(version.parts) == 1:
-        return f"LOCATION {literal(version.parts[0])}"
-    (parent,) = {part.rpartition("/")[0] for part in version.parts}
-    names = ",".join(part.rpartition("/")[2] for part in version.parts)
-    return "LOCATION " + literal(f"{parent}/{{{names}}}")

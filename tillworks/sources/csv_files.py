@@ -9,17 +9,23 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from tillworks.functions.columns import all_of
 from tillworks.functions.csv_text import csv_field_count, csv_fields, has_unclosed_quote
-from tillworks.functions.quoting import identifier, literal
-from tillworks.operators.rows import union_all, with_defaults
+from tillworks.operators.rows import union_all, with_column_once, with_defaults
 from tillworks.schema import EXPORTS, Datasets, Export
-from tillworks.session import side_by_side
+from tillworks.session import shuffle_partitions, side_by_side
+from tillworks.sources.csv_lines import read_record_texts
 from tillworks.sources.scratch import materialize
-from tillworks.sources.versions import Version, VersionedFolder
+from tillworks.sources.versions import VersionedFolder
+
+# Spark pads file numbers to five digits, so more files than this would not sort by name.
+MAX_FILES = 100_000
+
+# A file with quoted line breaks is read by one task up to about this size, and by many beyond it.
+WHOLE_FILE_BYTES = 256 * 2**20
 
 # A line whose last unpaired quote starts a field and is followed by text, so it cannot close one.
 _ENDS_AFTER_OPENING = r'(?:\A|,)"(?:"")*+[^",](?:[^"]++|"")*+\z'
@@ -32,17 +38,25 @@ class UnreadableExport(ValueError):
 class _Layout(NamedTuple):
     header: tuple[str, ...]
     multiline: bool
+    too_large_for_one_task: bool
 
 
-def write_export(rows: DataFrame, folder: str, columns: Sequence[str], order: str = "row_no") -> str:
+def write_export(
+    rows: DataFrame, folder: str, columns: Sequence[str], order: str | None = "row_no"
+) -> str:
     """Replace the export in ``folder``, all or nothing, and return where its files now lie.
 
-    Tasks write consecutive ranges of ``order``, so the files sort by name in record order. Each has
-    a header, and null and empty text are both written as an empty field.
+    Tasks write consecutive ranges of ``order``, so the files sort by name in record order. Pass
+    None for rows that are in order already. Each file has a header, and null and empty text are
+    both written as an empty field.
     """
     versions = VersionedFolder(rows.sparkSession, folder)
     base, location = versions.current(), versions.new_location()
-    rows.select(order, *columns).orderBy(order).drop(order).write.csv(
+    if order and shuffle_partitions(rows.sparkSession) > MAX_FILES:
+        rows = rows.repartitionByRange(MAX_FILES, order).sortWithinPartitions(order)
+    elif order:
+        rows = rows.orderBy(order)
+    rows.select(*columns).write.csv(
         location,
         header=True,
         escape='"',
@@ -50,37 +64,55 @@ def write_export(rows: DataFrame, folder: str, columns: Sequence[str], order: st
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    versions.publish(Version(base.number + 1, (location,)))
+    versions.publish(base.successor([location]))
     return location
 
 
-def write_exports(rows: Datasets[DataFrame], folder: str) -> Datasets[str]:
+def write_exports(
+    exports: Datasets[DataFrame], folder: str, order: str | None = "row_no"
+) -> Datasets[str]:
     """Replace the three exports under ``folder``, and return the folder of each."""
-    folders = Datasets(*(f"{folder}/{export.name}" for export in EXPORTS))
-    columns = (export.columns for export in EXPORTS)
-    side_by_side(rows.customers.sparkSession, write_export, rows, folders, columns)
-    return folders
+
+    def write(rows: DataFrame, export: Export) -> str:
+        write_export(rows, f"{folder}/{export.name}", export.columns, order)
+        return f"{folder}/{export.name}"
+
+    return Datasets(*side_by_side(exports.customers.sparkSession, write, exports, EXPORTS))
 
 
-def read_export(spark: SparkSession, location: str, export: Export) -> DataFrame:
+def read_export(
+    spark: SparkSession, location: str, export: Export, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Read a file, a folder of files or a folder kept by ``write_export`` as text columns.
 
     Columns are bound by each file's own header. ``row_no`` is a sortable value that follows path
     and then position. Short records are padded with nulls, and an over-long one fails the scan.
 
-    A first pass over plain lines finds each file's layout. Only a file with line breaks inside
-    quotes must then be read by one task; Spark splits all others.
+    A first pass over plain lines finds each file's layout, and with it the cheapest way to read the
+    file that leaves no task with too much of it.
     """
     (location,) = VersionedFolder(spark, location).current().parts or (str(location),)
-    layouts = _find_layouts(spark, location, export)
+    layouts = _find_layouts(spark, location, export, whole_file_bytes)
     alike = defaultdict(list)
-    for path, layout in layouts.items():
-        alike[layout].append(_as_input_path(path))
-    file_order = _telling_part("_metadata.file_path", sorted(layouts))
-    return union_all(
-        _read_files(spark, paths if len(alike) > 1 else [location], layout, export, file_order)
-        for layout, paths in alike.items()
-    )
+    for uri, layout in layouts.items():
+        alike[layout].append(_as_input_path(uri))
+
+    position = F.struct(_telling_part("path", sorted(layouts)).alias("file"), "chunk", "place")
+    complaint = F.concat("path", F.lit(" has an over-long or cut-off record"))
+    sound_or_raise = F.when(F.col("is_broken"), F.raise_error(complaint)).otherwise(True)
+
+    def read(layout: _Layout) -> DataFrame:
+        paths = alike[layout] if len(alike) > 1 or layout.too_large_for_one_task else [location]
+        reader = _read_by_lines if layout.too_large_for_one_task else _read_as_csv
+        bound = [
+            F.get("fields", layout.header.index(name)).alias(name)
+            for name in export.columns
+            if name in layout.header
+        ]
+        records = reader(spark, paths, layout).where(sound_or_raise)
+        return with_defaults(records.select(position.alias("row_no"), *bound), export.defaults)
+
+    return union_all(map(read, alike)).select("row_no", *export.columns)
 
 
 def land_exports(spark: SparkSession, locations: Datasets[str], folder: str) -> Datasets[DataFrame]:
@@ -97,7 +129,9 @@ def land_exports(spark: SparkSession, locations: Datasets[str], folder: str) ->
     return Datasets(*side_by_side(spark, land, locations, EXPORTS))
 
 
-def _find_layouts(spark: SparkSession, location: str, export: Export) -> dict[str, _Layout]:
+def _find_layouts(
+    spark: SparkSession, location: str, export: Export, whole_file_bytes: int
+) -> dict[str, _Layout]:
     """One entry per file, like the listing that Spark itself holds."""
     try:
         lines = spark.read.text(location, recursiveFileLookup=True)
@@ -109,36 +143,39 @@ def _find_layouts(spark: SparkSession, location: str, export: Export) -> dict[st
             raise UnreadableExport(f"{file.path} has no header naming {', '.join(export.required)}")
         if file.cut_off:
             raise UnreadableExport(f"{file.path} ends inside a quoted field")
-        layouts[file.path] = _Layout(tuple(file.header), file.multiline)
+        too_large = file.multiline and file.last_split >= whole_file_bytes
+        layouts[file.path] = _Layout(tuple(file.header), file.multiline, too_large)
     if len(layouts) < max(1, len(lines.inputFiles())):
         raise UnreadableExport(f"{location} holds an empty file, or no {export.name} file at all")
     return layouts
 
 
 def _summarise_files(lines: DataFrame, export: Export) -> DataFrame:
-    """Each file's ``header``, and whether it is ``multiline`` or ``cut_off``.
+    """Each file's ``header``, its ``last_split``, and whether it is ``multiline`` or ``cut_off``.
 
     Every split is first reduced to a few line numbers, without sorting or keeping its text.
     """
-    names_required = " AND ".join(f"contains(value, {literal(name)})" for name in export.required)
-    lines = lines.where("value != ''").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line",
-        f"IF({names_required}, value, NULL) AS header",
-        """IF(contains(value, '"'), value, NULL) AS quoted""",
+    text, line, quoted = F.col("value"), F.col("line"), F.col("quoted")
+    names_required = all_of(text.contains(name) for name in export.required)
+    lines = lines.where(text != "").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.when(names_required, text).alias("header"),
+        F.when(text.contains('"'), text).alias("quoted"),
     )
     splits = lines.groupBy("path", "split", "header").agg(
-        F.expr("min(line) AS first"),
-        F.expr("""max(IF(contains(replace(quoted, '""'), '"'), line, NULL)) AS last_quote"""),
-        F.expr(f"max(IF(quoted RLIKE {literal(_ENDS_AFTER_OPENING)}, line, NULL)) AS last_opening"),
-        F.count_if(has_unclosed_quote("quoted")).alias("open_lines"),
+        F.min(line).alias("first"),
+        F.max(F.when(F.replace(quoted, F.lit('""')).contains('"'), line)).alias("last_quote"),
+        F.max(F.when(quoted.rlike(_ENDS_AFTER_OPENING), line)).alias("last_opening"),
+        F.count_if(has_unclosed_quote(quoted)).alias("open_lines"),
     )
-    last_quote = "IF(last_quote IS NULL, NULL, struct(split, last_quote))"
+    last_quote = F.when(F.isnotnull("last_quote"), F.struct("split", "last_quote"))
     files = splits.groupBy("path").agg(
-        F.expr("min_by(header, struct(split, first)) AS header"),
-        F.expr("sum(open_lines) > 0 AS multiline"),
-        F.expr(f"max_by(last_opening <=> last_quote, {last_quote}) AS cut_off"),
+        F.min_by("header", F.struct("split", "first")).alias("header"),
+        F.max("split").alias("last_split"),
+        (F.sum("open_lines") > 0).alias("multiline"),
+        F.max_by(F.equal_null("last_opening", "last_quote"), last_quote).alias("cut_off"),
     )
     return files.withColumn("header", csv_fields("header"))
 
@@ -148,38 +185,41 @@ def _as_input_path(uri: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
-def _telling_part(path: str, sorted_paths: Sequence[str]) -> str:
+def _telling_part(path: str, sorted_paths: Sequence[str]) -> Column:
     """The stretch of a path that decides the order of the files, so that rows carry few bytes."""
     shared = [len(commonprefix(neighbours)) for neighbours in pairwise(sorted_paths)] or [0]
-    return f"substring({path}, {min(shared) + 1}, {max(shared) - min(shared) + 1})"
+    return F.substring(path, min(shared) + 1, max(shared) - min(shared) + 1)
 
 
-def _read_files(
-    spark: SparkSession, paths: list[str], layout: _Layout, export: Export, file_order: str
-) -> DataFrame:
-    """Read files of one layout. Spark hands over the text of each record of another width."""
-    header = layout.header
-    fields = [*(f"field_{place}" for place in range(len(header))), "misfit"]
+def _read_as_csv(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
+    """Spark's own reader, which hands over the text of each record of another width."""
+    fields = [f"field_{place}" for place in range(len(layout.header))]
     records = spark.read.option("columnPruning", False).csv(
         paths,
-        StructType([StructField(name, StringType()) for name in fields]),
+        ", ".join(f"{name} string" for name in [*fields, "misfit"]),
         header=True,
         escape='"',
         multiLine=layout.multiline,
         columnNameOfCorruptRecord="misfit",
         recursiveFileLookup=True,
     )
-    position = f"""named_struct('file', {file_order}, 'split', _metadata.file_block_start,
-                                'record', monotonically_increasing_id())"""
-    bound = [
-        f"field_{header.index(name)} AS {identifier(name)}"
-        for name in export.columns
-        if name in header
-    ]
-    records = records.selectExpr(
-        f"{position} AS row_no", *bound, "btrim(misfit, '\r\n') AS misfit", "_metadata.file_path"
+    misfit = F.btrim("misfit", F.lit("\r\n"))
+    return records.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("chunk"),
+        F.monotonically_increasing_id().alias("place"),
+        F.array(*fields).alias("fields"),
+        ((csv_field_count(misfit) > len(fields)) | has_unclosed_quote(misfit)).alias("is_broken"),
+    )
+
+
+def _read_by_lines(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
+    """The same result as ``_read_as_csv``, at the price of a shuffle."""
+    records = with_column_once(read_record_texts(spark, paths), "texts", csv_fields("text"))
+    return records.select(
+        "path",
+        "chunk",
+        F.col("place").cast("bigint"),
+        F.transform("texts", lambda text: F.nullif(text, F.lit(""))).alias("fields"),
+        ((F.size("texts") > len(layout.header)) | has_unclosed_quote("text")).alias("is_broken"),
     )
-    broken = (csv_field_count("misfit") > len(header)) | has_unclosed_quote("misfit")
-    failure = F.expr("raise_error(concat(file_path, ' has an over-long or cut-off record'))")
-    records = records.where(F.when(broken, failure).otherwise(True))
-    return with_defaults(records, export.defaults).select("row_no", *export.columns)

@@ -1,23 +1,14 @@
 """Intermediate results on shared storage, where the loss of an executor cannot take them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources.files import ScratchFolder
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-    return context.getCheckpointDir()
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """A new folder under ``spark.checkpoint.dir``. Only local mode may leave that setting unset."""
     return ScratchFolder(spark, _shared_root(spark), purpose)
@@ -30,6 +21,27 @@ def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
     tells the optimizer the true size, on which the choice of a broadcast depends.
     """
     spark = rows.sparkSession
-    location = location or scratch_folder(spark, "step") / "rows"
+    return _write_and_read(spark, rows, location or scratch_folder(spark, "step") / "rows")
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy belongs to ``spark`` and lasts only for the block."""
+    with scratch_folder(spark, "step") as folder:
+        yield _write_and_read(spark, rows, folder / "rows")
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
+    return context.getCheckpointDir()

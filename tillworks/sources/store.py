@@ -1,19 +1,26 @@
 """Parquet tables whose new rows become visible whole, and only if they meet the constraints."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import Verdict, count_repeated_values, row_measures
-from tillworks.operators.merge import replace_matching
+from tillworks.operators.merge import without_matching
 from tillworks.operators.rows import conform, literal_rows
 from tillworks.schema import Table
+from tillworks.session import estimated_bytes
 from tillworks.sources.files import Folder
 from tillworks.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
+# Upserts and compaction pack files below this size together.
+SMALL_FILE_BYTES = 16 * 2**20
+
 
 class MissingTable(LookupError):
     """The store has no such table yet."""
@@ -35,13 +42,22 @@ class Draft:
     version: Version
     verdict: Verdict
 
+    def accepted(self) -> Version:
+        """The version that holds the rows. Raises ``LoadRefused`` if they broke a constraint."""
+        if not self.verdict.passed:
+            raise LoadRefused(self.table, self.verdict)
+        return self.version
+
 
 class Store:
     """A folder with one versioned subfolder per table."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self, spark: SparkSession, location: str, small_file_bytes: int = SMALL_FILE_BYTES
+    ):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._small_file_bytes = small_file_bytes
         self._versions: dict[str, VersionedFolder] = {}
 
     def versions(self, name: str) -> VersionedFolder:
@@ -64,29 +80,37 @@ class Store:
             self.versions(table.name).publish(Version(1, (), table.ddl))
         return absent
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, *paths: str) -> None:
         """Start a table as a copy of trusted Parquet data. Files never change, so none is moved."""
-        parts = (Folder(self.spark, path).path,)
+        parts = tuple(Folder(self.spark, path).path for path in paths)
         self.versions(table.name).publish(Version(1, parts, table.ddl))
 
-    def read(self, table: Table, version: Version | None = None) -> DataFrame:
-        """The rows of the current version, or of a given one such as a draft's."""
-        version = version or self.versions(table.name).current()
+    def read(self, table: Table) -> DataFrame:
+        """The current rows. They stay the same if the table is changed afterwards."""
+        version = self.versions(table.name).current()
         if version.number == 0:
             raise MissingTable(f"{self.folder.path} has no table {table.name}")
-        if not version.parts:
-            return literal_rows(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*version.parts)
+        return self.read_version(version)
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of any version, such as a draft's."""
+        return self._read(version.schema, version.parts)
 
     def stage(self, table: Table, rows: DataFrame) -> Draft:
-        """Write and check a replacement for all rows of the table, without publishing it."""
-        return self._stage(table, rows, self.versions(table.name).current(), batch=None)
+        """Write and check a replacement for all rows of the table, without publishing it.
+
+        Nulls are counted during the write, so the check reads back only the unique columns.
+        """
+        versions, written = self.versions(table.name), Observation()
+        location = versions.new_location()
+        version = versions.current().successor([location], table.ddl)
+        conform(rows, table.columns).observe(written, *row_measures(table)).write.parquet(location)
+        repeated = count_repeated_values(self.read_version(version), table.unique)
+        return Draft(table, version, Verdict(**written.get, repeated_values=repeated))
 
     def publish(self, draft: Draft) -> Verdict:
         """Make a draft current, or raise ``LoadRefused`` if it broke a constraint."""
-        if not draft.verdict.passed:
-            raise LoadRefused(draft.table, draft.verdict)
-        self.versions(draft.table.name).publish(draft.version)
+        self.versions(draft.table.name).publish(draft.accepted())
         log.info("Published %s with %d rows", draft.table.name, draft.verdict.offered_rows)
         return draft.verdict
 
@@ -95,45 +119,66 @@ class Store:
         return self.publish(self.stage(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows in place of the old rows that share a unique value with them.
+        """Add rows in place of the old rows that share a unique value with them, all or nothing.
 
-        ``rows`` is read once more per unique column, so materialize it first if it is costly. A
-        streaming ``batch`` that the table already includes is ignored.
+        ``rows`` is computed once. Only they need checking, since every old row that could clash
+        with them goes. A streaming ``batch`` that the table already includes is ignored.
         """
-        self.create(table)
-        base = self.versions(table.name).current()
-        if not _includes(base, batch):
-            new = conform(rows, table.columns)
-            merged = replace_matching(self.read(table, base), new, table.unique)
-            self.publish(self._stage(table, merged, base, batch))
-
-    def append(self, table: Table, rows: DataFrame, batch: int) -> None:
-        """Add one streaming batch to a table without unique columns, unless it is there already."""
+        versions = self.versions(table.name)
+        base = versions.current()
+        if base.includes(batch):
+            return
+        added = self.stage(table, rows).accepted()
+        kept = self._carry_over(table.name, base, self.read_version(added), table.unique)
+        versions.publish(base.successor([*kept, *added.parts], table.ddl, batch))
+
+    def append(self, table: Table, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows to a table without unique columns, unless it includes their ``batch``."""
         if table.unique:
             raise ValueError(f"{table.name} has unique columns, so it needs an upsert")
-        base = self.versions(table.name).current()
-        if not _includes(base, batch):
-            self.publish(self._stage(table, rows, base, batch, kept_parts=base.parts))
-
-    def _stage(
-        self,
-        table: Table,
-        rows: DataFrame,
-        base: Version,
-        batch: int | None,
-        kept_parts: tuple[str, ...] = (),
-    ) -> Draft:
-        """Nulls are counted during the write, so the check reads back only the unique columns."""
-        location = self.versions(table.name).new_location()
-        written = Observation()
-        conform(rows, table.columns).observe(written, *row_measures(table)).write.parquet(location)
-        last_batch = base.batch if batch is None else batch
-        version = Version(base.number + 1, (*kept_parts, location), table.ddl, last_batch)
-        repeated = {}
-        if table.unique:
-            repeated = count_repeated_values(self.read(table, version), table.unique)
-        return Draft(table, version, Verdict(**written.get, repeated_values=repeated))
-
-
-def _includes(version: Version, batch: int | None) -> bool:
-    return batch is not None and version.batch is not None and batch <= version.batch
+        versions = self.versions(table.name)
+        base = versions.current()
+        if not base.includes(batch):
+            added = self.stage(table, rows).accepted()
+            versions.publish(base.successor([*base.parts, *added.parts], table.ddl, batch))
+
+    def compact(self, name: str) -> None:
+        """Pack the small files that appends leave behind. The rows stay the same."""
+        base = self.versions(name).current()
+        if len(base.parts) > 1:
+            packed = self._carry_over(name, base, new=self._read(base.schema, ()), unique=())
+            self.versions(name).publish(base.successor(packed))
+
+    def _read(self, schema: str, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return literal_rows(self.spark, [], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*parts)
+
+    def _carry_over(
+        self, name: str, base: Version, new: DataFrame, unique: Sequence[str]
+    ) -> list[str]:
+        """Parts that hold the rows of ``base`` which ``new`` does not displace.
+
+        Only small files and those that lose a row are rewritten.
+        """
+        outdated = self._is_outdated(base, new, unique)
+        parts = [part for part in outdated if not outdated[part]]
+        if any(outdated.values()):
+            old = self._read(base.schema, [part for part in outdated if outdated[part]])
+            parts.append(self.versions(name).new_location())
+            without_matching(old, new, unique).write.parquet(parts[-1])
+        return parts
+
+    def _is_outdated(self, base: Version, new: DataFrame, unique: Sequence[str]) -> dict[str, bool]:
+        """For each file, whether it must be rewritten, from a scan of only the unique columns."""
+        rows = self.read_version(base)
+        if not base.parts or estimated_bytes(rows) < self._small_file_bytes:
+            return dict.fromkeys(base.parts, True)
+        rows = rows.select(*unique, "_metadata.file_path", "_metadata.file_size")
+        outdated = F.col("file_size") < self._small_file_bytes
+        for column in unique:
+            flag = f"loses_{column}"
+            rows = rows.join(new.select(column, F.lit(True).alias(flag)), column, "left")
+            outdated |= F.isnotnull(flag)
+        files = rows.groupBy("file_path").agg(F.bool_or(outdated)).collect()
+        return {unquote(uri): is_outdated for uri, is_outdated in files}

@@ -1,14 +1,14 @@
 """CSV files that branches upload, held one file per row.
 
 Each file brings its own header, so columns are bound by name file by file. Everything here is a
-projection: files are judged and read where they lie, without a shuffle.
+projection: files are checked and read where they lie, without a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import first_match
 from tillworks.functions.csv_text import csv_records, has_unclosed_quote
-from tillworks.functions.quoting import identifier, literal, literals
 from tillworks.operators.rows import with_column_once
 from tillworks.schema import EXPORTS, Export
 
@@ -16,44 +16,39 @@ UPLOADS_SCHEMA = "file_path string, dataset string, received_at timestamp, conte
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Give each file its ``header``, its ``records`` as arrays of fields, and a ``status``.
-
-    The status is the first that applies of ``unknown_dataset``, ``empty``, ``unclosed_quote``,
-    ``missing_column``, ``long_row`` and ``ok``.
-    """
-    required = " ".join(
-        f"WHEN {literal(export.name)} THEN array({literals(export.required)})" for export in EXPORTS
+    """Give each file its ``header``, its ``records`` as arrays of fields, and a ``status``."""
+    parsed, header = F.col("parsed"), F.get("parsed", 0)
+    required = F.coalesce(
+        *(F.when(F.col("dataset") == each.name, F.lit(list(each.required))) for each in EXPORTS)
     )
-    status = F.expr(f"""
-        CASE WHEN dataset NOT IN ({literals(EXPORTS._fields)}) THEN 'unknown_dataset'
-             WHEN size(parsed) = 0 THEN 'empty'
-             WHEN unclosed THEN 'unclosed_quote'
-             WHEN size(array_except(CASE dataset {required} END, get(parsed, 0))) > 0
-                 THEN 'missing_column'
-             WHEN exists(parsed, record -> size(record) > size(get(parsed, 0))) THEN 'long_row'
-             ELSE 'ok'
-        END""")
-    files = with_column_once(uploads, "parsed", csv_records("content"))
-    files = files.withColumn("unclosed", has_unclosed_quote("content"))
-    return files.withColumn("status", status).selectExpr(
-        "file_path",
-        "dataset",
-        "content",
-        "status",
-        "get(parsed, 0) AS header",
-        "slice(parsed, 2, size(parsed)) AS records",
+    defects = {
+        "unknown_dataset": required.isNull(),
+        "empty": header.isNull(),
+        "unclosed_quote": has_unclosed_quote("content"),
+        "missing_column": F.size(F.array_except(required, header)) > 0,
+        "long_row": F.exists(parsed, lambda record: F.size(record) > F.size(header)),
+    }
+    return with_column_once(uploads, "parsed", csv_records("content")).select(
+        *uploads.columns,
+        first_match(defects).otherwise("ok").alias("status"),
+        header.alias("header"),
+        F.slice(parsed, 2, F.size(parsed)).alias("records"),
     )
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each parsed file's status and, if it is readable, its numbers of records and short ones."""
-    short_records = "size(filter(records, record -> size(record) < size(header)))"
-    return files.selectExpr(
+
+    def count(records: Column) -> Column:
+        return F.when(F.col("status") == "ok", F.size(records).cast("bigint"))
+
+    short_records = F.filter("records", lambda record: F.size(record) < F.size("header"))
+    return files.select(
         "file_path",
         "dataset",
         "status",
-        "IF(status = 'ok', bigint(size(records)), NULL) AS record_count",
-        f"IF(status = 'ok', bigint({short_records}), NULL) AS short_records",
+        count(F.col("records")).alias("record_count"),
+        count(short_records).alias("short_records"),
     )
 
 
@@ -63,22 +58,23 @@ def file_records(files: DataFrame, export: Export) -> DataFrame:
     Extra columns are ignored, the first of two equal names counts, a short record is padded with
     nulls, and a column that a file lacks takes the export's default.
     """
-    places = ", ".join(f"int(array_position(header, {literal(name)}))" for name in export.columns)
-    records = files.where(f"dataset = {literal(export.name)} AND status = 'ok'")
-    records = records.selectExpr("file_path", f"array({places}) AS places", "records")
-    records = records.selectExpr("file_path", "places", "posexplode(records) AS (place, record)")
-
-    def field(number: int, name: str) -> str:
-        default = literal(export.defaults[name]) if name in export.defaults else "NULL"
-        value = f"IF(places[{number}] = 0, {default}, get(record, places[{number}] - 1))"
-        return f"{value} AS {identifier(name)}"
 
-    fields = [field(number, name) for number, name in enumerate(export.columns)]
-    return records.selectExpr("file_path", "place + 1L AS record_no", *fields)
+    def field(name: str) -> Column:
+        place = F.col("places")[name]
+        value = F.when(place > 0, F.get("record", place - 1))
+        return value.otherwise(export.defaults.get(name)).alias(name)
+
+    places = F.struct(*(F.array_position("header", name).alias(name) for name in export.columns))
+    return (
+        files.where((F.col("dataset") == export.name) & (F.col("status") == "ok"))
+        .select("file_path", places.alias("places"), "records")
+        .select("file_path", "places", F.posexplode("records").alias("before", "record"))
+        .withColumn("record_no", F.col("before").cast("bigint") + 1)
+        .select("file_path", "record_no", *map(field, export.columns))
+    )
 
 
 def uploads_as_export(uploads: DataFrame, export: Export) -> DataFrame:
     """All readable uploads of a dataset as one export, ordered by path and then by position."""
-    return file_records(parse_uploads(uploads), export).selectExpr(
-        "struct(file_path, record_no) AS row_no", *map(identifier, export.columns)
-    )
+    records = file_records(parse_uploads(uploads), export)
+    return records.select(F.struct("file_path", "record_no").alias("row_no"), *export.columns)

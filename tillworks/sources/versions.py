@@ -9,7 +9,9 @@ Readers follow the highest number, so a write that failed or was refused is neve
 """
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,13 +27,27 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """What is current. ``batch`` is the last streaming batch that these rows include."""
+    """The folders and files that hold the rows, and the last streaming ``batch`` among them."""
 
     number: int = 0
     parts: tuple[str, ...] = ()
     schema: str = ""
     batch: int | None = None
 
+    def successor(self, parts: Iterable[str], schema: str = "", batch: int | None = None) -> Self:
+        """The next version, which keeps this one's schema and batch unless new ones are given."""
+        return replace(
+            self,
+            number=self.number + 1,
+            parts=tuple(parts),
+            schema=schema or self.schema,
+            batch=self.batch if batch is None else batch,
+        )
+
+    def includes(self, batch: int | None) -> bool:
+        """Whether a streaming batch has been written already."""
+        return batch is not None and self.batch is not None and batch <= self.batch
+
 
 class VersionedFolder:
     """The published versions of one table or export. It expects one writer at a time."""
@@ -46,8 +62,8 @@ class VersionedFolder:
         if number == 0:
             return Version()
         record = json.loads(self._records.read_text(f"{number}.json"))
-        parts = tuple(part if "/" in part else self._folder / part for part in record["parts"])
-        return Version(number, parts, record["schema"], record["batch"])
+        parts = (self._folder / p if p.startswith(_DATA_PREFIX) else p for p in record["parts"])
+        return Version(number, tuple(parts), record["schema"], record["batch"])
 
     def new_location(self) -> str:
         """A place to write to, which no reader looks at until it is published."""
@@ -55,8 +71,7 @@ class VersionedFolder:
 
     def publish(self, version: Version) -> None:
         """Make a version current. Its number must follow that of the version it was built on."""
-        parts = [part.removeprefix(self._folder / "") for part in version.parts]
-        record = json.dumps({**asdict(version), "parts": parts})
+        record = json.dumps({**asdict(version), "parts": self._relative(version.parts)})
         try:
             self._records.create_text(f"{version.number}.json", record)
         except FileExistsError as taken:
@@ -64,9 +79,13 @@ class VersionedFolder:
 
     def unused_locations(self) -> list[str]:
         """Superseded, refused and unfinished data folders, for a retention job to dispose of."""
-        used = set(self.current().parts)
+        used = {part.partition("/")[0] for part in self._relative(self.current().parts)}
         names = [name for name in self._folder.names() if name.startswith(_DATA_PREFIX)]
-        return [self._folder / name for name in names if self._folder / name not in used]
+        return [self._folder / name for name in names if name not in used]
+
+    def _relative(self, parts: Iterable[str]) -> list[str]:
+        """Own parts are recorded without the folder's path, so that the folder can be moved."""
+        return [part.removeprefix(self._folder / "") for part in parts]
 
     def _latest_number(self) -> int:
         """Numbers have no gaps, so doubling steps find the last without listing a long history."""

@@ -1,4 +1,6 @@
-"""Cleaning rows as they arrive, with the same outcome as the batch rules wherever batches are cut."""
+"""Cleaning rows as they arrive, with the outcome of the batch rules wherever batches are cut."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +8,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.emails import is_valid_email
 from tillworks.plans import cleaning, rejects
 from tillworks.schema import CUSTOMERS, EXPORTS, PRODUCTS, TRANSACTIONS, Table
-from tillworks.sources.scratch import materialize, scratch_folder
+from tillworks.sources.scratch import materialized
 from tillworks.sources.store import Store
-from tillworks.streaming.first_rows import CHAINED_KEYS, mark_first, with_claims
-from tillworks.streaming.runner import StreamJob
+from tillworks.streaming.first_rows import CHAINED_KEYS, first_rows
+from tillworks.streaming.runner import StreamJob, append_all
 
 
 def _arrivals_table(name: str, table: Table, nullable: tuple[str, ...]) -> Table:
@@ -32,32 +34,57 @@ def admit_customers(store: Store, raw: DataFrame) -> StreamJob:
     An email stays claimed even if the row that claimed it was not admitted.
     """
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        store.append(ADMITTED_CUSTOMERS, mark_first(batch).where("is_first"), number)
+    def write_batch(admitted: DataFrame, number: int) -> None:
+        store.append(ADMITTED_CUSTOMERS, admitted, number)
 
     store.create(ADMITTED_CUSTOMERS)
-    rows = cleaning.convert_customers(raw)
-    claimed = with_claims(rows, ["email", "customer_id"], is_valid_email("email"))
-    return StreamJob("admit_customers", store, claimed, write_batch, CHAINED_KEYS)
+    updates = (
+        cleaning.convert_customers(raw)
+        .where(is_valid_email("email"))
+        .select(*ADMITTED_CUSTOMERS.columns)
+        .transform(first_rows, "email")
+        .transform(first_rows, "customer_id")
+    )
+    return StreamJob("admit_customers", store, updates, write_batch, CHAINED_KEYS)
 
 
-def with_transaction_claims(converted: DataFrame) -> DataFrame:
-    """An id is used up by its first row with a usable date, even if that row fails later tests."""
-    return with_claims(converted, ["transaction_id"], F.expr("transaction_date IS NOT NULL"))
+def first_transactions(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """``row_no`` and converted ``columns`` of the first row with a usable date per id.
+
+    That row uses up its id even if it fails a later test.
+    """
+    dated = cleaning.convert_transactions(raw).where("transaction_date IS NOT NULL")
+    needed = dated.select("transaction_id", "row_no", *columns)
+    return first_rows(needed, "transaction_id").drop("transaction_id")
 
 
 def accept_transactions(store: Store, raw: DataFrame) -> StreamJob:
-    """Append clean transactions of stored customers and products, and quarantine all other rows."""
+    """Append clean transactions of stored customers and products, and quarantine all other rows.
 
-    def write_batch(batch: DataFrame, number: int) -> None:
+    A batch holds all its rows, and among them a note of each ``first_row_no`` of an id. So the
+    losers reach the quarantine although the state keeps no row text.
+    """
+
+    def screen(batch: DataFrame) -> DataFrame:
+        rows = batch.where("first_row_no IS NULL").drop("first_row_no")
+        notes = batch.select(F.col("first_row_no").alias("row_no"), "first_row_no").dropna()
+        reason = F.coalesce("reason", F.when(F.isnull("first_row_no"), "repeated_id"))
+        marked = rows.join(notes, "row_no", "left").withColumn("reason", reason)
         parents = store.read(CUSTOMERS), store.read(PRODUCTS)
-        judged = rejects.with_transaction_reason(mark_first(batch), *parents)
-        with scratch_folder(store.spark, "batch") as folder:
-            judged = materialize(judged, folder / "judged")
-            store.append(QUARANTINED_TRANSACTIONS, rejects.rejected_rows(judged), number)
-            store.append(ACCEPTED_TRANSACTIONS, judged.where("reason IS NULL"), number)
+        return rejects.screen_amounts_and_parents(marked.drop("first_row_no"), *parents, rows)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with materialized(store.spark, screen(batch)) as screened:
+            accepted = cleaning.convert_transactions(screened.where("reason IS NULL"))
+            outcome = {
+                ACCEPTED_TRANSACTIONS: accepted,
+                QUARANTINED_TRANSACTIONS: rejects.rejected_rows(screened),
+            }
+            append_all(store, outcome, number)
 
     store.create(ACCEPTED_TRANSACTIONS)
     store.create(QUARANTINED_TRANSACTIONS)
-    rows = cleaning.convert_transactions(rejects.with_original(raw, EXPORTS.transactions))
-    return StreamJob("accept_transactions", store, with_transaction_claims(rows), write_batch)
+    texts = raw.select("row_no", *EXPORTS.transactions.columns)
+    notes = first_transactions(texts).toDF("first_row_no")
+    updates = rejects.screen_dates(texts).unionByName(notes, allowMissingColumns=True)
+    return StreamJob("accept_transactions", store, updates, write_batch)

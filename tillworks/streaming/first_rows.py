@@ -1,49 +1,33 @@
 """Keeping the first row per key across the batches and restarts of a stream.
 
 Streaming ``dropDuplicates`` keeps an arbitrary row of a batch and sends all rows of a hot key to
-one task. A streaming minimum of ``row_no`` does neither, and its state is a few bytes per key.
-Batches must follow ``row_no`` order; rows within one may come in any order. There is no watermark,
-so a repeat is recognised however late it comes.
+one task. A streaming minimum of ``row_no`` does neither. Batches must follow ``row_no`` order; rows
+within one may come in any order. There is no watermark, so a repeat is recognised however late it
+comes.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import identifier
-
 # Spark refuses one updating aggregation after another, because the second would count a revised
-# row twice. Here a key's first row is never revised, and a minimum ignores repeats anyway.
+# row twice. ``first_rows`` never revises a row, so a job may apply it twice with these settings.
 CHAINED_KEYS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
-def with_claims(rows: DataFrame, keys: Sequence[str], among: Column) -> DataFrame:
-    """The stream's rows, mixed with a note of each ``row_no`` that is the first to claim its keys.
+def first_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The row with the lowest ``row_no`` per key, emitted once, in the batch that brings it.
 
-    Rows that meet ``among`` compete for the first key, its winners for the second, and so on. More
-    than one key needs the settings ``CHAINED_KEYS``. ``mark_first`` reads the notes in a batch.
+    Nulls count as one key. The state holds each winner for good, so select few columns first.
     """
-    claims = rows.where(among).selectExpr("row_no", *map(identifier, keys))
-    for place, key in enumerate(keys):
-        later_keys = map(identifier, keys[place + 1 :])
-        claims = (
-            claims.withColumn("batch_time", F.current_timestamp())
-            .groupBy(key)
-            .agg(
-                F.expr("min(row_no) AS row_no"),
-                F.expr("min(batch_time) = max(batch_time) AS is_new"),
-                *(F.expr(f"min_by({later}, row_no) AS {later}") for later in later_keys),
-            )
-            .where("is_new")
+    others = [column for column in rows.columns if column not in (key, "row_no")]
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(
+            F.min("row_no").alias("row_no"),
+            *(F.min_by(column, "row_no").alias(column) for column in others),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
-    return rows.unionByName(claims.selectExpr("row_no AS claimed_by"), allowMissingColumns=True)
-
-
-def mark_first(batch: DataFrame) -> DataFrame:
-    """The rows in one batch of ``with_claims``, each with the flag ``is_first``."""
-    claims = batch.where("claimed_by IS NOT NULL").selectExpr("claimed_by AS row_no", "true AS won")
-    rows = batch.where("claimed_by IS NULL").drop("claimed_by")
-    return rows.join(claims, "row_no", "left").selectExpr(
-        "* EXCEPT (won)", "won IS NOT NULL AS is_first"
+        .where("is_new")
+        .select(*rows.columns)
     )

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.missing import any_missing
 from tillworks.operators.rows import union_all
 from tillworks.schema import EXPORTS, Datasets, Export, Table
-from tillworks.session import side_by_side
 from tillworks.sources.store import Store
 from tillworks.sources.uploads import file_records, parse_uploads
-from tillworks.streaming.runner import StreamJob
+from tillworks.streaming.runner import StreamJob, append_all
 
 
 def _landing_table(export: Export) -> Table:
@@ -24,34 +23,33 @@ LANDING_TABLES = Datasets(*map(_landing_table, EXPORTS))
 LANDED_FILES = Table("landed_files", _FILE_COLUMNS)
 QUARANTINED_FILES = Table("quarantined_files", {**_FILE_COLUMNS, "content": "string"})
 
-_TARGETS = (*LANDING_TABLES, LANDED_FILES, QUARANTINED_FILES)
-
 
 def land_uploads(store: Store, uploads: DataFrame) -> StreamJob:
-    """Append the records of readable files to their dataset's table, and quarantine the rest whole."""
+    """Append the records of readable files to their dataset's table; quarantine the rest whole."""
+    is_broken = F.col("status") != "ok"
 
     def write_batch(files: DataFrame, number: int) -> None:
-        rows = [
-            *(file_records(files, export) for export in EXPORTS),
-            files.where("status = 'ok'"),
-            files.where("status != 'ok'"),
-        ]
-        side_by_side(store.spark, lambda table, new: store.append(table, new, number), _TARGETS, rows)
-
-    for table in _TARGETS:
+        records = (file_records(files, export) for export in EXPORTS)
+        new_rows = dict(zip(LANDING_TABLES, records))
+        new_rows[LANDED_FILES] = files.where(~is_broken)
+        new_rows[QUARANTINED_FILES] = files.where(is_broken)
+        append_all(store, new_rows, number)
+
+    for table in (*LANDING_TABLES, LANDED_FILES, QUARANTINED_FILES):
         store.create(table)
-    files = parse_uploads(uploads).withColumn("content", F.expr("IF(status = 'ok', NULL, content)"))
+    files = parse_uploads(uploads).withColumn("content", F.when(is_broken, F.col("content")))
     return StreamJob("land_uploads", store, files, write_batch)
 
 
 def landing_report(store: Store) -> DataFrame:
-    """Every file seen so far, with the records that storage holds for it and the incomplete ones."""
+    """Every file seen so far, with its records in storage and the incomplete ones among them."""
     landed = union_all(
         store.read(table).select("file_path", any_missing(export.required).alias("is_incomplete"))
         for table, export in zip(LANDING_TABLES, EXPORTS)
     )
     counts = landed.groupBy("file_path").agg(
-        F.expr("count(*) AS landed_records"), F.expr("count_if(is_incomplete) AS incomplete_records")
+        F.count("*").alias("landed_records"),
+        F.count_if("is_incomplete").alias("incomplete_records"),
     )
     files = store.read(LANDED_FILES).unionByName(store.read(QUARANTINED_FILES).drop("content"))
     return files.join(counts, "file_path", "left").fillna(0)

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillworks.functions.quoting import identifier
 from tillworks.sources.files import Folder
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.store import Store
@@ -14,12 +14,9 @@ DELIVERIES = 3
 
 
 def replay(
-    store: Store,
-    job: Callable[[Store, DataFrame], StreamJob],
-    rows: DataFrame,
-    delivery: str,
+    store: Store, job: Callable[[Store, DataFrame], StreamJob], rows: DataFrame, delivery: Column
 ) -> None:
-    """Deliver the rows in parts, numbered by the SQL expression ``delivery``, to a streaming job.
+    """Deliver the rows to a streaming job in parts, in the order of their ``delivery`` number.
 
     Each delivery enters the inbox whole. The job stops after it, and resumes from its saved
     progress for the next.
@@ -27,8 +24,7 @@ def replay(
     spark = store.spark
     with scratch_folder(spark, "replay") as folder:
         waiting, inbox = Folder(spark, folder / "waiting"), Folder(spark, folder / "inbox")
-        numbered = rows.selectExpr("*", f"{delivery} AS delivery")
-        numbered.write.partitionBy("delivery").parquet(waiting.path)
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
         parts = [name for name in waiting.names() if name.startswith("delivery=")]
         inbox.create()
         stream = job(store, read_inbox(spark, inbox.path, rows.schema.toDDL()))
@@ -37,12 +33,12 @@ def replay(
             stream.catch_up()
 
 
-def consecutive_ranges(rows: DataFrame, order: str, count: int = DELIVERIES) -> str:
+def consecutive_ranges(rows: DataFrame, order: str, count: int = DELIVERIES) -> Column:
     """A delivery number that cuts a numeric order column into ranges of about equal size."""
     cuts = rows.approxQuantile(order, [part / count for part in range(1, count)], 0.01)
-    return " + ".join(["0", *(f"int({identifier(order)} > {cut}D)" for cut in cuts)])
+    return sum(((F.col(order) > cut).cast("int") for cut in cuts), start=F.lit(0))
 
 
-def scattered(row_id: str, count: int = DELIVERIES) -> str:
+def scattered(row_id: str, count: int = DELIVERIES) -> Column:
     """A delivery number that follows no order at all."""
-    return f"pmod(xxhash64({identifier(row_id)}), {count})"
+    return F.pmod(F.xxhash64(row_id), count)

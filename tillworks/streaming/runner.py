@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.session import configured
+from tillworks.schema import Table
+from tillworks.session import configured, side_by_side
+from tillworks.sources.scratch import materialized
 from tillworks.sources.store import Store
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -54,7 +57,7 @@ class StreamJob:
         with configured(spark, settings):
             return (
                 self.updates.writeStream.outputMode("update")
-                .foreachBatch(self._write_cached)
+                .foreachBatch(self._land_and_write)
                 .option("checkpointLocation", self.store.folder / f"_progress/{self.name}")
                 .trigger(**trigger)
                 .start()
@@ -64,13 +67,18 @@ class StreamJob:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
 
-    def _write_cached(self, batch: DataFrame, number: int) -> None:
-        """Without the cache, each use of the batch would read its input and update state again."""
-        batch.persist()
-        try:
-            self.write_batch(batch, number)
-        finally:
-            batch.unpersist()
+    def _land_and_write(self, batch: DataFrame, number: int) -> None:
+        """Each use of the batch itself would read its input and update the state again.
+
+        The copy also has a known size, and adaptive execution, which Spark turns off in a stream.
+        """
+        with materialized(self.store.spark, batch) as landed:
+            self.write_batch(landed, number)
+
+
+def append_all(store: Store, new_rows: Mapping[Table, DataFrame], batch: int) -> None:
+    """Append one batch to several tables at once. A rerun completes those that it missed."""
+    side_by_side(store.spark, store.append, new_rows, new_rows.values(), repeat(batch))
 
 
 def _state_partitions(spark: SparkSession) -> str:

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_date
 from tillworks.functions.money import EXACT_MONEY, exact_sum, in_money_range
+from tillworks.operators.joins import lookup
 from tillworks.plans import cleaning, quality, revenue
 from tillworks.schema import CUSTOMERS, PRODUCTS, Table
-from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.store import Store
-from tillworks.streaming.cleaning import with_transaction_claims
-from tillworks.streaming.first_rows import mark_first
+from tillworks.streaming.cleaning import first_transactions
 from tillworks.streaming.runner import StreamJob
 
 # A transaction is late if it arrives more than this many days after the purchase.
@@ -59,62 +58,38 @@ DAILY_DEFECTS = Table(
 )
 
 
-def _claimed(raw: DataFrame, *columns: str) -> DataFrame:
-    needed = "row_no", "transaction_id", "amount", "transaction_date", *columns
-    return with_transaction_claims(cleaning.convert_transactions(raw).select(*needed))
-
-
-def _clean(batch: DataFrame) -> DataFrame:
-    return mark_first(batch).where("is_first").where(in_money_range("amount"))
-
-
-def _add_to(
-    store: Store, table: Table, gains: DataFrame, measures: Sequence[str], batch: int
-) -> None:
-    """Upsert the rows of ``gains``, with each measure raised by what the table holds so far."""
-    with scratch_folder(store.spark, "batch") as folder:
-        gains = materialize(gains, folder / "gains")
-        so_far = store.read(table).selectExpr(table.key, *(f"{m} AS old_{m}" for m in measures))
-        raised = {m: F.expr(f"{m} + coalesce(old_{m}, 0)") for m in measures}
-        store.upsert(table, gains.join(so_far, table.key, "left").withColumns(raised), batch)
-
-
 def track_customer_revenue(store: Store, raw: DataFrame) -> StreamJob:
     """Keep each stored customer's spend on stored products current. Every total starts at zero."""
     table = LIVE_CUSTOMER_REVENUE
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        counted = cleaning.with_parent(_clean(batch), store.read(PRODUCTS), "product_id", batch)
-        gains = revenue.spend_by_customer(counted).join(store.read(CUSTOMERS), "customer_id")
-        gains = gains.select("customer_id", "name", "email", "spend").toDF(*table.columns)
-        _add_to(store, table, gains, ["total_transaction_amount"], number)
+    def write_batch(sales: DataFrame, number: int) -> None:
+        products = store.read(PRODUCTS).select("product_id")
+        counted = lookup(sales, products, "product_id", "left_semi", spread_by="row_no")
+        buyers = revenue.spend_by_customer(counted).join(store.read(CUSTOMERS), "customer_id")
+        _add_to(store, table, revenue.as_revenue_rows(buyers, "spend"), [revenue.TOTAL], number)
 
     if not store.exists(table):
-        store.replace(table, revenue.as_revenue_rows(store.read(CUSTOMERS), "0"))
-    claimed = _claimed(raw, "customer_id", "product_id")
-    return StreamJob("track_customer_revenue", store, claimed, write_batch)
+        store.replace(table, revenue.as_revenue_rows(store.read(CUSTOMERS), F.lit(0)))
+    updates = _clean_sales(raw, ["customer_id", "product_id"])
+    return StreamJob("track_customer_revenue", store, updates, write_batch)
 
 
 def track_daily_revenue(store: Store, raw: DataFrame) -> StreamJob:
     """Keep revenue per day of purchase current. A late row corrects its day, however late."""
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        delay = F.datediff(utc_date("received_at"), "transaction_date")
-        gains = (
-            _clean(batch)
-            .withColumn("late_amount", F.when(delay > LATE_AFTER_DAYS, F.col("amount")))
-            .groupBy("transaction_date")
-            .agg(
-                F.expr("count(*) AS transaction_count"),
-                exact_sum("amount").alias("revenue"),
-                F.expr("count(late_amount) AS late_count"),
-                exact_sum("late_amount").alias("late_revenue"),
-            )
+    def write_batch(sales: DataFrame, number: int) -> None:
+        is_late = F.datediff(utc_date("received_at"), "transaction_date") > LATE_AFTER_DAYS
+        gains = sales.groupBy("transaction_date").agg(
+            F.count("*").alias("transaction_count"),
+            exact_sum("amount").alias("revenue"),
+            F.count_if(is_late).alias("late_count"),
+            exact_sum(F.when(is_late, F.col("amount"))).alias("late_revenue"),
         )
         _add_to(store, DAILY_REVENUE, gains, DAILY_REVENUE.data_columns[1:], number)
 
     store.create(DAILY_REVENUE)
-    return StreamJob("track_daily_revenue", store, _claimed(raw, "received_at"), write_batch)
+    updates = _clean_sales(raw, ["transaction_date", "received_at"])
+    return StreamJob("track_daily_revenue", store, updates, write_batch)
 
 
 def monitor_defects(store: Store, raw: DataFrame) -> StreamJob:
@@ -125,3 +100,16 @@ def monitor_defects(store: Store, raw: DataFrame) -> StreamJob:
 
     store.create(DAILY_DEFECTS)
     return StreamJob("monitor_defects", store, quality.daily_defects(raw), write_batch)
+
+
+def _clean_sales(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return first_transactions(raw, ["amount", *columns]).where(in_money_range("amount"))
+
+
+def _add_to(
+    store: Store, table: Table, gains: DataFrame, measures: Sequence[str], batch: int
+) -> None:
+    """Upsert the rows of ``gains``, with each measure raised by what the table holds so far."""
+    so_far = store.read(table).select(table.key, F.struct(*measures).alias("so_far"))
+    raised = {name: F.col(name) + F.zeroifnull(f"so_far.{name}") for name in measures}
+    store.upsert(table, gains.join(so_far, table.key, "left").withColumns(raised), batch)
