@@ -21,6 +21,8 @@ from tillworks.queries import (
     quality_sql,
     rejects,
     rejects_sql,
+    repairs,
+    repairs_sql,
     revenue,
     revenue_sql,
     sales,
@@ -42,6 +44,7 @@ JOBS = {
     loading.reconcile_counts: loading_sql.RECONCILED_COUNTS,
     loading.row_counts: loading_sql.ROW_COUNTS,
     loading.create_tables: loading_sql.DECLARED_TABLES,
+    loading.customer_history: loading_sql.CUSTOMER_PERIODS,
     revenue.customer_revenue: revenue_sql.REFRESHED_REVENUE,
     revenue.customer_revenue_sql_script: revenue_sql.REVENUE_BY_STARTING_STATE,
     revenue.top_customers: revenue_sql.TOP_CUSTOMERS,
@@ -62,6 +65,9 @@ JOBS = {
     rejects.stage_counts: rejects_sql.STAGE_COUNTS,
     rejects.revenue_lost_to_cleaning: rejects_sql.REVENUE_LOST_TO_CLEANING,
     rejects.orphan_keys: rejects_sql.ORPHAN_KEYS,
+    repairs.category_corrections: repairs_sql.CATEGORY_CORRECTIONS,
+    repairs.email_repairs: repairs_sql.EMAIL_REPAIRS,
+    repairs.product_aliases: repairs_sql.PRODUCT_ALIASES,
     files.csv_file_audit: files_sql.FILE_AUDIT,
     files.read_customer_files: files_sql.UPLOADED_CUSTOMERS,
     files.read_product_files: files_sql.UPLOADED_PRODUCTS,
@@ -101,6 +107,7 @@ JOBS = {
     sales.cohort_revenue: sales_sql.COHORT_REVENUE,
     identity.customer_identity_clusters: identity_sql.IDENTITY_CLUSTERS,
     identity.revenue_by_identity: identity_sql.REVENUE_BY_IDENTITY,
+    identity.golden_customers: identity_sql.GOLDEN_RECORDS,
     streaming.stream_file_ingest: streaming_sql.LANDING_REPORT,
     streaming.stream_clean_customers: cleaning_sql.CLEAN_CUSTOMERS,
     streaming.stream_clean_transactions: streaming_sql.ACCEPTED_TRANSACTIONS,

@@ -1,4 +1,4 @@
-"""The jobs as commands: generate, load, merge, revenue, stream, sql and report."""
+"""Load, merge, stream and report on retail exports."""
 
 import argparse
 import importlib
@@ -12,15 +12,16 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import queries
-from tillworks.plans import loading, merging, quality, revenue, synthetic
+from tillworks.plans import history, loading, merging, quality, revenue, sales, synthetic
 from tillworks.schema import EXPORTS, Datasets
 from tillworks.session import build_session
 from tillworks.sources.catalog import run_query
 from tillworks.sources.csv_files import UnreadableExport, land_exports
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.snapshot import raw_schema
+from tillworks.sources.snapshot import raw_schema, take_snapshot
 from tillworks.sources.store import LoadRefused, MissingTable, Store
 from tillworks.sources.uploads import UPLOADS_SCHEMA
+from tillworks.sources.versions import ConcurrentChange
 from tillworks.streaming import cleaning, ingest, totals
 from tillworks.streaming.runner import read_inbox
 
@@ -34,6 +35,7 @@ STREAMS = {
     "defects": (totals.monitor_defects, raw_schema(EXPORTS.transactions)),
 }
 
+DEFAULT_SIZES = Datasets(customers=100, products=20, transactions=200)
 SHOWN_ROWS = 50
 
 
@@ -44,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillworks").setLevel(logging.INFO)
     try:
         return options.run(build_session(f"tillworks {options.command}"), options) or 0
-    except (LoadRefused, MissingTable, UnreadableExport) as error:
+    except (ConcurrentChange, LoadRefused, MissingTable, UnreadableExport) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 
@@ -61,20 +63,20 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write three dirty CSV exports for testing, and summarise their defects."""
-    sizes = Datasets(options.customers, options.products, options.transactions)
-    exports = synthetic.write_test_exports(spark, options.folder, sizes, options.today, options.seed)
+    exports = synthetic.write_test_exports(
+        spark, options.folder, _per_dataset(options), options.today, options.seed
+    )
     with scratch_folder(spark, "landing") as landing:
-        _show(quality.quality_summary(land_exports(spark, exports, landing.path)).sort(1, 2))
+        summary = quality.quality_summary(land_exports(spark, exports, landing.path))
+        _show(summary.sort("dataset", "metric"))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Clean three CSV exports, replace the stored tables and reconcile the row counts."""
-    report = loading.run_load(
-        Store(spark, options.store),
-        Datasets(options.customers, options.products, options.transactions),
-        options.time,
-        keep_rejects=options.keep_rejects,
-    )
+    store = Store(spark, options.store)
+    report = loading.run_load(store, _per_dataset(options), options.time, options.keep_rejects)
+    if options.keep_history:
+        history.record_customer_history(store, options.time)
     _show(report.sort(report.dataset == "overall", "dataset"))
     return 0 if report.where("status != 'PASS'").isEmpty() else 1
 
@@ -98,6 +100,11 @@ def _revenue(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{customer.place}. {customer.customer_name} {customer.total_text}")
 
 
+def _details(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild transaction_details, the wide table of transactions with customer and product."""
+    sales.publish_transaction_details(Store(spark, options.store))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in an inbox."""
     job, schema = STREAMS[options.job]
@@ -105,16 +112,35 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job(Store(spark, options.store), arrivals).start(options.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Pack every table's small files, and list the folders that no current version uses."""
+    store = Store(spark, options.store)
+    for name in store.contents():
+        store.compact(name)
+        for location in store.versions(name).unused_locations():
+            print(location)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL query against the stored tables by name."""
     _show(run_query(Store(spark, options.store), options.text), options.output)
 
 
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fix three CSV exports and the current store in a snapshot, for reports to run on."""
+    store = Store(spark, options.store)
+    take_snapshot(options.folder, store, _per_dataset(options), options.time, options.uploads)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a report, or rehearse a job, on a snapshot folder."""
+    """Run a report, or rehearse a job, on a snapshot."""
     _show(reports()[options.name](spark, options.snapshot), options.output)
 
 
+def _per_dataset(options: argparse.Namespace) -> Datasets:
+    return Datasets(options.customers, options.products, options.transactions)
+
+
 def _show(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
@@ -132,9 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     now = datetime.now(timezone.utc)
 
-    store, time, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    store, time, exports, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     store.add_argument("--store", required=True, help="folder of the stored tables")
-    time.add_argument("--time", type=_utc_time, default=now, help="ISO time to stamp rows with")
+    time.add_argument("--time", type=_utc_time, default=now, help="ISO time to take as now")
+    for dataset in Datasets._fields:
+        exports.add_argument(dataset, help="CSV file or folder")
     output.add_argument("--output", help="new Parquet folder for the whole result")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -145,27 +173,34 @@ def _parser() -> argparse.ArgumentParser:
 
     generate = command(_generate)
     generate.add_argument("folder", help="where the three export folders go")
-    for dataset, size in zip(Datasets._fields, (100, 20, 200)):
+    for dataset, size in DEFAULT_SIZES._asdict().items():
         generate.add_argument(f"--{dataset}", type=int, default=size, help="rows (%(default)s)")
     generate.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)
     generate.add_argument("--today", type=date.fromisoformat, default=now.date())
 
-    load = command(_load, store, time)
-    for dataset in Datasets._fields:
-        load.add_argument(dataset, help="CSV file or folder")
+    load = command(_load, store, time, exports)
     load.add_argument("--keep-rejects", action="store_true", help="quarantine the dropped rows")
+    load.add_argument("--keep-history", action="store_true", help="record changes of customers")
 
-    command(_merge, store, time).add_argument("uploads", help="Parquet table of uploaded files")
     command(_revenue, store, time).add_argument("--sql", action="store_true", help="use the script")
+    command(_merge, store, time).add_argument("uploads", help="Parquet table of uploaded files")
+    command(_details, store)
 
     stream = command(_stream, store)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which deliveries appear")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
+    command(_compact, store)
     command(_sql, store, output).add_argument("text", help="the query")
 
-    report = command(_report, output)
-    report.add_argument("name", choices=reports(), metavar="name", help="one of: %(choices)s")
-    report.add_argument("snapshot", help="folder of raw_*, stored_* and csv_uploads Parquet data")
+    snapshot = command(_snapshot, store, time, exports)
+    snapshot.add_argument("folder", help="new folder for the snapshot")
+    snapshot.add_argument("--uploads", help="Parquet table of uploaded files")
+
+    report, by_name = command(_report, output), reports()
+    report.add_argument("name", choices=by_name, metavar="name", help="one of those below")
+    report.add_argument("snapshot", help="folder of a snapshot")
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in by_name.items())
     return parser

@@ -46,3 +46,9 @@ def email_domain(email: ColumnOrName) -> Column:
     domain = F.btrim(F.substring_index(email, "@", -1), F.lit(whitespace))
     lowered = F.translate(domain, ascii_uppercase, ascii_lowercase)
     return F.when(as_column(email).contains("@"), lowered).otherwise("")
+
+
+def mended_email(email: ColumnOrName) -> Column:
+    """The first address of a list, with `` at `` as ``@`` and without what clings to its ends."""
+    first = F.replace(F.substring_index(email, ";", 1), F.lit(" at "), F.lit("@"))
+    return F.btrim(first, F.lit(whitespace + ".<>"))

@@ -12,11 +12,11 @@ from tillworks.functions.columns import ColumnOrName, as_column, first_match
 # The categories that have one standard spelling.
 STANDARD_CATEGORIES = ("Electronics", "Books", "Home")
 
-# Each accented Latin letter with the plain letter that its Unicode name mentions.
-_PLAIN_LETTERS = {
+# Each accented or full-width Latin letter with the plain letter that its Unicode name mentions.
+PLAIN_LETTERS = {
     letter: named[1].lower()
-    for letter in map(chr, range(0xE0, 0x180))
-    if (named := re.match("LATIN SMALL LETTER (.) WITH", unicodedata.name(letter)))
+    for letter in map(chr, [*range(0xE0, 0x180), *range(0xFF41, 0xFF5B)])
+    if (named := re.search(r"LATIN SMALL LETTER (\w)\b", unicodedata.name(letter)))
 }
 
 
@@ -31,7 +31,11 @@ def capitalized(text: ColumnOrName) -> Column:
     return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
 
 
+def plain_text(text: ColumnOrName) -> Column:
+    """The text in lower case and without accents."""
+    return F.translate(F.lower(text), "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
+
+
 def plain_words(text: ColumnOrName) -> Column:
     """The words of a name without case, accents or punctuation."""
-    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.regexp_extract_all(plain, F.lit(r"\p{L}++"), 0)
+    return F.regexp_extract_all(plain_text(text), F.lit(r"\p{L}++"), 0)

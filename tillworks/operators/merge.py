@@ -1,8 +1,9 @@
 """Merging and comparing two states of a keyed table."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import all_matches, first_match
@@ -26,16 +27,43 @@ def changes(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) ->
 
     The key is unique on both sides, and null keys are ignored. A null differs from any value.
     """
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(F.isnotnull(key)).select(key, F.struct(*columns).alias(name))
-
     before, after = F.col("_old"), F.col("_new")
     one_sided = first_match({"added": before.isNull(), "removed": after.isNull()})
     differing = all_matches({name: ~F.equal_null(before[name], after[name]) for name in columns})
-    pairs = packed(old, "_old").join(packed(new, "_new"), key, "full")
+    pairs = _packed(old, key, columns, "_old").join(_packed(new, key, columns, "_new"), key, "full")
     return pairs.where(~F.equal_null(before, after)).select(
         F.col(key).cast("string").alias("row_key"),
         one_sided.otherwise("changed").alias("change_type"),
         F.when(one_sided.isNull(), differing).alias("changed_columns"),
     )
+
+
+def extend_history(history: DataFrame, current: DataFrame, key: str, at: datetime) -> DataFrame:
+    """A slowly changing dimension of type 2, brought up to the ``current`` rows.
+
+    ``history`` has their columns plus ``valid_from`` and ``valid_to``, which is null for a key's
+    open row. That row ends at ``at`` if its key has changed or gone, and a new one begins for each
+    changed or new key. Rows that ended earlier take no part in the join.
+    """
+    columns = [column for column in current.columns if column != key]
+    before, after, now = F.struct(*columns), F.col("_new"), F.lit(at)
+    was_there = F.isnotnull("valid_from")
+    differs = ~(was_there & F.equal_null(before, after))
+
+    def period(values: Column, start: Column, end: Column) -> Column:
+        return F.struct(values.alias("values"), start.alias("valid_from"), end.alias("valid_to"))
+
+    old_row = F.when(was_there, period(before, F.col("valid_from"), F.when(differs, now)))
+    new_row = F.when(after.isNotNull() & differs, period(after, now, F.lit(None)))
+    latest = (
+        history.where("valid_to IS NULL")
+        .join(_packed(current, key, columns, "_new"), key, "full")
+        .select(key, F.inline(F.array_compact(F.array(old_row, new_row))))
+        .select(key, "values.*", "valid_from", "valid_to")
+    )
+    return latest.unionByName(history.where("valid_to IS NOT NULL"))
+
+
+def _packed(rows: DataFrame, key: str, columns: Sequence[str], name: str) -> DataFrame:
+    """As one struct, a row of nulls can be told from no row after an outer join."""
+    return rows.where(F.isnotnull(key)).select(key, F.struct(*columns).alias(name))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import believable_date, parse_date
 from tillworks.functions.free_form_dates import date_words, guessed_layout, with_month_number
+from tillworks.operators.rows import with_column_once
 from tillworks.plans.cleaning import convert_dates
 
 
@@ -16,19 +17,22 @@ def recover_dates(raw: DataFrame) -> DataFrame:
     a missing year is never made up.
     """
     status = F.col("date_status")
-    return (
-        convert_dates(raw)
-        .withColumn("words", date_words(F.when(status == "invalid", F.col("date"))))
-        .withColumn("layout", guessed_layout("words"))
-        .withColumn("numbers", with_month_number("layout.text"))
-        .withColumn("guess", parse_date("numbers"))
-        .withColumn("guess", believable_date("guess"))
-        .withColumn("transaction_date", F.coalesce("transaction_date", "guess"))
-        .select(
-            "row_no",
-            "date",
-            F.when(F.isnotnull("guess"), "guessed").otherwise(status).alias("status"),
-            "transaction_date",
-            F.when(F.isnotnull("transaction_date"), F.col("layout.precision")).alias("precision"),
-        )
+    steps = {
+        "words": date_words(F.when(status == "invalid", F.col("date"))),
+        "layout": guessed_layout("words"),
+        "numbers": with_month_number("layout.text"),
+        "guess": parse_date("numbers"),
+    }
+    # As plain projections, the steps would fuse into a method too long for the JVM to compile.
+    rows = convert_dates(raw)
+    for name, step in steps.items():
+        rows = with_column_once(rows, name, step)
+    guess = believable_date("guess")
+    transaction_date = F.coalesce("transaction_date", guess)
+    return rows.select(
+        "row_no",
+        "date",
+        F.when(guess.isNotNull(), "guessed").otherwise(status).alias("status"),
+        transaction_date.alias("transaction_date"),
+        F.when(transaction_date.isNotNull(), F.col("layout.precision")).alias("precision"),
     )

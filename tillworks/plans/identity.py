@@ -7,6 +7,7 @@ from tillworks.functions.columns import sum_where
 from tillworks.functions.emails import is_valid_email
 from tillworks.functions.money import exact_sum, reported
 from tillworks.operators.components import connected_components, star_edges
+from tillworks.operators.joins import lookup
 from tillworks.plans import cleaning
 
 # An address that more ids than this have given belongs to a till or an office, not to a person.
@@ -39,6 +40,41 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+def golden_records(raw_customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record per cluster: its commonest name and its latest valid personal email, or nulls.
+
+    Of equally common names, the one used last wins.
+    """
+    rows = cleaning.convert_customers(raw_customers)
+    members = lookup(rows, clusters, "customer_id", spread_by="row_no")
+    uses = members.groupBy("cluster_id", "name").agg(
+        F.count("name").alias("uses"), F.max("row_no").alias("row_no")
+    )
+    names = uses.groupBy("cluster_id").agg(
+        F.max_by("name", F.struct("uses", "row_no")).alias("name")
+    )
+
+    given = rows.where(is_valid_email("email")).dropna(subset="customer_id")
+    addresses = given.groupBy("email", "customer_id").agg(F.max("row_no").alias("row_no"))
+    # All ids that gave one personal address are in one cluster, so any of them stands for it.
+    personal = (
+        addresses.groupBy(F.lower("email"))
+        .agg(
+            F.count_distinct("customer_id").alias("holders"),
+            F.max(F.struct("row_no", "email", "customer_id")).alias("latest"),
+        )
+        .where(F.col("holders") <= MAX_IDS_PER_PERSONAL_EMAIL)
+        .select("latest.*")
+    )
+    emails = (
+        lookup(personal, clusters, "customer_id", spread_by="row_no", sample_from=rows)
+        .groupBy("cluster_id")
+        .agg(F.max_by("email", "row_no").alias("email"))
+    )
+    people = clusters.where("customer_id = cluster_id").drop("customer_id")
+    return people.join(names, "cluster_id").join(emails, "cluster_id", "left")
+
+
 def revenue_by_identity(
     clusters: DataFrame, kept_customers: DataFrame, transactions: DataFrame
 ) -> DataFrame:

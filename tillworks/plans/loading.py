@@ -18,14 +18,15 @@ from tillworks.sources.store import Draft, LoadRefused, Store
 
 log = logging.getLogger(__name__)
 
-_REPORT = Table(
-    "load_report",
+LOAD_LOG = Table(
+    "load_log",
     {
         "dataset": "string",
         "raw_rows": "bigint",
         "transformed_rows": "bigint",
         "loaded_rows": "bigint",
         "status": "string",
+        "created_at": "timestamp",
     },
 )
 
@@ -56,7 +57,8 @@ def load_exports(store: Store, raw: Datasets[DataFrame], loaded_at: datetime) ->
 
     A table whose new rows break a constraint is ``REFUSED`` and later ones are ``SKIPPED``; they
     keep their old rows. The others ``PASS`` if storage then holds as many rows as were offered, and
-    ``FAIL`` if not. None of these raises: the caller decides what to do with the report.
+    ``FAIL`` if not. None of these raises: the caller decides what to do with the report, which is
+    also added to the table ``load_log``.
     """
     for table in TABLES:
         store.create(table)
@@ -70,10 +72,12 @@ def load_exports(store: Store, raw: Datasets[DataFrame], loaded_at: datetime) ->
         else:
             status = "REFUSED" if place == published else "SKIPPED"
         line = draft.table.name, export.count(), offered, loaded, status
-        return dict(zip(_REPORT.columns, line))
+        return dict(zip(LOAD_LOG.data_columns, line))
 
     lines = side_by_side(store.spark, reconcile, range(len(drafts)), raw, drafts)
-    return with_overall(literal_rows(store.spark, lines, _REPORT.ddl))
+    report = stamp(literal_rows(store.spark, lines, LOAD_LOG.ddl), loaded_at)
+    store.append(LOAD_LOG, report)
+    return with_overall(report.drop("created_at"))
 
 
 def _stage_tables(store: Store, raw: Datasets[DataFrame], loaded_at: datetime) -> Datasets[Draft]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans import cleaning, identity
 from tillworks.schema import EXPORTS
+from tillworks.sources.scratch import materialize
 from tillworks.sources.snapshot import Snapshot
 
 
@@ -12,6 +13,12 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.identity_clusters(Snapshot(spark, folder).raw(EXPORTS.customers))
 
 
+def golden_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person, with their commonest name and their latest personal email."""
+    raw = Snapshot(spark, folder).raw(EXPORTS.customers)
+    return identity.golden_records(raw, materialize(identity.identity_clusters(raw)))
+
+
 def revenue_by_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Spend per person, with the part that dropping duplicate or invalid customers hides."""
     raw = Snapshot(spark, folder).exports()

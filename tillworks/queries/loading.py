@@ -1,9 +1,11 @@
 """Full loads into a copy of the store, and the checks around them."""
 
+from datetime import UTC, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.rows import literal_rows, union_labelled
-from tillworks.plans import cleaning, loading, recovery
+from tillworks.plans import cleaning, history, loading, recovery
 from tillworks.schema import (
     CUSTOMER_REVENUE,
     CUSTOMERS,
@@ -15,7 +17,7 @@ from tillworks.schema import (
 )
 from tillworks.sources.csv_files import write_exports
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from tillworks.sources.snapshot import Snapshot
 
 
 def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +25,7 @@ def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     with scratch_folder(spark, "exports") as files:
         exports = write_exports(snapshot.exports(), files.path)
-        return loading.run_load(snapshot.scratch_store(*TABLES), exports, SNAPSHOT_TIME)
+        return loading.run_load(snapshot.scratch_store(*TABLES), exports, snapshot.time)
 
 
 def etl_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,12 +34,12 @@ def etl_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     store_location = snapshot.scratch_store(*TABLES).folder.path
     with scratch_folder(spark, "exports") as files:
         exports = write_exports(snapshot.exports(), files.path)
-        return recovery.restart_drill(spark, store_location, exports, SNAPSHOT_TIME)
+        return recovery.restart_drill(spark, store_location, exports, snapshot.time)
 
 
 def _after_load(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
     store = snapshot.scratch_store(table)
-    loading.load_table(store, table, rows, SNAPSHOT_TIME)
+    loading.load_table(store, table, rows, snapshot.time)
     return store.read(table)
 
 
@@ -62,14 +64,25 @@ def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _after_load(snapshot, TRANSACTIONS, rows)
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's names and emails with the time they held, recorded around a load."""
+    snapshot = Snapshot(spark, folder)
+    store = snapshot.scratch_store(CUSTOMERS)
+    history.record_customer_history(store, datetime.combine(snapshot.loaded_on, time(), UTC))
+    rows = cleaning.clean_customers(snapshot.raw(EXPORTS.customers))
+    loading.load_table(store, CUSTOMERS, rows, snapshot.time)
+    history.record_customer_history(store, snapshot.time)
+    return store.read(history.CUSTOMER_HISTORY)
+
+
 def safe_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """How much cleaning the customer table demands: offer it all rows, complete ones, clean ones."""
+    """How much cleaning the customer table demands: offer it all, complete and clean rows."""
     snapshot = Snapshot(spark, folder)
     store, raw = snapshot.scratch_store(CUSTOMERS), snapshot.raw(EXPORTS.customers)
     converted = cleaning.convert_customers(raw)
     attempts = []
     for offer in (converted, converted.dropna(), cleaning.clean_customers(raw)):
-        verdict = loading.load_table(store, CUSTOMERS, offer, SNAPSHOT_TIME)
+        verdict = loading.load_table(store, CUSTOMERS, offer, snapshot.time)
         attempts.append(
             {
                 "attempt": len(attempts) + 1,

@@ -34,6 +34,14 @@ LOADED_CUSTOMERS = _after_load(CUSTOMERS)
 LOADED_PRODUCTS = _after_load(PRODUCTS)
 LOADED_TRANSACTIONS = _after_load(TRANSACTIONS)
 
+CUSTOMER_PERIODS = f"""
+WITH earlier AS (SELECT * EXCLUDE (created_at) FROM stored_customers),
+     later AS (SELECT * EXCLUDE (created_at) FROM ({LOADED_CUSTOMERS}))
+SELECT *, TIMESTAMP '2026-07-01' AS valid_from, {LOAD_TIME} AS valid_to
+FROM (FROM earlier EXCEPT FROM later)
+UNION ALL SELECT *, TIMESTAMP '2026-07-01', NULL FROM (FROM earlier INTERSECT FROM later)
+UNION ALL SELECT *, {LOAD_TIME}, NULL FROM (FROM later EXCEPT FROM earlier)"""
+
 _FIGURES = " UNION ALL ".join(
     f"""SELECT {turn} AS turn, '{table.name}' AS dataset, {_is_refused(table)} AS refused,
                (SELECT count(*) FROM raw_{table.name}) AS raw_rows,

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.plans import merging
 from tillworks.schema import CUSTOMER_REVENUE, CUSTOMERS, EXPORTS, PRODUCTS, TABLES, TRANSACTIONS
 from tillworks.sources.scratch import materialize
-from tillworks.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from tillworks.sources.snapshot import Snapshot
 
 
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after merging the uploads, with ids and emails still unique."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.scratch_store(CUSTOMERS)
-    merging.merge_customers(store, snapshot.uploaded(EXPORTS.customers), SNAPSHOT_TIME)
+    merging.merge_customers(store, snapshot.uploaded(EXPORTS.customers), snapshot.time)
     return store.read(CUSTOMERS)
 
 
@@ -20,7 +20,7 @@ def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
     """The product table after merging the uploaded price lists and new articles."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.scratch_store(PRODUCTS)
-    merging.merge_products(store, snapshot.uploaded(EXPORTS.products), SNAPSHOT_TIME)
+    merging.merge_products(store, snapshot.uploaded(EXPORTS.products), snapshot.time)
     return store.read(PRODUCTS)
 
 
@@ -28,7 +28,7 @@ def upsert_product_export(spark: SparkSession, folder: str) -> DataFrame:
     """The product table after merging the full export, which keeps articles no longer listed."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.scratch_store(PRODUCTS)
-    merging.merge_products(store, snapshot.raw(EXPORTS.products), SNAPSHOT_TIME)
+    merging.merge_products(store, snapshot.raw(EXPORTS.products), snapshot.time)
     return store.read(PRODUCTS)
 
 
@@ -37,7 +37,7 @@ def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = snapshot.scratch_store(*TABLES)
     incoming = merging.incoming_transactions(store, snapshot.uploaded(EXPORTS.transactions))
-    merging.merge_transactions(store, incoming, SNAPSHOT_TIME)
+    merging.merge_transactions(store, incoming, snapshot.time)
     return store.read(TRANSACTIONS)
 
 
@@ -46,4 +46,4 @@ def revenue_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = snapshot.scratch_store(*TABLES, CUSTOMER_REVENUE)
     incoming = merging.incoming_transactions(store, snapshot.uploaded(EXPORTS.transactions))
-    return merging.refresh_touched_revenue(store, materialize(incoming), SNAPSHOT_TIME)
+    return merging.refresh_touched_revenue(store, materialize(incoming), snapshot.time)

@@ -9,15 +9,18 @@ from tillworks.plans.sales import with_category
 from tillworks.schema import EXPORTS, PRODUCTS
 from tillworks.sources.snapshot import Snapshot
 
-# The day on which a snapshot's store was loaded. Predictions are tested on the year before it.
-LOADED_ON = date(2026, 7, 1)
-TESTED_FROM = date(2025, 7, 1)
+
+def _tested_from(snapshot: Snapshot) -> date:
+    """Predictions are tested on the last twelve whole months that were loaded."""
+    return date(snapshot.loaded_on.year - 1, snapshot.loaded_on.month, 1)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five segments by how recently, how often and how much each customer bought."""
-    customers, _, transactions = Snapshot(spark, folder).tables()
-    return segments.segment_customers(segments.purchase_habits(customers, transactions, LOADED_ON))
+    snapshot = Snapshot(spark, folder)
+    customers, _, transactions = snapshot.tables()
+    habits = segments.purchase_habits(customers, transactions, snapshot.loaded_on)
+    return segments.segment_customers(habits)
 
 
 def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,14 +30,16 @@ def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's chance of buying again within a year, beside whether they did."""
-    customers, _, transactions = Snapshot(spark, folder).tables()
-    return repeat_purchase.repeat_purchase_odds(customers, transactions, TESTED_FROM)
+    snapshot = Snapshot(spark, folder)
+    customers, _, transactions = snapshot.tables()
+    return repeat_purchase.repeat_purchase_odds(customers, transactions, _tested_from(snapshot))
 
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's monthly revenue forecast a year ahead, beside what happened."""
-    _, products, transactions = Snapshot(spark, folder).tables()
-    return forecast.forecast_revenue(with_category(transactions, products), TESTED_FROM)
+    snapshot = Snapshot(spark, folder)
+    _, products, transactions = snapshot.tables()
+    return forecast.forecast_revenue(with_category(transactions, products), _tested_from(snapshot))
 
 
 def customer_record_linkage(spark: SparkSession, folder: str) -> DataFrame:

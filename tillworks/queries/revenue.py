@@ -7,7 +7,7 @@ from tillworks.operators.rows import union_labelled
 from tillworks.plans import revenue
 from tillworks.schema import CUSTOMER_REVENUE, CUSTOMERS, TRANSACTIONS
 from tillworks.sources.catalog import run_query
-from tillworks.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from tillworks.sources.snapshot import Snapshot
 
 
 def revenue_from_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,8 +17,9 @@ def revenue_from_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue table after a refresh."""
-    store = Snapshot(spark, folder).scratch_store(CUSTOMERS, TRANSACTIONS, CUSTOMER_REVENUE)
-    revenue.refresh_revenue(store, SNAPSHOT_TIME)
+    snapshot = Snapshot(spark, folder)
+    store = snapshot.scratch_store(CUSTOMERS, TRANSACTIONS, CUSTOMER_REVENUE)
+    revenue.refresh_revenue(store, snapshot.time)
     return store.read(CUSTOMER_REVENUE)
 
 
@@ -30,7 +31,7 @@ def customer_revenue_sql_script(spark: SparkSession, folder: str) -> DataFrame:
         "existing": snapshot.scratch_store(CUSTOMERS, TRANSACTIONS, CUSTOMER_REVENUE),
     }
     results = {
-        state: revenue.refresh_revenue_in_sql(store, SNAPSHOT_TIME)
+        state: revenue.refresh_revenue_in_sql(store, snapshot.time)
         for state, store in stores.items()
     }
     return union_labelled("starting_state", results)
@@ -51,7 +52,7 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
 def sort_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored customer's total, highest first."""
     totals = _current_totals(Snapshot(spark, folder))
-    return totals.orderBy(revenue.highest_first("total_transaction_amount"))
+    return totals.orderBy(revenue.highest_first(revenue.TOTAL))
 
 
 def revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:

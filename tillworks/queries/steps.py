@@ -16,7 +16,7 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.rows import conform, null_missing, stamp, union_labelled
 from tillworks.plans import cleaning, revenue
 from tillworks.schema import CUSTOMER_REVENUE, CUSTOMERS, EXPORTS, PRODUCTS, TRANSACTIONS, Export
-from tillworks.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from tillworks.sources.snapshot import Snapshot
 
 
 def _text(spark: SparkSession, folder: str, export: Export) -> DataFrame:
@@ -143,7 +143,7 @@ def left_join(spark: SparkSession, folder: str) -> DataFrame:
 def grouped_sum(spark: SparkSession, folder: str) -> DataFrame:
     """The stored amounts summed per customer id, whether or not that customer is stored."""
     sales = Snapshot(spark, folder).stored(TRANSACTIONS)
-    return sales.groupBy("customer_id").agg(money_sum("amount").alias("total_transaction_amount"))
+    return sales.groupBy("customer_id").agg(money_sum("amount").alias(revenue.TOTAL))
 
 
 def coalesce_zero(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,14 +159,15 @@ def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """The clean customers with the load time that they would be stored under."""
-    raw = Snapshot(spark, folder).raw(EXPORTS.customers)
-    return stamp(cleaning.clean_customers(raw), SNAPSHOT_TIME)
+    snapshot = Snapshot(spark, folder)
+    return stamp(cleaning.clean_customers(snapshot.raw(EXPORTS.customers)), snapshot.time)
 
 
 def project_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The clean products with exactly the columns and types of the stored table."""
-    raw = Snapshot(spark, folder).raw(EXPORTS.products)
-    return conform(stamp(cleaning.clean_products(raw), SNAPSHOT_TIME), PRODUCTS.columns)
+    snapshot = Snapshot(spark, folder)
+    products = cleaning.clean_products(snapshot.raw(EXPORTS.products))
+    return conform(stamp(products, snapshot.time), PRODUCTS.columns)
 
 
 def standardize_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,8 +178,8 @@ def standardize_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction row's amount as written and as a number."""
-    written = Snapshot(spark, folder).raw(EXPORTS.transactions).selectExpr("row_no", "amount AS text")
-    return written.withColumn("amount", to_number("text"))
+    raw = Snapshot(spark, folder).raw(EXPORTS.transactions)
+    return raw.select("row_no", F.col("amount").alias("text"), to_number("amount").alias("amount"))
 
 
 def capitalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +197,7 @@ def round_money(spark: SparkSession, folder: str) -> DataFrame:
 def format_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Each total of the revenue table as currency text."""
     totals = Snapshot(spark, folder).stored(CUSTOMER_REVENUE)
-    return totals.select("customer_id", currency_text("total_transaction_amount").alias("total_text"))
+    return totals.select("customer_id", currency_text(revenue.TOTAL).alias("total_text"))
 
 
 def format_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,8 +208,9 @@ def format_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored transaction's month and age, and whether it lies in the last ten years."""
-    today, day = F.lit(SNAPSHOT_TIME.date()), F.col("transaction_date")
-    return Snapshot(spark, folder).stored(TRANSACTIONS).select(
+    snapshot = Snapshot(spark, folder)
+    today, day = F.lit(snapshot.time.date()), F.col("transaction_date")
+    return snapshot.stored(TRANSACTIONS).select(
         "transaction_id",
         F.make_date(F.year(day), F.month(day), F.lit(1)).alias("month_start"),
         F.datediff(today, day).alias("age_days"),

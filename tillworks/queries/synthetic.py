@@ -8,9 +8,7 @@ from tillworks.plans import quality, synthetic
 from tillworks.schema import EXPORTS, TRANSACTIONS, Datasets
 from tillworks.sources.csv_files import land_exports
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.snapshot import SNAPSHOT_TIME, Snapshot
-
-_TODAY = SNAPSHOT_TIME.date()
+from tillworks.sources.snapshot import Snapshot
 
 
 def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,22 +25,26 @@ def generate_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """As many test transactions as the export has rows, over its customers and products."""
-    customers, products, transactions = Snapshot(spark, folder).exports()
-    return synthetic.generate_transactions(customers, products, transactions.count(), _TODAY)
+    snapshot = Snapshot(spark, folder)
+    customers, products, transactions = snapshot.exports()
+    today = snapshot.time.date()
+    return synthetic.generate_transactions(customers, products, transactions.count(), today)
 
 
 def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The stored transactions with exact and near duplicates added at known rates."""
-    stored = Snapshot(spark, folder).stored(TRANSACTIONS)
-    with_repeats = synthetic.inject_duplicates(stored, "transaction_date", _TODAY)
+    snapshot = Snapshot(spark, folder)
+    stored = snapshot.stored(TRANSACTIONS)
+    with_repeats = synthetic.inject_duplicates(stored, "transaction_date", snapshot.time.date())
     return with_repeats.select("source_id", "kind", *TRANSACTIONS.data_columns)
 
 
 def generate_test_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Write three dirty CSV exports sized after the customer export, and summarise their defects."""
-    customers = Snapshot(spark, folder).raw(EXPORTS.customers).count()
+    """Write three dirty CSV exports sized after the customer export; summarise their defects."""
+    snapshot = Snapshot(spark, folder)
+    customers = snapshot.raw(EXPORTS.customers).count()
     sizes = Datasets(customers, products=ceil(customers / 5), transactions=2 * customers)
     with scratch_folder(spark, "exports") as files:
-        exports = synthetic.write_test_exports(spark, files.path, sizes, _TODAY)
+        exports = synthetic.write_test_exports(spark, files.path, sizes, snapshot.time.date())
         written = land_exports(spark, exports, scratch_folder(spark, "landing").path)
     return quality.quality_summary(written)

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches keep one buffer per group; stay hash-based for this many groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # One load compiles more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """CSV exports on storage, written and read so that values and record order survive."""
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -21,6 +22,8 @@ from tillworks.sources.csv_lines import read_record_texts
 from tillworks.sources.scratch import materialize
 from tillworks.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 # Spark pads file numbers to five digits, so more files than this would not sort by name.
 MAX_FILES = 100_000
 
@@ -65,6 +68,7 @@ def write_export(
         ignoreTrailingWhiteSpace=False,
     )
     versions.publish(base.successor([location]))
+    log.info("Exported to %s", location)
     return location
 
 

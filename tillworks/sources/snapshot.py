@@ -1,16 +1,29 @@
-"""A folder of Parquet data that holds the exports, the uploads and the store at one moment."""
+"""A folder that holds the exports, the uploads and the store as they were at one moment.
 
-from datetime import datetime, timezone
+Its tables are ``raw_*.parquet``, ``stored_*.parquet`` and ``csv_uploads.parquet``. An optional
+``snapshot.json`` says when it was taken, and names the files of tables that lie elsewhere.
+"""
+
+import json
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.schema import EXPORTS, TABLES, Datasets, Export, Table
+from tillworks.operators.running import number_rows
+from tillworks.schema import CUSTOMER_REVENUE, EXPORTS, TABLES, Datasets, Export, Table
+from tillworks.sources.csv_files import land_exports
+from tillworks.sources.files import Folder
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.store import Store
+from tillworks.sources.store import Store, read_parts
 from tillworks.sources.uploads import UPLOADS_SCHEMA, uploads_as_export
 
-# What jobs over a snapshot take as the present, so that their results can be reproduced.
-SNAPSHOT_TIME = datetime(2027, 1, 1, tzinfo=timezone.utc)
+_MANIFEST = "snapshot.json"
+_UPLOADS = "csv_uploads"
+
+# Without a manifest, fixed times stand in for the clock, so that results can be reproduced.
+_DEFAULTS = {"time": "2027-01-01T00:00:00Z", "loaded_on": "2026-07-01", "elsewhere": {}}
 
 
 def raw_schema(export: Export) -> str:
@@ -27,21 +40,26 @@ def stored_name(table: Table) -> str:
 
 
 class Snapshot:
-    """Reads ``raw_*.parquet``, ``stored_*.parquet`` and ``csv_uploads.parquet``."""
+    """Jobs take ``time`` as the present. The stored sales are complete up to ``loaded_on``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self._folder = Folder(spark, folder)
+        manifest = dict(_DEFAULTS)
+        if self._folder.has(_MANIFEST):
+            manifest |= json.loads(self._folder.read_text(_MANIFEST))
+        self.time = datetime.fromisoformat(manifest["time"])
+        self.loaded_on = date.fromisoformat(manifest["loaded_on"])
+        self._elsewhere = manifest["elsewhere"]
 
     def raw(self, export: Export) -> DataFrame:
-        path = f"{self.folder}/raw_{export.name}.parquet"
-        return self.spark.read.schema(raw_schema(export)).parquet(path)
+        return read_parts(self.spark, raw_schema(export), self._parts(f"raw_{export.name}"))
 
     def stored(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self._stored_path(table))
+        return read_parts(self.spark, table.ddl, self._parts(stored_name(table)))
 
     def uploads(self) -> DataFrame:
-        return self.spark.read.schema(UPLOADS_SCHEMA).parquet(f"{self.folder}/csv_uploads.parquet")
+        return read_parts(self.spark, UPLOADS_SCHEMA, self._parts(_UPLOADS))
 
     def uploaded(self, export: Export) -> DataFrame:
         return uploads_as_export(self.uploads(), export)
@@ -56,8 +74,32 @@ class Snapshot:
         """A throw-away store that starts with copies of the given stored tables."""
         store = Store(self.spark, scratch_folder(self.spark, "store").path)
         for table in tables:
-            store.adopt(table, self._stored_path(table))
+            store.adopt(table, *self._parts(stored_name(table)))
         return store
 
-    def _stored_path(self, table: Table) -> str:
-        return f"{self.folder}/{stored_name(table)}.parquet"
+    def _parts(self, name: str) -> Sequence[str]:
+        return self._elsewhere.get(name, [self._folder / f"{name}.parquet"])
+
+
+def take_snapshot(
+    folder: str, store: Store, exports: Datasets[str], time: datetime, uploads: str | None = None
+) -> Snapshot:
+    """Make a snapshot in a new folder, so that many reports see the same data.
+
+    The CSV exports are parsed into it. Stored tables are not copied: the manifest names the files
+    of their current versions, which never change.
+    """
+    spark, target = store.spark, Folder(store.spark, folder)
+    with scratch_folder(spark, "landing") as landing:
+        for export, rows in zip(EXPORTS, land_exports(spark, exports, landing.path)):
+            numbered = number_rows(rows.withColumnRenamed("row_no", "place"), ["place"], "row_no")
+            raw = numbered.select("row_no", *export.columns, F.lit(time).alias("received_at"))
+            raw.write.parquet(target / f"raw_{export.name}.parquet")
+    elsewhere = {
+        stored_name(table): store.versions(table.name).current().parts
+        for table in (*TABLES, CUSTOMER_REVENUE)
+    }
+    elsewhere[_UPLOADS] = (Folder(spark, uploads).path,) if uploads else ()
+    manifest = {"time": time.isoformat(), "loaded_on": str(time.date()), "elsewhere": elsewhere}
+    target.create_text(_MANIFEST, json.dumps(manifest, indent=2))
+    return Snapshot(spark, folder)

@@ -49,6 +49,13 @@ class Draft:
         return self.version
 
 
+def read_parts(spark: SparkSession, schema: str, parts: Sequence[str]) -> DataFrame:
+    """The rows of any number of Parquet files and folders, even of none."""
+    if not parts:
+        return literal_rows(spark, [], schema).limit(0)
+    return spark.read.schema(schema).parquet(*parts)
+
+
 class Store:
     """A folder with one versioned subfolder per table."""
 
@@ -94,7 +101,7 @@ class Store:
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of any version, such as a draft's."""
-        return self._read(version.schema, version.parts)
+        return read_parts(self.spark, version.schema, version.parts)
 
     def stage(self, table: Table, rows: DataFrame) -> Draft:
         """Write and check a replacement for all rows of the table, without publishing it.
@@ -146,14 +153,10 @@ class Store:
         """Pack the small files that appends leave behind. The rows stay the same."""
         base = self.versions(name).current()
         if len(base.parts) > 1:
-            packed = self._carry_over(name, base, new=self._read(base.schema, ()), unique=())
+            no_rows = read_parts(self.spark, base.schema, ())
+            packed = self._carry_over(name, base, new=no_rows, unique=())
             self.versions(name).publish(base.successor(packed))
 
-    def _read(self, schema: str, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return literal_rows(self.spark, [], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*parts)
-
     def _carry_over(
         self, name: str, base: Version, new: DataFrame, unique: Sequence[str]
     ) -> list[str]:
@@ -162,12 +165,13 @@ class Store:
         Only small files and those that lose a row are rewritten.
         """
         outdated = self._is_outdated(base, new, unique)
-        parts = [part for part in outdated if not outdated[part]]
-        if any(outdated.values()):
-            old = self._read(base.schema, [part for part in outdated if outdated[part]])
-            parts.append(self.versions(name).new_location())
-            without_matching(old, new, unique).write.parquet(parts[-1])
-        return parts
+        intact = [part for part in outdated if not outdated[part]]
+        if len(intact) == len(outdated):
+            return intact
+        old = read_parts(self.spark, base.schema, [part for part in outdated if outdated[part]])
+        rewritten = self.versions(name).new_location()
+        without_matching(old, new, unique).write.parquet(rewritten)
+        return [*intact, rewritten]
 
     def _is_outdated(self, base: Version, new: DataFrame, unique: Sequence[str]) -> dict[str, bool]:
         """For each file, whether it must be rewritten, from a scan of only the unique columns."""

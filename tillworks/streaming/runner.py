@@ -21,6 +21,9 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# State snapshots are normally taken in the background, which a short run may never get to.
+_SHORT_RUN = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 # On a local disk, the default checkpoint writer starts several shell commands for every file.
 _LOCAL_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -50,6 +53,7 @@ class StreamJob:
         on_local_disk = self.store.folder.path.startswith("file:")
         settings = {
             **_LARGE_STATE,
+            **({} if every else _SHORT_RUN),
             **(_LOCAL_DISK if on_local_disk else {}),
             "spark.sql.shuffle.partitions": _state_partitions(spark),
             **self.settings,
