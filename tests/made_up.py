@@ -68,13 +68,46 @@ SHOP = Datasets(
     ],
 )
 
-JUNK = (None, "", "NA", " NA", "none", " ", "#N/A N/A", 'a,"b"\r\n\\', "\U0001f600", "Ａ", "x" * 1200)
-NUMBERS = ("7", "007", " 7.0\t", "0.7e1", "7.5", "1e4", "10000.01", "-0", "0", "1e999", "1d", "2.005")
-DATES = ("1/2/24", "13.1.77", "2/2/2024", "5 jAN 2024", "20240229T23:59", "2023-02-29", "1899-12-31")
+JUNK = (
+    None,
+    "",
+    "NA",
+    " NA",
+    "none",
+    " ",
+    "#N/A N/A",
+    'a,"b"\r\n\\',
+    "\U0001f600",
+    "Ａ",
+    "x" * 1200,
+)
+NUMBERS = (
+    "7",
+    "007",
+    " 7.0\t",
+    "0.7e1",
+    "7.5",
+    "1e4",
+    "10000.01",
+    "-0",
+    "0",
+    "1e999",
+    "1d",
+    "2.005",
+)
+DATES = (
+    "1/2/24",
+    "13.1.77",
+    "2/2/2024",
+    "5 jAN 2024",
+    "20240229T23:59",
+    "2023-02-29",
+    "1899-12-31",
+)
 
 BROKEN_UPLOADS = (
     "",
-    "﻿\r\n\n",
+    "\ufeff\r\n\n",
     " ",
     "customer_id,name\nc1,Ada",
     'customer_id,email\nc1,"cut off',
@@ -127,8 +160,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     def product():
         category = draw.choice(["books", "BOOKS", "Home", "home ", "Toys", "electronics"])
-        price = mostly(mostly("12.50", NUMBERS))
-        return mostly(str(skewed(60)), NUMBERS), mostly(f"Item {skewed(50)}"), mostly(category), price
+        price, product_id = mostly(mostly("12.50", NUMBERS)), mostly(str(skewed(60)), NUMBERS)
+        return product_id, mostly(f"Item {skewed(50)}"), mostly(category), price
 
     def transaction():
         if draw.random() < 0.02:
@@ -165,9 +198,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "raw_products": numbered(product() for _ in range(200)),
         "raw_transactions": numbered((*transaction(), arrival()) for _ in range(3000)),
         "csv_uploads": [*map(upload, range(30)), *broken],
-        "stored_customers": [(f"c{n}", "Name", f"p{n + 9}@example.com", EARLIER) for n in range(150)]
-        + [(name, name, f"{name}@example.com", EARLIER) for name in ("\U0001f600", "Ａ", "")],
-        "stored_products": [(n, f"Item {n}", categories[n % 5], 9.5, EARLIER) for n in range(-2, 50)],
+        "stored_customers": [
+            *((f"c{n}", "Name", f"p{n + 9}@example.com", EARLIER) for n in range(150)),
+            *((name, name, f"{name}@example.com", EARLIER) for name in ("\U0001f600", "Ａ", "")),
+        ],
+        "stored_products": [
+            (n, f"Item {n}", categories[n % 5], 9.5, EARLIER) for n in range(-2, 50)
+        ],
         "stored_transactions": [*map(sale, range(3000))],
         "stored_revenue": [(f"c{n}", "Name", "e", n * 1.005, EARLIER) for n in range(100, 160)]
         + [("gone", "Gone", "e", 12345678.505, EARLIER), ("", "", "@example.com", 0.0, EARLIER)],

@@ -1,26 +1,79 @@
-"""The commands, from generated exports to a query over the loaded store."""
+"""The commands, from generated exports to queries and reports over the loaded store."""
+
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
+from tests.made_up import EARLIER, write_snapshot
 from tillworks.cli import main, reports
+from tillworks.schema import Datasets
 
 
-def test_generate_load_refresh_and_query(spark, tmp_path, capsys):
-    store = ["--store", str(tmp_path / "store")]
-    exports = [str(tmp_path / dataset) for dataset in ("customers", "products", "transactions")]
+def run(*arguments) -> str:
+    """What a command prints. It must succeed."""
+    with redirect_stdout(StringIO()) as printed:
+        assert main(list(map(str, arguments))) == 0
+    return printed.getvalue()
+
+
+@pytest.fixture(scope="module")
+def exports(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("exports")
+    assert "duplicate_rows" in run("generate", folder, "--today", "2027-01-01")
+    return [folder / dataset for dataset in Datasets._fields]
+
+
+@pytest.fixture(scope="module")
+def loaded(exports, tmp_path_factory):
+    store = ["--store", tmp_path_factory.mktemp("store")]
+    assert run("load", *store, *exports, "--keep-history").count("PASS") == 4
+    return store
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    def rows(*arguments):
+        run(*arguments, "--output", tmp_path / "answer")
+        return spark.read.parquet(str(tmp_path / "answer")).collect()
+
+    return rows
+
+
+def test_derived_tables_agree_with_the_loaded_ones(loaded, answer):
+    assert run("revenue", *loaded).count("$") == 5
+    run("details", *loaded)
+    text = """SELECT (SELECT sum(amount) FROM transaction_details) AS paid,
+                     (SELECT sum(total_transaction_amount) FROM customer_revenue) AS revenue,
+                     (SELECT count(*) FROM customer_history) AS recorded,
+                     (SELECT sum(loaded_rows) FROM load_log WHERE dataset = 'customers') logged;"""
+    (totals,) = answer("sql", *loaded, text)
+    assert totals.paid > 0 and totals.revenue == pytest.approx(totals.paid)
+    assert totals.recorded == totals.logged > 0
+
+
+def test_reports_run_on_a_snapshot_of_exports_and_store(exports, tmp_path, answer):
+    store = ["--store", tmp_path / "store"]
+    run("load", *store, *exports)
+    run("snapshot", *store, *exports, tmp_path / "snapshot")
+
+    # A made-up upload changes the store after the snapshot was taken.
+    upload = ("new.csv", "customers", EARLIER, "customer_id,email\nc1,new@example.com")
+    uploads = f"{write_snapshot(tmp_path / 'later', csv_uploads=[upload])}/csv_uploads.parquet"
+    assert "revenue of 0 customers" in run("merge", *store, uploads)
+    assert "store/customers/data-" in run("compact", *store)
+
+    counts = answer("report", "reconcile_counts", tmp_path / "snapshot")
+    assert [row.status for row in counts] == ["PASS"] * 4 and all(row.loaded_rows for row in counts)
 
-    assert main(["generate", str(tmp_path), "--today", "2027-01-01"]) == 0
-    assert "duplicate_rows" in capsys.readouterr().out
-    assert main(["load", *store, *exports]) == 0
-    assert capsys.readouterr().out.count("PASS") == 4
-    assert main(["revenue", *store]) == 0
-    assert capsys.readouterr().out.count("$") == 5
 
-    text = """SELECT (SELECT sum(amount) FROM transactions) AS paid,
-                     (SELECT sum(total_transaction_amount) FROM customer_revenue) AS revenue;"""
-    assert main(["sql", *store, text, "--output", str(tmp_path / "answer")]) == 0
-    answer = spark.read.parquet(str(tmp_path / "answer")).first()
-    assert answer.paid > 0 and answer.revenue == pytest.approx(answer.paid)
+def test_a_stream_catches_up_with_its_inbox(spark, snapshots, tmp_path, answer):
+    store = ["--store", tmp_path / "store"]
+    delivery = spark.read.parquet(str(snapshots / "sf0.001" / "raw_transactions.parquet"))
+    delivery.write.parquet(str(tmp_path / "inbox"))
+    run("stream", *store, "defects", tmp_path / "inbox")
+    (seen,) = answer("sql", *store, "SELECT sum(row_count) AS total FROM daily_defects")
+    assert seen.total == delivery.count()
 
 
 def test_failures_are_reported_through_the_exit_status(spark, tmp_path, capsys):
@@ -31,7 +84,6 @@ def test_failures_are_reported_through_the_exit_status(spark, tmp_path, capsys):
     assert "no table customers" in capsys.readouterr().err
 
 
-def test_every_report_is_described_and_can_be_run_by_name(spark, snapshots, capsys):
-    assert all(run.__doc__ for run in reports().values())
-    assert main(["report", "row_counts", str(snapshots / "sf0.001")]) == 0
-    assert "customer_revenue" in capsys.readouterr().out
+def test_every_report_is_described_and_can_be_run_by_name(spark, snapshots):
+    assert all(report.__doc__ for report in reports().values())
+    assert "customer_revenue" in run("report", "row_counts", snapshots / "sf0.001")

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 import random
 from pathlib import Path
 
@@ -16,8 +17,8 @@ from tillworks.sources.csv_files import UnreadableExport, read_export, write_exp
 CUSTOMERS = EXPORTS.customers
 
 
-def in_file_order(spark, location) -> list[tuple]:
-    records = read_export(spark, str(location), CUSTOMERS)
+def in_file_order(spark, location, **options) -> list[tuple]:
+    records = read_export(spark, str(location), CUSTOMERS, **options)
     return [tuple(row) for row in records.orderBy("row_no").drop("row_no").collect()]
 
 
@@ -30,7 +31,7 @@ def write_files(folder: Path, texts: dict[str, str]) -> Path:
 
 def test_values_and_order_survive_a_trip_through_many_files(spark, tmp_path, no_broadcasts):
     draw = random.Random(5)
-    pieces = ['"', '"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "NA", "é", "﻿", " "]
+    pieces = ['"', '"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "NA", "é", "\ufeff", "\u2028"]
 
     def text():
         return None if draw.random() < 0.2 else "".join(draw.choices(pieces, k=draw.randrange(5)))
@@ -57,8 +58,9 @@ def test_a_new_export_replaces_the_last(spark, tmp_path):
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     files = {
-        "b [1]+%20.csv": '﻿"email",remark,customer_id,name\r\ne3,x,c3,Cy\r\n\r\ne4\r\n',
-        "a/late.csv": 'customer_id,name,email\nc1,"Ada\ncustomer_id,email",e1\n' + "c2,Bo,e2\n" * 50,
+        "b [1]+%20.csv": '\ufeff"email",remark,customer_id,name\r\ne3,x,c3,Cy\r\n\r\ne4\r\n',
+        "a/late.csv": 'customer_id,name,email\nc1,"Ada\ncustomer_id,email",e1\n'
+        + "c2,Bo,e2\n" * 50,
         "c.csv": "\ncustomer_id,email,email\nc5,e5,other",
         "d.csv": "customer_id,name,email\n",
     }
@@ -82,6 +84,45 @@ def test_order_holds_when_one_file_is_split(spark, tmp_path):
         assert in_file_order(spark, tmp_path / "all.csv") == records
 
 
+@pytest.fixture
+def small_splits(spark):
+    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.maxPartitionNum": "8"}
+    with configured(spark, settings):
+        yield
+
+
+def test_a_large_file_with_quoted_line_breaks_is_split(spark, tmp_path, small_splits):
+    draw = random.Random(2)
+
+    def field() -> str:
+        if draw.random() < 0.5:
+            return draw.choice(["", "plain", '27" screen', 'a""b"', "\ufeff", " "])
+        pieces = ['""', ",", ',""', "\n", "\n", "\r\n", "\r", "a"]
+        return '"' + "".join(draw.choices(pieces, k=draw.randrange(7))) + '"'
+
+    def record() -> str:
+        fields = [field() for _ in range(draw.randint(1, 3))]
+        return ",".join(fields) + draw.choice(["\n", "\n", "\r\n", "\r", "\n\r\n\n"])
+
+    over_many_splits = 'c1,"' + "c2,Bo,e2\n\n" * 400 + '",e1\n'
+    records = [*(record() for _ in range(1500)), over_many_splits, *(record() for _ in range(1500))]
+    text = "\nemail,name,customer_id\r" + "".join(records) + "last"
+    _, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
+    expected = [tuple(value or None for value in [*row, "", ""][2::-1]) for row in rows]
+
+    small = "customer_id,email\nc0,e0"
+    write_files(tmp_path, {"a.csv": "\ufeff" + text, "b.csv": small, "c.csv": text})
+    found = in_file_order(spark, tmp_path, whole_file_bytes=1)
+    assert found == [*expected, ("c0", "Unknown", "e0"), *expected]
+
+
+@pytest.mark.parametrize("ending", ['c3,"e\n3",one too many', 'c3,"', '"'])
+def test_damage_in_a_split_file_is_noticed(spark, tmp_path, small_splits, ending):
+    write_files(tmp_path, {"all.csv": "customer_id,email\n" + 'c1,"e\n1"\n' * 200 + ending})
+    with pytest.raises(PySparkException, match="over-long or cut-off"):
+        in_file_order(spark, tmp_path, whole_file_bytes=1)
+
+
 @pytest.mark.parametrize(
     "text",
     [

@@ -35,7 +35,9 @@ def test_distinct_counts(spark, folder, exact):
 
 
 def test_heavy_keys(spark, folder, exact):
-    ids = exact(f"{cleaning_sql.WITH_CLEANING} SELECT customer_id, product_id FROM transaction_rows")
+    ids = exact(
+        f"{cleaning_sql.WITH_CLEANING} SELECT customer_id, product_id FROM transaction_rows"
+    )
     truth = Counter(
         (column, str(value))
         for row in ids

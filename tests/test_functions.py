@@ -42,7 +42,8 @@ def either_ansi_mode(request, spark):
 def test_functions_take_columns_as_well_as_names(spark):
     rows = spark.createDataFrame([(" 12.5", "x15-01-2024")], ["unit price", "it's"])
     day = dates.parse_date(F.substring("it's", 2, 10))
-    assert tuple(rows.select(numbers.to_number("unit price"), day).first()) == (12.5, date(2024, 1, 15))
+    converted = rows.select(numbers.to_number("unit price"), day).first()
+    assert tuple(converted) == (12.5, date(2024, 1, 15))
 
 
 def test_only_exact_tokens_are_missing(spark):
@@ -60,7 +61,8 @@ def test_valid_emails(spark):
 
 
 def test_email_domain(spark):
-    expected = {None: "", "plain": "", "a@": "", "a@b@ Example.COM\n": "example.com", "a@É.x": "É.x"}
+    expected = {None: "", "plain": "", "a@": ""}
+    expected |= {"a@b@ Example.COM\n": "example.com", "a@É.x": "É.x"}
     assert evaluate(spark, emails.email_domain, expected) == expected
 
 
@@ -77,7 +79,7 @@ def test_numbers_agree_with_exact_arithmetic(spark, either_ansi_mode):
     texts |= {"1d", "1f", "0x1p3", "1,000", "1_000", "$5", "NaN", "Infinity", "４２", "\x0b7\x0c"}
     texts |= {f"{2**63 - 1}", f"{2**63}", f"{-(2**63)}.0", f"{-(2**63) - 1}.0", f"{2**63 - 1}0e-1"}
     texts |= {"7." + "0" * 60, "7." + "0" * 60 + "1", "0" * 2000 + "7", "7" + "0" * 50 + "e-50"}
-    texts |= {"0." + "0" * 50 + "7e51", "\x0b7.0\x0c", "7\x00", "\x1c7", "7 "}
+    texts |= {"0." + "0" * 50 + "7e51", "\x0b7.0\x0c", "7\x00", "\x1c7", "7\u00a0"}
     shape = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
 
     def nearest(text):
@@ -92,7 +94,8 @@ def test_numbers_agree_with_exact_arithmetic(spark, either_ansi_mode):
 
 
 def test_absurd_exponents_neither_hang_nor_raise(spark):
-    expected = {"1e-999999999": None, "1e999999999": None, "1e" + "9" * 30: None, "0e" + "9" * 30: 0}
+    expected = {"1e-999999999": None, "1e999999999": None, "1e" + "9" * 30: None}
+    expected["0e" + "9" * 30] = 0
     assert evaluate(spark, numbers.to_whole_number, expected) == expected
 
 
@@ -134,11 +137,11 @@ def test_date_layouts(spark, either_ansi_mode):
 def test_free_form_dates(spark):
     guesses = {
         (date(2024, 3, 1), "day"): [
-            *("Friday, March 1st, 2024", "Fri, 01 Mar 2024 23:30:00 -0500", "the 1st of March 2024"),
+            *("Friday, March 1st, 2024", "Fri, 01 Mar 2024 23:30:00 -0500"),
             *("2024-03-01T23:30:00.250+02:00", "2024-03-01T23:30:00Z", "01-Mar-24", "1mar2024"),
-            *("Mar. 1 2024 3:05 p.m.", "2024/March/1", "Fri Mar  1 08:00:00 UTC 2024", "2024-03/01"),
-            *("20240301T233000Z", "01/Mar/2024:10:00:00 +0000", "3/1/2024 at 5pm", "\t2024-03-01\n"),
-            "030124",
+            *("Mar. 1 2024 3:05 p.m.", "2024/March/1", "Fri Mar  1 08:00:00 UTC 2024"),
+            *("20240301T233000Z", "01/Mar/2024:10:00:00 +0000", "3/1/2024 at 5pm"),
+            *("the 1st of March 2024", "2024-03/01", "\t2024-03-01\n", "030124"),
         ],
         (date(2024, 9, 22), "day"): ["Sept 22nd 2024"],
         (date(2024, 3, 1), "month"): ["March 2024", "2024-03", "3/2024", "2024 mar"],
@@ -174,8 +177,8 @@ def test_csv_text_agrees_with_the_standard_library(spark):
 
 def test_csv_text_of_any_length_and_only_a_leading_mark_is_dropped(spark):
     long_field, many_records = '"' + '""a\n' * 200_000 + '"', 'a,"b"\n' * 200_000
-    found = evaluate(spark, csv_text.csv_records, [long_field, many_records, '﻿"a"\n﻿b'])
-    assert list(found.values()) == [[['"a\n' * 200_000]], [["a", "b"]] * 200_000, [["a"], ["﻿b"]]]
+    found = evaluate(spark, csv_text.csv_records, [long_field, many_records, '\ufeff"a"\n\ufeffb'])
+    assert list(found.values()) == [[['"a\n' * 200_000]], [["a", "b"]] * 200_000, [["a"], ["\ufeffb"]]]
     assert not any(evaluate(spark, csv_text.has_unclosed_quote, found).values())
 
 
@@ -184,7 +187,8 @@ def test_money_sums_are_exact_for_any_partitioning(spark):
     amounts = [Decimal(draw.randint(1, 10**13)).scaleb(-9) for _ in range(3000)]
     rows = spark.createDataFrame([(float(amount),) for amount in amounts], "amount double")
     for partitions in (1, 7):
-        assert rows.repartition(partitions).agg(money.exact_sum("amount")).first()[0] == sum(amounts)
+        (total,) = rows.repartition(partitions).agg(money.exact_sum("amount")).first()
+        assert total == sum(amounts)
 
 
 def test_money_range_and_display(spark):

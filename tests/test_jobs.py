@@ -1,4 +1,4 @@
-"""The load, merge and revenue jobs on a made-up shop whose right answers were worked out by hand."""
+"""The load, merge and revenue jobs on a made-up shop whose answers were worked out by hand."""
 
 import csv
 from datetime import date, datetime, timezone
@@ -107,8 +107,10 @@ def test_the_quarantine_names_the_first_broken_rule(first_load):
 def test_a_row_dropped_for_its_id_still_blocks_its_email(spark):
     screened = rejects.screen_customers(raw_frame(spark, EXPORTS.customers, SHOP.customers))
     repeats = rejects.rejected_rows(screened).dropna().select("name", "reason", "beaten_by")
-    expected = [("Di", "repeated_email", 10), ("Ed", "repeated_id", 10), ("Flo", "repeated_email", 50)]
-    assert_rows(repeats, expected)
+    assert_rows(
+        repeats,
+        [("Di", "repeated_email", 10), ("Ed", "repeated_id", 10), ("Flo", "repeated_email", 50)],
+    )
 
 
 def test_the_refresh_reports_its_size_and_best_customers(first_load):
@@ -192,7 +194,12 @@ def test_a_correction_that_moves_a_transaction_refreshes_both_customers(spark, s
     assert_rows(changed, [("c1", 51.0, 21.0, "replaced"), ("c9", 0.0, 2.5, "added")])
     assert_rows(
         shop.read(CUSTOMER_REVENUE).drop("customer_id", "customer_email"),
-        [("Ada", 21.0, TUESDAY), ("Gus", 1e4, MONDAY), ("Hal", 0.0, MONDAY), ("Unknown", 2.5, TUESDAY)],
+        [
+            ("Ada", 21.0, TUESDAY),
+            ("Gus", 1e4, MONDAY),
+            ("Hal", 0.0, MONDAY),
+            ("Unknown", 2.5, TUESDAY),
+        ],
     )
 
     tables = (*TABLES, CUSTOMER_REVENUE)

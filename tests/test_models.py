@@ -1,4 +1,4 @@
-"""Held-out quality of the models, and their behaviour on degenerate input. All people are made up."""
+"""The models' held-out quality, and their behaviour on degenerate input. All people are made up."""
 
 from collections import defaultdict
 from datetime import date
@@ -33,7 +33,8 @@ def area_under_curve(scores, outcomes) -> float:
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_compact(spark, snapshots, size):
     found = models.customer_segments(spark, str(snapshots / size))
-    habits = """SELECT customer_id, (DATE '2026-07-01' - max(transaction_date))::INT AS recency_days,
+    habits = """SELECT customer_id,
+                       (DATE '2026-07-01' - max(transaction_date))::INT AS recency_days,
                        count(*) AS transaction_count, sum(amount) AS total_amount
                 FROM stored_transactions SEMI JOIN stored_customers USING (customer_id)
                 WHERE transaction_date < '2026-07-01' GROUP BY 1"""

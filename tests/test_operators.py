@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from tests.compare import assert_rows, rows_of
 from tillworks.operators.components import connected_components, star_edges
 from tillworks.operators.dedup import keep_first, mark_repeats
 from tillworks.operators.joins import lookup
-from tillworks.operators.merge import changes, replace_matching
+from tillworks.operators.merge import changes, extend_history, replace_matching
 from tillworks.operators.ranking import sample_per_group
 from tillworks.operators.running import number_rows, running
+from tillworks.operators.sketches import distinct_estimates, heavy_values, quantiles
 from tillworks.session import configured, fits_broadcast
 from tillworks.sources.scratch import materialize
 
@@ -45,6 +47,15 @@ def test_keep_first_and_mark_repeats_follow_the_order_column(spark, no_broadcast
         assert row.beaten_by == (None if winner == row.row_no else winner)
 
 
+def test_deduplication_spreads_a_hot_key(spark, no_broadcasts):
+    rows = skewed(spark, 90_000)
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
+        marked = mark_repeats(rows, ["key"], "beaten_by", among=rows.row_no > 0)
+        assert largest_partition_share(marked) < 0.06
+    winners = marked.where("key = 'hot'").groupBy("beaten_by").count()
+    assert_rows(winners, [(None, 2), (3, 29_998)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_returns_what_a_plain_join_does(spark, no_broadcasts, how):
     rows = skewed(spark, 9000)
@@ -60,7 +71,13 @@ def test_lookup_spreads_a_hot_key(spark, no_broadcasts, hot):
     rows, table = skewed(spark, 90_000, hot), spark.range(997).selectExpr("string(id) AS key", "id")
     with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_partition_share(rows.join(table, "key", "left")) > 0.33
-        assert largest_partition_share(lookup(rows, table, "key", "left", spread_by="row_no")) < 0.06
+        spread = lookup(rows, table, "key", "left", spread_by="row_no")
+        assert largest_partition_share(spread) < 0.06
+
+
+def test_lookup_matches_hot_keys_of_different_integer_types(spark, no_broadcasts):
+    rows = spark.range(9000).selectExpr("id", "int(id % 2) AS key")
+    assert lookup(rows, spark.range(2).toDF("key"), "key", spread_by="id").count() == 9000
 
 
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
@@ -129,11 +146,48 @@ def test_one_new_row_can_displace_two(spark):
 
 def test_changes_tell_a_row_of_nulls_from_an_absent_one(spark):
     old = spark.createDataFrame([(1, None), (2, "x"), (3, "x"), (4, None)], "id int, a string")
-    new = spark.createDataFrame([(2, None), (3, "x"), (4, None), (5, None), (None, "x")], old.schema)
+    later = [(2, None), (3, "x"), (4, None), (5, None), (None, "x")]
+    new = spark.createDataFrame(later, old.schema)
     expected = [("1", "removed", None), ("2", "changed", "a"), ("5", "added", None)]
     assert_rows(changes(old, new, "id", ["a"]), expected)
 
 
+def test_history_ends_and_begins_periods_and_a_rerun_changes_nothing(spark):
+    def day(number: int) -> datetime:
+        return datetime(2027, 1, number)
+
+    states = [
+        [(1, "same"), (2, "x"), (3, None)],
+        [(1, "same"), (2, None), (4, None)],
+        *2 * [[(1, "same"), (2, None), (3, None), (4, None)]],
+    ]
+    columns = "id int, a string"
+    history = spark.createDataFrame([], f"{columns}, valid_from timestamp, valid_to timestamp")
+    for number, state in enumerate(states, start=1):
+        current = spark.createDataFrame(state, columns)
+        at = day(number).replace(tzinfo=UTC)
+        history = materialize(extend_history(history, current, "id", at))
+    assert_rows(
+        history,
+        [
+            (1, "same", day(1), None),
+            (2, "x", day(1), day(2)),
+            (2, None, day(2), None),
+            (3, None, day(1), day(2)),
+            (3, None, day(3), None),
+            (4, None, day(2), None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_sketches_cope_with_empty_partitions(spark, no_broadcasts, count):
+    rows = spark.range(0, count, 1, 16).selectExpr("'k' AS key", "double(id) AS amount")
+    assert_rows(distinct_estimates(rows, ["key"]), [("key", count, min(count, 1))])
+    assert_rows(heavy_values(rows, ["key"]), [("key", "k", 3, 3)] if count else [])
+    assert_rows(quantiles(rows, "key", "amount", [50]), [("k", 3, 50, 1.0)] if count else [])
+
+
 def test_samples_are_even_and_repeatable(spark):
     rows = spark.range(5030).selectExpr("id", "id < 5000 AS large")
     drawn = rows_of(sample_per_group(rows, "large", "id", 100, seed=1))

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from tests.compare import assert_rows
 from tillworks.operators.constraints import Verdict
 from tillworks.schema import Table
+from tillworks.session import configured
 from tillworks.sources.catalog import run_query, run_script
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.store import LoadRefused, MissingTable, Store
@@ -47,7 +48,8 @@ def test_a_refused_load_leaves_the_old_rows(store, items):
 
 def test_a_write_that_dies_midway_stays_invisible(spark, store, items):
     store.replace(ITEMS, items((1, "a")))
-    dying = spark.range(0, 80, 1, 8).selectExpr("id", "IF(id = 79, raise_error('x'), string(id)) code")
+    fails_on_the_last_row = "IF(id = 79, raise_error('x'), string(id)) AS code"
+    dying = spark.range(0, 80, 1, 8).selectExpr("id", fails_on_the_last_row)
     with pytest.raises(PySparkException):
         store.replace(ITEMS, dying)
     assert_rows(Store(spark, store.folder.path).read(ITEMS), [(1, "a")])
@@ -78,7 +80,33 @@ def test_a_repeated_batch_is_ignored(store, items):
     assert_rows(store.read(ITEMS), [(1, "a")])
 
 
-def test_compaction_remembers_the_last_batch(store, items):
+def test_an_upsert_rewrites_only_the_files_that_lose_a_row(spark, tmp_path, items):
+    store = Store(spark, str(tmp_path / "50% off"), small_file_bytes=0)
+    store.replace(ITEMS, spark.range(0, 40, 1, 4).selectExpr("id", "string(id) AS code"))
+    first, second, third, fourth = sorted(store.read(ITEMS).inputFiles())
+
+    store.upsert(ITEMS, items((3, "15"), (40, "new")))
+    assert {first, second, third, fourth} & set(store.read(ITEMS).inputFiles()) == {third, fourth}
+    kept = [(n, str(n)) for n in range(40) if n not in (3, 15)]
+    assert_rows(store.read(ITEMS), [*kept, (3, "15"), (40, "new")])
+    assert store.versions("items").unused_locations() == []
+
+    (tmp_path / "50% off").rename(tmp_path / "moved")
+    assert run_query(Store(spark, str(tmp_path / "moved")), "SELECT * FROM items").count() == 40
+
+
+def test_compaction_packs_small_files_and_remembers_the_last_batch(store, items):
+    for batch in range(20):
+        store.append(EVENTS, store.spark.sql(f"SELECT {batch} AS id, NULL AS code"), batch)
+    with configured(store.spark, {"spark.sql.files.minPartitionNum": "2"}):
+        store.compact(EVENTS.name)
+    store.append(EVENTS, items((19, "again")), batch=19)
+    assert_rows(store.read(EVENTS), [(batch, None) for batch in range(20)])
+    assert len(store.read(EVENTS).inputFiles()) <= 3
+    assert len(store.versions(EVENTS.name).unused_locations()) == 20
+
+
+def test_replacing_a_table_remembers_the_last_batch(store, items):
     store.append(EVENTS, items((1, "a")), batch=0)
     store.replace(EVENTS, store.read(EVENTS))
     store.append(EVENTS, items((1, "a")), batch=0)
@@ -95,7 +123,7 @@ def test_sql_reaches_every_kind_of_table_and_leaves_the_session_as_it_was(spark,
               WHERE id > :lowest"""
     assert_rows(run_query(store, text, {"lowest": 1}), [("b",)])
     assert [database.name for database in spark.catalog.listDatabases()] == ["default"]
-    assert store.read(EVENTS).count() == 3
+    assert spark.catalog.listTables() == [] and store.read(EVENTS).count() == 3
 
 
 @pytest.mark.parametrize("text", ["INSERT OVERWRITE items VALUES (9, 'z')", "DROP TABLE items"])

@@ -71,6 +71,18 @@ def test_claims_hold_within_and_across_batches(spark, store, delivery):
     assert_rows(admitted.select("row_no", "name"), [(10, "Ada"), (70, "Gus"), (80, "Hal")])
 
 
+def test_crashes_and_a_redelivery_admit_nobody_twice(spark, store, inbox):
+    raw = raw_frame(spark, EXPORTS.customers, SHOP.customers).coalesce(2)
+    deliver_with_crashes(store, cleaning.admit_customers, [raw.where("row_no <= 50"), raw], inbox)
+    assert_rows(store.read(cleaning.ADMITTED_CUSTOMERS).select("row_no"), zip([10, 70, 80]))
+
+
+def test_crashes_count_no_defect_twice(store, transactions, inbox):
+    deliveries = [transactions.where("row_no > 50"), transactions.where("row_no <= 50")]
+    deliver_with_crashes(store, totals.monitor_defects, deliveries, inbox)
+    assert_rows(store.read(totals.DAILY_DEFECTS), [(EARLIER.date(), 13, 1, 1, 3, 1, 2)])
+
+
 def test_crashes_lose_and_repeat_no_transaction(stocked, transactions, inbox):
     deliveries = [transactions.where("row_no <= 50"), transactions.where("row_no > 50")]
     deliver_with_crashes(stocked, cleaning.accept_transactions, deliveries, inbox)
@@ -83,7 +95,7 @@ def test_crashes_lose_and_repeat_no_transaction(stocked, transactions, inbox):
 def test_crashes_and_a_redelivery_add_no_revenue(stocked, transactions, inbox):
     deliveries = [transactions.where("row_no <= 50"), transactions]
     deliver_with_crashes(stocked, totals.track_customer_revenue, deliveries, inbox)
-    spend = stocked.read(totals.LIVE_CUSTOMER_REVENUE).select("customer_id", "total_transaction_amount")
+    spend = stocked.read(totals.LIVE_CUSTOMER_REVENUE).drop("customer_name", "customer_email")
     assert_rows(spend, [("c1", 51), ("c4", 10000), ("c6", 0)])
 
 
@@ -92,7 +104,8 @@ def test_a_late_row_corrects_its_day(spark, store):
         return row_no, f"t{row_no}", None, None, "1.5", "2026-06-24", arrival
 
     on_the_seventh_day = EARLIER.replace(hour=23, minute=59)
-    rows = [sale(0, on_the_seventh_day), sale(1, EARLIER.replace(day=2)), sale(2, EARLIER.replace(2040))]
+    arrivals = [on_the_seventh_day, EARLIER.replace(day=2), EARLIER.replace(year=2040)]
+    rows = [sale(row_no, arrival) for row_no, arrival in enumerate(arrivals)]
     raw = spark.createDataFrame(rows, raw_schema(EXPORTS.transactions))
     replay(store, totals.track_daily_revenue, raw, raw.row_no)
     assert_rows(store.read(totals.DAILY_REVENUE), [(date(2026, 6, 24), 3, 4.5, 2, 3)])

@@ -11,8 +11,8 @@ from tillworks.functions.dates import SUSPECT_DATES
 from tillworks.functions.emails import DENIED_EMAILS, is_valid_email
 from tillworks.plans import synthetic
 from tillworks.queries import synthetic as queries
-from tillworks.schema import Datasets
-from tillworks.session import configured
+from tillworks.schema import EXPORTS, Datasets
+from tillworks.sources.csv_files import read_export
 
 TODAY = date(2027, 1, 1)
 
@@ -52,7 +52,8 @@ def test_products(spark):
     assert [row.product_id for row in rows] == list(range(1, 20_001))
     assert all(re.fullmatch("[A-Z][a-z]+", row.name) for row in rows)
     assert all(5 <= row.price <= 1000 and round(row.price, 2) == row.price for row in rows)
-    cells = {(name, fifth): w for name, w in synthetic.CATEGORY_SPELLINGS.items() for fifth in range(5)}
+    weights = synthetic.CATEGORY_SPELLINGS
+    cells = {(spelling, fifth): weights[spelling] for spelling in weights for fifth in range(5)}
     assert_mix(((row.category, min(4, (row.price - 5) // 199)) for row in rows), cells)
 
 
@@ -82,8 +83,8 @@ def test_duplicates(spark, snapshots):
     rows = queries.inject_duplicates(spark, str(snapshots / "sf0.01")).collect()
     originals = {row.source_id: row[2:] for row in rows if row.kind == "original"}
     with duckdb_over(snapshots / "sf0.01") as database:
-        stored = database.execute("SELECT * EXCLUDE (created_at) FROM stored_transactions").fetchall()
-    assert originals == {row[0]: row for row in stored}
+        stored = database.execute("SELECT * EXCLUDE (created_at) FROM stored_transactions")
+        assert originals == {row[0]: row for row in stored.fetchall()}
 
     added = {row.source_id: row for row in rows if row.kind != "original"}
     assert len(rows) == len(originals) + len(added)
@@ -102,18 +103,31 @@ def test_each_repeat_directly_follows_its_original(spark):
     rows = exports.transactions.orderBy("row_no").collect()
     for before, row in zip(rows, rows[1:]):
         assert (row.kind == "original") == (row.source_id != before.transaction_id)
-    assert {row.customer_id for row in rows} == {row.customer_id for row in exports.customers.collect()}
+    customer_ids = {row.customer_id for row in exports.customers.collect()}
+    assert {row.customer_id for row in rows} == customer_ids
     assert {row.product_id for row in rows} == set(range(1, 11))
 
 
-def test_rows_depend_on_the_seed_and_not_on_the_partitioning(spark):
-    def generated(seed: int, partitions: int):
-        with configured(spark, {"spark.sql.leafNodeDefaultParallelism": str(partitions)}):
-            exports = synthetic.generate_exports(spark, Datasets(90, 30, 200), TODAY, seed)
-            return list(map(rows_of, exports))
+def test_rows_depend_on_the_seed_and_not_on_the_partitioning(spark, monkeypatch):
+    def generated(seed: int, rows_per_task: int):
+        monkeypatch.setattr(synthetic, "ROWS_PER_TASK", rows_per_task)
+        exports = synthetic.generate_exports(spark, Datasets(90, 30, 200), TODAY, seed)
+        return list(map(rows_of, exports))
 
-    assert generated(1, 1) == generated(1, 7)
-    assert all(first != second for first, second in zip(generated(1, 1), generated(2, 1)))
+    assert generated(1, 1000) == generated(1, 2)
+    assert all(first != second for first, second in zip(generated(1, 1000), generated(2, 1000)))
+
+
+def test_the_files_hold_the_generated_rows_in_order(spark, tmp_path):
+    sizes = Datasets(50, 10, 500)
+    folders = synthetic.write_test_exports(spark, str(tmp_path), sizes, TODAY)
+    written = read_export(spark, folders.transactions, EXPORTS.transactions)
+    generated = synthetic.generate_exports(spark, sizes, TODAY).transactions
+
+    def in_order(rows) -> list:
+        return rows.orderBy("row_no").select("transaction_id", "date").collect()
+
+    assert in_order(written) == in_order(generated)
 
 
 def test_written_exports_have_the_expected_defects(spark, snapshots):

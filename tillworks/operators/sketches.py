@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.rows import summary_rows
+from tillworks.operators.rows import column_values, summary_rows
 
 MERGE_GROUPS = 256
 
@@ -60,27 +60,16 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
     if share < 16 / TRACKED_VALUES:
         raise ValueError(f"A share of {share} is within the sketch's error")
     counters = F.lit(TRACKED_VALUES)
-
-    def partial(column: str) -> Column:
-        text = F.col(column).cast("string")
-        return F.call_function("approx_top_k_accumulate", text, counters).alias(column)
-
-    def commonest(column: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", column, counters)
-        return F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
-
-    sketches = F.count("*").alias("row_count"), *map(partial, columns)
-    partials = rows.groupBy(_merge_group()).agg(*sketches).select("row_count", *columns)
-    # Merging needs at least one sketch, and an empty table has no group to supply it.
-    partials = partials.union(rows.limit(0).agg(*sketches))
-    figures = {
-        column: [commonest(column).alias("commonest"), F.sum("row_count").alias("total_rows")]
-        for column in columns
-    }
-    each_value = F.inline("commonest").alias("key_value", "row_estimate")
+    partial = F.call_function("approx_top_k_accumulate", "value", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    commonest = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / share)))
     return (
-        summary_rows(partials, "column_name", figures)
-        .select("column_name", each_value, "total_rows")
+        column_values(rows, columns)
+        .groupBy("column_name", _merge_group())
+        .agg(F.count("*").alias("row_count"), partial.alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("row_count").alias("total_rows"), merged.alias("sketch"))
+        .select("column_name", F.inline(commonest).alias("key_value", "row_estimate"), "total_rows")
         .where("key_value IS NOT NULL")
         .where(F.col("row_estimate") >= F.col("total_rows") * (0.75 * share))
     )

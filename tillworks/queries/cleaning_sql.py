@@ -23,12 +23,12 @@ def total(amount: str) -> str:
 
 def first_per(keys: str, rows: str) -> str:
     """The earliest of ``rows`` for each value of ``keys``."""
-    return f"SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY row_no) = 1"
+    return f"FROM {rows} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY row_no) = 1"
 
 
 def _number(text: str) -> str:
     value = f"try_cast(regexp_replace({text}, '[[:space:]]', '', 'g') AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}), {value}, NULL)"
 
 
 def _whole_number(text: str) -> str:

@@ -12,7 +12,8 @@ _REQUIRED = " ".join(f"WHEN '{export.name}' THEN {list(export.required)}" for ex
 def _uploaded(export: Export) -> str:
     def field(name: str) -> str:
         default = repr(export.defaults[name]) if name in export.defaults else "NULL"
-        return f"if('{name}' IN header, fields[list_position(header, '{name}')], {default}) AS {name}"
+        value = f"fields[list_position(header, '{name}')]"
+        return f"if('{name}' IN header, {value}, {default}) AS {name}"
 
     return f"""uploaded_{export.name} AS (
         SELECT {{'file_path': file_path, 'record_no': record_no}} AS row_no,

@@ -48,7 +48,8 @@ RELOAD_CHANGES = WITH_CLEANING + " UNION ALL ".join(
     f"""SELECT '{table.name}' AS dataset, {table.key}::VARCHAR AS row_key,
                CASE WHEN s.created_at IS NULL THEN 'added' WHEN n.row_no IS NULL THEN 'removed'
                     ELSE 'changed' END AS change_type,
-               if(change_type = 'changed', {_names_where(table, "s.{c} IS DISTINCT FROM n.{c}")}, NULL)
+               if(change_type = 'changed',
+                  {_names_where(table, "s.{c} IS DISTINCT FROM n.{c}")}, NULL)
                    AS changed_columns
         FROM stored_{table.name} s FULL JOIN {OFFERED[table.name]} n USING ({table.key})
         WHERE row_key IS NOT NULL AND changed_columns IS DISTINCT FROM ''"""

@@ -26,7 +26,8 @@ SELECT raw.*,
             WHEN e.row_no IS NULL THEN 'invalid_email'
             WHEN e.row_no <> c.row_no THEN 'repeated_email'
             ELSE 'repeated_id' END AS reason,
-       CASE reason WHEN 'repeated_email' THEN e.row_no WHEN 'repeated_id' THEN i.row_no END beaten_by
+       CASE reason WHEN 'repeated_email' THEN e.row_no
+                   WHEN 'repeated_id' THEN i.row_no END AS beaten_by
 FROM raw_customers raw
 JOIN customer_rows c ON c.row_no = raw.row_no
 LEFT JOIN first_emails e ON e.email = c.email

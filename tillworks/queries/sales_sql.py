@@ -45,7 +45,8 @@ WITH sales AS (
            min(month_start) OVER (PARTITION BY customer_id) AS cohort_month
     FROM stored_transactions SEMI JOIN stored_customers USING (customer_id)),
 cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM sales GROUP BY 1)
-SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since, cohort_size,
+SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since,
+       cohort_size,
        count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
        {total("amount")} AS revenue
 FROM sales JOIN cohorts USING (cohort_month) GROUP BY 1, 2, 3"""

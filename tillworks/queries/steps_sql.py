@@ -65,7 +65,8 @@ NUMERIC_AMOUNTS = f"""{WITH_CLEANING}
 SELECT row_no, r.amount AS text, t.amount
 FROM raw_transactions r JOIN transaction_rows t USING (row_no)"""
 
-CAPITALIZED_NAMES = "SELECT product_id, upper(name[1]) || lower(name[2:]) AS name FROM stored_products"
+CAPITALIZED_NAMES = """
+SELECT product_id, upper(name[1]) || lower(name[2:]) AS name FROM stored_products"""
 
 ROUNDED_AMOUNTS = """
 SELECT transaction_id, amount,

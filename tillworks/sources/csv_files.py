@@ -225,5 +225,5 @@ def _read_by_lines(spark: SparkSession, paths: list[str], layout: _Layout) -> Da
         "chunk",
         F.col("place").cast("bigint"),
         F.transform("texts", lambda text: F.nullif(text, F.lit(""))).alias("fields"),
-        ((F.size("texts") > len(layout.header)) | has_unclosed_quote("text")).alias("is_broken"),
+        ((F.size("texts") > len(layout.header)) | F.col("is_cut_off")).alias("is_broken"),
     )

@@ -22,18 +22,22 @@ def read_record_texts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``text`` of every record after the header, ordered by ``path``, ``chunk`` and ``place``.
 
     A chunk runs up to a line feed outside quotes. It holds several records only where a bare
-    carriage return separates them.
+    carriage return separates them. A last chunk that ends inside quotes is marked ``is_cut_off``.
     """
     lines = _with_chunks(_read_lines(spark, paths))
-    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
     stitched = (
         lines.where("NOT stands_alone")
         .groupBy("path", "chunk")
         .agg(F.array_join(in_order["text"], "\n").alias("text"))
     )
     chunks = lines.where("stands_alone").select(*stitched.columns).union(stitched)
-    records = F.posexplode(csv_record_texts(_after("\n"))).alias("place", "text")
-    return chunks.select("path", "chunk", records).where("chunk > 0 OR place > 0")
+    records = F.posexplode_outer(csv_record_texts(_after("\n"))).alias("place", "text")
+    return (
+        chunks.withColumn("is_cut_off", has_unclosed_quote(_after("\n")))
+        .select("path", "chunk", records, "is_cut_off")
+        .where("chunk > 0 OR place > 0")
+    )
 
 
 def _after(start: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import utc_date
 from tillworks.functions.money import EXACT_MONEY, exact_sum, in_money_range
 from tillworks.operators.joins import lookup
-from tillworks.plans import cleaning, quality, revenue
+from tillworks.plans import quality, revenue
 from tillworks.schema import CUSTOMERS, PRODUCTS, Table
 from tillworks.sources.store import Store
 from tillworks.streaming.cleaning import first_transactions
