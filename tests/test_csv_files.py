@@ -31,7 +31,8 @@ def write_files(folder: Path, texts: dict[str, str]) -> Path:
 
 def test_values_and_order_survive_a_trip_through_many_files(spark, tmp_path, no_broadcasts):
     draw = random.Random(5)
-    pieces = ['"', '"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "NA", "é", "\ufeff", "\u2028"]
+    pieces = ['"', '"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "NA", "é"]
+    pieces += ["\ufeff", "\u2028"]
 
     def text():
         return None if draw.random() < 0.2 else "".join(draw.choices(pieces, k=draw.randrange(5)))

@@ -178,7 +178,8 @@ def test_csv_text_agrees_with_the_standard_library(spark):
 def test_csv_text_of_any_length_and_only_a_leading_mark_is_dropped(spark):
     long_field, many_records = '"' + '""a\n' * 200_000 + '"', 'a,"b"\n' * 200_000
     found = evaluate(spark, csv_text.csv_records, [long_field, many_records, '\ufeff"a"\n\ufeffb'])
-    assert list(found.values()) == [[['"a\n' * 200_000]], [["a", "b"]] * 200_000, [["a"], ["\ufeffb"]]]
+    expected = [[['"a\n' * 200_000]], [["a", "b"]] * 200_000, [["a"], ["\ufeffb"]]]
+    assert list(found.values()) == expected
     assert not any(evaluate(spark, csv_text.has_unclosed_quote, found).values())
 
 

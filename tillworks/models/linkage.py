@@ -145,6 +145,9 @@ def _blocks(records: DataFrame) -> DataFrame:
     """Rows share a block if they are a typo apart in mailbox or name, and equal in another field.
 
     Two texts that are one typo apart become equal when at most one character is left out of each.
+    In a block that fixes both name and mailbox, every row is that close to the first, so comparing
+    with the first connects the same rows as comparing all pairs would. Blocks that leave the name
+    open add the rows whose names differ by more.
     """
 
     def with_typo_in(field: str, *exact: str) -> Column:
@@ -153,12 +156,15 @@ def _blocks(records: DataFrame) -> DataFrame:
 
         return F.coalesce(F.transform(F.sequence(F.lit(1), F.length(field) + 1), key), F.array())
 
-    by_mailbox = with_typo_in("letters", "number", "domain")
-    by_name = with_typo_in("spelling", "mailbox")
+    keys = F.concat(
+        with_typo_in("spelling", "mailbox"),
+        with_typo_in("letters", "number", "spelling"),
+        with_typo_in("letters", "number", "domain"),
+    )
     return (
         records.where("mailbox IS NOT NULL")
         .withColumn("letters", F.regexp_replace("mailbox", "[0-9]", ""))
-        .select("row_no", F.explode(F.array_union(by_mailbox, by_name)).alias("block"))
+        .select("row_no", F.explode(F.array_distinct(keys)).alias("block"))
     )
 
 

@@ -10,6 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.operators.running import number_rows
 from tillworks.schema import CUSTOMER_REVENUE, EXPORTS, TABLES, Datasets, Export, Table
@@ -93,7 +94,8 @@ def take_snapshot(
     with scratch_folder(spark, "landing") as landing:
         for export, rows in zip(EXPORTS, land_exports(spark, exports, landing.path)):
             numbered = number_rows(rows.withColumnRenamed("row_no", "place"), ["place"], "row_no")
-            raw = numbered.select("row_no", *export.columns, F.lit(time).alias("received_at"))
+            layout = StructType.fromDDL(raw_schema(export))
+            raw = numbered.withColumn("received_at", F.lit(time)).to(layout)
             raw.write.parquet(target / f"raw_{export.name}.parquet")
     elsewhere = {
         stored_name(table): store.versions(table.name).current().parts
