@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tillworks.plans.synthetic import generate_exports
-from tillworks.queries import cleaning, files, quality, revenue, sales
+from tillworks.queries import cleaning, files, integrity, quality, revenue, sales
 from tillworks.schema import Datasets
 from tillworks.sources.snapshot import Snapshot
 
@@ -50,6 +50,16 @@ def test_transactions_are_parsed_once_and_thinned_before_their_only_shuffle(spar
     assert "received_at" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [cleaning.referential_integrity, revenue.revenue_from_exports, integrity.reload_changes],
+)
+def test_joins_do_not_keep_deduplication_from_thinning_first(spark, folder, plan_of, query):
+    plan = plan_of(query(spark, folder))
+    thinned = re.findall(r"WindowGroupLimit .*Partial", plan)
+    assert len(thinned) == plan.count("Window [row_number()") >= 5
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -65,7 +65,10 @@ def link_customers(raw_customers: DataFrame, threshold: float = 0.5) -> DataFram
 
 
 def score_candidates(records: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of rows under different ids that share a block, with a ``probability``."""
+    """Pairs ``(a, b)`` of rows under different ids that share a block, with a ``probability``.
+
+    The model that is broadcast has one row per ``Pattern``, so 64 at most.
+    """
     record_count = records.count()
     pairs = materialize(star_edges(_blocks(records), "block", "row_no").distinct())
     compared = pairs
@@ -83,7 +86,7 @@ def score_candidates(records: DataFrame) -> DataFrame:
         [{"pattern": dict(zip(FIELDS, each)), "probability": learned[each]} for each in learned],
         f"pattern {candidates.schema['pattern'].dataType.simpleString()}, probability double",
     )
-    return candidates.join(model, "pattern")
+    return candidates.join(F.broadcast(model), "pattern")
 
 
 def learn_match_probabilities(

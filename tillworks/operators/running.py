@@ -18,7 +18,7 @@ BLOCKS_PER_PARTITION = 8
 SAMPLED_ROWS_PER_BLOCK = 20
 
 # Bounds the sample, the list of cuts and the broadcast table, which has at most two rows per cut.
-MAX_BLOCKS = 65_536
+MAX_BLOCKS = 32_768
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
