@@ -63,7 +63,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         "a/late.csv": 'customer_id,name,email\nc1,"Ada\ncustomer_id,email",e1\n'
         + "c2,Bo,e2\n" * 50,
         "c.csv": "\ncustomer_id,email,email\nc5,e5,other",
-        "d.csv": "customer_id,name,email\n",
+        "d.csv": "customer_id,name,email,EMAIL,_metadata,path,a.b,`,\n",
     }
     write_files(tmp_path, files)
     (tmp_path / "e.csv.gz").write_bytes(gzip.compress(b"customer_id,name,email\nc6,Flo,e6\n"))

@@ -4,6 +4,7 @@ import csv
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.compare import assert_rows, rows_of
 from tests.made_up import SHOP, raw_frame
@@ -147,6 +148,24 @@ def test_a_refused_table_and_those_after_it_keep_their_rows(spark, shop):
     assert stamps == [{TUESDAY}, {MONDAY}, {MONDAY}]
 
 
+def test_a_load_that_dies_while_writing_transactions_can_be_run_again(spark, shop):
+    class DyingStore(Store):
+        def stage(self, table, rows):
+            if table is TRANSACTIONS:
+                rows = rows.where("IF(amount < 100, true, raise_error('made-up crash'))")
+            return super().stage(table, rows)
+
+    def load_times() -> list[set]:
+        return [{row[-1] for row in rows_of(shop.read(table))} for table in TABLES]
+
+    raw = as_frames(spark, SHOP)
+    with pytest.raises(PySparkException, match="made-up crash"):
+        loading.load_exports(DyingStore(spark, shop.folder.path), raw, utc(TUESDAY))
+    assert load_times() == [{TUESDAY}, {TUESDAY}, {MONDAY}]
+    loading.load_exports(shop, raw, utc(TUESDAY))
+    assert load_times() == [{TUESDAY}] * 3 and shop.read(TRANSACTIONS).count() == 4
+
+
 def test_rows_lost_in_storage_fail_the_reconciliation(spark, tmp_path):
     class LossyStore(Store):
         def read(self, table):

@@ -129,7 +129,10 @@ def _carried(
     sums: Sequence[str],
     lags: Sequence[str],
 ) -> DataFrame:
-    """Per block and group, what the group's earlier blocks hold and what all of them hold."""
+    """Per block and group, what the group's earlier blocks hold and what all of them hold.
+
+    The windows here see one row per block, so they stay small even without a group.
+    """
     stretches = rows.groupBy("_block", *group_by).agg(
         F.count("*").alias("_rows"),
         *(F.sum(name).alias(f"_sum_{name}") for name in sums),

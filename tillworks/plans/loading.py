@@ -1,6 +1,7 @@
 """The full load: from three CSV exports to three replaced tables and a reconciliation."""
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -62,56 +63,32 @@ def load_exports(store: Store, raw: Datasets[DataFrame], loaded_at: datetime) ->
     """
     for table in TABLES:
         store.create(table)
-    drafts = _stage_tables(store, raw, loaded_at)
-    published = _publish_until_refused(store, drafts)
+    drafts, obstacles = [], []
+    for draft in _stage_tables(store, raw, loaded_at):
+        drafts.append(draft)
+        if any(obstacles):
+            obstacles.append("SKIPPED")
+        else:
+            obstacles.append(None if _try_to_publish(store, draft) else "REFUSED")
 
-    def reconcile(place: int, export: DataFrame, draft: Draft) -> dict[str, object]:
+    def reconcile(export: DataFrame, draft: Draft, obstacle: str | None) -> dict[str, object]:
         offered, loaded = draft.verdict.offered_rows, store.read(draft.table).count()
-        if place < published:
-            status = "PASS" if offered == loaded else "FAIL"
-        else:
-            status = "REFUSED" if place == published else "SKIPPED"
+        status = obstacle or ("PASS" if offered == loaded else "FAIL")
         line = draft.table.name, export.count(), offered, loaded, status
         return dict(zip(LOAD_LOG.data_columns, line))
 
-    lines = side_by_side(store.spark, reconcile, range(len(drafts)), raw, drafts)
+    lines = side_by_side(store.spark, reconcile, raw, drafts, obstacles)
     report = stamp(literal_rows(store.spark, lines, LOAD_LOG.ddl), loaded_at)
     store.append(LOAD_LOG, report)
     return with_overall(report.drop("created_at"))
 
 
-def _stage_tables(store: Store, raw: Datasets[DataFrame], loaded_at: datetime) -> Datasets[Draft]:
-    """References are tested against the written parents, so that those are cleaned only once."""
-
-    def stage(table: Table, rows: DataFrame) -> Draft:
-        return store.stage(table, stamp(rows, loaded_at))
-
-    cleaned = cleaning.clean_customers(raw.customers), cleaning.clean_products(raw.products)
-    parents = side_by_side(store.spark, stage, (CUSTOMERS, PRODUCTS), cleaned)
-    written = [store.read_version(draft.version) for draft in parents]
-    loadable = cleaning.loadable_transactions(raw.transactions, *written)
-    return Datasets(*parents, stage(TRANSACTIONS, loadable))
-
-
-def _publish_until_refused(store: Store, drafts: Datasets[Draft]) -> int:
-    """Publish in order and say how many went through. All are written, so this takes moments."""
-    for published, draft in enumerate(drafts):
-        try:
-            store.publish(draft)
-        except LoadRefused as refusal:
-            log.error("%s", refusal)
-            return published
-    return len(drafts)
-
-
 def load_table(store: Store, table: Table, rows: DataFrame, loaded_at: datetime) -> Verdict:
     """Replace one table's rows. A refusal is logged and returned, and the old rows stay."""
     store.create(table)
-    try:
-        return store.replace(table, stamp(rows, loaded_at))
-    except LoadRefused as refusal:
-        log.error("%s", refusal)
-        return refusal.verdict
+    draft = store.stage(table, stamp(rows, loaded_at))
+    _try_to_publish(store, draft)
+    return draft.verdict
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -147,5 +124,30 @@ def with_overall(report: DataFrame) -> DataFrame:
     )
 
 
+def _stage_tables(store: Store, raw: Datasets[DataFrame], loaded_at: datetime) -> Iterator[Draft]:
+    """The drafts in load order. Work on the transactions starts once the parents are dealt with.
+
+    References are tested against the written parents, so that those are cleaned only once.
+    """
+
+    def stage(table: Table, rows: DataFrame) -> Draft:
+        return store.stage(table, stamp(rows, loaded_at))
+
+    cleaned = cleaning.clean_customers(raw.customers), cleaning.clean_products(raw.products)
+    parents = side_by_side(store.spark, stage, (CUSTOMERS, PRODUCTS), cleaned)
+    yield from parents
+    written = [store.read_version(draft.version) for draft in parents]
+    yield stage(TRANSACTIONS, cleaning.loadable_transactions(raw.transactions, *written))
+
+
+def _try_to_publish(store: Store, draft: Draft) -> bool:
+    try:
+        store.publish(draft)
+    except LoadRefused as refusal:
+        log.error("%s", refusal)
+        return False
+    return True
+
+
 def _pass_if(condition: Column) -> Column:
     return F.when(condition, "PASS").otherwise("FAIL")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, first_match
@@ -91,14 +91,15 @@ def top_customers(revenue: DataFrame, count: int = 5) -> DataFrame:
 
     Every task keeps only its own best ``count`` rows, and only the overall best are numbered.
     """
-    order = highest_first(TOTAL)
-    best = revenue.orderBy(order).limit(count)
-    return best.select(
-        F.row_number().over(Window.orderBy(order)).alias("place"),
-        "customer_name",
-        "customer_email",
-        TOTAL,
-        currency_text(TOTAL).alias("total_text"),
+    shown = F.struct("customer_name", "customer_email", TOTAL).alias("shown")
+    entry = F.struct(-F.round(TOTAL, COMPARED_DECIMALS), "customer_id", shown)
+    return (
+        revenue.orderBy(highest_first(TOTAL))
+        .limit(count)
+        .agg(F.sort_array(F.collect_list(entry)).alias("best"))
+        .select(F.posexplode("best.shown").alias("before", "customer"))
+        .select((F.col("before") + 1).alias("place"), "customer.*")
+        .withColumn("total_text", currency_text(TOTAL))
     )
 
 

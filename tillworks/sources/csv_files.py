@@ -195,19 +195,28 @@ def _telling_part(path: str, sorted_paths: Sequence[str]) -> Column:
     return F.substring(path, min(shared) + 1, max(shared) - min(shared) + 1)
 
 
+def _column_names(header: Sequence[str]) -> list[str]:
+    """The header's own names, as Spark expects them, with stand-ins for odd or repeated ones."""
+    names = [name.lower() for name in header]
+    return [
+        name if re.fullmatch(r"[a-z][a-z0-9_ ]*", name) and names.count(name) == 1 else f"_c{place}"
+        for place, name in enumerate(names)
+    ]
+
+
 def _read_as_csv(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
     """Spark's own reader, which hands over the text of each record of another width."""
-    fields = [f"field_{place}" for place in range(len(layout.header))]
+    fields = _column_names(layout.header)
     records = spark.read.option("columnPruning", False).csv(
         paths,
-        ", ".join(f"{name} string" for name in [*fields, "misfit"]),
+        ", ".join(f"`{name}` string" for name in [*fields, "_misfit"]),
         header=True,
         escape='"',
         multiLine=layout.multiline,
-        columnNameOfCorruptRecord="misfit",
+        columnNameOfCorruptRecord="_misfit",
         recursiveFileLookup=True,
     )
-    misfit = F.btrim("misfit", F.lit("\r\n"))
+    misfit = F.btrim("_misfit", F.lit("\r\n"))
     return records.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("chunk"),
