@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from tests.made_up import raw_frame
 from tillworks.schema import EXPORTS
 from tillworks.session import configured
+from tillworks.sources import csv_files
 from tillworks.sources.csv_files import UnreadableExport, read_export, write_export
 
 CUSTOMERS = EXPORTS.customers
@@ -148,3 +149,16 @@ def test_an_absent_export_is_unreadable(spark, tmp_path):
     for location in (tmp_path, tmp_path / "absent"):
         with pytest.raises(UnreadableExport):
             read_export(spark, str(location), CUSTOMERS)
+
+
+@pytest.mark.parametrize(("files", "is_split"), [(1, True), (20, False)])
+def test_a_file_is_only_split_if_it_would_hold_up_the_rest(
+    spark, tmp_path, small_splits, monkeypatch, files, is_split
+):
+    monkeypatch.setattr(csv_files, "MIN_SPLIT_FILE_BYTES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 100)
+    text = "customer_id,email\n" + 'c1,"e\n1"\n' * 200
+    write_files(tmp_path, {f"{number}.csv": text for number in range(files)})
+    records = read_export(spark, str(tmp_path), CUSTOMERS)
+    assert any(path.endswith(".parquet") for path in records.inputFiles()) == is_split
+    assert records.count() == 200 * files

@@ -27,8 +27,10 @@ log = logging.getLogger(__name__)
 # Spark pads file numbers to five digits, so more files than this would not sort by name.
 MAX_FILES = 100_000
 
-# A file with quoted line breaks is read by one task up to about this size, and by many beyond it.
-WHOLE_FILE_BYTES = 256 * 2**20
+# Spreading a file with quoted line breaks over many tasks costs about this many times the work of
+# reading it in one, and is never worth it below this size.
+SPLITTING_COST = 10
+MIN_SPLIT_FILE_BYTES = 256 * 2**20
 
 # A line whose last unpaired quote starts a field and is followed by text, so it cannot close one.
 _ENDS_AFTER_OPENING = r'(?:\A|,)"(?:"")*+[^",](?:[^"]++|"")*+\z'
@@ -85,15 +87,16 @@ def write_exports(
 
 
 def read_export(
-    spark: SparkSession, location: str, export: Export, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, location: str, export: Export, whole_file_bytes: int | None = None
 ) -> DataFrame:
     """Read a file, a folder of files or a folder kept by ``write_export`` as text columns.
 
     Columns are bound by each file's own header. ``row_no`` is a sortable value that follows path
     and then position. Short records are padded with nulls, and an over-long one fails the scan.
 
-    A first pass over plain lines finds each file's layout, and with it the cheapest way to read the
-    file that leaves no task with too much of it.
+    A first pass over plain lines finds each file's layout. Spark splits the files without quoted
+    line breaks. Each of the others is read by one task, unless it exceeds ``whole_file_bytes``. By
+    default that is the size at which its task would keep the whole cluster waiting.
     """
     (location,) = VersionedFolder(spark, location).current().parts or (str(location),)
     layouts = _find_layouts(spark, location, export, whole_file_bytes)
@@ -102,7 +105,10 @@ def read_export(
         alike[layout].append(_as_input_path(uri))
 
     position = F.struct(_telling_part("path", sorted(layouts)).alias("file"), "chunk", "place")
-    complaint = F.concat("path", F.lit(" has an over-long or cut-off record"))
+    # Spark refuses a scan that needs no field but the misfit's text, as a count otherwise would.
+    complaint = F.format_string(
+        "%s has an over-long or cut-off record that starts with %s", "path", F.get("fields", 0)
+    )
     sound_or_raise = F.when(F.col("is_broken"), F.raise_error(complaint)).otherwise(True)
 
     def read(layout: _Layout) -> DataFrame:
@@ -134,15 +140,18 @@ def land_exports(spark: SparkSession, locations: Datasets[str], folder: str) ->
 
 
 def _find_layouts(
-    spark: SparkSession, location: str, export: Export, whole_file_bytes: int
+    spark: SparkSession, location: str, export: Export, whole_file_bytes: int | None
 ) -> dict[str, _Layout]:
     """One entry per file, like the listing that Spark itself holds."""
     try:
         lines = spark.read.text(location, recursiveFileLookup=True)
     except AnalysisException as error:
         raise UnreadableExport(f"Cannot read {export.name} from {location}") from error
-    layouts = {}
-    for file in _summarise_files(lines, export).collect():
+    files, layouts = _summarise_files(lines, export).collect(), {}
+    if whole_file_bytes is None:
+        per_core = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
+        whole_file_bytes = max(MIN_SPLIT_FILE_BYTES, SPLITTING_COST * per_core)
+    for file in files:
         if not set(export.required) <= set(file.header or ()):
             raise UnreadableExport(f"{file.path} has no header naming {', '.join(export.required)}")
         if file.cut_off:
@@ -155,7 +164,7 @@ def _find_layouts(
 
 
 def _summarise_files(lines: DataFrame, export: Export) -> DataFrame:
-    """Each file's ``header``, its ``last_split``, and whether it is ``multiline`` or ``cut_off``.
+    """Each file's ``header``, ``size`` and ``last_split``, and if it is ``multiline`` or cut off.
 
     Every split is first reduced to a few line numbers, without sorting or keeping its text.
     """
@@ -163,19 +172,20 @@ def _summarise_files(lines: DataFrame, export: Export) -> DataFrame:
     names_required = all_of(text.contains(name) for name in export.required)
     lines = lines.where(text != "").select(
         F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.when(names_required, text).alias("header"),
         F.when(text.contains('"'), text).alias("quoted"),
     )
-    splits = lines.groupBy("path", "split", "header").agg(
+    splits = lines.groupBy("path", "size", "split", "header").agg(
         F.min(line).alias("first"),
         F.max(F.when(F.replace(quoted, F.lit('""')).contains('"'), line)).alias("last_quote"),
         F.max(F.when(quoted.rlike(_ENDS_AFTER_OPENING), line)).alias("last_opening"),
         F.count_if(has_unclosed_quote(quoted)).alias("open_lines"),
     )
     last_quote = F.when(F.isnotnull("last_quote"), F.struct("split", "last_quote"))
-    files = splits.groupBy("path").agg(
+    files = splits.groupBy("path", "size").agg(
         F.min_by("header", F.struct("split", "first")).alias("header"),
         F.max("split").alias("last_split"),
         (F.sum("open_lines") > 0).alias("multiline"),
@@ -229,10 +239,11 @@ def _read_as_csv(spark: SparkSession, paths: list[str], layout: _Layout) -> Data
 def _read_by_lines(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
     """The same result as ``_read_as_csv``, at the price of a shuffle."""
     records = with_column_once(read_record_texts(spark, paths), "texts", csv_fields("text"))
+    fields = [F.nullif(F.get("texts", place), F.lit("")) for place in range(len(layout.header))]
     return records.select(
         "path",
         "chunk",
         F.col("place").cast("bigint"),
-        F.transform("texts", lambda text: F.nullif(text, F.lit(""))).alias("fields"),
-        ((F.size("texts") > len(layout.header)) | F.col("is_cut_off")).alias("is_broken"),
+        F.array(*fields).alias("fields"),
+        ((F.size("texts") > len(fields)) | F.col("is_cut_off")).alias("is_broken"),
     )
