@@ -18,6 +18,7 @@ from tillworks.functions.emails import is_denied_email
 from tillworks.functions.labels import plain_words
 from tillworks.operators.components import connected_components, star_edges
 from tillworks.operators.joins import lookup
+from tillworks.operators.profile import value_counts
 from tillworks.operators.rows import literal_rows
 from tillworks.plans.cleaning import convert_customers
 from tillworks.plans.identity import MAX_IDS_PER_PERSONAL_EMAIL
@@ -153,22 +154,26 @@ def _blocks(records: DataFrame) -> DataFrame:
     open add the rows whose names differ by more.
     """
 
-    def with_typo_in(field: str, *exact: str) -> Column:
-        def key(left_out: Column) -> Column:
-            return F.xxhash64(F.lit(field), F.overlay(field, F.lit(""), left_out, 1), *exact)
+    def with_typo_in(field: str, *equal: str) -> Column:
+        anchor = F.xxhash64(F.lit(",".join(equal)), *equal)
+        return F.struct(anchor.alias("anchor"), F.col(field).alias("text"))
 
-        return F.coalesce(F.transform(F.sequence(F.lit(1), F.length(field) + 1), key), F.array())
-
-    keys = F.concat(
+    kinds = F.array(
         with_typo_in("spelling", "mailbox"),
         with_typo_in("letters", "number", "spelling"),
         with_typo_in("letters", "number", "domain"),
     )
-    return (
+    anchored = (
         records.where("mailbox IS NOT NULL")
         .withColumn("letters", F.regexp_replace("mailbox", "[0-9]", ""))
-        .select("row_no", F.explode(F.array_distinct(keys)).alias("block"))
+        .select("row_no", F.inline(kinds))
     )
+    # A row that shares its equal fields with no other can meet none, and needs no variants.
+    shared = value_counts(anchored, "anchor").where("row_count > 1")
+    in_company = materialize(lookup(anchored, shared, "anchor", "left_semi", spread_by="row_no"))
+    places = F.explode(F.sequence(F.lit(1), F.length("text") + 1))
+    block = F.xxhash64("anchor", F.overlay("text", F.lit(""), "left_out", 1))
+    return in_company.withColumn("left_out", places).select("row_no", block.alias("block"))
 
 
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:

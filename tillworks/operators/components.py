@@ -19,7 +19,7 @@ REMNANT_EDGES = 100_000
 def star_edges(members: DataFrame, group: str, node: str, max_size: int | None = None) -> DataFrame:
     """Edges ``(a, b)`` that connect each group: one from each member to the lowest, not all pairs.
 
-    ``members`` has distinct rows. A group with more than ``max_size`` members connects nobody.
+    A group with more than ``max_size`` rows connects nobody.
     """
     hubs = members.groupBy(group).agg(F.min(node).alias("b"), F.count("*").alias("size"))
     hubs = hubs.where("size > 1")

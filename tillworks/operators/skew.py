@@ -16,7 +16,7 @@ from tillworks.session import shuffle_partitions
 
 SAMPLED_SHARE = 0.01
 
-# Sampled rows that a key needs before its share is believed.
+# A key's share is believed only if it has more sampled rows than this.
 MIN_SAMPLED_ROWS = 5
 
 # A hot key is cut into pieces this many times smaller than an average partition, because hashing
@@ -58,12 +58,13 @@ def find_hot_keys(rows: DataFrame, *keys: ColumnOrName) -> HotKeys:
         .select(F.xxhash64(*keys).alias("key_hash"))
         .rollup("key_hash")
         .agg(F.count("*").alias("sampled"))
+        .where(F.col("sampled") > MIN_SAMPLED_ROWS)
         .orderBy(F.desc("sampled"), F.asc_nulls_first("key_hash"))
         .take(1 + all_pieces)
     )
     by_pieces = defaultdict(list)
     for key_hash, sampled in total_then_commonest[1:]:
         needed = all_pieces * sampled / total_then_commonest[0].sampled
-        if needed > 1 and sampled > MIN_SAMPLED_ROWS:
+        if needed > 1:
             by_pieces[2 ** ceil(log2(needed))].append(key_hash)
     return HotKeys(dict(by_pieces))

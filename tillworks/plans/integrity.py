@@ -4,9 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tillworks.functions.missing import is_missing
 from tillworks.operators.constraints import broken_references, null_report, repeated_values
 from tillworks.operators.dedup import conflicting_versions
+from tillworks.operators.joins import lookup
 from tillworks.operators.merge import changes
+from tillworks.operators.profile import value_counts
 from tillworks.operators.rows import union_all, union_labelled
 from tillworks.plans import cleaning
 from tillworks.schema import TABLES, TRANSACTIONS, Datasets, Table
@@ -44,9 +47,15 @@ def foreign_key_violations(table: Table, stored: Mapping[str, DataFrame]) -> Dat
 
 
 def conflicting_transactions(raw_transactions: DataFrame) -> DataFrame:
-    """The transaction ids whose rows disagree once converted; plain copies are not listed."""
-    converted = cleaning.convert_transactions(raw_transactions).where("transaction_id IS NOT NULL")
-    return conflicting_versions(converted, TRANSACTIONS.key, TRANSACTIONS.data_columns[1:])
+    """The transaction ids whose rows disagree once converted; plain copies are not listed.
+
+    Most ids occur once, so only the rows of the others are converted and compared.
+    """
+    key, *compared = TRANSACTIONS.data_columns
+    with_id = raw_transactions.where(~is_missing(key))
+    repeated = value_counts(with_id, key).where("row_count > 1")
+    repeats = lookup(with_id, repeated, key, spread_by="row_no")
+    return conflicting_versions(cleaning.convert_transactions(repeats), key, compared)
 
 
 def reload_changes(offered: Datasets[DataFrame], stored: Datasets[DataFrame]) -> DataFrame:
