@@ -30,10 +30,11 @@ def write_files(folder: Path, texts: dict[str, str]) -> Path:
     return folder
 
 
-def test_values_and_order_survive_a_trip_through_many_files(spark, tmp_path, no_broadcasts):
+@pytest.mark.parametrize("breaks", [["\n", "\r", "\r\n"], ["\n"], ["\r"], []], ids=repr)
+def test_values_and_order_survive_a_trip_through_many_files(spark, tmp_path, no_broadcasts, breaks):
     draw = random.Random(5)
-    pieces = ['"', '"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "NA", "é"]
-    pieces += ["\ufeff", "\u2028"]
+    pieces = ['"', '"', ",", *breaks, "\\", " ", "\t", "#", "NA", "é"]
+    pieces += ["\ufeff", "\u2028", "\x00", "\x1a", "\x85"]
 
     def text():
         return None if draw.random() < 0.2 else "".join(draw.choices(pieces, k=draw.randrange(5)))
@@ -78,6 +79,14 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_ends", [("\r\n", "\r\n"), ("\r", "\r"), ("\n", "\r\n")])
+def test_quoted_line_breaks_stay_as_written_whatever_ends_the_records(spark, tmp_path, line_ends):
+    first, later = line_ends
+    text = f'customer_id,name,email{first}c1,"a\r\nb\nc\rd",e1{later}c2,Bo,e2{later}'
+    write_files(tmp_path, {"all.csv": text})
+    assert in_file_order(spark, tmp_path) == [("c1", "a\r\nb\nc\rd", "e1"), ("c2", "Bo", "e2")]
+
+
 def test_order_holds_when_one_file_is_split(spark, tmp_path):
     records = [(f"c{n}", "Name", "e") for n in range(5000)]
     write_files(tmp_path, {"all.csv": "\n".join(map(",".join, [CUSTOMERS.columns, *records]))})

@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import all_of
-from tillworks.functions.csv_text import csv_field_count, csv_fields, has_unclosed_quote
+from tillworks.functions.csv_text import (
+    csv_field_count,
+    csv_fields,
+    ends_with_carriage_return,
+    has_unclosed_quote,
+)
 from tillworks.operators.rows import union_all, with_column_once, with_defaults
 from tillworks.schema import EXPORTS, Datasets, Export
 from tillworks.session import shuffle_partitions, side_by_side
@@ -33,7 +38,7 @@ SPLITTING_COST = 10
 MIN_SPLIT_FILE_BYTES = 256 * 2**20
 
 # A line whose last unpaired quote starts a field and is followed by text, so it cannot close one.
-_ENDS_AFTER_OPENING = r'(?:\A|,)"(?:"")*+[^",](?:[^"]++|"")*+\z'
+_ENDS_AFTER_OPENING = r'(?:\A|,)"(?:"")*+[^",\r](?:[^"]++|"")*+\z'
 
 
 class UnreadableExport(ValueError):
@@ -43,7 +48,7 @@ class UnreadableExport(ValueError):
 class _Layout(NamedTuple):
     header: tuple[str, ...]
     multiline: bool
-    too_large_for_one_task: bool
+    by_lines: bool
 
 
 def write_export(
@@ -96,7 +101,9 @@ def read_export(
 
     A first pass over plain lines finds each file's layout. Spark splits the files without quoted
     line breaks. Each of the others is read by one task, unless it exceeds ``whole_file_bytes``. By
-    default that is the size at which its task would keep the whole cluster waiting.
+    default that is the size at which its task would keep the whole cluster waiting. Such a file is
+    put together from its lines instead. So is one whose records end with carriage returns, because
+    Spark would then alter the quoted line breaks.
     """
     (location,) = VersionedFolder(spark, location).current().parts or (str(location),)
     layouts = _find_layouts(spark, location, export, whole_file_bytes)
@@ -112,8 +119,8 @@ def read_export(
     sound_or_raise = F.when(F.col("is_broken"), F.raise_error(complaint)).otherwise(True)
 
     def read(layout: _Layout) -> DataFrame:
-        paths = alike[layout] if len(alike) > 1 or layout.too_large_for_one_task else [location]
-        reader = _read_by_lines if layout.too_large_for_one_task else _read_as_csv
+        paths = alike[layout] if len(alike) > 1 or layout.by_lines else [location]
+        reader = _read_by_lines if layout.by_lines else _read_as_csv
         bound = [
             F.get("fields", layout.header.index(name)).alias(name)
             for name in export.columns
@@ -144,7 +151,7 @@ def _find_layouts(
 ) -> dict[str, _Layout]:
     """One entry per file, like the listing that Spark itself holds."""
     try:
-        lines = spark.read.text(location, recursiveFileLookup=True)
+        lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
     except AnalysisException as error:
         raise UnreadableExport(f"Cannot read {export.name} from {location}") from error
     files, layouts = _summarise_files(lines, export).collect(), {}
@@ -156,39 +163,42 @@ def _find_layouts(
             raise UnreadableExport(f"{file.path} has no header naming {', '.join(export.required)}")
         if file.cut_off:
             raise UnreadableExport(f"{file.path} ends inside a quoted field")
-        too_large = file.multiline and file.last_split >= whole_file_bytes
-        layouts[file.path] = _Layout(tuple(file.header), file.multiline, too_large)
+        by_lines = file.multiline and (file.carriage_returns or file.last_split >= whole_file_bytes)
+        layouts[file.path] = _Layout(tuple(file.header), file.multiline, by_lines)
     if len(layouts) < max(1, len(lines.inputFiles())):
         raise UnreadableExport(f"{location} holds an empty file, or no {export.name} file at all")
     return layouts
 
 
 def _summarise_files(lines: DataFrame, export: Export) -> DataFrame:
-    """Each file's ``header``, ``size`` and ``last_split``, and if it is ``multiline`` or cut off.
+    """Each file's ``header`` and ``size``, and what its quotes and line ends say about it.
 
     Every split is first reduced to a few line numbers, without sorting or keeping its text.
     """
     text, line, quoted = F.col("value"), F.col("line"), F.col("quoted")
     names_required = all_of(text.contains(name) for name in export.required)
-    lines = lines.where(text != "").select(
+    lines = lines.where(~text.isin("", "\r")).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
-        F.when(names_required, text).alias("header"),
+        F.when(names_required, F.regexp_extract(text, "[^\r]+", 0)).alias("header"),
+        ends_with_carriage_return(text).alias("carriage_returns"),
         F.when(text.contains('"'), text).alias("quoted"),
     )
     splits = lines.groupBy("path", "size", "split", "header").agg(
         F.min(line).alias("first"),
         F.max(F.when(F.replace(quoted, F.lit('""')).contains('"'), line)).alias("last_quote"),
         F.max(F.when(quoted.rlike(_ENDS_AFTER_OPENING), line)).alias("last_opening"),
-        F.count_if(has_unclosed_quote(quoted)).alias("open_lines"),
+        F.count_if(has_unclosed_quote(quoted) | quoted.like("%\r_%")).alias("open_lines"),
+        F.bool_or("carriage_returns").alias("carriage_returns"),
     )
     last_quote = F.when(F.isnotnull("last_quote"), F.struct("split", "last_quote"))
     files = splits.groupBy("path", "size").agg(
         F.min_by("header", F.struct("split", "first")).alias("header"),
         F.max("split").alias("last_split"),
         (F.sum("open_lines") > 0).alias("multiline"),
+        F.bool_or("carriage_returns").alias("carriage_returns"),
         F.max_by(F.equal_null("last_opening", "last_quote"), last_quote).alias("cut_off"),
     )
     return files.withColumn("header", csv_fields("header"))
@@ -222,6 +232,8 @@ def _read_as_csv(spark: SparkSession, paths: list[str], layout: _Layout) -> Data
         ", ".join(f"`{name}` string" for name in [*fields, "_misfit"]),
         header=True,
         escape='"',
+        # By default this is the NUL character, which would then be dropped from quoted fields.
+        charToEscapeQuoteEscaping='"',
         multiLine=layout.multiline,
         columnNameOfCorruptRecord="_misfit",
         recursiveFileLookup=True,

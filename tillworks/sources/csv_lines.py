@@ -1,4 +1,4 @@
-"""Records of large CSV files whose quoted fields hold line breaks, read by many tasks.
+"""Records of CSV files whose quoted fields hold line breaks, read by many tasks.
 
 Spark's CSV reader gives such a file to one task, because a task that starts in the middle cannot
 know whether it is inside a quoted field. Here the file is read as plain lines, which Spark splits.
