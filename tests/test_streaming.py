@@ -125,6 +125,23 @@ def test_each_file_lands_once_and_a_broken_one_is_kept_whole(spark, store, inbox
     assert_rows(store.read(ingest.QUARANTINED_FILES).select("content"), [files[1][3:]])
 
 
+def test_a_running_job_takes_deliveries_as_they_come(spark, store, inbox, tmp_path):
+    raw = raw_frame(spark, EXPORTS.customers, SHOP.customers).coalesce(2)
+    arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.customers))
+    running = cleaning.admit_customers(store, arrivals).start(every="100 milliseconds")
+    try:
+        for name, rows in (("first", "row_no <= 50"), ("second", "row_no > 50")):
+            raw.where(rows).write.parquet(str(tmp_path / name))
+            (tmp_path / name).rename(inbox / name)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    # A trigger that was already under way may have missed the last delivery.
+    cleaning.admit_customers(store, arrivals).catch_up()
+    assert any(progress.numInputRows for progress in running.recentProgress)
+    assert_rows(store.read(cleaning.ADMITTED_CUSTOMERS).select("row_no"), zip([10, 70, 80]))
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, store, inbox):
     before = spark.conf.getAll
     arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.customers))
