@@ -1,6 +1,6 @@
 """Small building blocks that the other expressions share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, even if a lambda or filter uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by AND; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

@@ -38,11 +38,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content. An existing file is never replaced."""
         pending = self / f"_pending-{uuid4().hex}"
         stream = self._files.create(self._path_of(pending), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move_in(pending, name)
