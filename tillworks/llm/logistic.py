@@ -13,14 +13,15 @@ import numpy as np
 Postings = Mapping[str, np.ndarray]
 
 CANDIDATE_WORDS = 500
-SWEEPS = 30
+SWEEPS = 20
 
-# The lasso term sets the weights of chance words to zero. Otherwise they would add up to a verdict
-# in a long enough text.
-LASSO = 0.5
-RIDGE = 0.01
+# The lasso term sets the weights of chance words to zero, as they would add up to a verdict in a
+# long enough text. The ridge term shares the weight among telling words that tend to come together.
+LASSO = 0.2
+RIDGE = 1.0
 
 _NEVER = -30.0
+_FREE_BIAS = 100.0
 
 
 @dataclass(frozen=True)
@@ -61,45 +62,52 @@ def out_of_fold(
 
 
 def fit_model(postings: Postings, earlier: Sequence[np.ndarray], target: np.ndarray) -> LinearModel:
-    """Elastic-net logistic regression by coordinate descent with bounded Newton steps."""
+    """Elastic-net logistic regression by coordinate descent with bounded Newton steps.
+
+    A word enters with the size of its naive Bayes log odds (Wang and Manning, ACL 2012), so a word
+    that is telling on its own is penalised less.
+    """
     if not (target == 1).any():
         return LinearModel(_NEVER, {}, (0.0,) * len(earlier))
     known = ~np.isnan(target)
     everyone = np.flatnonzero(known)
-    words = _telling_words(postings, target)
-    indicators = [everyone, *(postings[word][known[postings[word]]] for word in words)]
+    scales = _telling_words(postings, target)
+    indicators = [everyone, *(postings[word][known[postings[word]]] for word in scales)]
     features = [(rows, np.ones(len(rows))) for rows in indicators]
     features += [(everyone, probabilities[everyone]) for probabilities in earlier]
+    freedom = [_FREE_BIAS, *scales.values(), *[1.0] * len(earlier)]
 
     weights, margin = [0.0] * len(features), np.zeros(len(target))
     for _ in range(SWEEPS):
-        for place, (rows, values) in enumerate(features):
+        for place, ((rows, values), scale) in enumerate(zip(features, freedom)):
             chance = _sigmoid(margin[rows])
             curvature = float(values**2 @ (chance * (1 - chance)))
             pull = weights[place] * curvature + float(values @ (target[rows] - chance))
-            shrunk = copysign(max(abs(pull) - LASSO, 0), pull) if place else pull
-            step = min(max(shrunk / (curvature + RIDGE) - weights[place], -1), 1)
-            if step:
+            best = copysign(max(abs(pull) - LASSO / scale, 0), pull) / (curvature + RIDGE / scale**2)
+            if step := min(max(best - weights[place], -1), 1):
                 weights[place] += step
                 margin[rows] += step * values
 
-    by_word = {word: weight for word, weight in zip(words, weights[1:]) if weight}
+    by_word = {word: weight for word, weight in zip(scales, weights[1:]) if weight}
     return LinearModel(weights[0], by_word, tuple(weights[len(indicators) :]))
 
 
-def _telling_words(postings: Postings, target: np.ndarray) -> list[str]:
-    """The words whose presence is most correlated with the target, the strongest first."""
-    if not postings:
-        return []
+def _telling_words(postings: Postings, target: np.ndarray) -> dict[str, float]:
+    """The words most correlated with the target, strongest first, with how far they move its odds."""
+    rate = np.nanmean(target)
+    if not postings or rate == 1:
+        return {}
     known = ~np.isnan(target)
     rows = np.concatenate(list(postings.values()))
     firsts = np.cumsum([0, *map(len, postings.values())])[:-1]
     seen = np.add.reduceat(known[rows], firsts, dtype=np.int32)
     positive = np.add.reduceat((target == 1)[rows], firsts, dtype=np.int32)
-    excess = positive - seen * np.nanmean(target)
-    strength = np.abs(excess) / np.sqrt(seen * (1 - seen / known.sum()) + 1)
+    strength = np.abs(positive - seen * rate) / np.sqrt(seen * (1 - seen / known.sum()) + 1)
+    shift = np.abs(np.log((positive + rate) / (seen - positive + 1 - rate) * (1 - rate) / rate))
+    usable = np.flatnonzero((seen > 1) & (shift > 0))
+    strongest = usable[np.argsort(-strength[usable], kind="stable")[:CANDIDATE_WORDS]]
     words = list(postings)
-    return [words[place] for place in np.argsort(-strength, kind="stable")[:CANDIDATE_WORDS]]
+    return {words[place]: float(shift[place]) for place in strongest}
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

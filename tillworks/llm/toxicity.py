@@ -21,7 +21,11 @@ from tillworks.llm.logistic import LinearModel, fit_chain
 from tillworks.sources.scratch import materialized
 
 MAX_TRAINING_ROWS = 20_000
-VOCABULARY_WORDS = 50_000
+VOCABULARY_WORDS = 100_000
+STEM_LETTERS = 6
+
+# Keeping a toxic document is taken to cost three times as much as losing a clean one.
+THRESHOLD = 0.25
 
 _MODELS = "array<struct<bias: double, words: map<string, double>, earlier: array<double>>>"
 
@@ -44,7 +48,7 @@ class ClassifierChain:
                 F.transform(present, lambda word: F.try_element_at(model["words"], word)),
                 F.zip_with(earlier, model["earlier"], lambda chance, weight: chance * weight),
             )
-            margin = F.aggregate(terms, model["bias"], lambda sum, x: sum + F.coalesce(x, F.lit(0)))
+            margin = F.aggregate(terms, model["bias"], lambda a, b: a + F.coalesce(b, F.lit(0)))
             return F.concat(earlier, F.array(1 / (1 + F.exp(-margin))))
 
         return bind(
@@ -91,7 +95,7 @@ def train_chain(
         "doc_id",
         "flags",
         F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),
-        F.array_distinct(_terms(F.col("text"))).alias("terms"),
+        _terms(F.col("text")).alias("terms"),
     )
     with materialized(docs.sparkSession, examples) as sample:
         rows = sorted(sample.groupBy("doc_id", "flags").agg(F.min("fold").alias("fold")).collect())
@@ -102,7 +106,9 @@ def train_chain(
     return ClassifierChain(tuple(categories), tuple(models))
 
 
-def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, chain: ClassifierChain, threshold: float = THRESHOLD
+) -> DataFrame:
     """For every row: ``doc_id``, ``p_<category>`` for each category, ``toxic`` and ``kept``.
 
     A row is toxic if the last category's probability exceeds the threshold, and kept otherwise. A
@@ -119,14 +125,21 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
     )
 
 
-def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score_toxicity`` keeps, with all their columns."""
     return docs.where(F.element_at(chain.probabilities(text_of()), -1) <= threshold)
 
 
 def _terms(text: Column) -> Column:
-    """Runs of letters in lower case, so that shouting and punctuation hide no word."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    """The different runs of letters in lower case, so that shouting and punctuation hide no word,
+    and their stems, so that a rare form of a word counts with the common ones.
+    """
+
+    def with_stems(words: Column) -> Column:
+        return F.array_union(words, F.transform(words, lambda word: word.substr(1, STEM_LETTERS)))
+
+    runs = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    return bind(F.array_distinct(runs), with_stems)
 
 
 def _postings(sample: DataFrame, ids: np.ndarray, words: int) -> dict[str, np.ndarray]:
