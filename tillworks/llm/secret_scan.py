@@ -45,6 +45,7 @@ _ASSIGNMENT = re.compile(
 _SHAPES = {ACCESS: re.compile("AKIA[A-Z0-9]{16,}"), HEX: re.compile("[0-9a-f]{24,}")}
 
 _CANDIDATE = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
+_NAME_PART = re.compile("(?:[A-Z]|(?<![a-z]))[a-z]{4,15}(?![a-z])")
 _SENSITIVE = re.compile(
     r"pass(?:word|wd|phrase)|pwd|secret|token|credential|bearer|authorization|signature|cookie"
     r"|(?:key|auth)s?(?![a-z])|://[^\s/:@]+:\Z",
@@ -147,10 +148,12 @@ class Scanner:
         return sorted(known + novel, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def bytes_per_char(self, text: str, start: int, end: int) -> float:
-        """Other copies of the string are taken out of its context: a key used twice is still one."""
+        """Other copies of the string leave only their words in its context. So a name that the
+        code uses elsewhere is familiar, while a key that is used twice is not.
+        """
         candidate, width = text[start:end], self._novelty.context
         around = text[end : end + width] + "\n" + text[max(start - width, 0) : start]
-        context = around.replace(candidate, "")
+        context = around.replace(candidate, "_".join(_NAME_PART.findall(candidate)))
         return (self._size(context + candidate) - self._size(context)) / len(candidate)
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
