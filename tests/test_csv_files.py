@@ -12,14 +12,14 @@ from pyspark.errors import PySparkException
 from tests.made_up import raw_frame
 from tillworks.schema import EXPORTS
 from tillworks.session import configured
-from tillworks.sources import csv_files
 from tillworks.sources.csv_files import UnreadableExport, read_export, write_export
+from tillworks.sources.files import Folder
 
 CUSTOMERS = EXPORTS.customers
 
 
-def in_file_order(spark, location, **options) -> list[tuple]:
-    records = read_export(spark, str(location), CUSTOMERS, **options)
+def in_file_order(spark, location) -> list[tuple]:
+    records = read_export(spark, str(location), CUSTOMERS)
     return [tuple(row) for row in records.orderBy("row_no").drop("row_no").collect()]
 
 
@@ -41,10 +41,10 @@ def test_values_and_order_survive_a_trip_through_many_files(spark, tmp_path, no_
 
     records = [(text(), text(), text()) for _ in range(4000)] + [("x" * 100_000, None, "")]
     expected = [tuple(value or None for value in record) for record in records]
-    location = write_export(raw_frame(spark, CUSTOMERS, records), str(tmp_path), CUSTOMERS.columns)
+    write_export(raw_frame(spark, CUSTOMERS, records), str(tmp_path), CUSTOMERS.columns)
     assert in_file_order(spark, tmp_path) == expected
 
-    files, read_elsewhere = sorted(Path(location.removeprefix("file:")).glob("*.csv")), []
+    files, read_elsewhere = sorted(tmp_path.glob("*.csv")), []
     for path in files:
         with path.open(newline="", encoding="utf-8") as lines:
             header, *rows = csv.reader(lines)
@@ -53,10 +53,35 @@ def test_values_and_order_survive_a_trip_through_many_files(spark, tmp_path, no_
     assert len(files) > 1 and read_elsewhere == expected
 
 
-def test_a_new_export_replaces_the_last(spark, tmp_path):
-    for records in ([("c1", "Ada", None), ("c2", "Bo", None)], [("c3", "Cy", None)], []):
+def test_a_new_export_replaces_the_last_and_leaves_other_files(spark, tmp_path, no_broadcasts):
+    write_files(tmp_path, {"added.csv": "customer_id,name,email\nc0,Al,e0"})
+    for count in (40, 1, 0):
+        records = [(f"c{count}", f"Name {n}", "e") for n in range(count)]
         write_export(raw_frame(spark, CUSTOMERS, records), str(tmp_path), CUSTOMERS.columns)
-        assert in_file_order(spark, tmp_path) == records
+        files = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.rglob("*.csv"))]
+        read_elsewhere = [tuple(row) for lines in files for row in csv.reader(lines)]
+        assert in_file_order(spark, tmp_path) == read_elsewhere == [("c0", "Al", "e0"), *records]
+
+
+def test_an_export_that_stops_is_never_read_in_part(spark, tmp_path, monkeypatch):
+    rows = raw_frame(spark, CUSTOMERS, [("c1", "Ada", "e1")])
+    write_export(rows, str(tmp_path), CUSTOMERS.columns)
+    with pytest.raises(PySparkException):
+        write_export(rows.where("raise_error(name) IS NULL"), str(tmp_path), CUSTOMERS.columns)
+    assert in_file_order(spark, tmp_path) == [("c1", "Ada", "e1")]
+
+    def move_or_die(folder, source, name, move=Folder.move_in):
+        if name.endswith(".csv"):
+            raise ConnectionError("made-up crash")
+        move(folder, source, name)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move_in", move_or_die)
+        write_export(rows, str(tmp_path), CUSTOMERS.columns)
+    with pytest.raises(UnreadableExport, match="interrupted"):
+        in_file_order(spark, tmp_path)
+    write_export(rows, str(tmp_path), CUSTOMERS.columns)
+    assert in_file_order(spark, tmp_path) == [("c1", "Ada", "e1")]
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -65,6 +90,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         "a/late.csv": 'customer_id,name,email\nc1,"Ada\ncustomer_id,email",e1\n'
         + "c2,Bo,e2\n" * 50,
         "c.csv": "\ncustomer_id,email,email\nc5,e5,other",
+        "b0.csv": '"a\nremark",customer_id,email\n,c7,"Smith,"Jr',
+        "b[.csv": 'customer_id,email\nc8,"Big" Al',
         "d.csv": "customer_id,name,email,EMAIL,_metadata,path,a.b,`,\n",
     }
     write_files(tmp_path, files)
@@ -74,6 +101,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         *[("c2", "Bo", "e2")] * 50,
         ("c3", "Cy", "e3"),
         (None, None, "e4"),
+        ("c7", "Unknown", "Smith,Jr"),
+        ("c8", "Unknown", "Big Al"),
         ("c5", "Unknown", "e5"),
         ("c6", "Flo", "e6"),
     ]
@@ -91,25 +120,29 @@ def test_order_holds_when_one_file_is_split(spark, tmp_path):
     records = [(f"c{n}", "Name", "e") for n in range(5000)]
     write_files(tmp_path, {"all.csv": "\n".join(map(",".join, [CUSTOMERS.columns, *records]))})
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert read_export(spark, str(tmp_path), CUSTOMERS).rdd.getNumPartitions() > 10
+        assert len(read_export(spark, str(tmp_path), CUSTOMERS).inputFiles()) > 10
         assert in_file_order(spark, tmp_path / "all.csv") == records
 
 
-@pytest.fixture
-def small_splits(spark):
-    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.maxPartitionNum": "8"}
+@pytest.fixture(params=["128m", "700"])
+def split_size(spark, request):
+    settings = {
+        "spark.sql.files.maxPartitionBytes": request.param,
+        "spark.sql.files.maxPartitionNum": "8",
+    }
     with configured(spark, settings):
         yield
 
 
-def test_a_large_file_with_quoted_line_breaks_is_split(spark, tmp_path, small_splits):
+def test_random_files_are_read_as_the_standard_library_reads_them(spark, tmp_path, split_size):
     draw = random.Random(2)
 
     def field() -> str:
         if draw.random() < 0.5:
             return draw.choice(["", "plain", '27" screen', 'a""b"', "\ufeff", " "])
         pieces = ['""', ",", ',""', "\n", "\n", "\r\n", "\r", "a"]
-        return '"' + "".join(draw.choices(pieces, k=draw.randrange(7))) + '"'
+        closing = draw.choice(['"', '"', '" ', '" and "more'])
+        return '"' + "".join(draw.choices(pieces, k=draw.randrange(7))) + closing
 
     def record() -> str:
         fields = [field() for _ in range(draw.randint(1, 3))]
@@ -123,15 +156,15 @@ def test_a_large_file_with_quoted_line_breaks_is_split(spark, tmp_path, small_sp
 
     small = "customer_id,email\nc0,e0"
     write_files(tmp_path, {"a.csv": "\ufeff" + text, "b.csv": small, "c.csv": text})
-    found = in_file_order(spark, tmp_path, whole_file_bytes=1)
-    assert found == [*expected, ("c0", "Unknown", "e0"), *expected]
+    assert in_file_order(spark, tmp_path / "c.csv") == expected
+    assert in_file_order(spark, tmp_path) == [*expected, ("c0", "Unknown", "e0"), *expected]
 
 
 @pytest.mark.parametrize("ending", ['c3,"e\n3",one too many', 'c3,"', '"'])
-def test_damage_in_a_split_file_is_noticed(spark, tmp_path, small_splits, ending):
+def test_damage_after_quoted_line_breaks_is_noticed(spark, tmp_path, split_size, ending):
     write_files(tmp_path, {"all.csv": "customer_id,email\n" + 'c1,"e\n1"\n' * 200 + ending})
-    with pytest.raises(PySparkException, match="over-long or cut-off"):
-        in_file_order(spark, tmp_path, whole_file_bytes=1)
+    with pytest.raises(UnreadableExport, match="over-long record|ends inside"):
+        in_file_order(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
@@ -146,11 +179,13 @@ def test_damage_in_a_split_file_is_noticed(spark, tmp_path, small_splits, ending
         'customer_id,email\nc1,"two\nlines",one too many',
         'customer_id,name,email\nc1,"cut off',
         'customer_id,name,email\nc1,Ada,"cut off',
+        'customer_id,name,email\nc2,Bo,"\nc3,Cy,e3\nc4,Di,e4\n',
+        "\r\n\n",
     ],
 )
 def test_one_broken_file_makes_the_export_unreadable(spark, tmp_path, text):
     write_files(tmp_path, {"good.csv": "customer_id,email\nc0,e0", "other.csv": text})
-    with pytest.raises((UnreadableExport, PySparkException)):
+    with pytest.raises(UnreadableExport):
         in_file_order(spark, tmp_path)
 
 
@@ -160,14 +195,13 @@ def test_an_absent_export_is_unreadable(spark, tmp_path):
             read_export(spark, str(location), CUSTOMERS)
 
 
-@pytest.mark.parametrize(("files", "is_split"), [(1, True), (20, False)])
-def test_a_file_is_only_split_if_it_would_hold_up_the_rest(
-    spark, tmp_path, small_splits, monkeypatch, files, is_split
-):
-    monkeypatch.setattr(csv_files, "MIN_SPLIT_FILE_BYTES", 1)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 100)
-    text = "customer_id,email\n" + 'c1,"e\n1"\n' * 200
-    write_files(tmp_path, {f"{number}.csv": text for number in range(files)})
-    records = read_export(spark, str(tmp_path), CUSTOMERS)
-    assert any(path.endswith(".parquet") for path in records.inputFiles()) == is_split
-    assert records.count() == 200 * files
+def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    records = [(f"c{n}", "Ada\nof\nLovelace", "e") for n in range(40_000)]
+    with (tmp_path / "all.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([CUSTOMERS.columns, *records])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "128k"}):
+        found = read_export(spark, str(tmp_path), CUSTOMERS)
+    parsed_in_place = [path for path in found.inputFiles() if "in-place" in path]
+    assert len(parsed_in_place) >= 8
+    assert spark.read.parquet(*parsed_in_place).where("fragment IS NULL").count() > 39_950
+    assert [tuple(row) for row in found.orderBy("row_no").drop("row_no").collect()] == records

@@ -18,7 +18,6 @@ _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _NEXT_RECORD = rf"\G{_BYTE_ORDER_MARK}[\r\n]*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 _QUOTED_FIELD = rf'\A"({_INSIDE_QUOTES})"((?s:.*))'
-_ENDED_BY_CARRIAGE_RETURN = rf"\A{_FIELD}(?:,{_FIELD})*+\r"
 _ALL_QUOTES_CLOSED = rf"\A{_BYTE_ORDER_MARK}{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
 
 
@@ -38,23 +37,12 @@ def csv_fields(record: ColumnOrName) -> Column:
     return F.when(as_column(record).contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def csv_field_count(record: ColumnOrName) -> Column:
-    """How many fields one record has."""
-    return F.regexp_count(_ended(record), F.lit(_NEXT_FIELD))
-
-
 def has_unclosed_quote(text: ColumnOrName) -> Column:
     """True if the text ends inside a quoted field, as a file that was cut off may."""
     text = as_column(text)
     return text.contains('"') & ~text.rlike(_ALL_QUOTES_CLOSED)
 
 
-def ends_with_carriage_return(text: ColumnOrName) -> Column:
-    """True if a carriage return outside quotes ends the text's first record."""
-    text = as_column(text)
-    return text.contains("\r") & text.rlike(_ENDED_BY_CARRIAGE_RETURN)
-
-
 def _ended(record: ColumnOrName) -> Column:
     """With a comma after the last field too, every field matches the same pattern."""
     return F.concat(record, F.lit(","))

@@ -1,261 +1,224 @@
-"""CSV exports on storage, written and read so that values and record order survive."""
+"""CSV exports on storage, written and read so that values and record order survive.
+
+Every file is read by the grammar of ``functions.csv_text``, as uploads are. The size of a file and
+the number of cores change how many tasks read it, and nothing else.
+"""
 
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import pairwise
-from os.path import commonprefix
-from typing import NamedTuple
+from itertools import groupby
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import all_of
-from tillworks.functions.csv_text import (
-    csv_field_count,
-    csv_fields,
-    ends_with_carriage_return,
-    has_unclosed_quote,
-)
-from tillworks.operators.rows import union_all, with_column_once, with_defaults
+from tillworks.functions.csv_text import csv_fields
+from tillworks.operators.rows import literal_rows, with_column_once
 from tillworks.schema import EXPORTS, Datasets, Export
 from tillworks.session import shuffle_partitions, side_by_side
-from tillworks.sources.csv_lines import read_record_texts
-from tillworks.sources.scratch import materialize
-from tillworks.sources.versions import VersionedFolder
+from tillworks.sources import csv_lines
+from tillworks.sources.files import Folder, ScratchFolder
+from tillworks.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 # Spark pads file numbers to five digits, so more files than this would not sort by name.
 MAX_FILES = 100_000
 
-# Spreading a file with quoted line breaks over many tasks costs about this many times the work of
-# reading it in one, and is never worth it below this size.
-SPLITTING_COST = 10
-MIN_SPLIT_FILE_BYTES = 256 * 2**20
+_OWN_FILE = re.compile(r"export-\d{6}\.csv")
+_RETIRED = "_retired"
+_INCOMPLETE = "_INCOMPLETE"
 
-# A line whose last unpaired quote starts a field and is followed by text, so it cannot close one.
-_ENDS_AFTER_OPENING = r'(?:\A|,)"(?:"")*+[^",\r](?:[^"]++|"")*+\z'
+_SPLITS = "split struct<path: string, start: long, task: int>, part int, starts_inside int"
+_LAYOUTS = "part int, file string, header_line long, width int, places array<int>"
 
 
 class UnreadableExport(ValueError):
     """An export is missing, or one of its files is empty, lacks a column or is damaged."""
 
 
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    multiline: bool
-    by_lines: bool
-
-
 def write_export(
-    rows: DataFrame, folder: str, columns: Sequence[str], order: str | None = "row_no"
-) -> str:
-    """Replace the export in ``folder``, all or nothing, and return where its files now lie.
+    rows: DataFrame, location: str, columns: Sequence[str], order: str | None = "row_no"
+) -> None:
+    """Replace the export in the folder ``location`` with files ``export-000000.csv`` and so on.
 
     Tasks write consecutive ranges of ``order``, so the files sort by name in record order. Pass
     None for rows that are in order already. Each file has a header, and null and empty text are
-    both written as an empty field.
+    both written as an empty field. A write that fails leaves the earlier export as it is.
     """
-    versions = VersionedFolder(rows.sparkSession, folder)
-    base, location = versions.current(), versions.new_location()
-    if order and shuffle_partitions(rows.sparkSession) > MAX_FILES:
+    spark = rows.sparkSession
+    if order and shuffle_partitions(spark) > MAX_FILES:
         rows = rows.repartitionByRange(MAX_FILES, order).sortWithinPartitions(order)
     elif order:
         rows = rows.orderBy(order)
-    rows.select(*columns).write.csv(
-        location,
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    versions.publish(base.successor([location]))
-    log.info("Exported to %s", location)
-    return location
+    folder = Folder(spark, location)
+    with ScratchFolder(spark, folder.path, "export", hidden=True) as staging:
+        rows.select(*columns).write.option("extension", "new").csv(
+            staging / "files",
+            header=True,
+            escape='"',
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+        _swap_in(spark, Folder(spark, staging / "files"), folder)
+    log.info("Exported to %s", folder.path)
 
 
 def write_exports(
-    exports: Datasets[DataFrame], folder: str, order: str | None = "row_no"
+    exports: Datasets[DataFrame], folder: str, order: str | None = "row_no", suffix: str = ""
 ) -> Datasets[str]:
     """Replace the three exports under ``folder``, and return the folder of each."""
 
     def write(rows: DataFrame, export: Export) -> str:
-        write_export(rows, f"{folder}/{export.name}", export.columns, order)
-        return f"{folder}/{export.name}"
+        location = f"{folder}/{export.name}{suffix}"
+        write_export(rows, location, export.columns, order)
+        return location
 
     return Datasets(*side_by_side(exports.customers.sparkSession, write, exports, EXPORTS))
 
 
 def read_export(
-    spark: SparkSession, location: str, export: Export, whole_file_bytes: int | None = None
+    spark: SparkSession, location: str, export: Export, landing: str | None = None
 ) -> DataFrame:
-    """Read a file, a folder of files or a folder kept by ``write_export`` as text columns.
+    """Parse a file, or all files under a folder, into Parquet and return the text columns.
 
-    Columns are bound by each file's own header. ``row_no`` is a sortable value that follows path
-    and then position. Short records are padded with nulls, and an over-long one fails the scan.
-
-    A first pass over plain lines finds each file's layout. Spark splits the files without quoted
-    line breaks. Each of the others is read by one task, unless it exceeds ``whole_file_bytes``. By
-    default that is the size at which its task would keep the whole cluster waiting. Such a file is
-    put together from its lines instead. So is one whose records end with carriage returns, because
-    Spark would then alter the quoted line breaks.
+    Columns are bound by each file's own header, and short records are padded with nulls. ``row_no``
+    is a sortable value that follows path and then position. Any damage raises ``UnreadableExport``
+    here, so the result holds every record. ``landing`` is a new folder, by default in scratch.
     """
-    (location,) = VersionedFolder(spark, location).current().parts or (str(location),)
-    layouts = _find_layouts(spark, location, export, whole_file_bytes)
-    alike = defaultdict(list)
-    for uri, layout in layouts.items():
-        alike[layout].append(_as_input_path(uri))
-
-    position = F.struct(_telling_part("path", sorted(layouts)).alias("file"), "chunk", "place")
-    # Spark refuses a scan that needs no field but the misfit's text, as a count otherwise would.
-    complaint = F.format_string(
-        "%s has an over-long or cut-off record that starts with %s", "path", F.get("fields", 0)
-    )
-    sound_or_raise = F.when(F.col("is_broken"), F.raise_error(complaint)).otherwise(True)
-
-    def read(layout: _Layout) -> DataFrame:
-        paths = alike[layout] if len(alike) > 1 or layout.by_lines else [location]
-        reader = _read_by_lines if layout.by_lines else _read_as_csv
-        bound = [
-            F.get("fields", layout.header.index(name)).alias(name)
-            for name in export.columns
-            if name in layout.header
-        ]
-        records = reader(spark, paths, layout).where(sound_or_raise)
-        return with_defaults(records.select(position.alias("row_no"), *bound), export.defaults)
-
-    return union_all(map(read, alike)).select("row_no", *export.columns)
+    target = Folder(spark, landing) if landing else scratch_folder(spark, "landing")
+    if Folder(spark, location).has(_INCOMPLETE):
+        raise UnreadableExport(f"The last export to {location} was interrupted; export again")
+    try:
+        lines = csv_lines.read_lines(spark, str(location))
+    except AnalysisException as error:
+        raise UnreadableExport(f"Cannot read {export.name} from {location}") from error
+    try:
+        with csv_lines.fixed_splits(spark):
+            return _land(lines, export, location, target)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise UnreadableExport(error.getMessageParameters()["errorMessage"]) from error
 
 
 def land_exports(spark: SparkSession, locations: Datasets[str], folder: str) -> Datasets[DataFrame]:
     """Parse the three exports into Parquet under ``folder``, so that CSV is parsed only once."""
 
     def land(location: str, export: Export) -> DataFrame:
-        try:
-            return materialize(read_export(spark, location, export), f"{folder}/{export.name}")
-        except SparkRuntimeException as error:
-            if error.getCondition() != "USER_RAISED_EXCEPTION":
-                raise
-            raise UnreadableExport(error.getMessageParameters()["errorMessage"]) from error
+        return read_export(spark, location, export, f"{folder}/{export.name}")
 
-    return Datasets(*side_by_side(spark, land, locations, EXPORTS))
+    with csv_lines.fixed_splits(spark):
+        return Datasets(*side_by_side(spark, land, locations, EXPORTS))
 
 
-def _find_layouts(
-    spark: SparkSession, location: str, export: Export, whole_file_bytes: int | None
-) -> dict[str, _Layout]:
-    """One entry per file, like the listing that Spark itself holds."""
-    try:
-        lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-    except AnalysisException as error:
-        raise UnreadableExport(f"Cannot read {export.name} from {location}") from error
-    files, layouts = _summarise_files(lines, export).collect(), {}
-    if whole_file_bytes is None:
-        per_core = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
-        whole_file_bytes = max(MIN_SPLIT_FILE_BYTES, SPLITTING_COST * per_core)
-    for file in files:
-        if not set(export.required) <= set(file.header or ()):
-            raise UnreadableExport(f"{file.path} has no header naming {', '.join(export.required)}")
-        if file.cut_off:
-            raise UnreadableExport(f"{file.path} ends inside a quoted field")
-        by_lines = file.multiline and (file.carriage_returns or file.last_split >= whole_file_bytes)
-        layouts[file.path] = _Layout(tuple(file.header), file.multiline, by_lines)
-    if len(layouts) < max(1, len(lines.inputFiles())):
+def _swap_in(spark: SparkSession, written: Folder, folder: Folder) -> None:
+    """Set the earlier export's files aside, under names that no CSV reader picks up, and bring the
+    new ones in. Other files stay. While the set is not whole, a marker makes readers refuse it.
+    """
+    retired = Folder(spark, folder / f"{_RETIRED}/{uuid4().hex}")
+    if not folder.has(_INCOMPLETE):
+        folder.create_text(_INCOMPLETE, "")
+    for name in filter(_OWN_FILE.fullmatch, folder.names()):
+        retired.move_in(folder / name, f"{name}.old")
+    for number, name in enumerate(name for name in written.names() if name.startswith("part-")):
+        folder.move_in(written / name, f"export-{number:06}.csv")
+    retired.move_in(folder / _INCOMPLETE, "_REPLACED")
+
+
+def _land(lines: DataFrame, export: Export, location: str, target: Folder) -> DataFrame:
+    """What is collected and broadcast has a row per split, like the listing that Spark holds."""
+    spark = lines.sparkSession
+    summaries = csv_lines.summarise_splits(lines).collect()
+    summaries.sort(key=lambda summary: (unquote(summary.split.path), summary.split.start))
+    files = [list(splits) for _, splits in groupby(summaries, lambda summary: summary.split.path)]
+    if len(files) < max(1, len(lines.inputFiles())):
         raise UnreadableExport(f"{location} holds an empty file, or no {export.name} file at all")
+
+    splits = literal_rows(spark, _quote_states(files), _SPLITS)
+    moved = F.raise_error(F.lit(f"The files of {location} changed while they were being read"))
+    texts = lines.join(F.broadcast(splits), "split", "left")
+    texts = texts.withColumn("part", F.coalesce("part", moved))
+    has_open_lines = any(summary.has_open_lines for summary in summaries)
+    texts = csv_lines.join_lines(texts) if has_open_lines else csv_lines.as_whole(texts)
+    layouts = F.broadcast(literal_rows(spark, _layouts(files, texts, export), _LAYOUTS))
+
+    seen = Observation()
+    records = _bind(texts, layouts, export).observe(seen, F.count("fragment").alias("fragments"))
+    landed = materialize(records, target / "in-place")
+    if seen.get["fragments"]:
+        fragments = landed.where("fragment IS NOT NULL").select("row_no.*", "fragment.*")
+        joined = _bind(csv_lines.join_fragments(fragments.join(layouts, "part")), layouts, export)
+        landed = landed.where("fragment IS NULL").union(materialize(joined, target / "joined"))
+    return landed.drop("fragment")
+
+
+def _quote_states(files: Sequence[Sequence[Row]]) -> list[dict]:
+    """Number the splits in record order, and work out whether each starts inside quotes."""
+    states = []
+    for splits in files:
+        inside = 0
+        for split, opens, settles, *_ in splits:
+            states.append({"split": split.asDict(), "part": len(states), "starts_inside": inside})
+            inside = opens if settles else inside ^ opens
+        if inside:
+            raise UnreadableExport(f"{unquote(split.path)} ends inside a quoted field")
+    return states
+
+
+def _layouts(files: Sequence[Sequence[Row]], texts: DataFrame, export: Export) -> list[dict]:
+    """For each split: the header's line if it lies there, its width, and each column's place."""
+    layouts = []
+    for splits in files:
+        file = unquote(splits[0].split.path)
+        first = next((split for split in splits if split.first_line is not None), None)
+        parts = range(len(layouts), len(layouts) + len(splits))
+        header = (first.first_record or _header_on_several_lines(texts, parts)) if first else []
+        if not set(export.required) <= set(header):
+            raise UnreadableExport(f"{file} has no header naming {', '.join(export.required)}")
+        places = [header.index(name) if name in header else None for name in export.columns]
+        shared = {"file": file, "width": len(header), "places": places}
+        for part, split in zip(parts, splits):
+            header_line = split.first_line if split is first else None
+            layouts.append({"part": part, "header_line": header_line, **shared})
     return layouts
 
 
-def _summarise_files(lines: DataFrame, export: Export) -> DataFrame:
-    """Each file's ``header`` and ``size``, and what its quotes and line ends say about it.
+def _header_on_several_lines(texts: DataFrame, parts: range) -> list[str]:
+    """A column name with a line break is rare enough to get a pass of its own."""
+    of_file = texts.where(F.col("part").between(parts[0], parts[-1])).withColumn("file", F.lit(0))
+    joined = csv_lines.join_fragments(of_file.where("is_cut"))
+    whole = of_file.where(~F.col("is_cut") & csv_lines.is_written()).select(*joined.columns)
+    return joined.union(whole).orderBy("part", "line").select(csv_lines.first_record()).first()[0]
 
-    Every split is first reduced to a few line numbers, without sorting or keeping its text.
-    """
-    text, line, quoted = F.col("value"), F.col("line"), F.col("quoted")
-    names_required = all_of(text.contains(name) for name in export.required)
-    lines = lines.where(~text.isin("", "\r")).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.when(names_required, F.regexp_extract(text, "[^\r]+", 0)).alias("header"),
-        ends_with_carriage_return(text).alias("carriage_returns"),
-        F.when(text.contains('"'), text).alias("quoted"),
-    )
-    splits = lines.groupBy("path", "size", "split", "header").agg(
-        F.min(line).alias("first"),
-        F.max(F.when(F.replace(quoted, F.lit('""')).contains('"'), line)).alias("last_quote"),
-        F.max(F.when(quoted.rlike(_ENDS_AFTER_OPENING), line)).alias("last_opening"),
-        F.count_if(has_unclosed_quote(quoted) | quoted.like("%\r_%")).alias("open_lines"),
-        F.bool_or("carriage_returns").alias("carriage_returns"),
-    )
-    last_quote = F.when(F.isnotnull("last_quote"), F.struct("split", "last_quote"))
-    files = splits.groupBy("path", "size").agg(
-        F.min_by("header", F.struct("split", "first")).alias("header"),
-        F.max("split").alias("last_split"),
-        (F.sum("open_lines") > 0).alias("multiline"),
-        F.bool_or("carriage_returns").alias("carriage_returns"),
-        F.max_by(F.equal_null("last_opening", "last_quote"), last_quote).alias("cut_off"),
-    )
-    return files.withColumn("header", csv_fields("header"))
-
-
-def _as_input_path(uri: str) -> str:
-    """A file's URI as a path that names only that file, even if it holds glob characters."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
-
-
-def _telling_part(path: str, sorted_paths: Sequence[str]) -> Column:
-    """The stretch of a path that decides the order of the files, so that rows carry few bytes."""
-    shared = [len(commonprefix(neighbours)) for neighbours in pairwise(sorted_paths)] or [0]
-    return F.substring(path, min(shared) + 1, max(shared) - min(shared) + 1)
-
-
-def _column_names(header: Sequence[str]) -> list[str]:
-    """The header's own names, as Spark expects them, with stand-ins for odd or repeated ones."""
-    names = [name.lower() for name in header]
-    return [
-        name if re.fullmatch(r"[a-z][a-z0-9_ ]*", name) and names.count(name) == 1 else f"_c{place}"
-        for place, name in enumerate(names)
-    ]
-
-
-def _read_as_csv(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
-    """Spark's own reader, which hands over the text of each record of another width."""
-    fields = _column_names(layout.header)
-    records = spark.read.option("columnPruning", False).csv(
-        paths,
-        ", ".join(f"`{name}` string" for name in [*fields, "_misfit"]),
-        header=True,
-        escape='"',
-        # By default this is the NUL character, which would then be dropped from quoted fields.
-        charToEscapeQuoteEscaping='"',
-        multiLine=layout.multiline,
-        columnNameOfCorruptRecord="_misfit",
-        recursiveFileLookup=True,
-    )
-    misfit = F.btrim("_misfit", F.lit("\r\n"))
-    return records.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("chunk"),
-        F.monotonically_increasing_id().alias("place"),
-        F.array(*fields).alias("fields"),
-        ((csv_field_count(misfit) > len(fields)) | has_unclosed_quote(misfit)).alias("is_broken"),
-    )
 
+def _bind(texts: DataFrame, layouts: DataFrame, export: Export) -> DataFrame:
+    """The export's columns for each record after a header. An over-long record fails the scan.
 
-def _read_by_lines(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
-    """The same result as ``_read_as_csv``, at the price of a shuffle."""
-    records = with_column_once(read_record_texts(spark, paths), "texts", csv_fields("text"))
-    fields = [F.nullif(F.get("texts", place), F.lit("")) for place in range(len(layout.header))]
-    return records.select(
-        "path",
-        "chunk",
-        F.col("place").cast("bigint"),
-        F.array(*fields).alias("fields"),
-        ((F.size("texts") > len(fields)) | F.col("is_cut_off")).alias("is_broken"),
+    A text that is cut passes through unparsed, as a ``fragment``.
+    """
+
+    def column(number: int, name: str) -> Column:
+        place = F.get("places", number)
+        field = F.nullif(F.get("fields", place), F.lit(""))
+        return F.when(place.isNotNull(), field).otherwise(export.defaults.get(name)).alias(name)
+
+    is_cut = F.col("is_cut")
+    contents = F.when(is_cut, F.lit([""])).otherwise(csv_lines.records_of("text"))
+    records = (
+        texts.join(layouts, "part")
+        .select("*", F.posexplode(contents).alias("place", "record"))
+        .where("is_cut OR place > 0 OR NOT line <=> header_line")
+    )
+    complaint = F.format_string("%s has an over-long record: %.80s", "file", "record")
+    too_long = F.size("fields") > F.col("width")
+    row_no = F.when(too_long, F.raise_error(complaint)).otherwise(F.struct("part", "line", "place"))
+    return with_column_once(records, "fields", csv_fields("record")).select(
+        row_no.alias("row_no"),
+        *(column(number, name) for number, name in enumerate(export.columns)),
+        F.when(is_cut, F.struct("text", "continues")).alias("fragment"),
     )

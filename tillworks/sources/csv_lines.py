@@ -1,109 +1,152 @@
-"""Records of CSV files whose quoted fields hold line breaks, read by many tasks.
+"""CSV files as lines, so that Spark can split any file, also one with quoted line breaks.
 
-Spark's CSV reader gives such a file to one task, because a task that starts in the middle cannot
-know whether it is inside a quoted field. Here the file is read as plain lines, which Spark splits.
-Each line either settles that question whatever came before it, or turns the answer over, or leaves
-it alone. These effects are accumulated within each split and then across the splits of the file.
+A task that starts in the middle of a file cannot know whether it is inside a quoted field. But each
+line either settles that question whatever came before it, or turns the answer over, or leaves it
+alone. A first pass reduces every split to its effect, and composing those gives the exact state at
+every split's start and every file's end. A second pass can then join lines where they lie.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.csv_text import csv_record_texts, has_unclosed_quote
-from tillworks.sources.scratch import materialize
+from tillworks.functions.csv_text import csv_fields, csv_record_texts, has_unclosed_quote
+from tillworks.session import configured
 
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_BEFORE = (Window.unboundedPreceding, -1)
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
-def read_record_texts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``text`` of every record after the header, ordered by ``path``, ``chunk`` and ``place``.
+@contextmanager
+def fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Let all scans in the block cut the files alike, even if executors come and go meanwhile."""
+    least = spark.conf.get(_LEAST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
+    with configured(spark, {_LEAST_SPLITS: least}):
+        yield
 
-    A chunk runs up to a line feed outside quotes. It holds several records only where a bare
-    carriage return separates them. A last chunk that ends inside quotes is marked ``is_cut_off``.
+
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line's ``split``, a ``line`` number that rises within it, its ``text`` and its effect.
+
+    ``opens`` is 1 if the line, begun outside quotes, ends inside. It ``settles`` the state if it
+    ends in the same one when begun inside.
     """
-    lines = _with_chunks(_read_lines(spark, paths))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    stitched = (
-        lines.where("NOT stands_alone")
-        .groupBy("path", "chunk")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    from_outside, from_inside = (has_unclosed_quote(_after(start, "value")) for start in '\n"')
+    split = F.struct(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.spark_partition_id().alias("task"),
     )
-    chunks = lines.where("stands_alone").select(*stitched.columns).union(stitched)
-    records = F.posexplode_outer(csv_record_texts(_after("\n"))).alias("place", "text")
-    return (
-        chunks.withColumn("is_cut_off", has_unclosed_quote(_after("\n")))
-        .select("path", "chunk", records, "is_cut_off")
-        .where("chunk > 0 OR place > 0")
+    return spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
+        split.alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        from_outside.cast("int").alias("opens"),
+        (from_outside == from_inside).alias("settles"),
     )
 
 
-def _after(start: str) -> Column:
-    return F.concat(F.lit(start), "text")
+def summarise_splits(lines: DataFrame) -> DataFrame:
+    """Each ``split`` with the effect of all its lines, and its ``first_line`` that is not blank.
+
+    ``first_record`` has the fields with which that line begins, unless it ends inside quotes.
+    """
+    line, settles, written = F.col("line"), F.col("settles"), F.when(is_written(), F.col("line"))
+    splits = lines.groupBy("split").agg(
+        F.min(written).alias("first_line"),
+        F.min_by("text", written).alias("text"),
+        F.max(F.when(settles, line)).alias("settled_at"),
+        F.max_by("opens", F.when(settles, line)).alias("settled_as"),
+        F.collect_list(F.when(~settles & (F.col("opens") == 1), line)).alias("turns"),
+        F.max("opens").alias("has_open_lines"),
+    )
+    later_turns = F.filter("turns", lambda at: at > F.coalesce("settled_at", F.lit(-1)))
+    return splits.select(
+        "split",
+        ((F.zeroifnull("settled_as") + F.size(later_turns)) % 2).alias("opens"),
+        F.isnotnull("settled_at").alias("settles"),
+        "has_open_lines",
+        "first_line",
+        F.when(~has_unclosed_quote(_after("\n", "text")), first_record()).alias("first_record"),
+    )
 
 
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``opens`` is 1 if a line begun outside quotes ends inside; it ``settles`` if any start does.
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each multi-line record without a shuffle.
 
-    Splits and line numbers hold for one scan only, so the lines are written down.
+    Each line carries its split's ``part`` number and whether that ``starts_inside`` quotes. A text
+    at the edge of a split or batch may be incomplete: it ``is_cut``, and perhaps ``continues`` the
+    one before it. The function is nested so that it ships by value.
     """
-    from_outside, from_inside = has_unclosed_quote(_after("\n")), has_unclosed_quote(_after('"'))
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
+
+    def join(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        part = inside = None
+        for batch in batches:
+            edges = [0, *np.flatnonzero(np.diff(batch["part"])) + 1, len(batch)]
+            for rows in (batch[first:last] for first, last in zip(edges, edges[1:])):
+                if rows["part"][0] != part:
+                    part, inside = rows["part"][0], rows["starts_inside"][0].as_py()
+                opens, settles = np.asarray(rows["opens"]), np.asarray(rows["settles"])
+                turns = np.cumsum(opens)
+                overruled = np.maximum.accumulate(np.where(settles, turns - opens, -inside))
+                states = np.append(inside, (turns - overruled) % 2).astype(bool)
+                bounds = np.r_[0, np.flatnonzero(~states[1:-1]) + 1, len(rows)].astype(np.int32)
+                texts = pa.ListArray.from_arrays(bounds, rows["text"])
+                yield pa.record_batch(
+                    {
+                        "part": rows["part"].take(bounds[:-1]),
+                        "line": rows["line"].take(bounds[:-1]),
+                        "text": pc.binary_join(texts, pa.scalar("\n", rows["text"].type)),
+                        "continues": states[bounds[:-1]],
+                        "is_cut": states[bounds[:-1]] | states[bounds[1:]],
+                    }
+                )
+                inside = int(states[-1])
+
+    schema = "part int, line long, text string, continues boolean, is_cut boolean"
+    needed = lines.select("part", "starts_inside", "line", "text", "opens", "settles")
+    return needed.mapInArrow(join, schema)
+
+
+def join_fragments(fragments: DataFrame) -> DataFrame:
+    """Put the cut texts together. A ``file`` has at most two of them per split and batch."""
+    in_file = Window.partitionBy("file").orderBy("part", "line")
+    start = F.max(F.when(~F.col("continues"), F.struct("part", "line"))).over(in_file)
+    in_order = F.sort_array(F.collect_list(F.struct("part", "line", "text")))
+    return (
+        fragments.withColumn("start", start)
+        .groupBy("file", "start")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+        .select("start.*", "text")
+        .transform(as_whole)
     )
-    effects = {
-        "opens": from_outside.cast("int"),
-        "settles": from_outside == from_inside,
-        "is_blank": F.col("text").rlike(r"\A\r*+\z"),
-    }
-    return materialize(lines.withColumns(effects))
 
 
-def _accumulated(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Replace each step's own effect with that of all steps up to it, taken together."""
-    so_far = in_order.rowsBetween(*_SO_FAR)
-    turns = F.col("turns")
-    overruled = F.max(F.when(F.col("settles"), turns - F.col("opens"))).over(so_far)
-    together = {"opens": (turns - F.zeroifnull(overruled)) % 2, "settles": overruled.isNotNull()}
-    return steps.withColumn("turns", F.sum("opens").over(so_far)).withColumns(together)
+def as_whole(texts: DataFrame) -> DataFrame:
+    """Mark texts that need no joining as ``join_lines`` would."""
+    return texts.withColumns({"continues": F.lit(False), "is_cut": F.lit(False)})
 
 
-def _with_chunks(lines: DataFrame) -> DataFrame:
-    """Number each line's ``chunk`` within its file, and say if the line ``stands_alone`` in it."""
+def records_of(text: str) -> Column:
+    """The records in a text that starts and ends outside quotes. A bare CR ends one too."""
+    plain = (F.col(text) != "") & ~F.col(text).contains("\r")
+    return F.when(plain, F.array(text)).otherwise(csv_record_texts(_after("\n", text)))
 
-    def ends_outside(starts_inside: Column) -> Column:
-        return F.col("opens") == F.when(F.col("settles"), 0).otherwise(starts_inside)
 
-    def ends_chunk(starts_inside: Column) -> Column:
-        return ends_outside(starts_inside) & ~F.col("is_blank")
+def first_record() -> Column:
+    return csv_fields(F.get(records_of("text"), 0))
 
-    in_split = Window.partitionBy("path", "split").orderBy("line")
-    in_file = Window.partitionBy("path").orderBy("split")
-    start = F.col("starts_inside")
 
-    lines = _accumulated(lines, in_split)
-    splits = lines.groupBy("path", "split").agg(
-        F.max_by("opens", "line").alias("opens"),
-        F.bool_or("settles").alias("settles"),
-        F.array(*(F.count_if(ends_chunk(F.lit(state))) for state in (0, 1))).alias("chunks"),
-    )
-    chunks_before = F.zeroifnull(F.sum(F.get("chunks", start)).over(in_file.rowsBetween(*_BEFORE)))
-    splits = (
-        _accumulated(splits, in_file)
-        .withColumn("starts_inside", F.lag("opens", default=0).over(in_file))
-        .select("path", "split", start, chunks_before.alias("chunks_before"))
-    )
+def is_written() -> Column:
+    """False for a line that is empty or holds only carriage returns."""
+    return F.ltrim("text", F.lit("\r")) != ""
 
-    ended_before = F.count_if(ends_chunk(start)).over(in_split.rowsBetween(*_BEFORE))
-    begins_outside = F.coalesce(F.lag(ends_outside(start)).over(in_split), start == 0)
-    return (
-        lines.join(splits, ["path", "split"])
-        .where(~(F.col("is_blank") & ends_outside(start)))
-        .withColumn("chunk", F.col("chunks_before") + ended_before)
-        .withColumn("stands_alone", begins_outside & ends_outside(start))
-    )
+
+def _after(start: str, text: str) -> Column:
+    """After a line feed, a leading byte-order mark is text. Spark drops the one of a file itself."""
+    return F.concat(F.lit(start), text)

@@ -30,6 +30,10 @@ class Folder:
         entries = self._files.listStatus(self._path_of(self.path))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._path_of(self / name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self / name))
         try:
@@ -65,10 +69,12 @@ class ScratchFolder(Folder):
     """A new, uniquely named folder under ``parent``: the only kind that this library removes.
 
     It goes when the application exits, or at the end of the block if used as a context manager.
+    Spark's readers pass over a ``hidden`` one.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent}/tillworks-{purpose}-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, purpose: str, hidden: bool = False):
+        name = f"tillworks-{purpose}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/_{name}" if hidden else f"{parent}/{name}")
         self.create()
         self._files.deleteOnExit(self._path_of(self.path))
 
