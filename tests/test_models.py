@@ -129,6 +129,31 @@ def test_the_forecast_continues_a_trend_and_its_seasons(spark):
     )
 
 
+def test_years_before_an_empty_month_still_move_the_forecast(spark):
+    def forecast_total(oldest_amount: float) -> float:
+        amounts = {2022: oldest_amount, 2023: 10.0, 2024: 10.0}
+        months = [(year, date(year + (m < 7), m, 1)) for year in amounts for m in range(1, 13)]
+        sales = [("Books", day, amounts[year]) for year, day in months if day != date(2024, 2, 1)]
+        found = forecast.forecast_revenue(spark.createDataFrame(sales, SALES), CUTOFF)
+        return sum(row.forecast_revenue for row in found.collect())
+
+    assert forecast_total(5.0) > 130 > 120 > forecast_total(10.0) > 110
+
+
+@pytest.mark.parametrize(("strangers", "order"), [(1, 1), (1, -1), (300, 1)])
+def test_strangers_in_the_same_block_hide_no_match(spark, strangers, order):
+    others = generate_customers(spark, 1500).where("email_kind = 'valid'").collect()
+    rows = [(customer_id, name, email) for _, customer_id, name, email, _ in others]
+    rows += [(f"again-{key}", name[1:], email[0] + email) for key, name, email in rows[:60]]
+    block = [(f"s{n}", rows[n][1], f"{chr(0x4E00 + n)}annlee@mail.test") for n in range(strangers)]
+    block += [("a1", "Ann Leeson", "annlee@mail.test"), ("a2", "Ann Leson", "aannlee@mail.test")]
+
+    linked = linkage.link_customers(raw_frame(spark, EXPORTS.customers, rows + block[::order]))
+    people = {row.customer_id: (row.person_id, row.person_rows) for row in linked.collect()}
+    assert len(people) == len(rows) + len(block)
+    assert people["a1"] == people["a2"] and people["a1"][1] == 2
+
+
 def test_linkage_finds_planted_typos_and_keeps_strangers_apart(spark):
     people = generate_customers(spark, 3000).where("email_kind = 'valid'").collect()
     planted = []

@@ -19,6 +19,13 @@ from tillworks.sources.scratch import materialize
 # Each year counts this much of the year after it.
 YEARLY_DECAY = 0.8
 
+# An opening year counts as its share of months with sales to this power: half a year as 0.4%.
+OPENING_DISCOUNT = 8
+
+# The least variance of the years' ages that a trend is fitted to. Two whole years have more. It
+# keeps a year of hardly any weight from setting the slope when there is only one other.
+MIN_SPREAD = 0.2
+
 # With this many transactions, a category's own history counts as much as the pooled one.
 HALF_TRUST_TRANSACTIONS = 20_000
 
@@ -92,25 +99,27 @@ def _blend(own: Column, pooled: Column) -> Column:
 def _pool(monthly: DataFrame) -> _Pooled:
     """Fit the total of each past month, of which the accepted years hold at most 2,412.
 
-    History reaches back as far as the years in which every month had sales, so that neither the
-    opening year nor a stray old date passes for growth.
+    Every year takes part, and a month without sales counts as zero. A year's weight also follows
+    the largest share of months with sales that it or any year before it had. So neither the opening
+    year nor a stray old date passes for growth, while a later gap costs a year no weight.
     """
     past = monthly.where("years_ago > 0").groupBy("years_ago", "month").sum("revenue").collect()
-    totals = {(years_ago, month): revenue for years_ago, month, revenue in past}
-    years = 1
-    while all((years + 1, month) in totals for month in range(12)):
-        years += 1
-    ago = np.arange(1, years + 1)
-    grid = np.array([[totals.get((year, month), 0.0) for month in range(12)] for year in ago])
-
-    mean_weights = YEARLY_DECAY**ago / np.sum(YEARLY_DECAY**ago)
+    ago = np.arange(1, max((row.years_ago for row in past), default=1) + 1)
+    grid = np.zeros((len(ago), 12))
+    for years_ago, month, revenue in past:
+        grid[years_ago - 1, month] = revenue
+    if not grid.any():
+        return _Pooled(np.ones(len(ago)), np.ones(len(ago)), 1.0, np.full(12, 1 / 12))
+
+    months = np.count_nonzero(grid, axis=1)
+    reached = np.maximum.accumulate(np.where(months > 1, months, 0)[::-1])[::-1]
+    weights = YEARLY_DECAY**ago * (np.maximum(months, reached) / 12) ** OPENING_DISCOUNT
+    mean_weights = weights / weights.sum()
     # A weighted straight line through the yearly totals, read off at zero years ago.
     centre = mean_weights @ ago
     spread = mean_weights @ (ago - centre) ** 2
-    trend_weights = mean_weights * (1 - centre * (ago - centre) / (spread or 1.0))
+    trend_weights = mean_weights * (1 - centre * (ago - centre) / max(spread, MIN_SPREAD))
 
     typical_months = mean_weights @ grid
-    if not typical_months.any():
-        return _Pooled(mean_weights, trend_weights, 1.0, np.full(12, 1 / 12))
     growth = float((trend_weights @ grid).sum() / typical_months.sum())
     return _Pooled(mean_weights, trend_weights, growth, typical_months / typical_months.sum())

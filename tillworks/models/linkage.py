@@ -1,9 +1,12 @@
 """Which customer rows are one person despite typos, after Fellegi and Sunter (JASA 1969).
 
-Rows that nearly agree meet in blocks, where each is compared with the block's first row. How often
-strangers agree on a field is measured on random pairs, and how often one person's rows do is
-learned without labels, by expectation maximisation. Likely matches and shared customer ids are then
-followed transitively. The work is linear in the rows, whatever the size of a block.
+Identical records are collapsed, and different ones that nearly agree meet in blocks, where they are
+compared with each other. How often strangers agree on a field is measured on random pairs, and how
+often one person's rows do is learned without labels, by expectation maximisation. Likely matches and
+shared customer ids are then followed transitively. The work is linear in the rows.
+
+A row without a personal mailbox is linked by its customer id alone. All it could agree on is its
+name, and different people share names.
 """
 
 from collections import Counter
@@ -17,9 +20,10 @@ from tillworks.functions.columns import first_match
 from tillworks.functions.emails import is_denied_email
 from tillworks.functions.labels import plain_words
 from tillworks.operators.components import connected_components, star_edges
+from tillworks.operators.dedup import keep_first
 from tillworks.operators.joins import lookup
 from tillworks.operators.profile import value_counts
-from tillworks.operators.rows import literal_rows
+from tillworks.operators.rows import literal_rows, union_all
 from tillworks.plans.cleaning import convert_customers
 from tillworks.plans.identity import MAX_IDS_PER_PERSONAL_EMAIL
 from tillworks.sources.scratch import materialize
@@ -28,6 +32,9 @@ FIELDS = ("spelling", "mailbox", "domain")
 CLOSE_EDITS = 2
 LEARNING_STEPS = 30
 
+# A block with more different records than this is split by a further key before they are compared.
+SMALL_BLOCK = 32
+
 # Where learning starts: how often a field is the same, close or different in one person's rows.
 _FIRST_GUESS = {"same": 0.6, "close": 0.35, "different": 0.05}
 
@@ -71,7 +78,7 @@ def score_candidates(records: DataFrame) -> DataFrame:
     The model that is broadcast has one row per ``Pattern``, so 64 at most.
     """
     record_count = records.count()
-    pairs = materialize(star_edges(_blocks(records), "block", "row_no").distinct())
+    pairs = materialize(_candidate_pairs(records))
     compared = pairs
     for end, other in ("ab", "ba"):
         fields = records.select(F.col("row_no").alias(end), F.struct("*").alias(f"record_{end}"))
@@ -145,13 +152,45 @@ def _normalised(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+def _candidate_pairs(records: DataFrame) -> DataFrame:
+    """Pairs within small blocks, after splitting the large ones by the variants of the name.
+
+    The members of a block that is still large are each a typo apart at most, in both name and
+    mailbox. No stranger can then stand between two of them, so the first one serves for all.
+    """
+    keyed = records.where("mailbox IS NOT NULL").withColumn("fields", F.struct("words", *FIELDS))
+    different = materialize(keep_first(keyed, ["fields"]).drop("fields"))
+    pairs, crowded = _pairs_in_small_blocks(_blocks(different))
+
+    named = crowded.join(different.select("row_no", "spelling"), "row_no")
+    finer_pairs, alike = _pairs_in_small_blocks(_variants(named, "block", "spelling"))
+    stars = star_edges(keyed, "fields", "row_no"), star_edges(alike, "block", "row_no")
+    return union_all([pairs, finer_pairs, *stars]).distinct()
+
+
+def _pairs_in_small_blocks(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Those pairs ``(a, b)``, and the members of the other blocks."""
+    members = materialize(members.distinct())
+    sizes = value_counts(members, "block").where("row_count > 1")
+    sized = materialize(lookup(members, sizes, "block", spread_by="row_no"))
+    is_small = F.col("row_count") <= SMALL_BLOCK
+    small = sized.where(is_small).select("block", "row_no")
+    pairs = small.toDF("block", "a").join(small.toDF("block", "b"), "block").where("a > b")
+    return pairs.select("a", "b"), sized.where(~is_small).select("row_no", "block")
+
+
+def _variants(rows: DataFrame, anchor: str, text: str) -> DataFrame:
+    """A ``block`` under the anchor for the whole text, and for each way to leave a character out."""
+    places = F.explode(F.sequence(F.lit(1), F.zeroifnull(F.length(text)) + 1))
+    block = F.xxhash64(anchor, F.overlay(text, F.lit(""), "left_out", 1))
+    return rows.withColumn("left_out", places).select("row_no", block.alias("block"))
+
+
 def _blocks(records: DataFrame) -> DataFrame:
     """Rows share a block if they are a typo apart in mailbox or name, and equal in another field.
 
     Two texts that are one typo apart become equal when at most one character is left out of each.
-    In a block that fixes both name and mailbox, every row is that close to the first, so comparing
-    with the first connects the same rows as comparing all pairs would. Blocks that leave the name
-    open add the rows whose names differ by more.
+    Blocks that leave the name open add the rows whose names differ too.
     """
 
     def with_typo_in(field: str, *equal: str) -> Column:
@@ -164,16 +203,14 @@ def _blocks(records: DataFrame) -> DataFrame:
         with_typo_in("letters", "number", "domain"),
     )
     anchored = (
-        records.where("mailbox IS NOT NULL")
-        .withColumn("letters", F.regexp_replace("mailbox", "[0-9]", ""))
+        records.withColumn("letters", F.regexp_replace("mailbox", "[0-9]", ""))
         .select("row_no", F.inline(kinds))
+        .where("text IS NOT NULL")
     )
     # A row that shares its equal fields with no other can meet none, and needs no variants.
     shared = value_counts(anchored, "anchor").where("row_count > 1")
     in_company = materialize(lookup(anchored, shared, "anchor", "left_semi", spread_by="row_no"))
-    places = F.explode(F.sequence(F.lit(1), F.length("text") + 1))
-    block = F.xxhash64("anchor", F.overlay("text", F.lit(""), "left_out", 1))
-    return in_company.withColumn("left_out", places).select("row_no", block.alias("block"))
+    return _variants(in_company, "anchor", "text")
 
 
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
