@@ -1,5 +1,6 @@
 """Publishing: all or nothing, only within the constraints, and once per streaming batch."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from tests.compare import assert_rows
 from tillworks.operators.constraints import Verdict
 from tillworks.schema import Table
 from tillworks.session import configured
+from tillworks.sources import store as store_module
 from tillworks.sources.catalog import run_query, run_script
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.store import LoadRefused, MissingTable, Store
@@ -80,12 +82,44 @@ def test_a_repeated_batch_is_ignored(store, items):
     assert_rows(store.read(ITEMS), [(1, "a")])
 
 
-def test_an_upsert_rewrites_only_the_files_that_lose_a_row(spark, tmp_path, items):
+def test_an_upsert_writes_in_proportion_to_its_rows(spark, store, tmp_path):
+    def stored_bytes() -> int:
+        return sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+
+    rows = spark.range(0, 64_000, 1, 32).selectExpr("xxhash64(id) AS id", "md5(string(id)) AS code")
+    store.replace(ITEMS, rows)
+    before = stored_bytes()
+    store.upsert(ITEMS, rows.where("id % 100 = 0").selectExpr("id", "'new' || code AS code"))
+    assert stored_bytes() - before < 0.05 * before
+    as_expected = store.read(ITEMS).selectExpr("startswith(code, 'new') = (id % 100 = 0) AS right")
+    assert_rows(as_expected.groupBy("right").count(), [(True, 64_000)])
+
+
+@pytest.mark.parametrize(("deltas", "growth"), [(3, 99), (99, 2)])
+def test_a_series_of_upserts_stays_right_through_packing_and_compaction(
+    store, items, monkeypatch, deltas, growth
+):
+    monkeypatch.setattr(store_module, "MAX_DELTAS", deltas)
+    monkeypatch.setattr(store_module, "MAX_DELTA_GROWTH", growth)
+    draw, expected = random.Random(3), [(n, str(n)) for n in range(9)]
+    store.replace(ITEMS, items(*expected))
+    for _ in range(7):
+        new = draw.randrange(6), str(draw.randrange(6))
+        store.upsert(ITEMS, store.spark.sql("SELECT ? AS id, ? AS code", list(new)))
+        expected = [new, *(old for old in expected if old[0] != new[0] and old[1] != new[1])]
+    assert 0 < len(store.versions(ITEMS.name).current().deltas) <= 3
+    assert_rows(store.read(ITEMS), expected)
+    store.compact(ITEMS.name)
+    assert_rows(store.read(ITEMS), expected)
+
+
+def test_compaction_rewrites_only_the_files_that_lose_a_row(spark, tmp_path, items):
     store = Store(spark, str(tmp_path / "50% off"), small_file_bytes=0)
     store.replace(ITEMS, spark.range(0, 40, 1, 4).selectExpr("id", "string(id) AS code"))
     first, second, third, fourth = sorted(store.read(ITEMS).inputFiles())
 
     store.upsert(ITEMS, items((3, "15"), (40, "new")))
+    store.compact(ITEMS.name)
     assert {first, second, third, fourth} & set(store.read(ITEMS).inputFiles()) == {third, fourth}
     kept = [(n, str(n)) for n in range(40) if n not in (3, 15)]
     assert_rows(store.read(ITEMS), [*kept, (3, "15"), (40, "new")])

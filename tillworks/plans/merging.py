@@ -1,7 +1,6 @@
 """Merging uploaded files into the store, instead of reloading it.
 
-Only the files of a table that hold a replaced row are rewritten. Every merge is all or nothing, and
-doing it twice changes nothing.
+Only the merged rows are written. Every merge is all or nothing, and doing it twice changes nothing.
 """
 
 from datetime import datetime
@@ -43,9 +42,12 @@ def merge_products(store: Store, raw: DataFrame, merged_at: datetime) -> None:
 
 
 def incoming_transactions(store: Store, raw: DataFrame) -> DataFrame:
-    """The raw transactions that are clean and refer to a stored customer and product."""
-    loadable = cleaning.loadable_transactions(raw, store.read(CUSTOMERS), store.read(PRODUCTS))
-    return _complete(loadable, TRANSACTIONS)
+    """The raw transactions that are clean and refer to a stored customer and product.
+
+    They are written down first, so that looking for hot keys does not parse the uploads again.
+    """
+    parents = store.read(CUSTOMERS), store.read(PRODUCTS)
+    return _complete(cleaning.loadable_transactions(materialize(raw), *parents), TRANSACTIONS)
 
 
 def merge_transactions(store: Store, incoming: DataFrame, merged_at: datetime) -> None:

@@ -69,6 +69,8 @@ def refresh_revenue(store: Store, run_time: datetime) -> RevenueSummary:
     totals = customer_totals(store.read(CUSTOMERS), store.read(TRANSACTIONS))
     store.create(CUSTOMER_REVENUE)
     store.upsert(CUSTOMER_REVENUE, stamp(totals, run_time))
+    # Nearly every old row has been displaced, so little is rewritten to spare all readers a join.
+    store.compact(CUSTOMER_REVENUE.name)
     revenue = store.read(CUSTOMER_REVENUE)
     summary = RevenueSummary(revenue.count(), top_customers(revenue).collect())
     log.info("%s holds %d rows", CUSTOMER_REVENUE.name, summary.stored_rows)

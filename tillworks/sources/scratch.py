@@ -3,9 +3,11 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import is_local
 from tillworks.sources.files import ScratchFolder
 
 
@@ -37,11 +39,14 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, location: str) -> Data
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tillworks-")

@@ -1,11 +1,12 @@
 """A folder that holds the exports, the uploads and the store as they were at one moment.
 
-Its tables are ``raw_*.parquet``, ``stored_*.parquet`` and ``csv_uploads.parquet``. An optional
-``snapshot.json`` says when it was taken, and names the files of tables that lie elsewhere.
+Its Parquet tables are ``raw_*``, ``stored_*`` and those that wait to be applied: ``csv_uploads``,
+``feed_transactions`` and ``erasure_requests``. An optional ``snapshot.json`` says when it was taken,
+and names the files of tables that lie elsewhere.
 """
 
 import json
-from collections.abc import Sequence
+from dataclasses import asdict, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,20 @@ from tillworks.schema import CUSTOMER_REVENUE, EXPORTS, TABLES, Datasets, Export
 from tillworks.sources.csv_files import land_exports
 from tillworks.sources.files import Folder
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.store import Store, read_parts
+from tillworks.sources.store import Store, read_version
 from tillworks.sources.uploads import UPLOADS_SCHEMA, uploads_as_export
+from tillworks.sources.versions import Version
 
 _MANIFEST = "snapshot.json"
-_UPLOADS = "csv_uploads"
+
+# The tables that wait to be applied. ``feed`` names the sender of a further transaction export.
+WAITING = {
+    "csv_uploads": UPLOADS_SCHEMA,
+    "feed_transactions": ", ".join(
+        ["row_no bigint", *(f"`{name}` string" for name in ("feed", *EXPORTS.transactions.columns))]
+    ),
+    "erasure_requests": "request_no bigint, customer_id string",
+}
 
 # Without a manifest, fixed times stand in for the clock, so that results can be reproduced.
 _DEFAULTS = {"time": "2027-01-01T00:00:00Z", "loaded_on": "2026-07-01", "elsewhere": {}}
@@ -54,13 +64,16 @@ class Snapshot:
         self._elsewhere = manifest["elsewhere"]
 
     def raw(self, export: Export) -> DataFrame:
-        return read_parts(self.spark, raw_schema(export), self._parts(f"raw_{export.name}"))
+        return self._read(f"raw_{export.name}", raw_schema(export))
 
     def stored(self, table: Table) -> DataFrame:
-        return read_parts(self.spark, table.ddl, self._parts(stored_name(table)))
+        return self._read(stored_name(table), table.ddl)
 
     def uploads(self) -> DataFrame:
-        return read_parts(self.spark, UPLOADS_SCHEMA, self._parts(_UPLOADS))
+        return self.waiting("csv_uploads")
+
+    def waiting(self, name: str) -> DataFrame:
+        return self._read(name, WAITING[name])
 
     def uploaded(self, export: Export) -> DataFrame:
         return uploads_as_export(self.uploads(), export)
@@ -75,11 +88,15 @@ class Snapshot:
         """A throw-away store that starts with copies of the given stored tables."""
         store = Store(self.spark, scratch_folder(self.spark, "store").path)
         for table in tables:
-            store.adopt(table, *self._parts(stored_name(table)))
+            store.adopt(table, self._version(stored_name(table), table.ddl))
         return store
 
-    def _parts(self, name: str) -> Sequence[str]:
-        return self._elsewhere.get(name, [self._folder / f"{name}.parquet"])
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return read_version(self.spark, self._version(name, schema))
+
+    def _version(self, name: str, schema: str) -> Version:
+        recorded = self._elsewhere.get(name, {"parts": [self._folder / f"{name}.parquet"]})
+        return replace(Version(**recorded), schema=schema)
 
 
 def take_snapshot(
@@ -97,11 +114,12 @@ def take_snapshot(
             layout = StructType.fromDDL(raw_schema(export))
             raw = numbered.withColumn("received_at", F.lit(time)).to(layout)
             raw.write.parquet(target / f"raw_{export.name}.parquet")
-    elsewhere = {
-        stored_name(table): store.versions(table.name).current().parts
+    elsewhere = dict.fromkeys(WAITING, {}) | {
+        stored_name(table): asdict(store.versions(table.name).current())
         for table in (*TABLES, CUSTOMER_REVENUE)
     }
-    elsewhere[_UPLOADS] = (Folder(spark, uploads).path,) if uploads else ()
+    if uploads:
+        elsewhere["csv_uploads"] = {"parts": [Folder(spark, uploads).path]}
     manifest = {"time": time.isoformat(), "loaded_on": str(time.date()), "elsewhere": elsewhere}
     target.create_text(_MANIFEST, json.dumps(manifest, indent=2))
     return Snapshot(spark, folder)

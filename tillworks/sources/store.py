@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import all_of
 from tillworks.operators.constraints import Verdict, count_repeated_values, row_measures
+from tillworks.operators.joins import lookup
 from tillworks.operators.merge import without_matching
 from tillworks.operators.rows import conform, literal_rows
 from tillworks.schema import Table
@@ -18,9 +20,17 @@ from tillworks.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
-# Upserts and compaction pack files below this size together.
+# Compaction packs files below this size together.
 SMALL_FILE_BYTES = 16 * 2**20
 
+# An upsert first packs the earlier deltas into one if there are this many, or compacts the table if
+# they have grown to this many times its size.
+MAX_DELTAS = 32
+MAX_DELTA_GROWTH = 4
+
+# The column of a delta that holds the number of the version which added the row.
+_ADDED_IN = "_added_in"
+
 
 class MissingTable(LookupError):
     """The store has no such table yet."""
@@ -56,6 +66,28 @@ def read_parts(spark: SparkSession, schema: str, parts: Sequence[str]) -> DataFr
     return spark.read.schema(schema).parquet(*parts)
 
 
+def read_version(spark: SparkSession, version: Version) -> DataFrame:
+    """The rows of a version's parts and deltas that no later delta displaces."""
+    rows = read_parts(spark, version.schema, version.parts)
+    if not version.deltas:
+        return rows
+    upserted = _read_deltas(spark, version)
+    return without_matching(rows, upserted, version.unique).union(_newest(upserted, version))
+
+
+def _read_deltas(spark: SparkSession, version: Version) -> DataFrame:
+    return read_parts(spark, f"{version.schema}, {_ADDED_IN} int", version.deltas)
+
+
+def _newest(upserted: DataFrame, version: Version) -> DataFrame:
+    """A value occurs once per upsert, so these windows are small. A lone delta is one upsert."""
+    if len(version.deltas) > 1:
+        latest = (F.max(_ADDED_IN).over(Window.partitionBy(column)) for column in version.unique)
+        stays = all_of(F.col(_ADDED_IN) == number for number in latest)
+        upserted = upserted.withColumn("_stays", stays).where("_stays")
+    return upserted.drop(_ADDED_IN, "_stays")
+
+
 class Store:
     """A folder with one versioned subfolder per table."""
 
@@ -87,10 +119,9 @@ class Store:
             self.versions(table.name).publish(Version(1, (), table.ddl))
         return absent
 
-    def adopt(self, table: Table, *paths: str) -> None:
+    def adopt(self, table: Table, version: Version) -> None:
         """Start a table as a copy of trusted Parquet data. Files never change, so none is moved."""
-        parts = tuple(Folder(self.spark, path).path for path in paths)
-        self.versions(table.name).publish(Version(1, parts, table.ddl))
+        self.versions(table.name).publish(replace(version, number=1, batch=None))
 
     def read(self, table: Table) -> DataFrame:
         """The current rows. They stay the same if the table is changed afterwards."""
@@ -101,7 +132,11 @@ class Store:
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of any version, such as a draft's."""
-        return read_parts(self.spark, version.schema, version.parts)
+        return read_version(self.spark, version)
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """The current rows, or none if the table is absent. It is not created."""
+        return self.read(table) if self.exists(table) else read_parts(self.spark, table.ddl, ())
 
     def stage(self, table: Table, rows: DataFrame) -> Draft:
         """Write and check a replacement for all rows of the table, without publishing it.
@@ -128,16 +163,21 @@ class Store:
     def upsert(self, table: Table, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows in place of the old rows that share a unique value with them, all or nothing.
 
-        ``rows`` is computed once. Only they need checking, since every old row that could clash
-        with them goes. A streaming ``batch`` that the table already includes is ignored.
+        Only ``rows`` are written, as a delta, and only they need checking, since every old row that
+        could clash with them goes. A streaming ``batch`` that the table already includes is ignored.
         """
         versions = self.versions(table.name)
-        base = versions.current()
-        if base.includes(batch):
+        if versions.current().includes(batch):
             return
-        added = self.stage(table, rows).accepted()
-        kept = self._carry_over(table.name, base, self.read_version(added), table.unique)
-        versions.publish(base.successor([*kept, *added.parts], table.ddl, batch))
+        self._limit_deltas(table.name)
+        base = versions.current()
+        numbered = replace(table, columns={**table.columns, _ADDED_IN: "int"})
+        added = self.stage(numbered, rows.withColumn(_ADDED_IN, F.lit(base.number + 1))).accepted()
+        if base.parts:
+            version = base.successor(base.parts, table.ddl, batch)
+            versions.publish(replace(version, deltas=base.deltas + added.parts, unique=table.unique))
+        else:
+            versions.publish(base.successor(added.parts, table.ddl, batch))
 
     def append(self, table: Table, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows to a table without unique columns, unless it includes their ``batch``."""
@@ -149,13 +189,43 @@ class Store:
             added = self.stage(table, rows).accepted()
             versions.publish(base.successor([*base.parts, *added.parts], table.ddl, batch))
 
+    def delete(self, name: str, values: DataFrame) -> None:
+        """Rewrite a table without the rows that have one of the ``values`` in their only column."""
+        versions, (column,) = self.versions(name), values.columns
+        base, location = versions.current(), versions.new_location()
+        rows = self.read_version(base)
+        hashed = rows.withColumn("_row", F.xxhash64(*rows.columns))
+        kept = lookup(hashed, values, column, "left_anti", spread_by="_row")
+        kept.select(*rows.columns).write.parquet(location)
+        versions.publish(base.successor([location]))
+
     def compact(self, name: str) -> None:
-        """Pack the small files that appends leave behind. The rows stay the same."""
-        base = self.versions(name).current()
-        if len(base.parts) > 1:
-            no_rows = read_parts(self.spark, base.schema, ())
-            packed = self._carry_over(name, base, new=no_rows, unique=())
-            self.versions(name).publish(base.successor(packed))
+        """Fold the deltas in and pack small files, so that a read is a plain scan again."""
+        versions = self.versions(name)
+        base = versions.current()
+        if len(base.parts + base.deltas) < 2:
+            return
+        upserted, folded = _read_deltas(self.spark, base), base.deltas
+        if len(folded) > 1:
+            folded = (versions.new_location(),)
+            _newest(upserted, base).write.parquet(folded[0])
+        kept = self._carry_over(name, replace(base, deltas=()), upserted, base.unique)
+        versions.publish(base.successor([*kept, *folded]))
+
+    def _limit_deltas(self, name: str) -> None:
+        """Packing keeps displaced rows, because each of them may still displace an older one."""
+        versions = self.versions(name)
+        base = versions.current()
+        if not base.deltas:
+            return
+        upserted, rows = _read_deltas(self.spark, base), self.read_version(replace(base, deltas=()))
+        if estimated_bytes(upserted) >= MAX_DELTA_GROWTH * estimated_bytes(rows):
+            self.compact(name)
+        elif len(base.deltas) >= MAX_DELTAS:
+            *earlier, last = base.deltas
+            packed = versions.new_location()
+            _read_deltas(self.spark, replace(base, deltas=earlier)).write.parquet(packed)
+            versions.publish(replace(base.successor(base.parts), deltas=(packed, last)))
 
     def _carry_over(
         self, name: str, base: Version, new: DataFrame, unique: Sequence[str]

@@ -27,21 +27,28 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """The folders and files that hold the rows, and the last streaming ``batch`` among them."""
+    """The folders and files that hold the rows, and the last streaming ``batch`` among them.
+
+    ``deltas`` hold rows upserted since the ``parts`` were written, oldest first. Such a row displaces
+    every older one that has its value in a ``unique`` column.
+    """
 
     number: int = 0
     parts: tuple[str, ...] = ()
     schema: str = ""
     batch: int | None = None
+    deltas: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
 
     def successor(self, parts: Iterable[str], schema: str = "", batch: int | None = None) -> Self:
-        """The next version, which keeps this one's schema and batch unless new ones are given."""
+        """The next version, without deltas. Schema and batch stay unless new ones are given."""
         return replace(
             self,
             number=self.number + 1,
             parts=tuple(parts),
             schema=schema or self.schema,
             batch=self.batch if batch is None else batch,
+            deltas=(),
         )
 
     def includes(self, batch: int | None) -> bool:
@@ -50,7 +57,7 @@ class Version:
 
 
 class VersionedFolder:
-    """The published versions of one table or export. It expects one writer at a time."""
+    """The published versions of one table. It expects one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
@@ -62,8 +69,14 @@ class VersionedFolder:
         if number == 0:
             return Version()
         record = json.loads(self._records.read_text(f"{number}.json"))
-        parts = (self._folder / p if p.startswith(_DATA_PREFIX) else p for p in record["parts"])
-        return Version(number, tuple(parts), record["schema"], record["batch"])
+        return Version(
+            number,
+            self._full(record["parts"]),
+            record["schema"],
+            record["batch"],
+            self._full(record.get("deltas", ())),
+            tuple(record.get("unique", ())),
+        )
 
     def new_location(self) -> str:
         """A place to write to, which no reader looks at until it is published."""
@@ -71,7 +84,8 @@ class VersionedFolder:
 
     def publish(self, version: Version) -> None:
         """Make a version current. Its number must follow that of the version it was built on."""
-        record = json.dumps({**asdict(version), "parts": self._relative(version.parts)})
+        paths = {"parts": self._relative(version.parts), "deltas": self._relative(version.deltas)}
+        record = json.dumps(asdict(version) | paths)
         try:
             self._records.create_text(f"{version.number}.json", record)
         except FileExistsError as taken:
@@ -79,7 +93,8 @@ class VersionedFolder:
 
     def unused_locations(self) -> list[str]:
         """Superseded, refused and unfinished data folders, for a retention job to dispose of."""
-        used = {part.partition("/")[0] for part in self._relative(self.current().parts)}
+        version = self.current()
+        used = {part.partition("/")[0] for part in self._relative(version.parts + version.deltas)}
         names = [name for name in self._folder.names() if name.startswith(_DATA_PREFIX)]
         return [self._folder / name for name in names if name not in used]
 
@@ -87,6 +102,9 @@ class VersionedFolder:
         """Own parts are recorded without the folder's path, so that the folder can be moved."""
         return [part.removeprefix(self._folder / "") for part in parts]
 
+    def _full(self, parts: Iterable[str]) -> tuple[str, ...]:
+        return tuple(self._folder / p if p.startswith(_DATA_PREFIX) else p for p in parts)
+
     def _latest_number(self) -> int:
         """Numbers have no gaps, so doubling steps find the last without listing a long history."""
         number, step = 0, 1
