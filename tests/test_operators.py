@@ -15,6 +15,7 @@ from tillworks.operators.merge import changes, extend_history, replace_matching
 from tillworks.operators.ranking import sample_per_group
 from tillworks.operators.running import number_rows, running
 from tillworks.operators.sketches import distinct_estimates, heavy_values, quantiles
+from tillworks.operators.skew import shared_sample
 from tillworks.session import configured, fits_broadcast
 from tillworks.sources.scratch import materialize
 
@@ -75,6 +76,11 @@ def test_lookup_spreads_a_hot_key(spark, no_broadcasts, hot):
         assert largest_partition_share(spread) < 0.06
 
 
+def test_a_shared_sample_finds_the_hot_values_of_each_key_and_no_others(spark):
+    finders = shared_sample(skewed(spark, 2_000_000), ["key"], ["value"], ["row_no"])
+    assert [sum(map(len, find().by_pieces.values())) for find in finders] == [1, 5, 0]
+
+
 def test_lookup_matches_hot_keys_of_different_integer_types(spark, no_broadcasts):
     rows = spark.range(9000).selectExpr("id", "int(id % 2) AS key")
     assert lookup(rows, spark.range(2).toDF("key"), "key", spread_by="id").count() == 9000

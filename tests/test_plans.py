@@ -86,3 +86,15 @@ def test_exports_are_generated_without_a_join_or_a_shuffle(spark, folder, plan_o
     today = Snapshot(spark, folder).time.date()
     for rows in generate_exports(spark, Datasets(10**11, 10**9, 10**12), today):
         assert "Exchange" not in plan_of(rows)
+
+
+def test_the_quality_summary_scans_each_export_once(spark, folder, plan_of):
+    assert plan_of(quality.quality_summary(spark, folder)).count("FileScan") == 3
+
+
+def test_one_sample_serves_both_references(spark, folder, no_broadcasts, monkeypatch):
+    frame, samples = type(spark.range(0)), []
+    sample = frame.sample
+    monkeypatch.setattr(frame, "sample", lambda *a, **b: samples.append(a) or sample(*a, **b))
+    cleaning.referential_integrity(spark, folder)
+    assert len(samples) == 1

@@ -3,14 +3,14 @@
 Nulls count as equal keys, and ``order`` is any unique, sortable column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, all_matches
 from tillworks.operators.ranking import top_per_group
-from tillworks.operators.skew import find_hot_keys
+from tillworks.operators.skew import HotKeys, find_hot_keys
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
@@ -29,16 +29,16 @@ def mark_repeats(
     *,
     among: Column | None = None,
     order: str = "row_no",
-    sample_from: DataFrame | None = None,
+    hot_keys: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Keep every row, and give those that ``keep_first`` would drop the winner's ``order``.
 
     Only rows that meet ``among`` compete. ``output`` is null for all others and for the winners.
     The rows are shuffled once. Hot keys are cut into pieces for that, and their winners, one row
-    per hot key, are aggregated on the side and broadcast. ``sample_from`` is as in ``lookup``.
+    per hot key, are aggregated on the side and broadcast. ``hot_keys`` is as in ``lookup``.
     """
     entry = F.col(order) if among is None else F.when(among, F.col(order))
-    hot = find_hot_keys(sample_from or rows, *keys)
+    hot = hot_keys() if hot_keys else find_hot_keys(rows, *keys)
     if hot:
         key = F.struct(*keys).alias("_key")
         winners = rows.where(hot.pieces(*keys) > 1).groupBy(key).agg(F.min(entry).alias("_winner"))

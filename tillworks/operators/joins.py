@@ -1,9 +1,11 @@
 """Joins from many rows to one, which stay balanced when a single key holds much of the data."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import find_hot_keys
+from tillworks.operators.skew import HotKeys, find_hot_keys
 from tillworks.session import fits_broadcast
 
 
@@ -15,17 +17,20 @@ def lookup(
     *,
     spread_by: str,
     sample_from: DataFrame | None = None,
+    hot_keys: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; the result is that of ``join``.
 
     A table within the session's broadcast limit is broadcast by Spark, and ``rows`` stay where
     they are. Beyond it both sides shuffle. The rows of hot keys are then spread by a hash of the
     row id ``spread_by``, and only their table rows are copied. Pass ``sample_from`` if a frame with
-    much the same keys is cheaper to scan than ``rows``.
+    much the same keys is cheaper to scan than ``rows``, or ``hot_keys`` from a ``shared_sample``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    hot = None if fits_broadcast(table) else find_hot_keys(sample_from or rows, key)
+    if fits_broadcast(table):
+        return rows.join(table, key, how)
+    hot = hot_keys() if hot_keys else find_hot_keys(sample_from or rows, key)
     if not hot:
         return rows.join(table, key, how)
 

@@ -4,8 +4,9 @@ A sample decides only where rows go, never which rows come out.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -48,23 +49,32 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, *keys: ColumnOrName) -> HotKeys:
-    """The keys, null included, that hold more rows than one piece should.
+    """The values of a key of one or more columns, null included, that exceed one piece."""
+    return _sample_hashes(rows, [F.xxhash64(*keys)])[0]
 
-    No more keys can do so than there are pieces, which bounds what is collected here.
+
+def shared_sample(rows: DataFrame, *keys: Sequence[ColumnOrName]) -> list[Callable[[], HotKeys]]:
+    """For each key, a function that finds its hot values. One scan serves all, if any is called."""
+    sampled = cache(partial(_sample_hashes, rows, [F.xxhash64(*key) for key in keys]))
+    return [lambda place=place: sampled()[place] for place in range(len(keys))]
+
+
+def _sample_hashes(rows: DataFrame, hashes: Sequence[Column]) -> list[HotKeys]:
+    """The executors compare each count with the total, so only hot values are collected.
+
+    A key cannot have more of those than there are pieces.
     """
     all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    total_then_commonest = (
+    counts = (
         rows.sample(SAMPLED_SHARE, seed=0)
-        .select(F.xxhash64(*keys).alias("key_hash"))
-        .rollup("key_hash")
+        .select(F.posexplode(F.array(*hashes)).alias("place", "key_hash"))
+        .groupBy("place", "key_hash")
         .agg(F.count("*").alias("sampled"))
-        .where(F.col("sampled") > MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("sampled"), F.asc_nulls_first("key_hash"))
-        .take(1 + all_pieces)
     )
-    by_pieces = defaultdict(list)
-    for key_hash, sampled in total_then_commonest[1:]:
-        needed = all_pieces * sampled / total_then_commonest[0].sampled
-        if needed > 1:
-            by_pieces[2 ** ceil(log2(needed))].append(key_hash)
-    return HotKeys(dict(by_pieces))
+    total = counts.agg(F.sum("sampled") / len(hashes)).scalar()
+    sized = counts.withColumn("needed", all_pieces * F.col("sampled") / total)
+    hot = sized.where((F.col("sampled") > MIN_SAMPLED_ROWS) & (F.col("needed") > 1))
+    by_pieces = [defaultdict(list) for _ in hashes]
+    for place, key_hash, _, needed in hot.collect():
+        by_pieces[place][2 ** ceil(log2(needed))].append(key_hash)
+    return [HotKeys(dict(found)) for found in by_pieces]

@@ -6,7 +6,7 @@ row stands in for an earlier bad one. Prices and amounts are tested after it, so
 removes its key altogether.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,7 @@ from tillworks.functions.numbers import to_number, to_whole_number
 from tillworks.operators.dedup import keep_first
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import null_missing, with_column_once, with_defaults
+from tillworks.operators.skew import HotKeys, shared_sample
 from tillworks.schema import EXPORTS, TRANSACTIONS, Datasets
 
 
@@ -79,49 +80,56 @@ def clean_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def clean_transactions(
+    raw: DataFrame, also: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
     """Of the transactions with a usable date the first per id, if its amount is sane.
 
     Exact copies share their id, so they need no pass of their own. ``also`` names further columns
-    of ``raw`` to carry along.
+    of ``raw`` to carry along, and ``within`` those that tell several exports in it apart.
     """
     return (
         convert_transactions(raw)
-        .select("row_no", *TRANSACTIONS.data_columns, *also)
+        .select("row_no", *TRANSACTIONS.data_columns, *also, *within)
         .where("transaction_date IS NOT NULL")
-        .transform(keep_first, ["transaction_id"])
+        .transform(keep_first, [*within, "transaction_id"])
         .where(in_money_range("amount"))
     )
 
 
 def with_parent(
-    transactions: DataFrame, parents: DataFrame, key: str, sample_from: DataFrame | None = None
+    transactions: DataFrame, parents: DataFrame, key: str, hot_keys: Callable[[], HotKeys]
 ) -> DataFrame:
     """The transactions whose ``key`` occurs among the parents. A null matches nothing."""
     keys = parents.select(key)
-    kept = lookup(
-        transactions, keys, key, "left_semi", spread_by="transaction_id", sample_from=sample_from
-    )
+    kept = lookup(transactions, keys, key, "left_semi", spread_by="transaction_id", hot_keys=hot_keys)
     return kept.select(*transactions.columns)
 
 
+def clean_sales_with_parent(raw: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The clean transactions that pass one of the two references, whatever the other is."""
+    (hot_keys,) = shared_sample(convert_ids(raw), [key])
+    return with_parent(clean_transactions(raw), parents, key, hot_keys)
+
+
 def sales_of_clean_products(raw: Datasets[DataFrame]) -> DataFrame:
     """The clean transactions whose product survives cleaning, whoever the customer is."""
-    transactions, ids = clean_transactions(raw.transactions), convert_ids(raw.transactions)
-    return with_parent(transactions, clean_products(raw.products), "product_id", ids)
+    return clean_sales_with_parent(raw.transactions, clean_products(raw.products), "product_id")
 
 
-def loadable_transactions(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def loadable_transactions(
+    raw: DataFrame, customers: DataFrame, products: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """The clean transactions that refer to one of the given customers and one of the products.
 
     An orphan is dropped. It never moves to a surviving duplicate of its parent, and no later row
     with its id takes its place.
     """
-    ids = convert_ids(raw)
+    hot_customers, hot_products = shared_sample(convert_ids(raw), ["customer_id"], ["product_id"])
     return (
-        clean_transactions(raw)
-        .transform(with_parent, customers, "customer_id", ids)
-        .transform(with_parent, products, "product_id", ids)
+        clean_transactions(raw, within=within)
+        .transform(with_parent, customers, "customer_id", hot_customers)
+        .transform(with_parent, products, "product_id", hot_products)
     )
 
 

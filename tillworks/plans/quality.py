@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from string import ascii_letters, digits
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import sum_where
@@ -15,7 +15,7 @@ from tillworks.functions.money import in_money_range
 from tillworks.functions.numbers import to_number
 from tillworks.operators.joins import lookup
 from tillworks.operators.profile import value_counts
-from tillworks.operators.rows import column_values, null_missing, union_labelled
+from tillworks.operators.rows import column_values, literal_rows, null_missing, union_labelled
 from tillworks.plans import cleaning
 from tillworks.schema import EXPORTS, Datasets
 
@@ -45,19 +45,12 @@ def email_defects(raw_customers: DataFrame) -> DataFrame:
 
 def date_defects(raw_transactions: DataFrame) -> DataFrame:
     """One row of counts. ``invalid_dates`` are the missing ones plus the known suspect texts."""
-    missing = is_missing("date")
-    return raw_transactions.agg(
-        F.count("*").alias("rows"),
-        F.count_if(missing).alias("missing_dates"),
-        F.count_if(missing | F.col("date").isin(*SUSPECT_DATES)).alias("invalid_dates"),
-    )
+    return raw_transactions.agg(*_date_figures(copies=F.lit(1)))
 
 
 def duplicate_count(raw_transactions: DataFrame) -> DataFrame:
     """One row: how many transactions equal an earlier one in every field."""
-    columns = EXPORTS.transactions.columns
-    copies = null_missing(raw_transactions, columns).groupBy(*columns).count()
-    return copies.agg(F.zeroifnull(F.sum(F.col("count") - 1)).alias("duplicate_rows"))
+    return _transaction_figures(raw_transactions).select("duplicate_rows")
 
 
 def spelling_counts(raw_products: DataFrame) -> DataFrame:
@@ -72,22 +65,15 @@ def spelling_variety(raw_products: DataFrame) -> DataFrame:
 
 
 def quality_summary(raw: Datasets[DataFrame]) -> DataFrame:
-    """All defect counts of the three exports, as ``dataset``, ``metric`` and ``value``."""
+    """All defect counts as ``dataset``, ``metric`` and ``value``, from one scan of each export."""
 
     def metrics(counts: DataFrame) -> DataFrame:
         return counts.unpivot([], counts.columns, "metric", "value")
 
-    per_spelling = spelling_counts(raw.products).select(
-        F.concat(F.lit("category:"), "spelling"), "row_count"
-    )
     per_dataset = Datasets(
         customers=metrics(email_defects(raw.customers)),
-        products=metrics(raw.products.agg(F.count("*").alias("rows")))
-        .union(metrics(spelling_variety(raw.products)))
-        .union(per_spelling),
-        transactions=metrics(date_defects(raw.transactions)).union(
-            metrics(duplicate_count(raw.transactions))
-        ),
+        products=_product_metrics(raw.products),
+        transactions=metrics(_transaction_figures(raw.transactions)),
     )
     return union_labelled("dataset", per_dataset._asdict())
 
@@ -200,3 +186,32 @@ def defect_alerts(daily: DataFrame) -> DataFrame:
         F.try_divide("earlier_bad", "earlier_rows").alias("baseline_rate"),
         (seen > usual * ALERT_FACTOR).alias("alert"),
     )
+
+
+def _date_figures(copies: Column) -> list[Column]:
+    missing = is_missing("date")
+    return [
+        F.zeroifnull(F.sum(copies)).alias("rows"),
+        sum_where(missing, copies).alias("missing_dates"),
+        sum_where(missing | F.col("date").isin(*SUSPECT_DATES), copies).alias("invalid_dates"),
+    ]
+
+
+def _transaction_figures(raw_transactions: DataFrame) -> DataFrame:
+    columns, copies = EXPORTS.transactions.columns, F.col("count")
+    different = null_missing(raw_transactions, columns).groupBy(*columns).count()
+    repeats = F.zeroifnull(F.sum(copies - 1)).alias("duplicate_rows")
+    return different.agg(*_date_figures(copies), repeats)
+
+
+def _product_metrics(raw_products: DataFrame) -> DataFrame:
+    """Each spelling adds to three metrics. The two totals are there even without any product."""
+    spellings = null_missing(raw_products, ["category"]).groupBy("category").count()
+    shares = spellings.selectExpr(
+        """stack(3, 'rows', count,
+                    'category_variations', bigint(category IS NOT NULL),
+                    'category:' || category, count) AS (metric, value)"""
+    )
+    totals = [{"metric": name, "value": 0} for name in ("rows", "category_variations")]
+    zeros = literal_rows(raw_products.sparkSession, totals, "metric string, value bigint")
+    return shares.dropna().union(zeros).groupBy("metric").agg(F.sum("value").alias("value"))

@@ -113,12 +113,8 @@ def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 def semi_join_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The clean transactions whose customer survived cleaning."""
     raw = Snapshot(spark, folder).exports()
-    return cleaning.with_parent(
-        cleaning.clean_transactions(raw.transactions),
-        cleaning.clean_customers(raw.customers),
-        "customer_id",
-        sample_from=cleaning.convert_ids(raw.transactions),
-    )
+    customers = cleaning.clean_customers(raw.customers)
+    return cleaning.clean_sales_with_parent(raw.transactions, customers, "customer_id")
 
 
 def semi_join_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.emails import is_valid_email
+from tillworks.functions.numbers import to_number
+from tillworks.operators.skew import shared_sample
 from tillworks.plans import cleaning, rejects
 from tillworks.schema import CUSTOMERS, EXPORTS, PRODUCTS, TRANSACTIONS, Table
 from tillworks.sources.scratch import materialized
@@ -71,13 +73,14 @@ def accept_transactions(store: Store, raw: DataFrame) -> StreamJob:
         reason = F.coalesce("reason", F.when(F.isnull("first_row_no"), "repeated_id"))
         marked = rows.join(notes, "row_no", "left").withColumn("reason", reason)
         parents = store.read(CUSTOMERS), store.read(PRODUCTS)
-        return rejects.screen_amounts_and_parents(marked.drop("first_row_no"), *parents, rows)
+        hot_keys = shared_sample(rows, *rejects.parent_keys())
+        return rejects.screen_amounts_and_parents(marked.drop("first_row_no"), *parents, hot_keys)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with materialized(store.spark, screen(batch)) as screened:
-            accepted = cleaning.convert_transactions(screened.where("reason IS NULL"))
+            accepted = cleaning.convert_ids(screened.where("reason IS NULL"))
             outcome = {
-                ACCEPTED_TRANSACTIONS: accepted,
+                ACCEPTED_TRANSACTIONS: accepted.withColumn("amount", to_number("amount")),
                 QUARANTINED_TRANSACTIONS: rejects.rejected_rows(screened),
             }
             append_all(store, outcome, number)
@@ -86,5 +89,6 @@ def accept_transactions(store: Store, raw: DataFrame) -> StreamJob:
     store.create(QUARANTINED_TRANSACTIONS)
     texts = raw.select("row_no", *EXPORTS.transactions.columns)
     notes = first_transactions(texts).toDF("first_row_no")
-    updates = rejects.screen_dates(texts).unionByName(notes, allowMissingColumns=True)
+    dated = rejects.screen_dates(texts, also=["transaction_date"])
+    updates = dated.unionByName(notes, allowMissingColumns=True)
     return StreamJob("accept_transactions", store, updates, write_batch)
