@@ -14,9 +14,10 @@ from tillworks.plans import cleaning as rules
 from tillworks.schema import CUSTOMERS, EXPORTS, PRODUCTS
 from tillworks.session import configured
 from tillworks.sources.catalog import run_query
+from tillworks.sources.files import Folder
 from tillworks.sources.snapshot import raw_schema
 from tillworks.sources.uploads import UPLOADS_SCHEMA
-from tillworks.streaming import cleaning, ingest, totals
+from tillworks.streaming import cleaning, ingest, runner, totals
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import read_inbox
 
@@ -97,6 +98,8 @@ def test_crashes_and_a_redelivery_add_no_revenue(stocked, transactions, inbox):
     deliver_with_crashes(stocked, totals.track_customer_revenue, deliveries, inbox)
     spend = stocked.read(totals.LIVE_CUSTOMER_REVENUE).drop("customer_name", "customer_email")
     assert_rows(spend, [("c1", 51), ("c4", 10000), ("c6", 0)])
+    deltas = stocked.versions(totals.LIVE_CUSTOMER_REVENUE.name).current().deltas
+    assert [stocked.spark.read.parquet(delta).count() for delta in deltas] == [1, 2]
 
 
 def test_a_late_row_corrects_its_day(spark, store):
@@ -147,3 +150,32 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, store, inbox):
     arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.customers))
     cleaning.admit_customers(store, arrivals).catch_up()
     assert spark.conf.getAll == before
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_of_whole_deliveries(
+    spark, store, inbox, tmp_path
+):
+    raw = raw_frame(spark, EXPORTS.customers, SHOP.customers)
+    for number in range(3):
+        delivery = raw.where(f"(row_no - 10) DIV 30 = {number}").repartitionByRange(3, -raw.row_no)
+        delivery.write.parquet(str(tmp_path / f"backlog/{number}"))
+    backlog = Folder(spark, tmp_path / "backlog")
+    arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.customers))
+    two_deliveries = backlog.size_of("0") + backlog.size_of("1")
+    cleaning.admit_customers(store, arrivals).work_off(backlog, Folder(spark, inbox), two_deliveries)
+    assert store.versions(cleaning.ADMITTED_CUSTOMERS.name).current().batch == 1
+    assert_rows(store.read(cleaning.ADMITTED_CUSTOMERS).select("row_no"), zip([10, 70, 80]))
+
+
+def test_the_clock_plays_no_part_in_what_is_new(spark, store, inbox, capsys):
+    arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.customers))
+    cleaning.admit_customers(store, arrivals).updates.explain(extended=True)
+    assert "timestamp" not in capsys.readouterr().out
+
+
+def test_a_cluster_must_be_given_its_number_of_state_partitions(spark, store, inbox, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.customers))
+    with pytest.raises(RuntimeError, match="spark.sql.shuffle.partitions"):
+        cleaning.admit_customers(store, arrivals).start()

@@ -6,7 +6,7 @@ within one may come in any order. There is no watermark, so a repeat is recognis
 comes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark refuses one updating aggregation after another, because the second would count a revised
@@ -21,13 +21,28 @@ def first_rows(rows: DataFrame, key: str) -> DataFrame:
     """
     others = [column for column in rows.columns if column not in (key, "row_no")]
     return (
-        rows.withColumn("batch_time", F.current_timestamp())
+        rows.withColumn("batch", _batch_number("row_no"))
         .groupBy(key)
         .agg(
             F.min("row_no").alias("row_no"),
             *(F.min_by(column, "row_no").alias(column) for column in others),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
         )
         .where("is_new")
         .select(*rows.columns)
     )
+
+
+def _batch_number(any_column: str) -> Column:
+    """Spark tells each task the number of its batch, which SQL cannot ask for. Unlike the batch's
+    time, it never repeats. The function is nested so that it ships by value.
+    """
+
+    def number(values):
+        import pyarrow
+        from pyspark import TaskContext
+
+        batch = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        return pyarrow.repeat(batch, len(values))
+
+    return F.arrow_udf(number, "bigint")(any_column)

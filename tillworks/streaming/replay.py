@@ -28,9 +28,8 @@ def replay(
         parts = [name for name in waiting.names() if name.startswith("delivery=")]
         inbox.create()
         stream = job(store, read_inbox(spark, inbox.path, rows.schema.toDDL()))
-        for number in sorted(int(name.partition("=")[2]) for name in parts):
-            inbox.move_in(waiting / f"delivery={number}", f"delivery-{number}")
-            stream.catch_up()
+        parts.sort(key=lambda name: int(name.partition("=")[2]))
+        stream.work_off(waiting, inbox, batch_bytes=0, deliveries=parts)
 
 
 def consecutive_ranges(rows: DataFrame, order: str, count: int = DELIVERIES) -> Column:

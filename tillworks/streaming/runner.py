@@ -1,6 +1,6 @@
 """Starting a streaming job whose progress lives in the store that it writes to."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import repeat
 
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.schema import Table
-from tillworks.session import configured, side_by_side
+from tillworks.session import configured, is_local, side_by_side
+from tillworks.sources.files import Folder
 from tillworks.sources.scratch import materialized
 from tillworks.sources.store import Store
 
+BACKLOG_BATCH_BYTES = 64 * 2**30
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Keys are remembered for good, so state lives on disk and only its changes are uploaded.
@@ -71,6 +74,28 @@ class StreamJob:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
 
+    def work_off(
+        self,
+        backlog: Folder,
+        inbox: Folder,
+        batch_bytes: int = BACKLOG_BATCH_BYTES,
+        deliveries: Sequence[str] | None = None,
+    ) -> None:
+        """Move the ``deliveries``, by default all in order of name, into the inbox and process them.
+
+        A batch takes as many as fit into ``batch_bytes``, and one at least. Spark's own limit would
+        cut between the files of a delivery, whose rows may come in any order.
+        """
+        admitted = 0
+        for name in backlog.names() if deliveries is None else deliveries:
+            size = backlog.size_of(name)
+            if admitted and admitted + size > batch_bytes:
+                self.catch_up()
+                admitted = 0
+            inbox.move_in(backlog / name, name)
+            admitted += size
+        self.catch_up()
+
     def _land_and_write(self, batch: DataFrame, number: int) -> None:
         """Each use of the batch itself would read its input and update the state again.
 
@@ -86,8 +111,10 @@ def append_all(store: Store, new_rows: Mapping[Table, DataFrame], batch: int) ->
 
 
 def _state_partitions(spark: SparkSession) -> str:
-    """State is never coalesced, so without a chosen number it gets one partition per core."""
+    """State keeps its first number of partitions for good, so on a cluster it must be chosen."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if not chosen and not is_local(spark):
+        raise RuntimeError("Set spark.sql.shuffle.partitions for the size that the state will reach.")
     return chosen or str(spark.sparkContext.defaultParallelism)
 
 
