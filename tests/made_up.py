@@ -1,5 +1,6 @@
 """Small snapshots built for the tests. Every name, address and corrupted value is made up."""
 
+import csv
 import random
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -8,15 +9,14 @@ import pyarrow
 import pyarrow.parquet
 
 from tillworks.schema import CUSTOMER_REVENUE, EXPORTS, TABLES, Datasets
-from tillworks.sources.snapshot import raw_schema, stored_name
-from tillworks.sources.uploads import UPLOADS_SCHEMA
+from tillworks.sources.snapshot import WAITING, raw_schema, stored_name
 
 EARLIER = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 SCHEMAS = {
     **{f"raw_{export.name}": raw_schema(export) for export in EXPORTS},
     **{stored_name(table): table.ddl for table in (*TABLES, CUSTOMER_REVENUE)},
-    "csv_uploads": UPLOADS_SCHEMA,
+    **WAITING,
 }
 
 ARROW_TYPES = {
@@ -129,6 +129,15 @@ def raw_frame(spark, export, records):
     return spark.createDataFrame(numbered(records)[::-1], columns)
 
 
+def as_csv(folder: Path, shop: Datasets) -> Datasets[str]:
+    """Write the records of three exports as one CSV file each."""
+    paths = [folder / f"{export.name}.csv" for export in EXPORTS]
+    for path, export, records in zip(paths, EXPORTS, shop):
+        with path.open("w", newline="") as file:
+            csv.writer(file).writerows([export.columns, *records])
+    return Datasets(*map(str, paths))
+
+
 def write_snapshot(folder: Path, **tables) -> str:
     """Write a snapshot with the given rows by table name; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -191,6 +200,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def arrival() -> datetime:
         return datetime(2025, 12, 1, tzinfo=timezone.utc) + timedelta(hours=draw.randrange(1500))
 
+    def sent():
+        *fields, written = transaction()
+        free_form = draw.choice(["Mon, 2nd May 2022", "2023-04-05T06:07:08+09:00", "May 2024"])
+        return draw.choice(["a", "A", ""]), *fields, mostly(written, [free_form])
+
     categories = ("Books", "Home", "Electronics", "home ", "")
     broken = [(f"odd/{n}.csv", "customers", EARLIER, text) for n, text in enumerate(BROKEN_UPLOADS)]
     return {
@@ -208,4 +222,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "stored_transactions": [*map(sale, range(3000))],
         "stored_revenue": [(f"c{n}", "Name", "e", n * 1.005, EARLIER) for n in range(100, 160)]
         + [("gone", "Gone", "e", 12345678.505, EARLIER), ("", "", "@example.com", 0.0, EARLIER)],
+        "feed_transactions": numbered([*(sent() for _ in range(900)), ("junk", *JUNK[:5])]),
+        "erasure_requests": numbered(zip([*JUNK, "c0", "c0", "C1", " c2", "c155", "gone"])),
     }

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import csv_text, dates, emails, labels, missing, money, numbers
 from tillworks.plans.cleaning import convert_dates
-from tillworks.plans.date_recovery import recover_dates
+from tillworks.plans.date_recovery import recover_dates, with_lenient_dates
 from tillworks.session import configured
 
 
@@ -157,6 +157,41 @@ def test_free_form_dates(spark):
     assert {row.date: tuple(row)[2:] for row in found} == expected
 
 
+def test_restyled_dates_are_guessed_back(spark):
+    layouts = [
+        "EEEE, MMMM d'th', yyyy",
+        "EEE, dd MMM yyyy '23:30:00 -0500'",
+        "yyyy-MM-dd'T08:15:30.250+02:00'",
+        "dd-MMM-yyyy",
+        "'the' d'th of' MMMM yyyy",
+        "MMM. d yyyy '3:05 PM'",
+    ]
+    days = spark.range(800).selectExpr("date_add('2023-01-01', int(id)) AS row_no")
+    styled = F.explode(F.array(*(F.date_format("row_no", layout) for layout in layouts)))
+    recovered = recover_dates(days.withColumn("date", styled))
+    assert recovered.where("status = 'guessed' AND transaction_date = row_no").count() == 4800
+
+
+def test_lenient_dates_follow_their_list_and_nothing_else(spark):
+    by_day = {
+        date(2024, 1, 15): [
+            *("2024-01-15", " 2024-01-15T23:59:59.125Z ", "2024/01/15 0:05 -0800", "15-jan-2024"),
+            *("Friday, JANUARY 15TH, 2024 8:08 pm", "tue 15th January 2024", "Jan 15 2024"),
+            *("Mon, 15 Jan 2024 20:32:21 GMT", "1/15/24 12:00AM UTC", "20240115T01:00+13:00"),
+        ],
+        date(2024, 1, 1): ["2024-01", "January 2024"],
+        None: [
+            *("2024", "Q1 2024", "the 15th of January 2024", "January 2024th", "2024-01st-15"),
+            *("2024-02-30T10:00Z", "2024-13", "May 1850", "Tues 15 Jan 2024", "Jan. 15 2024"),
+            *("2024-01-15 13:00 PM", "2024-01-15 24:00Z", "2024-01-15 10:00 EST", "2024-01-15Z"),
+            *("2024-01-15 10:00 10:00Z", "N/A", None),
+        ],
+    }
+    expected = {text: day for day, texts in by_day.items() for text in texts}
+    rows = convert_dates(with_lenient_dates(date_rows(spark, expected))).sort("row_no").collect()
+    assert dict(zip(expected, (row.transaction_date for row in rows))) == expected
+
+
 def test_utc_date_ignores_the_session_time_zone(spark):
     instants = [datetime(year, 12, 31, 23, 59, 59, 999999, timezone.utc) for year in (1969, 2025)]
     with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
@@ -196,4 +231,5 @@ def test_money_range_and_display(spark):
     in_range = {None: False, -5.0: False, 0.0: False, 0.001: True, 10000.0: True, 10000.01: False}
     assert evaluate(spark, money.in_money_range, in_range, "double") == in_range
     shown = {0.0: "$0.00", 2.675: "$2.68", 1.0049999999: "$1.01", 12345678.5: "$12345678.50"}
+    shown |= {1.0049996: "$1.00", 1.004999999: "$1.00"}
     assert evaluate(spark, money.currency_text, shown, "double") == shown

@@ -1,13 +1,12 @@
 """The load, merge and revenue jobs on a made-up shop whose answers were worked out by hand."""
 
-import csv
 from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_rows, rows_of
-from tests.made_up import SHOP, raw_frame
+from tests.made_up import SHOP, as_csv, raw_frame
 from tillworks.plans import cleaning, integrity, loading, merging, rejects, revenue
 from tillworks.schema import (
     CUSTOMER_REVENUE,
@@ -30,14 +29,6 @@ def utc(time: datetime) -> datetime:
     return time.replace(tzinfo=timezone.utc)
 
 
-def as_csv(folder, shop: Datasets) -> Datasets[str]:
-    paths = [folder / f"{export.name}.csv" for export in EXPORTS]
-    for path, export, records in zip(paths, EXPORTS, shop):
-        with path.open("w", newline="") as file:
-            csv.writer(file).writerows([export.columns, *records])
-    return Datasets(*map(str, paths))
-
-
 def as_frames(spark, shop: Datasets) -> Datasets:
     return Datasets(*(raw_frame(spark, export, rows) for export, rows in zip(EXPORTS, shop)))
 
@@ -54,7 +45,7 @@ def first_load(spark, tmp_path_factory):
 def shop(first_load, store) -> Store:
     """A private copy of the store as the first load and refresh left it."""
     for table in (*TABLES, CUSTOMER_REVENUE):
-        store.adopt(table, *first_load[0].versions(table.name).current().parts)
+        store.adopt(table, first_load[0].versions(table.name).current())
     return store
 
 
@@ -146,6 +137,7 @@ def test_a_refused_table_and_those_after_it_keep_their_rows(spark, shop):
     )
     stamps = [{row[-1] for row in rows_of(shop.read(table))} for table in TABLES]
     assert stamps == [{TUESDAY}, {MONDAY}, {MONDAY}]
+    assert shop.versions(TRANSACTIONS.name).unused_locations() == []
 
 
 def test_a_load_that_dies_while_writing_transactions_can_be_run_again(spark, shop):
@@ -186,6 +178,26 @@ def test_an_unreadable_export_stops_the_load_before_any_change(shop, tmp_path):
     assert shop.contents() == before
 
 
+@pytest.mark.parametrize(
+    "after_the_quote", ["", ",x\n", "\n" + "t2,c1,1,5,2024-01-01\n" * 1000], ids=len
+)
+def test_a_quote_that_is_never_closed_stops_the_load(shop, tmp_path, after_the_quote):
+    before, exports = shop.contents(), as_csv(tmp_path, SHOP)
+    with open(exports.transactions, "a") as file:
+        file.write('tx,c1,1,5,"' + after_the_quote)
+    with pytest.raises(UnreadableExport, match="ends inside a quoted field"):
+        loading.run_load(shop, exports, utc(TUESDAY))
+    assert shop.contents() == before
+
+
+@pytest.mark.parametrize(("lenient", "amount"), [(False, 2.0), (True, 1.0)])
+def test_a_recovered_date_competes_for_its_id_only_on_request(store, tmp_path, lenient, amount):
+    sales = [("t1", "c1", "1", "1", "2024-01-15T23:30:00Z"), ("t1", "c1", "1", "2", "2024-01-15")]
+    exports = as_csv(tmp_path, SHOP._replace(transactions=sales))
+    loading.run_load(store, exports, utc(MONDAY), lenient_dates=lenient)
+    assert_rows(store.read(TRANSACTIONS), [("t1", "c1", 1, amount, date(2024, 1, 15), MONDAY)])
+
+
 @pytest.mark.parametrize("refresh", [revenue.refresh_revenue, revenue.refresh_revenue_in_sql])
 def test_a_departed_customer_keeps_a_stale_revenue_row(shop, refresh):
     shop.replace(CUSTOMERS, shop.read(CUSTOMERS).where("customer_id != 'c4'"))

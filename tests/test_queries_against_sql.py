@@ -31,12 +31,20 @@ from tillworks.queries import (
     steps_sql,
     streaming,
     streaming_sql,
+    upkeep,
+    upkeep_sql,
 )
 from tillworks.session import configured
 
 JOBS = {
     loading.etl_end_to_end: loading_sql.LOAD_REPORT,
     loading.etl_restart_after_stop: loading_sql.STORE_AROUND_A_RESTART,
+    loading.etl_lenient_dates: loading_sql.LENIENTLY_LOADED_TRANSACTIONS,
+    upkeep.etl_apply_uploads: upkeep_sql.UPLOAD_ACCOUNT,
+    upkeep.readmit_orphans: upkeep_sql.ORPHAN_OUTCOMES,
+    upkeep.erase_customers: upkeep_sql.ROWS_AFTER_ERASURE,
+    upkeep.export_store: upkeep_sql.EXPORTED_STORE,
+    upkeep.load_drift_check: upkeep_sql.DRIFT_BY_FEED,
     loading.load_customers: loading_sql.LOADED_CUSTOMERS,
     loading.load_products: loading_sql.LOADED_PRODUCTS,
     loading.load_transactions: loading_sql.LOADED_TRANSACTIONS,
@@ -153,6 +161,8 @@ WITH_FIXED_ROWS = (
     loading.etl_end_to_end,
     loading.safe_publish,
     loading.reconcile_counts,
+    upkeep.etl_apply_uploads,
+    upkeep.load_drift_check,
     revenue.customer_revenue_sql_script,
     rejects.stage_counts,
     quality.quality_summary,
@@ -180,3 +190,15 @@ def test_on_awkward_rows_with_shuffled_joins_in_another_time_zone(
 def test_on_empty_tables(spark, tmp_path, query):
     folder = write_snapshot(tmp_path)
     assert_matches_sql(query(spark, folder), JOBS[query], folder)
+
+
+def test_customers_are_sorted_by_revenue_and_then_by_id(spark, awkward_snapshot, no_broadcasts):
+    rows = revenue.sort_by_revenue(spark, awkward_snapshot).collect()
+    order = [(-round(row.total_transaction_amount, 6), row.customer_id) for row in rows]
+    assert order == sorted(order) and len(dict(order)) < len(order)
+
+
+def test_spellings_are_sorted_by_count_and_then_by_text(spark, tmp_path, no_broadcasts):
+    products = [(n, "1", "Item", category, "5") for n, category in enumerate("bcadcbdd")]
+    counts = quality.spelling_counts(spark, write_snapshot(tmp_path, raw_products=products))
+    assert counts.collect() == [("d", 3), ("b", 2), ("c", 2), ("a", 1)]

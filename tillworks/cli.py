@@ -12,18 +12,33 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import queries
-from tillworks.plans import history, loading, merging, quality, revenue, sales, synthetic
+from tillworks.operators.running import number_rows
+from tillworks.plans import (
+    drift,
+    erasure,
+    handover,
+    history,
+    loading,
+    merging,
+    orphans,
+    quality,
+    revenue,
+    sales,
+    synthetic,
+    upload_job,
+)
 from tillworks.schema import EXPORTS, Datasets
 from tillworks.session import build_session
 from tillworks.sources.catalog import run_query
-from tillworks.sources.csv_files import UnreadableExport, land_exports
+from tillworks.sources.csv_files import UnreadableExport, land_exports, read_export
+from tillworks.sources.files import Folder
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.snapshot import raw_schema, take_snapshot
 from tillworks.sources.store import LoadRefused, MissingTable, Store
 from tillworks.sources.uploads import UPLOADS_SCHEMA
 from tillworks.sources.versions import ConcurrentChange
 from tillworks.streaming import cleaning, ingest, totals
-from tillworks.streaming.runner import read_inbox
+from tillworks.streaming.runner import BACKLOG_BATCH_BYTES, read_inbox
 
 # Each streaming job with the schema of the Parquet files that it expects in its inbox.
 STREAMS = {
@@ -38,6 +53,8 @@ STREAMS = {
 DEFAULT_SIZES = Datasets(customers=100, products=20, transactions=200)
 SHOWN_ROWS = 50
 
+_REFUSALS = (ConcurrentChange, drift.DriftedExport, LoadRefused, MissingTable, UnreadableExport)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status: 1 if a job failed or a load did not pass."""
@@ -46,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillworks").setLevel(logging.INFO)
     try:
         return options.run(build_session(f"tillworks {options.command}"), options) or 0
-    except (ConcurrentChange, LoadRefused, MissingTable, UnreadableExport) as error:
+    except _REFUSALS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 
@@ -74,13 +91,54 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Clean three CSV exports, replace the stored tables and reconcile the row counts."""
     store = Store(spark, options.store)
-    report = loading.run_load(store, _per_dataset(options), options.time, options.keep_rejects)
+    report = loading.run_load(
+        store,
+        _per_dataset(options),
+        options.time,
+        options.keep_rejects,
+        lenient_dates=options.lenient_dates,
+        drift_limit=options.drift_limit,
+    )
     if options.keep_history:
         history.record_customer_history(store, options.time)
     _show(report.sort(report.dataset == "overall", "dataset"))
     return 0 if report.where("status != 'PASS'").isEmpty() else 1
 
 
+def _drift(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Compare the amounts, dates and categories of three CSV exports with the store."""
+    report = drift.check_exports(Store(spark, options.store), _per_dataset(options), options.limit)
+    _show(report.sort("column_name"))
+    return 0 if report.where("drifted").isEmpty() else 1
+
+
+def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge uploaded CSV files, quarantine what is not merged, and refresh all revenue."""
+    report = upload_job.run_upload_job(Store(spark, options.store), options.uploads, options.time)
+    _show(report.sort("dataset"))
+
+
+def _readmit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the quarantined transactions whose customer and product have arrived since."""
+    store, quarantine = Store(spark, options.store), Store(spark, options.quarantine or options.store)
+    if options.hold:
+        raw = read_export(spark, options.hold, EXPORTS.transactions)
+        numbered = number_rows(raw.withColumnRenamed("row_no", "place"), ["place"], "row_no")
+        orphans.hold_orphans(store, quarantine, numbered)
+    _show(orphans.readmit_orphans(store, quarantine, options.time).groupBy("outcome").count())
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove the requested customers from every stored table that names customers."""
+    requests = spark.read.parquet(options.requests)
+    print("Erased from", ", ".join(erasure.erase_customers(Store(spark, options.store), requests)))
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the stored customers, products and transactions as CSV, replacing earlier exports."""
+    print(*handover.export_store(Store(spark, options.store), options.folder), sep="\n")
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a table of uploaded CSV files into the store, revenue included."""
     uploads = spark.read.schema(UPLOADS_SCHEMA).parquet(options.uploads)
@@ -108,12 +166,15 @@ def _details(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in an inbox."""
     job, schema = STREAMS[options.job]
-    arrivals = read_inbox(spark, options.inbox, schema)
-    job(Store(spark, options.store), arrivals).start(options.every).awaitTermination()
+    stream = job(Store(spark, options.store), read_inbox(spark, options.inbox, schema))
+    if options.backlog:
+        backlog, inbox = Folder(spark, options.backlog), Folder(spark, options.inbox)
+        stream.work_off(backlog, inbox, options.batch_bytes)
+    stream.start(options.every).awaitTermination()
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Pack every table's small files, and list the folders that no current version uses."""
+    """Fold in deltas, pack small files, and list the folders that no current version uses."""
     store = Store(spark, options.store)
     for name in store.contents():
         store.compact(name)
@@ -181,6 +242,17 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, store, time, exports)
     load.add_argument("--keep-rejects", action="store_true", help="quarantine the dropped rows")
     load.add_argument("--keep-history", action="store_true", help="record changes of customers")
+    load.add_argument("--lenient-dates", action="store_true", help="accept weekdays, zones and more")
+    load.add_argument("--drift-limit", type=float, help="stop if this far from the store, as in drift")
+
+    command(_drift, store, exports).add_argument("--limit", type=float, default=drift.DRIFT_LIMIT)
+    command(_apply, store, time).add_argument("uploads", help="Parquet table of uploaded files")
+    command(_erase, store).add_argument("requests", help="Parquet table with a customer_id column")
+    command(_export, store).add_argument("folder", help="where the three exports go")
+
+    readmit = command(_readmit, store, time)
+    readmit.add_argument("--quarantine", help="folder of the orphans; by default the store")
+    readmit.add_argument("--hold", help="transaction export whose orphans replace the quarantine")
 
     command(_revenue, store, time).add_argument("--sql", action="store_true", help="use the script")
     command(_merge, store, time).add_argument("uploads", help="Parquet table of uploaded files")
@@ -190,6 +262,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which deliveries appear")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--backlog", help="folder of deliveries to move into the inbox, by name")
+    stream.add_argument("--batch-bytes", type=int, default=BACKLOG_BATCH_BYTES)
 
     command(_compact, store)
     command(_sql, store, output).add_argument("text", help="the query")

@@ -15,7 +15,8 @@ from tillworks.functions.columns import ColumnOrName, as_column
 # The highest believable price or amount.
 MONEY_LIMIT = 10_000
 
-EXACT_MONEY = "decimal(28,9)"
+_SUMMED_DECIMALS = 9
+EXACT_MONEY = f"decimal(28,{_SUMMED_DECIMALS})"
 
 # Totals that agree to this many decimals count as equal when they are ranked or compared.
 COMPARED_DECIMALS = 6
@@ -63,4 +64,4 @@ def to_cents(amount: ColumnOrName) -> Column:
 
 def currency_text(amount: ColumnOrName) -> Column:
     """``$`` and two decimals without grouping; half a cent goes up."""
-    return F.format_string("$%.2f", F.round(amount, COMPARED_DECIMALS))
+    return F.format_string("$%.2f", F.round(amount, _SUMMED_DECIMALS))

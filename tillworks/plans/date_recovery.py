@@ -5,10 +5,19 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import believable_date, parse_date
 from tillworks.functions.free_form_dates import date_words, guessed_layout, with_month_number
+from tillworks.functions.lenient_dates import simplified_date
 from tillworks.operators.rows import with_column_once
 from tillworks.plans.cleaning import convert_dates
 
 
+def with_lenient_dates(raw: DataFrame) -> DataFrame:
+    """The raw transactions, with each invalid ``date`` that a lenient layout fits rewritten."""
+    retried = F.when(parse_date("date").isNull(), simplified_date("date"))
+    recovered = F.when(parse_date("_retried").isNotNull(), F.col("_retried"))
+    rows = with_column_once(raw, "_retried", retried)
+    return with_column_once(rows, "date", F.coalesce(recovered, "date")).drop("_retried")
+
+
 def recover_dates(raw: DataFrame) -> DataFrame:
     """Every row's ``transaction_date``, guessed where the standard layouts do not fit.
 

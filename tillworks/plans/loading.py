@@ -1,7 +1,6 @@
 """The full load: from three CSV exports to three replaced tables and a reconciliation."""
 
 import logging
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +9,12 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import sum_where
 from tillworks.operators.constraints import Verdict
 from tillworks.operators.rows import literal_rows, stamp, union_labelled
-from tillworks.plans import cleaning, rejects
+from tillworks.plans import cleaning, drift, rejects
+from tillworks.plans.date_recovery import with_lenient_dates
 from tillworks.schema import CUSTOMERS, EXPORTS, PRODUCTS, TABLES, TRANSACTIONS, Datasets, Table
 from tillworks.session import side_by_side
 from tillworks.sources.csv_files import land_exports
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.store import Draft, LoadRefused, Store
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,13 @@ LOAD_LOG = Table(
 
 
 def run_load(
-    store: Store, locations: Datasets[str], loaded_at: datetime, keep_rejects: bool = False
+    store: Store,
+    locations: Datasets[str],
+    loaded_at: datetime,
+    keep_rejects: bool = False,
+    *,
+    lenient_dates: bool = False,
+    drift_limit: float | None = None,
 ) -> DataFrame:
     """Read, clean and load the CSV exports at ``locations``, and reconcile the row counts.
 
@@ -42,10 +48,17 @@ def run_load(
     every table whole, old or new, and can simply be started again.
 
     The result has a row per dataset and one ``overall``; see ``load_exports``. With
-    ``keep_rejects`` the rows that cleaning drops go to the quarantine tables.
+    ``keep_rejects`` the rows that cleaning drops go to the quarantine tables. With
+    ``lenient_dates`` the layouts of ``functions.lenient_dates`` are accepted too. With a
+    ``drift_limit``, exports further than that from the store raise before any table changes.
     """
     with scratch_folder(store.spark, "landing") as landing:
         raw = land_exports(store.spark, locations, landing.path)
+        if lenient_dates:
+            dated = materialize(with_lenient_dates(raw.transactions), landing / "dated")
+            raw = raw._replace(transactions=dated)
+        if drift_limit is not None:
+            drift.refuse_drift(store, raw, drift_limit)
         report = load_exports(store, raw, loaded_at)
         if keep_rejects:
             for export, screened in zip(EXPORTS, rejects.screen_exports(raw)):
@@ -63,21 +76,14 @@ def load_exports(store: Store, raw: Datasets[DataFrame], loaded_at: datetime) ->
     """
     for table in TABLES:
         store.create(table)
-    drafts, obstacles = [], []
-    for draft in _stage_tables(store, raw, loaded_at):
-        drafts.append(draft)
-        if any(obstacles):
-            obstacles.append("SKIPPED")
-        else:
-            obstacles.append(None if _try_to_publish(store, draft) else "REFUSED")
 
-    def reconcile(export: DataFrame, draft: Draft, obstacle: str | None) -> dict[str, object]:
-        offered, loaded = draft.verdict.offered_rows, store.read(draft.table).count()
+    def reconcile(table: Table, export: DataFrame, offered: int, obstacle: str | None) -> dict:
+        loaded = store.read(table).count()
         status = obstacle or ("PASS" if offered == loaded else "FAIL")
-        line = draft.table.name, export.count(), offered, loaded, status
+        line = table.name, export.count(), offered, loaded, status
         return dict(zip(LOAD_LOG.data_columns, line))
 
-    lines = side_by_side(store.spark, reconcile, raw, drafts, obstacles)
+    lines = side_by_side(store.spark, reconcile, TABLES, raw, *_offer_tables(store, raw, loaded_at))
     report = stamp(literal_rows(store.spark, lines, LOAD_LOG.ddl), loaded_at)
     store.append(LOAD_LOG, report)
     return with_overall(report.drop("created_at"))
@@ -97,8 +103,14 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return union_labelled("dataset", counts)
 
 
-def reconcile_counts(offered: Datasets[DataFrame], stored: Datasets[DataFrame]) -> DataFrame:
-    """Whether each stored table has as many rows as a load would offer. Nothing is written."""
+def reconcile_counts(raw: Datasets[DataFrame], stored: Datasets[DataFrame]) -> DataFrame:
+    """Whether each stored table has as many rows as a load would offer. No table changes.
+
+    Each parent is cleaned once, into a list of keys that serves its count and the references.
+    """
+    keys = (rows.select(table.key) for rows, table in zip(_clean_parents(raw), TABLES))
+    parents = side_by_side(raw.customers.sparkSession, materialize, keys)
+    offered = Datasets(*parents, cleaning.loadable_transactions(raw.transactions, *parents))
     sides = {"offered": row_counts(offered._asdict()), "stored": row_counts(stored._asdict())}
     return with_overall(
         union_labelled("side", sides)
@@ -124,20 +136,39 @@ def with_overall(report: DataFrame) -> DataFrame:
     )
 
 
-def _stage_tables(store: Store, raw: Datasets[DataFrame], loaded_at: datetime) -> Iterator[Draft]:
-    """The drafts in load order. Work on the transactions starts once the parents are dealt with.
+def _offer_tables(
+    store: Store, raw: Datasets[DataFrame], loaded_at: datetime
+) -> tuple[list[int], list[str | None]]:
+    """How many rows each table was offered, and what, if anything, kept it from taking them.
 
-    References are tested against the written parents, so that those are cleaned only once.
+    References are tested against the written parents, so that those are cleaned only once. After a
+    refusal the transactions are only counted.
     """
+    offered, obstacles = [], []
 
     def stage(table: Table, rows: DataFrame) -> Draft:
         return store.stage(table, stamp(rows, loaded_at))
 
-    cleaned = cleaning.clean_customers(raw.customers), cleaning.clean_products(raw.products)
-    parents = side_by_side(store.spark, stage, (CUSTOMERS, PRODUCTS), cleaned)
-    yield from parents
+    def offer(draft: Draft) -> None:
+        offered.append(draft.verdict.offered_rows)
+        if any(obstacles):
+            obstacles.append("SKIPPED")
+        else:
+            obstacles.append(None if _try_to_publish(store, draft) else "REFUSED")
+
+    parents = side_by_side(store.spark, stage, (CUSTOMERS, PRODUCTS), _clean_parents(raw))
+    for draft in parents:
+        offer(draft)
     written = [store.read_version(draft.version) for draft in parents]
-    yield stage(TRANSACTIONS, cleaning.loadable_transactions(raw.transactions, *written))
+    transactions = cleaning.loadable_transactions(raw.transactions, *written)
+    if any(obstacles):
+        return [*offered, transactions.count()], [*obstacles, "SKIPPED"]
+    offer(stage(TRANSACTIONS, transactions))
+    return offered, obstacles
+
+
+def _clean_parents(raw: Datasets[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    return cleaning.clean_customers(raw.customers), cleaning.clean_products(raw.products)
 
 
 def _try_to_publish(store: Store, draft: Draft) -> bool:

@@ -29,12 +29,12 @@ class _StoreThatStops(Store):
 
 def inspect_store(store: Store) -> DataFrame:
     """Rows and money in each table, as of the versions that are current at this call."""
-    amounts = Datasets(customers=F.lit(0.0), products="price", transactions="amount")
     figures = {
         table.name: store.read(table).agg(
-            F.count("*").alias("row_count"), money_sum(amount).alias("money_total")
+            F.count("*").alias("row_count"),
+            money_sum(table.money or F.lit(0.0)).alias("money_total"),
         )
-        for table, amount in zip(TABLES, amounts)
+        for table in TABLES
     }
     return union_labelled("dataset", figures)
 

@@ -28,6 +28,16 @@ def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
         return loading.run_load(snapshot.scratch_store(*TABLES), exports, snapshot.time)
 
 
+def etl_lenient_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored transactions after a load of all feeds as one export, with lenient dates."""
+    snapshot = Snapshot(spark, folder)
+    store = snapshot.scratch_store(*TABLES)
+    raw = snapshot.exports()._replace(transactions=snapshot.waiting("feed_transactions"))
+    with scratch_folder(spark, "exports") as files:
+        loading.run_load(store, write_exports(raw, files.path), snapshot.time, lenient_dates=True)
+    return store.read(TRANSACTIONS)
+
+
 def etl_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """What readers see after a load stopped midway, and after it was started again."""
     snapshot = Snapshot(spark, folder)
@@ -102,7 +112,7 @@ def safe_publish(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the store holds as many rows as the cleaned exports, without loading anything."""
     snapshot = Snapshot(spark, folder)
-    return loading.reconcile_counts(cleaning.clean_exports(snapshot.exports()), snapshot.tables())
+    return loading.reconcile_counts(snapshot.exports(), snapshot.tables())
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB statements for the state of the store after a load."""
 
-from tillworks.queries.cleaning_sql import LOAD_TIME, WITH_CLEANING, total
+from tillworks.functions.lenient_dates import WEEKDAYS
+from tillworks.queries.cleaning_sql import LOAD_TIME, WITH_CLEANING, cleaning_steps, total
 from tillworks.schema import CUSTOMERS, PRODUCTS, TABLES, TRANSACTIONS, Table
 
 OFFERED = {
@@ -34,6 +35,33 @@ LOADED_CUSTOMERS = _after_load(CUSTOMERS)
 LOADED_PRODUCTS = _after_load(PRODUCTS)
 LOADED_TRANSACTIONS = _after_load(TRANSACTIONS)
 
+_WEEKDAY = "|".join([*WEEKDAYS, *(name[:3] for name in WEEKDAYS)])
+_MINUTES = r":[0-5]\d(:[0-5]\d(\.\d+)?)?"
+_TIME = rf"((0?[1-9]|1[0-2]){_MINUTES} ?[ap]m|([01]?\d|2[0-3]){_MINUTES})"
+_ZONE = r"( ?(z|utc|gmt|[+-]([01]\d|2[0-3]):?[0-5]\d))?"
+_ANY_REFUSED = " OR ".join(map(_is_refused, TABLES))
+
+LENIENTLY_LOADED_TRANSACTIONS = rf"""WITH
+lenient_customers AS (FROM raw_customers),
+lenient_products AS (FROM raw_products),
+bare_dates AS (
+    SELECT *, trim(date, ' ').regexp_replace('(?i)^({_WEEKDAY})(, ?| )', '')
+                             .regexp_replace('[ T](?i){_TIME}{_ZONE}$', '')
+                             .regexp_replace('(?i)(^| )(\d\d?)(st|nd|rd|th)\b', '\1\2') AS bare
+    FROM feed_transactions),
+lenient_transactions AS (
+    SELECT * REPLACE (
+        CASE WHEN bare SIMILAR TO '\d+-[A-Za-z]+-\d+' THEN replace(bare, '-', ' ')
+             WHEN bare SIMILAR TO '[A-Za-z]+ \d+ \d\d\d\d' THEN bare[:-6] || ',' || bare[-5:]
+             WHEN bare SIMILAR TO '[A-Za-z]+ \d\d\d\d' THEN '1 ' || bare
+             WHEN bare SIMILAR TO '\d\d\d\d-\d\d?' THEN bare || '-1'
+             ELSE bare END AS date)
+    FROM bare_dates),
+{cleaning_steps("lenient")}
+SELECT * EXCLUDE (row_no), {LOAD_TIME} AS created_at FROM loadable_transactions
+WHERE NOT ({_ANY_REFUSED})
+UNION ALL SELECT * FROM {in_utc("stored_transactions")} WHERE {_ANY_REFUSED}"""
+
 CUSTOMER_PERIODS = f"""
 WITH earlier AS (SELECT * EXCLUDE (created_at) FROM stored_customers),
      later AS (SELECT * EXCLUDE (created_at) FROM ({LOADED_CUSTOMERS}))

@@ -36,7 +36,7 @@ class Table:
 
     Each ``unique`` column is unique on its own, and the first is the primary key. Only
     ``nullable`` columns may hold nulls. ``parents`` are referred to by their key column; such
-    references are reported on, not enforced.
+    references are reported on, not enforced. ``money`` is the column that reports add up.
     """
 
     name: str
@@ -44,6 +44,7 @@ class Table:
     unique: tuple[str, ...] = ()
     nullable: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
+    money: str | None = None
 
     @property
     def key(self) -> str:
@@ -85,6 +86,7 @@ PRODUCTS = Table(
         "created_at": "timestamp",
     },
     unique=("product_id",),
+    money="price",
 )
 
 TRANSACTIONS = Table(
@@ -99,6 +101,7 @@ TRANSACTIONS = Table(
     },
     unique=("transaction_id",),
     parents=(CUSTOMERS, PRODUCTS),
+    money="amount",
 )
 
 CUSTOMER_REVENUE = Table(
@@ -112,6 +115,10 @@ CUSTOMER_REVENUE = Table(
     },
     unique=("customer_id",),
     parents=(CUSTOMERS,),
+    money="total_transaction_amount",
 )
 
 TABLES = Datasets(CUSTOMERS, PRODUCTS, TRANSACTIONS)
+
+# All four tables, under the names by which reports list them.
+STORED = {**TABLES._asdict(), "revenue": CUSTOMER_REVENUE}

@@ -76,5 +76,10 @@ def file_records(files: DataFrame, export: Export) -> DataFrame:
 
 def uploads_as_export(uploads: DataFrame, export: Export) -> DataFrame:
     """All readable uploads of a dataset as one export, ordered by path and then by position."""
-    records = file_records(parse_uploads(uploads), export)
+    return files_as_export(parse_uploads(uploads), export)
+
+
+def files_as_export(files: DataFrame, export: Export) -> DataFrame:
+    """``uploads_as_export`` for files that are parsed already."""
+    records = file_records(files, export)
     return records.select(F.struct("file_path", "record_no").alias("row_no"), *export.columns)
