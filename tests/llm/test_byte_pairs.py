@@ -50,7 +50,8 @@ def test_ids_that_name_no_token_decode_to_null(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_random_texts_and_very_long_pre_tokens(vocabularies, name):
     draw = random.Random(4)
-    pieces = [*"ab e'sl \n\t\r019!.=-é漢😀\0\x1c\x1f\x85\xa0\u2028\u0301\u3000²Ⅷ", "'re", "'LL", "the"]
+    pieces = [*"ab e'sl \n\t\r019!.=-é漢😀\0\x1c\x1f\x85\xa0\u2028\u0301\u3000²Ⅷ"]
+    pieces += ["'re", "'LL", "the"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(2000)]
     texts += ["".join(draw.choices("etaoinshr", k=50_000)), "=" * 20_001, " " * 9000 + "a"]
     encoding = BytePairEncoding.from_file(vocabularies / name)

@@ -92,7 +92,8 @@ def test_pairs_at_the_threshold_survive_and_distant_ones_are_pruned(shared, fewe
     def survives(seed: int) -> bool:
         pair = [similarity.sketch(prose(seed, words).encode())[2] for words in (100, shared)]
         values = np.frombuffer(b"".join(pair), SIGNATURE_VALUE).reshape(2, -1)
-        return len(similarity.prune(values, np.argwhere(np.triu(similarity.share_a_band(values), 1))))
+        proposed = np.argwhere(np.triu(similarity.share_a_band(values), 1))
+        return len(similarity.prune(values, proposed)) == 1
 
     assert fewest <= np.mean([survives(seed) for seed in range(500)]) <= most
 

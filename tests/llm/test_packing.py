@@ -32,7 +32,8 @@ def sequence_lengths(pieces) -> list[int]:
 def packed_lengths(lengths: list[int], layout: Layout) -> tuple[list, list]:
     windows = OpenWindows(layout)
     emitted = list(windows.pack(Piece(0, 0, n, memoryview(bytes(4 * n))) for n in lengths))
-    return tuple([[p.length for p in each] for each in part] for part in (emitted, windows.leftovers()))
+    parts = emitted, windows.leftovers()
+    return tuple([[piece.length for piece in window] for window in part] for part in parts)
 
 
 def test_the_report_on_the_sample(spark, sample_folder, sample_rows, ids_of):
@@ -111,6 +112,6 @@ def test_the_cache_encodes_a_string_again_only_after_it_has_overflowed(max_bytes
         return pa.array([[*each.encode()] for each in strings], IDS)
 
     cache = TokenCache(encode, max_bytes)
-    assert cache.concatenated_ids(pa.array([["ab", "c", "ab"], []])).to_pylist() == [[*b"abcab"], []]
+    assert cache.concatenated_ids(pa.array([["c", "ab", "c"], []])).to_pylist() == [[*b"cabc"], []]
     assert cache.concatenated_ids(pa.array([["d"], ["c"]])).to_pylist() == [[*b"d"], [*b"c"]]
     assert len(asked) == encodings

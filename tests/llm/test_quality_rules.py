@@ -55,7 +55,7 @@ def test_odd_rows_with_too_few_labels_meet_only_the_base_rules(spark):
 
 
 def test_each_stratum_keeps_its_good_documents(spark, no_broadcasts):
-    """Good texts of the null stratum are rich in symbols, and the proposed cutoff would hit them."""
+    """Good texts of the null stratum have more symbols than the proposed cutoff allows."""
     draw, rows = random.Random(8), []
     for doc_id in range(6000):
         lang, good = "en" if doc_id % 4 else None, draw.random() < 0.6

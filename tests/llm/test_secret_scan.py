@@ -18,6 +18,8 @@ from tillworks.llm.secret_scan import (
     redact_secrets,
 )
 
+KINDS = ("assign", "access", "hex")
+BASE_64 = string.ascii_letters + string.digits + "+/"
 RANDOM_KEY = "q7Zr2LxV9mKd4TfWb8NcY1sGh6Pj3EuA"
 CODE = """def connect(options):
     retry_backoff_multiplier = options.get("retry_backoff_multiplier", 2)
@@ -36,7 +38,7 @@ SHAPES = [
 
 def plain_spans(text: str) -> list[str]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = zip(KINDS, (assign, "AKIA[A-Z0-9]+", "[0-9a-f]+"), (2, 0, 0), (6, 20, 24))
     found = [
         (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
@@ -57,14 +59,14 @@ def test_the_report_on_the_sample_and_on_awkward_shapes(spark, tmp_path, sample_
     assert len(report) == len(rows)
     for row in report:
         base = plain_spans(texts[row.doc_id] or "")
-        counts = [sum(span.startswith(kind) for span in base) for kind in ("assign", "access", "hex")]
+        counts = [sum(span.startswith(kind) for span in base) for kind in KINDS]
         assert [row.n_assign, row.n_access, row.n_hex] == counts
         assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()
         added = ["novel:11:43"] if texts[row.doc_id] == SHAPES[-1] else []
         assert row.spans == ",".join(base + added)
 
 
-@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits + "+/", "0123456789ABCDEF"])
+@pytest.mark.parametrize("alphabet", [BASE_64, "0123456789ABCDEF"])
 def test_random_keys_in_a_sensitive_place_are_found(alphabet):
     draw = random.Random(11)
     keys = ["".join(draw.choices(alphabet, k=draw.randint(16, 64))) for _ in range(300)]
@@ -101,7 +103,8 @@ def test_the_corpus_teaches_its_own_identifiers_but_not_its_leaked_keys(spark):
 
 
 def test_redaction_changes_only_the_secrets(spark):
-    leaks = [(20, f'a token = "{"ab" * 20}", key {RANDOM_KEY}.'), (21, LONG_TEXT + " passwd:123456")]
+    two_secrets = f'a token = "{"ab" * 20}", key {RANDOM_KEY}.'
+    leaks = [(20, two_secrets), (21, LONG_TEXT + " passwd:123456")]
     docs = corpus(spark, ODD_ROWS + leaks)
     redacted = redact_secrets(docs, mask="#")
     assert redacted.columns == docs.columns

@@ -53,8 +53,8 @@ def test_odd_rows_and_passages_around_the_window_length(spark, no_broadcasts):
         for length in (34, 35, 36)
         for copy in range(2)
     ]
-    within_one = [(20, f"{prose(40, 40)} and {prose(40, 40)}"), (21, "a b c " * 13), (22, "o " * 35)]
-    rows = ODD_ROWS + around + within_one + [(23, LONG_TEXT[-700:])]
+    within_one = [(20, f"{prose(40, 40)} and {prose(40, 40)}"), (21, "a b c " * 13)]
+    rows = ODD_ROWS + around + within_one + [(22, "o " * 35), (23, LONG_TEXT[-700:])]
     assert_as_brute_force(spark, rows, 35, shard_words=500)
 
 

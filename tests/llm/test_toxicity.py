@@ -20,13 +20,14 @@ LABELS = "doc_id long, insult int, threat int, toxic int"
 @pytest.fixture(scope="module")
 def chain(spark) -> ClassifierChain:
     draw, harmless = random.Random(9), prose(9, 300).split()
-    rows, labels = [*ODD_ROWS], [(1, 0, 0, 0), (2, None, None, None), (None, 1, 1, 1), (10, 0, 0, 0)]
+    rows = [*ODD_ROWS]
+    labels = [(1, 0, 0, 0), (2, None, None, None), (None, 1, 1, 1), (10, 0, 0, 0)]
     for doc_id in range(100, 700):
-        insult, threat = draw.random() < 0.15, draw.random() < 0.1
+        insult, threat = int(draw.random() < 0.15), int(draw.random() < 0.1)
         words = draw.choices(harmless, k=draw.randint(5, 60))
         words += [draw.choice(["dolt", "oaf"])] * insult + [draw.choice(["smite", "doom"])] * threat
         rows.append((doc_id, " ".join(draw.sample(words, len(words)))))
-        labels.append((doc_id, int(insult), int(threat) if doc_id % 9 else None, int(insult | threat)))
+        labels.append((doc_id, insult, threat if doc_id % 9 else None, insult | threat))
     return train_chain(corpus(spark, rows), spark.createDataFrame(labels * 2, LABELS), CATEGORIES)
 
 

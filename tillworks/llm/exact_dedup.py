@@ -77,7 +77,8 @@ def find_exact_copies(docs: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame
 
 def drop_exact_copies(docs: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame:
     """The rows that stay, with all their columns. They travel with the sort, so no join follows."""
-    firsts = materialize(_sort_in_ranges(docs, rule).where("kept").select("row", "key", "straddles"))
+    compared = _sort_in_ranges(docs, rule)
+    firsts = materialize(compared.where("kept").select("row", "key", "straddles"))
     contested = _sort_delegates(firsts.where("straddles"), rule).where("kept")
     return firsts.where("NOT straddles").select("row.*").union(contested.select("row.*"))
 

@@ -51,7 +51,7 @@ class WaveletTree:
             split = np.clip(np.searchsorted(self.smaller, (first + last) // 2), low + 1, high - 1)
             right = sequence >= split[node]
             nodes += len(low)
-            low, high = np.column_stack([low, split]).ravel(), np.column_stack([split, high]).ravel()
+            low, high = np.c_[low, split].ravel(), np.c_[split, high].ravel()
             inner = high - low > 1
             number = np.cumsum(inner) - 1
             levels.append((right, last - first, split, np.where(inner, nodes + number, -1)))
@@ -115,7 +115,7 @@ class FmIndex:
     def _search_backward(
         self, query: np.ndarray, starts: np.ndarray, ends: np.ndarray, occurrences: int
     ) -> np.ndarray:
-        """``rows`` holds the interval of sorted suffixes that begin with what has matched so far."""
+        """``rows`` holds the interval of sorted suffixes that begin with the match so far."""
         reached = ends.copy()
         active = np.flatnonzero(reached > starts)
         rows = np.repeat([[0], [self._size]], len(active), axis=1)

@@ -36,9 +36,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """For every row: ``page_id`` and the visible ``text`` of its whole ``html``.
 
     Scripts, styles, comments, templates and closed ``details`` are left out, and so is whatever the
-    ``hidden`` attribute or an element's own ``style`` hides; style sheets are not applied. A null or
-    empty page gives an empty text, and broken markup is read as browsers read it. Rows are rendered
-    one by one, whatever their id, without a shuffle. An empty table gives an empty result.
+    ``hidden`` attribute or an element's own ``style`` hides; style sheets are not applied. A null
+    or empty page gives an empty text, and broken markup is read as browsers read it. Rows are
+    rendered one by one, whatever their id, without a shuffle. An empty table gives an empty result.
     """
 
     def render(batch: pa.RecordBatch) -> tuple:
@@ -155,7 +155,7 @@ def _lines(element: Element) -> list[str]:
 
 
 def _numbers(items: Element) -> Iterator[str]:
-    """The markers of an ordered list, following ``start``, ``reversed`` and each item's ``value``."""
+    """The markers of an ordered list, by ``start``, ``reversed`` and each item's ``value``."""
     if items.tag != "ol":
         return
     children = [child for child in items.children if _tag(child) == "li" and child.block]

@@ -89,7 +89,7 @@ class Element:
 def build_tree(html: str) -> Element:
     """The body of the page, holding only what a reader sees. No input is an error."""
     builder, position = _TreeBuilder(), 0
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, position):
         builder.text(_decoded(html[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()
@@ -203,5 +203,5 @@ def _parse_style(source: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    """Resolve character references. Overlong numbers are shortened, as ``int`` would refuse them."""
+    """Resolve character references. Overlong numbers are cut, as ``int`` would refuse them."""
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

@@ -83,7 +83,8 @@ def fit_model(postings: Postings, earlier: Sequence[np.ndarray], target: np.ndar
             chance = _sigmoid(margin[rows])
             curvature = float(values**2 @ (chance * (1 - chance)))
             pull = weights[place] * curvature + float(values @ (target[rows] - chance))
-            best = copysign(max(abs(pull) - LASSO / scale, 0), pull) / (curvature + RIDGE / scale**2)
+            shrunk = copysign(max(abs(pull) - LASSO / scale, 0), pull)
+            best = shrunk / (curvature + RIDGE / scale**2)
             if step := min(max(best - weights[place], -1), 1):
                 weights[place] += step
                 margin[rows] += step * values
@@ -93,7 +94,7 @@ def fit_model(postings: Postings, earlier: Sequence[np.ndarray], target: np.ndar
 
 
 def _telling_words(postings: Postings, target: np.ndarray) -> dict[str, float]:
-    """The words most correlated with the target, strongest first, with how far they move its odds."""
+    """The words most correlated with the target, strongest first, with their shift in log odds."""
     rate = np.nanmean(target)
     if not postings or rate == 1:
         return {}

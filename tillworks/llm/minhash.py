@@ -100,7 +100,7 @@ class Similarity:
         return (buckets[:, None] == buckets).any(axis=2)
 
     def prune(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Compare batch after batch, dropping hopeless pairs. The likeliest survivors come first."""
+        """Compare batch after batch, dropping hopeless pairs. The likeliest ones come first."""
         matches = np.zeros(len(pairs), int)
         for compared, needed in self.fewest_matches.items():
             values = signatures[:, compared - self.batch : compared]

@@ -62,10 +62,10 @@ def find_near_copies(
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, with all its columns. Of rows that share an id, the least text stays."""
+    """One row of each group, with all its columns. Of rows with one id, the least text stays."""
     verdicts = find_near_copies(docs, similarity).where(F.col("doc_id").isNotNull())
-    ids = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    touched = materialize(ids.where("NOT kept OR rows > 1"))
+    ids = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    touched = materialize(ids.where("NOT kept OR n > 1"))
 
     repeated = match_ids(docs, touched.where("kept").select("doc_id"), "left_semi")
     once = (
@@ -106,7 +106,7 @@ def _components(
     suspects = materialize(suspects.withColumnRenamed("doc_id", "node"), folder / "suspects")
 
     def confirm(seats: DataFrame, name: str) -> DataFrame:
-        tiles = seats.join(suspects, "node").select("tile", "node", "component", "signature", "text")
+        tiles = seats.join(suspects.select("node", "signature", "text"), "node")
         links = map_groups(tiles, "tile", partial(_link_tile, similarity), "a long, b long")
         return materialize(links, folder / name)
 

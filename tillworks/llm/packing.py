@@ -44,7 +44,7 @@ class Encoder(Protocol):
 
 @dataclass(frozen=True)
 class Layout:
-    """A sequence has at most ``length`` ids, and all but the very last lack at most ``max_padding``.
+    """A sequence has at most ``length`` ids, and all but the last lack at most ``max_padding``.
 
     A document is cut only if it is longer than a sequence, or to fill a window that would otherwise
     be emitted with more padding than that. With ``max_padding=length`` the latter never happens.
@@ -161,8 +161,8 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, layout: Layout = Layout()) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, its ``n_tokens`` before padding, and the ``offsets``
-    at which its pieces begin, from which a trainer builds the attention mask.
+    """One row per ``sequence_id``: its ``ids``, its ``n_tokens`` before padding, and the
+    ``offsets`` at which its pieces begin, from which a trainer builds the attention mask.
 
     A sequence is padded to the full length, unless its own length is a power of two.
     """

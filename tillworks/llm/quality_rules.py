@@ -78,7 +78,8 @@ def judge_quality(
     proposals = propose_cutoffs(labelled.where(proposing), stored)
     in_use = [name for name in rules if name in proposals]
 
-    needed = F.array_max(F.array(F.lit(0), *(steps_needed(stored[n], proposals[n]) for n in in_use)))
+    by_rule = (steps_needed(stored[name], proposals[name]) for name in in_use)
+    needed = F.array_max(F.array(F.lit(0), *by_rule))
     good = labelled.where(~proposing & F.col("good")).select("stratum", needed.alias("needed"))
     certified = materialize(certify(good, guarantee))
 

@@ -66,7 +66,8 @@ class Splitters:
         def advance(sought: Column, passed: Column, step: Column) -> Column:
             start = (passed + step - 1) * _ROUTE_BYTES + 1
             splitter = F.substring(F.lit(self.joined), start, F.lit(_ROUTE_BYTES))
-            return passed + F.when((passed + step <= count) & (splitter <= sought), step).otherwise(0)
+            passes = (passed + step <= count) & (splitter <= sought)
+            return F.when(passes, passed + step).otherwise(passed)
 
         return bind(
             route,

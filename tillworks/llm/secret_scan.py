@@ -110,7 +110,7 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with each stretch that ``find_secrets`` reports replaced by the mask.
 
-    A null text stays null.
+    A null text stays null. A column ``n_chars``, if there is one, follows the texts that change.
     """
 
     def redact(texts: pa.Array) -> list[str]:
@@ -118,7 +118,15 @@ def redact_secrets(
         return [_masked(text, scanner.spans(text), mask) for text in texts.to_pylist()]
 
     redacted = map_column(docs.sparkSession, text_of(), redact, "string")
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
+    changed = redacted != text_of()
+    updates = {"text": redacted, "n_chars": F.length(redacted)}
+    return docs.withColumns(
+        {
+            name: F.when(changed, value).otherwise(F.col(name))
+            for name, value in updates.items()
+            if name in docs.columns
+        }
+    )
 
 
 class Scanner:

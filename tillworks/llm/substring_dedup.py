@@ -47,7 +47,7 @@ _WORD = re.compile(WORD.encode())
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, shard_words: int = SHARD_WORDS
 ) -> DataFrame:
-    """For every row: ``doc_id``, the ``text`` that is left, ``n_words``, ``n_removed`` and ``spans``.
+    """For every row: ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and ``spans``.
 
     A word goes if it lies in ``window`` consecutive words that also start anywhere else, in the
     same document or another. Every occurrence goes, and windows are judged on the input. ``spans``
@@ -55,7 +55,7 @@ def remove_repeated_passages(
     around them and all other text stay as they are.
 
     A null text counts as empty, and a text shorter than a window is unchanged. Each row is an
-    occurrence of its own, also if it is repeated or has no id. An empty table gives an empty result.
+    occurrence, also if it is repeated or has no id. An empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

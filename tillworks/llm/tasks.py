@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -99,6 +100,6 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = scratch_folder(SparkSession.active(), "code")
-    folder.create_bytes("tillworks-tasks.zip", content.getvalue())
-    context.addPyFile(folder / "tillworks-tasks.zip")
+    folder, name = scratch_folder(SparkSession.active(), "code"), f"tillworks-{uuid4().hex}.zip"
+    folder.create_bytes(name, content.getvalue())
+    context.addPyFile(folder / name)

@@ -21,7 +21,7 @@ def regroup(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
 
 
 class TokenCache:
-    """Keeps strings and ids in two Arrow arrays, and starts afresh once they exceed ``max_bytes``."""
+    """Keeps strings and ids in two Arrow arrays, and starts afresh beyond ``max_bytes``."""
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], max_bytes: int = CACHE_BYTES):
         self._encode = encode

@@ -143,7 +143,7 @@ def _terms(text: Column) -> Column:
 
 
 def _postings(sample: DataFrame, ids: np.ndarray, words: int) -> dict[str, np.ndarray]:
-    """For each widespread word, the places among the sorted ``ids`` of the documents that have it."""
+    """For each widespread word, the places in the sorted ``ids`` of the documents that have it."""
     widespread = (
         sample.select("doc_id", F.explode("terms").alias("word"))
         .groupBy("word")

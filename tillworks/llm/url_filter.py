@@ -19,7 +19,7 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """For every row of ``pages``: ``page_id``, ``host``, ``path``, its ``rule`` and its ``verdict``.
+    """For every row of ``pages``: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case.
     The path runs from there to ``?`` or ``#``. For a null URL, or one without ``://``, both are
@@ -68,10 +68,11 @@ def _canonical(rules: DataFrame) -> DataFrame:
     """One ``entry`` per reversed ``domain`` and ``path``. Of two entries the greater wins."""
     host, path, verdict = _lower(text_of("host")), text_of("path"), F.col("verdict")
     complaint = F.concat(F.lit(f"A verdict must be {ALLOW} or {BLOCK}, not "), verdict)
+    checked = F.when(verdict.isin(ALLOW, BLOCK), verdict).otherwise(F.raise_error(complaint))
     entry = F.struct(
         F.length(F.concat(host, path)).alias("length"),
         F.length(host).alias("host_length"),
-        F.when(verdict.isin(ALLOW, BLOCK), verdict).otherwise(F.raise_error(complaint)).alias("verdict"),
+        checked.alias("verdict"),
         F.concat(host, path).alias("rule"),
     )
     return (
