@@ -5,16 +5,18 @@ All but the last return the columns that they were given. A null text counts as
 and an empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.llm import recipe
 from tillworks.llm.exact_dedup import drop_exact_copies
 from tillworks.llm.minhash import Similarity
 from tillworks.llm.near_dedup import drop_near_copies
-from tillworks.llm.packing import pack_documents
+from tillworks.llm.packing import assemble_sequences, pack_documents
 from tillworks.llm.secret_scan import Novelty, learn_identifiers, redact_secrets
 from tillworks.llm.toxicity import drop_toxic
+from tillworks.session import build_session
 from tillworks.sources.scratch import materialize, scratch_folder
 
 
@@ -34,9 +36,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets masked and ``n_chars`` counted again; null stays null."""
-    redacted = redact_secrets(docs, Novelty(learn_identifiers(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with its secrets masked. Rows without any, and null texts, are unchanged."""
+    return redact_secrets(docs, Novelty(learn_identifiers(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = materialize(stage(spark, docs, sf_dir), folder / name)
         # Packing writes its own result, so the tables before it can go.
         return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0)
+    options = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), options.corpus)
+    assemble_sequences(pieces, options.pad_id).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
