@@ -162,7 +162,8 @@ def test_a_backlog_is_worked_off_in_bounded_batches_of_whole_deliveries(
     backlog = Folder(spark, tmp_path / "backlog")
     arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.customers))
     two_deliveries = backlog.size_of("0") + backlog.size_of("1")
-    cleaning.admit_customers(store, arrivals).work_off(backlog, Folder(spark, inbox), two_deliveries)
+    stream = cleaning.admit_customers(store, arrivals)
+    stream.work_off(backlog, Folder(spark, inbox), two_deliveries)
     assert store.versions(cleaning.ADMITTED_CUSTOMERS.name).current().batch == 1
     assert_rows(store.read(cleaning.ADMITTED_CUSTOMERS).select("row_no"), zip([10, 70, 80]))
 

@@ -65,17 +65,19 @@ def test_orphans_are_stored_once_their_parents_arrive(spark, shop, store):
     stopped_before(shop.versions(TRANSACTIONS.name), orphans.readmit_orphans, shop, store, NOW)
     report = orphans.readmit_orphans(shop, store, NOW)
     waiting = [(None, "missing_id"), ("t5", "unknown_customer"), ("t6", "unknown_product")]
+    resolved = [("t1", "already_stored", 2026), ("t4", "readmitted", 2027)]
     assert_rows(
         report.selectExpr("transaction_id", "outcome", "year(created_at)"),
-        [("t1", "already_stored", 2026), ("t4", "readmitted", 2027), *((*w, None) for w in waiting)],
+        resolved + [(*orphan, None) for orphan in waiting],
     )
-    assert_rows(orphans.readmit_orphans(shop, store, NOW).select("transaction_id", "outcome"), waiting)
+    again = orphans.readmit_orphans(shop, store, NOW)
+    assert_rows(again.select("transaction_id", "outcome"), waiting)
     assert_rows(shop.read(TRANSACTIONS).select("amount"), zip([10.0, 20.0, 30.0, 5.0]))
 
 
 def test_the_upload_job_accounts_for_every_record_also_after_a_stop(shop, tmp_path):
     files = [
-        ("c.csv", "customers", "customer_id,email\nc9,ivy@example.com\nc8,broken\n,no.id@example.com"),
+        ("c.csv", "customers", "customer_id,email\nc9,ivy@x.test\nc8,broken\n,no.id@x.test"),
         ("p.csv", "products", 'product_id,name,category,price\n3,"cut off'),
         (
             "t.csv",
@@ -95,8 +97,8 @@ def test_the_upload_job_accounts_for_every_record_also_after_a_stop(shop, tmp_pa
             ("revenue", 0, 0, 0, 3, 4, 57.0),
         ],
     )
-    unmerged = [rows_of(shop.read(table).select("origin", "reason")) for table in upload_job.UNMERGED]
-    assert unmerged == [
+    unmerged = map(shop.read, upload_job.UNMERGED)
+    assert [rows_of(records.select("origin", "reason")) for records in unmerged] == [
         [("c.csv:2", "invalid_email"), ("c.csv:3", "missing_value")],
         [],
         [("t.csv:2", "unknown_product")],

@@ -120,7 +120,8 @@ def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _readmit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the quarantined transactions whose customer and product have arrived since."""
-    store, quarantine = Store(spark, options.store), Store(spark, options.quarantine or options.store)
+    store = Store(spark, options.store)
+    quarantine = Store(spark, options.quarantine or options.store)
     if options.hold:
         raw = read_export(spark, options.hold, EXPORTS.transactions)
         numbered = number_rows(raw.withColumnRenamed("row_no", "place"), ["place"], "row_no")
@@ -242,8 +243,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, store, time, exports)
     load.add_argument("--keep-rejects", action="store_true", help="quarantine the dropped rows")
     load.add_argument("--keep-history", action="store_true", help="record changes of customers")
-    load.add_argument("--lenient-dates", action="store_true", help="accept weekdays, zones and more")
-    load.add_argument("--drift-limit", type=float, help="stop if this far from the store, as in drift")
+    load.add_argument("--lenient-dates", action="store_true", help="accept further layouts")
+    load.add_argument("--drift-limit", type=float, help="stop if this far from the store")
 
     command(_drift, store, exports).add_argument("--limit", type=float, default=drift.DRIFT_LIMIT)
     command(_apply, store, time).add_argument("uploads", help="Parquet table of uploaded files")

@@ -2,8 +2,8 @@
 
 Identical records are collapsed, and different ones that nearly agree meet in blocks, where they are
 compared with each other. How often strangers agree on a field is measured on random pairs, and how
-often one person's rows do is learned without labels, by expectation maximisation. Likely matches and
-shared customer ids are then followed transitively. The work is linear in the rows.
+often one person's rows do is learned without labels, by expectation maximisation. Likely matches
+and shared customer ids are then followed transitively. The work is linear in the rows.
 
 A row without a personal mailbox is linked by its customer id alone. All it could agree on is its
 name, and different people share names.
@@ -180,7 +180,7 @@ def _pairs_in_small_blocks(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _variants(rows: DataFrame, anchor: str, text: str) -> DataFrame:
-    """A ``block`` under the anchor for the whole text, and for each way to leave a character out."""
+    """A ``block`` under the anchor for the whole text and each way to leave a character out."""
     places = F.explode(F.sequence(F.lit(1), F.zeroifnull(F.length(text)) + 1))
     block = F.xxhash64(anchor, F.overlay(text, F.lit(""), "left_out", 1))
     return rows.withColumn("left_out", places).select("row_no", block.alias("block"))

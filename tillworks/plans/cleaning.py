@@ -101,8 +101,8 @@ def with_parent(
     transactions: DataFrame, parents: DataFrame, key: str, hot_keys: Callable[[], HotKeys]
 ) -> DataFrame:
     """The transactions whose ``key`` occurs among the parents. A null matches nothing."""
-    keys = parents.select(key)
-    kept = lookup(transactions, keys, key, "left_semi", spread_by="transaction_id", hot_keys=hot_keys)
+    keys, row_id = parents.select(key), "transaction_id"
+    kept = lookup(transactions, keys, key, "left_semi", spread_by=row_id, hot_keys=hot_keys)
     return kept.select(*transactions.columns)
 
 

@@ -18,8 +18,8 @@ def erase_customers(store: Store, requests: DataFrame) -> list[str]:
 
     Earlier versions still hold the rows until the folders that ``compact`` lists are disposed of.
     """
-    key = CUSTOMERS.key
-    names = [n for n, version in store.contents().items() if key in store.read_version(version).columns]
+    key, tables = CUSTOMERS.key, store.contents()
+    names = [name for name in tables if key in store.read_version(tables[name]).columns]
     names.sort(key=lambda name: name == CUSTOMERS.name)
     ids = requests.select(F.col(key).cast("string")).where(~is_missing(key)).distinct()
     with materialized(store.spark, ids) as erased:

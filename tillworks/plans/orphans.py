@@ -19,14 +19,14 @@ from tillworks.sources.store import Store
 
 ORPHANS = Table(
     "orphan_transactions",
-    {"row_no": "bigint", **{name: TRANSACTIONS.columns[name] for name in TRANSACTIONS.data_columns}},
+    {"row_no": "bigint", **{c: TRANSACTIONS.columns[c] for c in TRANSACTIONS.data_columns}},
     unique=("transaction_id",),
     nullable=("transaction_id", "customer_id", "product_id"),
 )
 
 
 def hold_orphans(store: Store, quarantine: Store, raw: DataFrame) -> None:
-    """Replace the quarantine with an export's clean transactions that the store has no parent for."""
+    """Replace the quarantine with an export's clean transactions that lack a stored parent."""
     marked = _mark_parents(store, cleaning.clean_transactions(raw), cleaning.convert_ids(raw))
     quarantine.replace(ORPHANS, marked.where("in_customers IS NULL OR in_products IS NULL"))
 

@@ -148,5 +148,5 @@ def is_written() -> Column:
 
 
 def _after(start: str, text: str) -> Column:
-    """After a line feed, a leading byte-order mark is text. Spark drops the one of a file itself."""
+    """After a line feed, a leading byte-order mark is text. Spark drops a file's own."""
     return F.concat(F.lit(start), text)

@@ -1,8 +1,8 @@
 """A folder that holds the exports, the uploads and the store as they were at one moment.
 
 Its Parquet tables are ``raw_*``, ``stored_*`` and those that wait to be applied: ``csv_uploads``,
-``feed_transactions`` and ``erasure_requests``. An optional ``snapshot.json`` says when it was taken,
-and names the files of tables that lie elsewhere.
+``feed_transactions`` and ``erasure_requests``. An optional ``snapshot.json`` says when it was
+taken, and names the files of tables that lie elsewhere.
 """
 
 import json

@@ -164,7 +164,7 @@ class Store:
         """Add rows in place of the old rows that share a unique value with them, all or nothing.
 
         Only ``rows`` are written, as a delta, and only they need checking, since every old row that
-        could clash with them goes. A streaming ``batch`` that the table already includes is ignored.
+        could clash with them goes. A streaming ``batch`` that the table includes is ignored.
         """
         versions = self.versions(table.name)
         if versions.current().includes(batch):
@@ -174,8 +174,8 @@ class Store:
         numbered = replace(table, columns={**table.columns, _ADDED_IN: "int"})
         added = self.stage(numbered, rows.withColumn(_ADDED_IN, F.lit(base.number + 1))).accepted()
         if base.parts:
-            version = base.successor(base.parts, table.ddl, batch)
-            versions.publish(replace(version, deltas=base.deltas + added.parts, unique=table.unique))
+            version = replace(base.successor(base.parts, table.ddl, batch), unique=table.unique)
+            versions.publish(replace(version, deltas=base.deltas + added.parts))
         else:
             versions.publish(base.successor(added.parts, table.ddl, batch))
 

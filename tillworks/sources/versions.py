@@ -29,8 +29,8 @@ class ConcurrentChange(RuntimeError):
 class Version:
     """The folders and files that hold the rows, and the last streaming ``batch`` among them.
 
-    ``deltas`` hold rows upserted since the ``parts`` were written, oldest first. Such a row displaces
-    every older one that has its value in a ``unique`` column.
+    ``deltas`` hold rows upserted since the ``parts`` were written, oldest first. Such a row
+    displaces every older one that has its value in a ``unique`` column.
     """
 
     number: int = 0

@@ -81,7 +81,7 @@ class StreamJob:
         batch_bytes: int = BACKLOG_BATCH_BYTES,
         deliveries: Sequence[str] | None = None,
     ) -> None:
-        """Move the ``deliveries``, by default all in order of name, into the inbox and process them.
+        """Move the ``deliveries``, by default all by name, into the inbox and process them.
 
         A batch takes as many as fit into ``batch_bytes``, and one at least. Spark's own limit would
         cut between the files of a delivery, whose rows may come in any order.
@@ -114,7 +114,7 @@ def _state_partitions(spark: SparkSession) -> str:
     """State keeps its first number of partitions for good, so on a cluster it must be chosen."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
     if not chosen and not is_local(spark):
-        raise RuntimeError("Set spark.sql.shuffle.partitions for the size that the state will reach.")
+        raise RuntimeError("Set spark.sql.shuffle.partitions to suit the state's eventual size.")
     return chosen or str(spark.sparkContext.defaultParallelism)
 
 
