@@ -13,7 +13,7 @@ from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tillworks.llm import queries
 from tillworks.llm.quality_rules import judge_quality
-from tillworks.llm.risk_control import Guarantee, binomial_tails, certify, propose_cutoffs
+from tillworks.llm.risk_control import Guarantee, binomial_tail, certify, propose_cutoffs
 
 COUNTS = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 LABELS = "doc_id long, quality int"
@@ -84,12 +84,15 @@ def test_a_stratum_gets_the_strictest_step_that_the_corrected_test_allows(spark)
     )
 
 
-def test_binomial_tails_are_exact_and_cheap_for_large_sizes(spark):
-    tails = binomial_tails(spark.sql("VALUES 1L, 30L, 700L, 10000000L"), 0.05)
-    for n, k, tail in tails.where("n < 1000 AND k < 60").collect():
-        assert tail == pytest.approx(exact_tail(n, k, "0.05"), rel=1e-9)
-    assert tails.where("k = 500000").first().tail == pytest.approx(0.5, abs=0.001)
-    assert tails.count() < 60_000
+@pytest.mark.parametrize("rate", ["0.001", "0.05", "0.9"])
+def test_binomial_tails_are_exact(spark, rate):
+    cases = [(n, n * step // 20) for n in (1, 30, 700) for step in range(21)]
+    tail = binomial_tail(F.col("n"), F.col("k"), float(rate))
+    found = spark.createDataFrame(cases, "n long, k long").withColumn("tail", tail)
+    assert_rows(found, [(n, k, exact_tail(n, k, rate)) for n, k in cases])
+
+    median = spark.sql(f"SELECT bigint(1e9) AS n, bigint(1e9 * {rate}) AS k").select(tail).first()
+    assert median[0] == pytest.approx(0.5, abs=0.001)
 
 
 def test_a_rule_is_proposed_only_if_it_removes_more_bad_rows_than_good(spark):

@@ -99,16 +99,14 @@ class OpenWindows:
                 head, piece = piece.cut(self._layout.length)
                 yield [head]
             yield from self._place(piece)
-        while self._windows and self._windows[0].room <= self._nearly_full:
+        # A window that is 99% full gains too little from merging to be worth a shuffle.
+        negligible = min(self._layout.max_padding, self._layout.length // 100)
+        while self._windows and self._windows[0].room <= negligible:
             yield self._windows.pop(0).pieces
 
     def leftovers(self) -> list[list[Piece]]:
         return [window.pieces for window in self._windows]
 
-    @property
-    def _nearly_full(self) -> int:
-        return min(self._layout.max_padding, self._layout.length // 100)
-
     def _place(self, piece: Piece) -> Iterator[list[Piece]]:
         windows = self._windows
         if len(windows) == self._layout.open_windows and windows[-1].room < piece.length:

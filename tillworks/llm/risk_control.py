@@ -15,15 +15,15 @@ are counted per step before any window, so a large stratum is no larger than a s
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STEPS = 1000
 
-# Further than this many standard deviations from its mean, a binomial has no mass in a double.
-_REACH = 40
+# Further than this many standard deviations from its mean, a binomial has no mass that a
+# double could add to 1.
+_REACH = 15
 
 
 @dataclass(frozen=True)
@@ -90,32 +90,30 @@ def certify(good: DataFrame, guarantee: Guarantee) -> DataFrame:
         F.sum("count").over(stratum).alias("n_good"),
         F.zeroifnull(F.sum("count").over(beyond)).alias("n_rejected"),
     )
-    tails = binomial_tails(trials.select("n_good").distinct(), guarantee.false_rejection)
-    keys = ["n_good", "n_rejected"]
-    far_above = F.col("n_rejected") > F.col("n_good") * guarantee.false_rejection
-    tested = trials.join(tails.toDF(*keys, "tail"), keys, "left").withColumn(
-        "p_value", F.coalesce("tail", far_above.cast("double"))
-    )
+    p_value = binomial_tail(F.col("n_good"), F.col("n_rejected"), guarantee.false_rejection)
+    tested = trials.withColumn("p_value", p_value)
     chosen = F.min(F.struct("slack", "n_good", "n_rejected", "p_value")).alias("chosen")
     certified = tested.where(F.col("p_value") <= level).groupBy("stratum").agg(chosen)
     return certified.select("stratum", "chosen.*")
 
 
-def binomial_tails(sizes: DataFrame, rate: float) -> DataFrame:
-    """``n``, ``k`` and ``tail`` = P(Binomial(n, rate) <= k), for each of the distinct sizes.
+def binomial_tail(n: Column, k: Column, rate: float) -> Column:
+    """P(Binomial(n, rate) <= k), summed term by term.
 
-    Each term follows from the one before it, and the terms sum to 1. So no factorial is needed, and
-    about the square root of n terms are enough. A k further out, whose tail is 0 or 1, has no row.
+    Each term follows from the one before it, and all of them sum to 1. So no factorial is needed,
+    and the number of terms that matter grows only with the square root of n.
     """
-    n, k = F.col("n"), F.col("k")
     reach = _REACH * (F.sqrt(n * rate * (1 - rate)) + 1)
     first = F.greatest(F.floor(n * rate - reach), F.lit(0))
     last = F.least(F.ceil(n * rate + reach), n)
-    terms = sizes.toDF("n").select(n, F.explode(F.sequence(first, last)).alias("k"))
-
-    size = Window.partitionBy(n)
-    ratio = F.when(k > 0, F.log((n - k + 1) / k) + log(rate / (1 - rate))).otherwise(0.0)
-    logs = terms.withColumn("log_term", F.sum(ratio).over(size.orderBy(k)))
-    scaled = logs.withColumn("term", F.exp(F.col("log_term") - F.max("log_term").over(size)))
-    tail = F.sum("term").over(size.orderBy(k)) / F.sum("term").over(size)
-    return scaled.select(n, k, tail.alias("tail"))
+
+    def sums(term: Column, tail: Column, total: Column) -> Column:
+        return F.struct(term.alias("term"), tail.alias("tail"), total.alias("total"))
+
+    def add(so_far: Column, i: Column) -> Column:
+        term, tail, total = so_far["term"], so_far["tail"], so_far["total"]
+        next_term = term * (n - i) / (i + 1) * (rate / (1 - rate))
+        return sums(next_term, F.when(i <= k, tail + term).otherwise(tail), total + term)
+
+    start = sums(F.lit(1.0), F.lit(0.0), F.lit(0.0))
+    return F.aggregate(F.sequence(first, last), start, add, lambda end: end["tail"] / end["total"])
