@@ -67,6 +67,22 @@ def test_reports_run_on_a_snapshot_of_exports_and_store(exports, tmp_path, answe
     assert [row.status for row in counts] == ["PASS"] * 4 and all(row.loaded_rows for row in counts)
 
 
+def test_a_store_is_kept_up_and_handed_over(spark, exports, tmp_path):
+    store = ["--store", tmp_path / "store"]
+    run("load", *store, *exports, "--lenient-dates")
+    assert "unknown_customer" in run("readmit", *store, "--hold", exports[-1])
+
+    # A made-up customer is uploaded and erased again.
+    upload = ("new.csv", "customers", EARLIER, "customer_id,email\nc1,new@example.com")
+    later = write_snapshot(tmp_path / "later", csv_uploads=[upload], erasure_requests=[(1, "c1")])
+    assert "revenue" in run("apply", *store, f"{later}/csv_uploads.parquet")
+    assert "customer_revenue" in run("erase", *store, f"{later}/erasure_requests.parquet")
+
+    handed_over = run("export", *store, tmp_path / "out").split()
+    assert spark.read.text(handed_over).where("value LIKE 'c1,%'").isEmpty()
+    assert run("drift", *store, *handed_over, "--limit", 0).count("PASS") == 3
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, snapshots, tmp_path, answer):
     store = ["--store", tmp_path / "store"]
     delivery = spark.read.parquet(str(snapshots / "sf0.001" / "raw_transactions.parquet"))

@@ -4,6 +4,7 @@ Each step replaces rows by key, all or nothing, and depends only on the uploads
 before it. So a stopped run can be started again, and a second run changes nothing.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -67,8 +68,9 @@ def apply_uploads(store: Store, uploads: DataFrame, run_time: datetime) -> DataF
         store.upsert(BROKEN_UPLOADS, broken)
         known = broken.where(F.col("dataset").isin(*Datasets._fields))
         broken_files = dict(known.groupBy("dataset").count().collect())
-        for place, export in enumerate(EXPORTS):
-            figures = _merge(store, files_as_export(files, export), place, run_time)
+        for export, table, unmerged, convert in zip(EXPORTS, TABLES, UNMERGED, _CONVERSIONS):
+            judged = _judge(store, table, files_as_export(files, export), convert)
+            figures = _merge(store, table, unmerged, stamp(judged, run_time))
             accounts.append({**figures, "broken_files": broken_files.get(export.name)})
 
     revenue.refresh_revenue(store, run_time)
@@ -84,30 +86,32 @@ def apply_uploads(store: Store, uploads: DataFrame, run_time: datetime) -> DataF
     return report.join(union_labelled("dataset", sizes), "dataset")
 
 
-def _merge(store: Store, raw: DataFrame, place: int, run_time: datetime) -> dict[str, object]:
-    """Screen one dataset's records once, then quarantine some and upsert the others."""
-    table, texts = TABLES[place], F.struct(*EXPORTS[place].columns).alias("texts")
-    converted = _CONVERSIONS[place](_screen(store, raw, table).select("*", texts))
+def _judge(
+    store: Store, table: Table, raw: DataFrame, convert: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each record converted, with its ``texts`` as sent and any ``reason`` not to merge it."""
+    if table is CUSTOMERS:
+        screened = rejects.screen_customers(raw)
+    elif table is PRODUCTS:
+        screened = rejects.screen_products(raw)
+    else:
+        screened = rejects.screen_transactions(raw, store.read(CUSTOMERS), store.read(PRODUCTS))
+    converted = convert(screened.withColumn("texts", F.struct(*raw.drop("row_no").columns)))
     incomplete = F.when(any_of(map(F.isnull, table.data_columns)), "missing_value")
-    judged = converted.withColumn("reason", F.coalesce("reason", incomplete))
+    return converted.withColumn("reason", F.coalesce("reason", incomplete))
+
 
+def _merge(store: Store, table: Table, unmerged: Table, judged: DataFrame) -> dict[str, object]:
+    """Quarantine the records that have a reason, upsert the others, and count both."""
     with materialized(store.spark, judged) as records:
         origin = F.concat_ws(":", "row_no.file_path", "row_no.record_no").alias("origin")
-        rejected = rejects.rejected_rows(records).select(origin, "row_no.*", "reason", "texts.*")
-        store.upsert(UNMERGED[place], rejected)
-        store.upsert(table, stamp(records.where("reason IS NULL"), run_time))
-        read, unmerged = records.agg(F.count("*"), F.count("reason")).first()
+        quarantined = rejects.rejected_rows(records).select(origin, "row_no.*", "reason", "texts.*")
+        store.upsert(unmerged, quarantined)
+        store.upsert(table, records.where("reason IS NULL"))
+        read, rejected = records.agg(F.count("*"), F.count("reason")).first()
     return {
         "dataset": table.name,
         "read_rows": read,
-        "rejected_rows": unmerged,
-        "written_rows": read - unmerged,
+        "rejected_rows": rejected,
+        "written_rows": read - rejected,
     }
-
-
-def _screen(store: Store, raw: DataFrame, table: Table) -> DataFrame:
-    if table is CUSTOMERS:
-        return rejects.screen_customers(raw)
-    if table is PRODUCTS:
-        return rejects.screen_products(raw)
-    return rejects.screen_transactions(raw, store.read(CUSTOMERS), store.read(PRODUCTS))
