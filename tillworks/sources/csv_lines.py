@@ -33,6 +33,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     ends in the same one when begun inside.
     """
     from_outside, from_inside = (has_unclosed_quote(_after(start, "value")) for start in '\n"')
+    quoted = F.col("value").contains('"')
     split = F.struct(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
@@ -42,8 +43,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         split.alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        from_outside.cast("int").alias("opens"),
-        (from_outside == from_inside).alias("settles"),
+        (quoted & from_outside).cast("int").alias("opens"),
+        (quoted & (from_outside == from_inside)).alias("settles"),
     )
 
 
