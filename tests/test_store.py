@@ -113,6 +113,16 @@ def test_a_series_of_upserts_stays_right_through_packing_and_compaction(
     assert_rows(store.read(ITEMS), expected)
 
 
+def test_an_upsert_into_a_copy_displaces_the_rows_upserted_before_it(spark, store, items, tmp_path):
+    for code in "abc":
+        store.upsert(ITEMS, items((1, code)))
+    copy = Store(spark, str(tmp_path / "copy"))
+    copy.adopt(ITEMS, store.versions(ITEMS.name).current())
+    copy.upsert(ITEMS, items((1, "d")))
+    assert_rows(copy.read(ITEMS), [(1, "d")])
+    assert_rows(store.read(ITEMS), [(1, "c")])
+
+
 def test_compaction_rewrites_only_the_files_that_lose_a_row(spark, tmp_path, items):
     store = Store(spark, str(tmp_path / "50% off"), small_file_bytes=0)
     store.replace(ITEMS, spark.range(0, 40, 1, 4).selectExpr("id", "string(id) AS code"))

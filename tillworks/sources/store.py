@@ -28,7 +28,7 @@ SMALL_FILE_BYTES = 16 * 2**20
 MAX_DELTAS = 32
 MAX_DELTA_GROWTH = 4
 
-# The column of a delta that holds the number of the version which added the row.
+# The column of a delta that holds the number of the upsert which added the row.
 _ADDED_IN = "_added_in"
 
 
@@ -172,12 +172,10 @@ class Store:
         self._limit_deltas(table.name)
         base = versions.current()
         numbered = replace(table, columns={**table.columns, _ADDED_IN: "int"})
-        added = self.stage(numbered, rows.withColumn(_ADDED_IN, F.lit(base.number + 1))).accepted()
-        if base.parts:
-            version = replace(base.successor(base.parts, table.ddl, batch), unique=table.unique)
-            versions.publish(replace(version, deltas=base.deltas + added.parts))
-        else:
-            versions.publish(base.successor(added.parts, table.ddl, batch))
+        added = self.stage(numbered, rows.withColumn(_ADDED_IN, F.lit(base.upserts + 1))).accepted()
+        parts, deltas = (base.parts, base.deltas + added.parts) if base.parts else (added.parts, ())
+        version = replace(base.successor(parts, table.ddl, batch), upserts=base.upserts + 1)
+        versions.publish(replace(version, deltas=deltas, unique=table.unique))
 
     def append(self, table: Table, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows to a table without unique columns, unless it includes their ``batch``."""

@@ -30,7 +30,8 @@ class Version:
     """The folders and files that hold the rows, and the last streaming ``batch`` among them.
 
     ``deltas`` hold rows upserted since the ``parts`` were written, oldest first. Such a row
-    displaces every older one that has its value in a ``unique`` column.
+    displaces every older one that has its value in a ``unique`` column. ``upserts`` counts them
+    all; unlike ``number``, it goes on counting in a copy of the table.
     """
 
     number: int = 0
@@ -39,6 +40,7 @@ class Version:
     batch: int | None = None
     deltas: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
+    upserts: int = 0
 
     def successor(self, parts: Iterable[str], schema: str = "", batch: int | None = None) -> Self:
         """The next version, without deltas. Schema and batch stay unless new ones are given."""
@@ -76,6 +78,7 @@ class VersionedFolder:
             record["batch"],
             self._full(record.get("deltas", ())),
             tuple(record.get("unique", ())),
+            record.get("upserts", 0),
         )
 
     def new_location(self) -> str:
