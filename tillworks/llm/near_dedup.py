@@ -10,8 +10,8 @@
    the whole neighbourhood, tile by tile. So no candidate that could change a group is left out.
 
 Words are compared with A-Z in lower case. A null, empty or blank text is linked with nothing, and
-so is a row without an id. Rows that share an id are one document, with the links of all its texts.
-An empty table gives an empty result.
+so is a row without an id. Repeated rows get the same result, and different texts that have the same
+smallest id fall into one group. An empty table gives an empty result.
 """
 
 from functools import partial
