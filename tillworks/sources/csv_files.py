@@ -91,7 +91,8 @@ def read_export(
     here, so the result holds every record. ``landing`` is a new folder, by default in scratch.
     """
     target = Folder(spark, landing) if landing else scratch_folder(spark, "landing")
-    if Folder(spark, location).has(_INCOMPLETE):
+    source = Folder(spark, location)
+    if source.exists() and source.has(_INCOMPLETE):
         raise UnreadableExport(f"The last export to {location} was interrupted; export again")
     try:
         lines = csv_lines.read_lines(spark, str(location))

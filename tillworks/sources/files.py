@@ -20,12 +20,16 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """False also if the path names a file."""
+        return self._files.isDirectory(self._path_of(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self / name))
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
-        if not self.has("."):
+        if not self.exists():
             return []
         entries = self._files.listStatus(self._path_of(self.path))
         return sorted(entry.getPath().getName() for entry in entries)
