@@ -26,6 +26,8 @@ from tillworks.llm.token_cache import IDS, TOKENIZER_BATCH_BYTES, TokenCache, re
 # The pre-tokens of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_DECODED = "doc_id long, ids array<int>, decoded binary"
+
 
 @dataclass(frozen=True)
 class BytePairEncoding:
@@ -66,6 +68,16 @@ def encode_texts(docs: DataFrame, encoding: BytePairEncoding) -> DataFrame:
     )
 
 
+def encode_and_decode(docs: DataFrame, encoding: BytePairEncoding) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, with one Python worker per task instead of two."""
+
+    def round_trip(batch: pa.RecordBatch) -> tuple:
+        ids = encoding.encode(batch["text"])
+        return batch["doc_id"], ids, encoding.decode(ids)
+
+    return map_batches(id_and_text(docs), round_trip, _DECODED, TOKENIZER_BATCH_BYTES)
+
+
 def decode_ids(encoded: DataFrame, encoding: BytePairEncoding) -> DataFrame:
     """For every row: ``doc_id``, ``ids`` and the bytes that they stand for, as ``decoded``.
 
@@ -76,7 +88,7 @@ def decode_ids(encoded: DataFrame, encoding: BytePairEncoding) -> DataFrame:
     return map_batches(
         encoded.select(F.col("doc_id").cast("long"), ids.alias("ids")),
         lambda batch: (*batch.columns, encoding.decode(batch["ids"])),
-        "doc_id long, ids array<int>, decoded binary",
+        _DECODED,
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import recipe
-from tillworks.llm.byte_pairs import decode_ids, encode_texts
+from tillworks.llm.byte_pairs import encode_and_decode
 from tillworks.llm.corpus import words_of
 from tillworks.llm.exact_dedup import find_exact_copies
 from tillworks.llm.html_text import extract_text
@@ -60,9 +60,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    encoding = recipe.byte_encoding()
-    encoded = encode_texts(read_table(spark, folder, "documents"), encoding)
-    return decode_ids(encoded, encoding).select(
+    return encode_and_decode(read_table(spark, folder, "documents"), recipe.byte_encoding()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
