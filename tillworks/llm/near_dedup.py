@@ -30,10 +30,14 @@ from tillworks.operators.joins import lookup
 from tillworks.sources.files import Folder
 from tillworks.sources.scratch import materialize, scratch_folder
 
-# A tile is two blocks. A block has about this many documents, a long one counting as several.
+# A block has about this many documents, a long one counting as several.
 BLOCK_DOCUMENTS = 256
 SHINGLES_PER_DOCUMENT = 1024
 
+# An exhaustive tile is two blocks, because smaller ones would copy each text more often. A random
+# tile is half a block, because that copies no more and makes fewer pairs.
+RANDOM_TILES_PER_BLOCK = 4
+
 _SKETCHED = "doc_id long, text string, n_shingles long, digest binary, signature binary"
 
 
@@ -111,8 +115,9 @@ def _components(
         return materialize(links, folder / name)
 
     neighbours = members.select("hub", "node", "weight").distinct()
-    sizes = neighbours.groupBy("hub").agg(F.ceil(F.sum("weight")).alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 2"), folder / "crowded")
+    needed = F.ceil(RANDOM_TILES_PER_BLOCK * F.sum("weight")).alias("tiles")
+    sizes = neighbours.groupBy("hub").agg(needed)
+    crowded = materialize(sizes.where("tiles > 2"), folder / "crowded")
     links = confirm(_random_seats(neighbours, crowded, members), "links")
     components = connected_components(links)
     if crowded.isEmpty():
@@ -139,9 +144,9 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _random_seats(neighbours: DataFrame, crowded: DataFrame, members: DataFrame) -> DataFrame:
     sized = lookup(neighbours, crowded, "hub", "left", spread_by="node", sample_from=members)
-    blocks = F.coalesce("blocks", F.lit(1))
-    draws = (F.pmod(F.xxhash64("node", "hub", F.lit(draw)), blocks) for draw in range(2))
-    tiles = F.array_distinct(F.array(*(F.array("hub", block) for block in draws)))
+    choices = F.coalesce("tiles", F.lit(1))
+    draws = (F.pmod(F.xxhash64("node", "hub", F.lit(draw)), choices) for draw in range(2))
+    tiles = F.array_distinct(F.array(*(F.array("hub", drawn) for drawn in draws)))
     return sized.select("node", F.col("node").alias("component"), F.explode(tiles).alias("tile"))
 
 
