@@ -29,7 +29,7 @@ from tillworks.sources.scratch import materialize
 ID_BYTES = 4
 
 # A merging task takes the leftovers of about this many tasks.
-MERGE_FAN_IN = 64
+MERGE_FAN_IN = 8
 
 _PIECES = (
     "doc_id long, start long, doc_tokens long, ids binary, "
