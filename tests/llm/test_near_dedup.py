@@ -9,9 +9,10 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, prose
-from tillworks.llm import queries
+from tillworks.llm import near_dedup, queries
 from tillworks.llm.minhash import SIGNATURE_VALUE, Similarity
 from tillworks.llm.near_dedup import drop_near_copies, find_near_copies
+from tillworks.llm.tasks import map_groups
 
 
 def brute_force(rows, size: int, threshold: str) -> list[tuple]:
@@ -68,6 +69,28 @@ def test_a_crowd_cut_into_small_tiles_loses_no_link(spark, no_broadcasts):
     assert_rows(found, expected)
 
 
+def test_filled_in_templates_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Short fillings link only with the bare template, exactly at the threshold; long ones only
+    with a twin. One id has a text of either kind.
+    """
+    template = prose(40, 104)
+    short = [(n, f"{template} {prose(n, 25)}") for n in range(1000, 1200)]
+    long = [(n, f"{template} {prose(n, 30)}") for n in range(1199, 1400)]
+    rows = [*short, *long, (2000, template), (2001, long[-1][1] + " twin")]
+    expected = brute_force(rows, 5, "0.8")
+    assert sum(row[3] for row in expected) == 201
+
+    seats = []
+
+    def counting(tiles, *arguments):
+        seats.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_groups", counting)
+    assert_rows(find_near_copies(corpus(spark, rows), block_documents=8), expected)
+    assert seats[-1] < 2 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert drop_near_copies(corpus(spark, [])).isEmpty()
 

@@ -38,6 +38,10 @@ class Similarity:
         if not self.band_rows:
             raise ValueError(f"{self.hashes} hashes cannot reach this miss probability")
 
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(str(self.threshold))
+
     @cached_property
     def band_rows(self) -> int:
         """The longest, and so most selective, bands that still find a pair at the threshold."""
@@ -60,7 +64,7 @@ class Similarity:
         Its mass from the threshold t upwards equals P(Binomial(n+1, t) <= m).
         """
         looks = range(self.batch, self.hashes + 1, self.batch)
-        t, risk = self._exact_threshold, self.miss_probability / 2 / len(looks)
+        t, risk = self.exact_threshold, self.miss_probability / 2 / len(looks)
 
         def hopeless_counts(n: int) -> int:
             terms = (comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n))
@@ -74,22 +78,26 @@ class Similarity:
         shifted = (words[shift:] for shift in range(min(self.shingle_words, len(words))))
         return set(map(b" ".join, zip(*shifted)))
 
+    def shingle_hashes(self, text: bytes) -> np.ndarray:
+        """64 bits for each of the text's shingles, in ascending order."""
+        shingles = self.shingles(text)
+        return np.sort(np.fromiter(map(xxh3_64_intdigest, shingles), "<u8", len(shingles)))
+
     def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
         """The size of the text's set and, unless it is empty, its 128-bit digest and signature."""
-        shingles = self.shingles(text)
-        if not shingles:
+        hashes = self.shingle_hashes(text)
+        if not len(hashes):
             return 0, None, None
-        hashes = np.sort(np.fromiter(map(xxh3_64_intdigest, shingles), "<u8", len(shingles)))
         keys = hashes.astype(np.uint32)
         minima = [
             (keys[start : start + _SHINGLES_AT_ONCE, None] * self._multipliers).min(axis=0)
             for start in range(0, len(keys), _SHINGLES_AT_ONCE)
         ]
         signature = np.minimum.reduce(minima).astype(SIGNATURE_VALUE)
-        return len(shingles), xxh3_128_digest(hashes.tobytes()), signature.tobytes()
+        return len(hashes), xxh3_128_digest(hashes.tobytes()), signature.tobytes()
 
     def links(self, one: set, other: set) -> bool:
-        shared, t = len(one & other), self._exact_threshold
+        shared, t = len(one & other), self.exact_threshold
         return shared * t.denominator >= (len(one) + len(other) - shared) * t.numerator
 
     def share_a_band(self, signatures: np.ndarray) -> np.ndarray:
@@ -109,10 +117,6 @@ class Similarity:
             pairs, matches = pairs[hopeful], matches[hopeful]
         return pairs[np.argsort(-matches, kind="stable")]
 
-    @cached_property
-    def _exact_threshold(self) -> Fraction:
-        return Fraction(str(self.threshold))
-
     @cached_property
     def _multipliers(self) -> np.ndarray:
         """Multiplying by an odd number permutes the 32-bit keys."""

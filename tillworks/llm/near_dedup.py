@@ -6,8 +6,10 @@
    size is bounded, prunes its banded pairs and confirms the survivors. It emits a spanning forest
    rather than pairs. Nearly every neighbourhood is a single tile.
 4. The members of a crowded neighbourhood sit in two random tiles each, which connects a large group
-   of copies in linear time. Whatever is then still outside its main component is checked against
-   the whole neighbourhood, tile by tile. So no candidate that could change a group is left out.
+   of copies in linear time.
+5. Where a bucket is then still divided, the shingles that only one text has are counted. They rule
+   out texts that merely share a template, again in linear time. All other pairs that could change a
+   group are checked, tile by tile, so no candidate is left out.
 
 Words are compared with A-Z in lower case. A null, empty or blank text is linked with nothing, and
 so is a row without an id. Repeated rows get the same result, and different texts that have the same
@@ -39,6 +41,7 @@ SHINGLES_PER_DOCUMENT = 1024
 RANDOM_TILES_PER_BLOCK = 4
 
 _SKETCHED = "doc_id long, text string, n_shingles long, digest binary, signature binary"
+_SHINGLES = "node long, set long, shingle long"
 
 
 def find_near_copies(
@@ -126,7 +129,11 @@ def _components(
     in_crowds = lookup(members, crowded, "hub", "left_semi", spread_by="node")
     labelled = materialize(in_crowds.join(components, "node", "left"), folder / "labelled")
     unsettled = materialize(_unsettled(labelled), folder / "unsettled")
-    late_links = confirm(_exhaustive_seats(unsettled, folder), "late-links")
+    if unsettled.isEmpty():
+        return components
+
+    contenders = materialize(_contenders(unsettled, suspects, similarity), folder / "contenders")
+    late_links = confirm(_exhaustive_seats(contenders, folder), "late-links")
     return components if late_links.isEmpty() else connected_components(links.union(late_links))
 
 
@@ -161,18 +168,64 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
     return mixed.select("main", "node", "component", "weight").distinct()
 
 
-def _exhaustive_seats(unsettled: DataFrame, folder: Folder) -> DataFrame:
-    """Let every block of outsiders meet every block, while blocks of the main component never meet.
+def _contenders(unsettled: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles, with all others together, to have a link.
 
-    The outsiders' blocks are numbered first. Their counts are written down because sums of floating
-    point weights could differ when a lost task is run again.
+    At a threshold t, a link takes t of the larger set and 2t / (1 + t) of the smaller. A member
+    that can be the smaller one ``leads``.
     """
-    outsider = F.col("component") != F.col("main")
-    sizes = unsettled.groupBy("main").agg(
-        F.ceil(sum_where(outsider, "weight")).alias("outer"),
-        F.ceil(sum_where(~outsider, "weight")).alias("inner"),
+    sets = suspects.join(unsettled.select("node"), "node", "left_semi")
+    sets = sets.withColumn("set", F.xxhash64("digest"))
+    size, t = F.col("n_shingles"), similarity.exact_threshold
+    # One shingle is granted, so that rounding can rule out no link.
+    shared = size - F.zeroifnull("own") + 1
+    able = (
+        sets.join(_own_shingles(sets, similarity), ["node", "set"], "left")
+        .where(shared > size * float(t))
+        .groupBy("node")
+        .agg(F.bool_or(shared > size * float(2 * t / (1 + t))).alias("leads"))
     )
-    sized = lookup(unsettled, materialize(sizes, folder / "blocks"), "main", spread_by="node")
+    return unsettled.join(able, "node")
+
+
+def _own_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many shingles of each ``set`` are in no other. Equal hashes can only lower the count."""
+
+    def hashed(batch: pa.RecordBatch) -> tuple:
+        hashes = list(map(similarity.shingle_hashes, utf8(batch["text"])))
+        rows = np.repeat(np.arange(len(batch)), list(map(len, hashes)))
+        return batch["node"].take(rows), batch["set"].take(rows), np.concatenate(hashes).view("<i8")
+
+    shingles = map_batches(sets.select("node", "set", "text"), hashed, _SHINGLES)
+    owners = shingles.groupBy("shingle").agg(
+        F.count("*").alias("sets"), F.min("node").alias("node"), F.min("set").alias("set")
+    )
+    return owners.where("sets = 1").groupBy("node", "set").agg(F.count("*").alias("own"))
+
+
+def _exhaustive_seats(contenders: DataFrame, folder: Folder) -> DataFrame:
+    """Let every outer block meet every block, while inner blocks never meet each other.
+
+    Inner blocks hold the main component or the members that do not lead, whichever leaves fewer
+    outer blocks. Those are numbered first. The counts are written down because sums of floating
+    point weights could differ when a lost task is run again.
+    """
+
+    def is_outer(by_lead: Column) -> Column:
+        return F.when(by_lead, F.col("leads")).otherwise(F.col("component") != F.col("main"))
+
+    def division(by_lead: Column) -> Column:
+        return F.struct(
+            F.ceil(sum_where(is_outer(by_lead), "weight")).alias("outer"),
+            F.ceil(sum_where(~is_outer(by_lead), "weight")).alias("inner"),
+            by_lead.alias("by_lead"),
+        )
+
+    cheaper = F.least(division(F.lit(False)), division(F.lit(True))).alias("cheaper")
+    sizes = contenders.groupBy("main").agg(cheaper).select("main", "cheaper.*")
+    sizes = materialize(sizes.where(F.col("outer") > 0), folder / "blocks")
+    sized = lookup(contenders, sizes, "main", spread_by="node")
+    outsider = is_outer(F.col("by_lead"))
     outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("node")
     block = F.when(outsider, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
     partners = F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1)
