@@ -140,6 +140,18 @@ def test_a_refused_table_and_those_after_it_keep_their_rows(spark, shop):
     assert shop.versions(TRANSACTIONS.name).unused_locations() == []
 
 
+def test_no_table_is_written_after_the_customers_are_refused(spark, shop):
+    raw = as_frames(spark, SHOP)
+    nameless = raw.customers.drop("name").selectExpr("*", "string(NULL) AS name")
+    report = loading.load_exports(shop, raw._replace(customers=nameless), utc(TUESDAY))
+    assert_rows(
+        report.where("dataset != 'overall'").select("dataset", "transformed_rows", "status"),
+        [("customers", 3, "REFUSED"), ("products", 4, "SKIPPED"), ("transactions", 4, "SKIPPED")],
+    )
+    for table in (PRODUCTS, TRANSACTIONS):
+        assert shop.versions(table.name).unused_locations() == []
+
+
 def test_a_load_that_dies_while_writing_transactions_can_be_run_again(spark, shop):
     class DyingStore(Store):
         def stage(self, table, rows):

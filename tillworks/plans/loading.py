@@ -142,28 +142,22 @@ def _offer_tables(
     """How many rows each table was offered, and what, if anything, kept it from taking them.
 
     References are tested against the written parents, so that those are cleaned only once. After a
-    refusal the transactions are only counted.
+    refusal the later tables are only counted.
     """
     offered, obstacles = [], []
 
-    def stage(table: Table, rows: DataFrame) -> Draft:
-        return store.stage(table, stamp(rows, loaded_at))
-
-    def offer(draft: Draft) -> None:
-        offered.append(draft.verdict.offered_rows)
+    def offer(table: Table, rows: DataFrame) -> DataFrame:
         if any(obstacles):
+            offered.append(rows.count())
             obstacles.append("SKIPPED")
-        else:
-            obstacles.append(None if _try_to_publish(store, draft) else "REFUSED")
-
-    parents = side_by_side(store.spark, stage, (CUSTOMERS, PRODUCTS), _clean_parents(raw))
-    for draft in parents:
-        offer(draft)
-    written = [store.read_version(draft.version) for draft in parents]
-    transactions = cleaning.loadable_transactions(raw.transactions, *written)
-    if any(obstacles):
-        return [*offered, transactions.count()], [*obstacles, "SKIPPED"]
-    offer(stage(TRANSACTIONS, transactions))
+            return rows
+        draft = store.stage(table, stamp(rows, loaded_at))
+        offered.append(draft.verdict.offered_rows)
+        obstacles.append(None if _try_to_publish(store, draft) else "REFUSED")
+        return store.read_version(draft.version)
+
+    customers, products = map(offer, (CUSTOMERS, PRODUCTS), _clean_parents(raw))
+    offer(TRANSACTIONS, cleaning.loadable_transactions(raw.transactions, customers, products))
     return offered, obstacles
 
 
