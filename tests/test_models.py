@@ -154,6 +154,35 @@ def test_strangers_in_the_same_block_hide_no_match(spark, strangers, order):
     assert people["a1"] == people["a2"] and people["a1"][1] == 2
 
 
+@pytest.mark.parametrize("strangers", [28, 300])
+def test_every_kind_of_close_name_is_linked_in_a_crowd_of_strangers(spark, strangers):
+    others = generate_customers(spark, 1500).where("email_kind = 'valid'").collect()
+    rows = [(customer_id, name, email) for _, customer_id, name, email, _ in others]
+    rows += [(f"again-{key}", name[1:], email[0] + email) for key, name, email in rows[:60]]
+    rows += [(f"s{n}", rows[n][1], f"{chr(0x4E00 + n)}annlee@mail.test") for n in range(strangers)]
+    anns = [
+        ("plain", "Ann Leeson", "annlee@mail.test"),
+        ("reordered", "Leeson Ann", "aannlee@mail.test"),
+        ("extra-word", "Ann Marie Leeson", "annxlee@mail.test"),
+        ("two-edits", "Enn Leesan", "annleez@mail.test"),
+    ]
+
+    linked = linkage.link_customers(raw_frame(spark, EXPORTS.customers, rows + anns))
+    people = {row.customer_id: row.person_id for row in linked.collect()}
+    assert {key for key in people if people[key] == people["plain"]} == {key for key, *_ in anns}
+
+
+def test_a_crowded_block_has_all_its_pairs_scored_with_or_without_names(spark):
+    letters = [chr(0x4E00 + n) for n in range(300)]
+    rows = [(f"s{letter}", letter * 5, f"{letter}annlee@mail.test") for letter in letters]
+    rows += [("nameless", None, "annlee@mail.test")]
+    records = linkage._normalised(raw_frame(spark, EXPORTS.customers, rows))
+    numbers = sorted(row.row_no for row in records.collect())
+    scored = linkage.score_candidates(records).select("b", "a").collect()
+    assert len(scored) == 301 * 300 // 2
+    assert set(map(tuple, scored)) == set(combinations(numbers, 2))
+
+
 def test_linkage_finds_planted_typos_and_keeps_strangers_apart(spark):
     people = generate_customers(spark, 3000).where("email_kind = 'valid'").collect()
     planted = []

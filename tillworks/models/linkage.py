@@ -3,7 +3,8 @@
 Identical records are collapsed, and different ones that nearly agree meet in blocks, where they are
 compared with each other. How often strangers agree on a field is measured on random pairs, and how
 often one person's rows do is learned without labels, by expectation maximisation. Likely matches
-and shared customer ids are then followed transitively. The work is linear in the rows.
+and shared customer ids are then followed transitively. The work is linear in the rows and in the
+pairs that share a block. A crowded block has quadratically many, which are spread over the tasks.
 
 A row without a personal mailbox is linked by its customer id alone. All it could agree on is its
 name, and different people share names.
@@ -23,17 +24,18 @@ from tillworks.operators.components import connected_components, star_edges
 from tillworks.operators.dedup import keep_first
 from tillworks.operators.joins import lookup
 from tillworks.operators.profile import value_counts
-from tillworks.operators.rows import literal_rows, union_all
+from tillworks.operators.rows import literal_rows
 from tillworks.plans.cleaning import convert_customers
 from tillworks.plans.identity import MAX_IDS_PER_PERSONAL_EMAIL
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import materialize
 
 FIELDS = ("spelling", "mailbox", "domain")
 CLOSE_EDITS = 2
 LEARNING_STEPS = 30
 
-# A block with more different records than this is split by a further key before they are compared.
-SMALL_BLOCK = 32
+# About so many records lie on each side of a tile. This decides where pairs are formed, not which.
+TILE_SIDE = 128
 
 # Where learning starts: how often a field is the same, close or different in one person's rows.
 _FIRST_GUESS = {"same": 0.6, "close": 0.35, "different": 0.05}
@@ -75,6 +77,8 @@ def link_customers(raw_customers: DataFrame, threshold: float = 0.5) -> DataFram
 def score_candidates(records: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of rows under different ids that share a block, with a ``probability``.
 
+    Every pair is scored, but in learning a row counts once per pattern. Otherwise the pairs within
+    one crowd of strangers would outnumber all true matches, and be learned as what a match is like.
     The model that is broadcast has one row per ``Pattern``, so 64 at most.
     """
     record_count = records.count()
@@ -88,7 +92,8 @@ def score_candidates(records: DataFrame) -> DataFrame:
     candidates = materialize(compared.where(other_id).select("a", "b", agreement))
 
     strangers = _random_pairs(records, record_count).select(agreement)
-    learned = learn_match_probabilities(_tally(candidates), _tally(strangers), record_count)
+    examples = candidates.select("a", "pattern").distinct()
+    learned = learn_match_probabilities(_tally(examples), _tally(strangers), record_count)
     model = literal_rows(
         records.sparkSession,
         [{"pattern": dict(zip(FIELDS, each)), "probability": learned[each]} for each in learned],
@@ -153,30 +158,34 @@ def _normalised(raw_customers: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pairs within small blocks, after splitting the large ones by the variants of the name.
-
-    The members of a block that is still large are each a typo apart at most, in both name and
-    mailbox. No stranger can then stand between two of them, so the first one serves for all.
-    """
+    """All pairs of different records that share a block, and each copy with its first row."""
     keyed = records.where("mailbox IS NOT NULL").withColumn("fields", F.struct("words", *FIELDS))
     different = materialize(keep_first(keyed, ["fields"]).drop("fields"))
-    pairs, crowded = _pairs_in_small_blocks(_blocks(different))
+    pairs = _pairs_in_blocks(_blocks(different))
+    return pairs.union(star_edges(keyed, "fields", "row_no")).distinct()
 
-    named = crowded.join(different.select("row_no", "spelling"), "row_no")
-    finer_pairs, alike = _pairs_in_small_blocks(_variants(named, "block", "spelling"))
-    stars = star_edges(keyed, "fields", "row_no"), star_edges(alike, "block", "row_no")
-    return union_all([pairs, finer_pairs, *stars]).distinct()
 
+def _pairs_in_blocks(members: DataFrame) -> DataFrame:
+    """Every pair ``(a, b)`` within each block, whatever its size.
 
-def _pairs_in_small_blocks(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Those pairs ``(a, b)``, and the members of the other blocks."""
+    A block's members are dealt into groups, and each two groups meet in a tile of their own. The
+    optimizer sees only the small input, so it is kept from broadcasting or merging the tiles.
+    """
     members = materialize(members.distinct())
     sizes = value_counts(members, "block").where("row_count > 1")
     sized = materialize(lookup(members, sizes, "block", spread_by="row_no"))
-    is_small = F.col("row_count") <= SMALL_BLOCK
-    small = sized.where(is_small).select("block", "row_no")
-    pairs = small.toDF("block", "a").join(small.toDF("block", "b"), "block").where("a > b")
-    return pairs.select("a", "b"), sized.where(~is_small).select("row_no", "block")
+    groups = F.ceil(F.col("row_count") / TILE_SIDE)
+    tile = ["block", "group_a", "group_b"]
+
+    def side(end: str, other: str) -> DataFrame:
+        return sized.select(
+            "block",
+            F.col("row_no").alias(end),
+            F.pmod(F.xxhash64("row_no"), groups).alias(f"group_{end}"),
+            F.explode(F.sequence(F.lit(0), groups - 1)).alias(f"group_{other}"),
+        ).repartition(shuffle_partitions(members.sparkSession), *tile)
+
+    return side("a", "b").join(side("b", "a").hint("merge"), tile).where("a > b").select("a", "b")
 
 
 def _variants(rows: DataFrame, anchor: str, text: str) -> DataFrame:
