@@ -94,6 +94,43 @@ def test_only_a_sensitive_place_makes_a_candidate():
     assert reported(f"key {RANDOM_KEY}, again key {RANDOM_KEY}") == [RANDOM_KEY] * 2
 
 
+def made_up_parts(*lengths: int) -> list[str]:
+    draw = random.Random(4)
+    return ["".join(draw.choices(BASE_64, k=length)) for length in lengths]
+
+
+def private_key(lines: list[str], line_break: str = "\n") -> str:
+    return line_break.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n", "\\r\\n"], ids=repr)
+@pytest.mark.parametrize("last", [4, 15, 40])
+def test_every_line_of_a_key_is_found(line_break, last):
+    lines = made_up_parts(*[64] * 25, last)
+    found = " ".join(reported(private_key(lines, line_break)))
+    assert [found.count(line) for line in lines] == [1] * len(lines)
+
+
+def test_every_part_of_a_token_is_found():
+    header, _, signature = parts = made_up_parts(52, 80, 43)
+    assert reported(CODE % ".".join(parts)) == parts
+    assert reported(CODE % f"{header}.e30.{signature}") == [header, signature]
+
+
+def test_a_sensitive_place_ends_with_its_secret():
+    first, second = made_up_parts(64, 64)
+    assert reported(f"key {first}\n{second} in commit {RANDOM_KEY}") == [first, second]
+    assert reported(CODE % f"{first}\ngetDefaultCredentialsProvider") == [first]
+    assert reported(f" {first}\n{second}") == []
+
+
+def test_secrets_in_several_parts_are_redacted_whole(spark):
+    token = "Bearer " + ".".join(made_up_parts(36, 80, 43))
+    docs = corpus(spark, [(1, private_key(made_up_parts(64, 64, 64, 8))), (2, token)])
+    masked = [(1, private_key(["#"] * 3)), (2, "Bearer #.#.#")]
+    assert_rows(redact_secrets(docs, mask="#").select("doc_id", "text"), masked)
+
+
 def test_the_corpus_teaches_its_own_identifiers_but_not_its_leaked_keys(spark):
     name = "zugangsberechtigung_verwaltung"
     rows = [(n, f"zugangs berechtigung verwaltung {RANDOM_KEY}") for n in range(5)]

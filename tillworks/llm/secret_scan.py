@@ -5,10 +5,14 @@ sensitive word is a candidate. Its novelty is the number of bytes that it adds t
 compression of the text around it, with the compressor primed by a dictionary of identifiers. Names,
 placeholders and words are put together from what the compressor already knows, and add little. A
 random key cannot be, and is reported.
+
+A secret may come in parts, as the lines of a private key or the sections of a signed token do. So a
+string with only dots or white space between it and a candidate is a candidate too, and the parts of
+a secret are measured both alone and together.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -45,6 +49,13 @@ _ASSIGNMENT = re.compile(
 _SHAPES = {ACCESS: re.compile("AKIA[A-Z0-9]{16,}"), HEX: re.compile("[0-9a-f]{24,}")}
 
 _CANDIDATE = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
+# In a string literal a line break is escaped, and the letter of the escape may begin the next part.
+# A part between dots that is too short to be measured does not end the secret.
+_BETWEEN_PARTS = re.compile(r"(?:\.[A-Za-z0-9+/_=-]++(?=\.)|[.\s]|\\[nr]?)++")
+# A key's last line may be too short to be measured alone, and then goes with the line before it.
+_SHORT_LAST_LINE = re.compile(
+    r"(?:\s|\\[nr])++[A-Za-z0-9+/]{1,15}={0,2}(?=(?:\s|\\[nr])++-----END )"
+)
 _NAME_PART = re.compile("(?:[A-Z]|(?<![a-z]))[a-z]{4,15}(?![a-z])")
 _SENSITIVE = re.compile(
     r"pass(?:word|wd|phrase)|pwd|secret|token|credential|bearer|authorization|signature|cookie"
@@ -65,8 +76,8 @@ class Span(NamedTuple):
 class Novelty:
     """A candidate is reported if it costs at least ``min_bytes_per_char`` when compressed.
 
-    A sensitive word must lie within the ``reach`` characters before it. The compressor knows the
-    ``identifiers`` and the ``context`` characters on either side.
+    A sensitive word must lie within the ``reach`` characters before it, or before the first part of
+    its secret. The compressor knows the ``identifiers`` and ``context`` characters on either side.
     """
 
     identifiers: Sequence[str] = ()
@@ -147,12 +158,15 @@ class Scanner:
         covered = bytearray(len(text))
         for _, start, end in known:
             covered[start:end] = b"\1" * (end - start)
-        novel = [
-            Span(NOVEL, start, end)
-            for start, end in self._candidates(text)
-            if 0 in covered[start:end]
-            and self.bytes_per_char(text, start, end) >= self._novelty.min_bytes_per_char
-        ]
+        novel, least = [], self._novelty.min_bytes_per_char
+        for parts in _grouped(text, self._candidates(text)):
+            together = len(parts) > 1 and self._bytes_per_char_together(text, parts) >= least
+            novel += [
+                Span(NOVEL, start, end)
+                for start, end in parts
+                if 0 in covered[start:end]
+                and (together or self.bytes_per_char(text, start, end) >= least)
+            ]
         return sorted(known + novel, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def bytes_per_char(self, text: str, start: int, end: int) -> float:
@@ -164,10 +178,25 @@ class Scanner:
         context = around.replace(candidate, "_".join(_NAME_PART.findall(candidate)))
         return (self._size(context + candidate) - self._size(context)) / len(candidate)
 
+    def _bytes_per_char_together(self, text: str, parts: Sequence[tuple[int, int]]) -> float:
+        """As if the parts were written in one piece. One of many may well be cheap by chance."""
+        first, last, width = parts[0][0], parts[-1][1], self._novelty.context
+        before, after = text[max(first - width, 0) : first], text[last : last + width]
+        joined = "".join(text[start:end] for start, end in parts)
+        return self.bytes_per_char(before + joined + after, len(before), len(before) + len(joined))
+
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
+        end = 0
         for match in _CANDIDATE.finditer(text):
-            if _SENSITIVE.search(text, max(match.start() - self._novelty.reach, 0), match.start()):
-                yield match.span()
+            start = match.start()
+            if match.end() <= end:
+                continue
+            continues = end and _BETWEEN_PARTS.fullmatch(text, end, start)
+            if continues or _SENSITIVE.search(text, max(start - self._novelty.reach, 0), start):
+                end = (_SHORT_LAST_LINE.match(text, match.end()) or match).end()
+                yield start, end
+            else:
+                end = 0
 
     def _size(self, text: str) -> int:
         return len(self._compressor.compress(text.encode()))
@@ -182,6 +211,25 @@ def _known_shapes(text: str) -> Iterator[Span]:
             yield Span(kind, *match.span())
 
 
+def _grouped(text: str, candidates: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """The parts of each secret: sections between dots, or lines of one width and a last one."""
+    parts = []
+
+    def belongs(start: int, end: int) -> bool:
+        gap = text[parts[-1][1] : start]
+        width, previous, own = (b - a for a, b in (parts[0], parts[-1], (start, end)))
+        wrapped = previous == width and (own == width or len(parts) > 1)
+        return (wrapped or gap[:1] == gap[-1:] == ".") and bool(_BETWEEN_PARTS.fullmatch(gap))
+
+    for candidate in candidates:
+        if parts and not belongs(*candidate):
+            yield parts
+            parts = []
+        parts.append(candidate)
+    if parts:
+        yield parts
+
+
 def _masked(text: str, spans: Sequence[Span], mask: str) -> str:
     parts, done = [], 0
     for _, start, end in spans:
