@@ -180,3 +180,23 @@ def test_a_cluster_must_be_given_its_number_of_state_partitions(spark, store, in
     arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.customers))
     with pytest.raises(RuntimeError, match="spark.sql.shuffle.partitions"):
         cleaning.admit_customers(store, arrivals).start()
+
+
+@pytest.fixture
+def unsized_cluster(spark, monkeypatch):
+    """A session that passes for a cluster's and leaves the number of shuffle partitions unset."""
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+
+
+def test_a_replay_of_customers_sizes_its_own_state(spark, store, unsized_cluster):
+    raw = raw_frame(spark, EXPORTS.customers, SHOP.customers)
+    replay(store, cleaning.admit_customers, raw, F.expr("int(row_no > 50)"))
+    assert_rows(store.read(cleaning.ADMITTED_CUSTOMERS).select("row_no"), zip([10, 70, 80]))
+
+
+def test_state_partitions_follow_a_known_input_unless_they_are_set(spark, unsized_cluster):
+    assert runner._state_partitions(spark, 0) == str(spark.sparkContext.defaultParallelism)
+    assert runner._state_partitions(spark, 2**40) == "8192"
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    assert runner._state_partitions(spark, 2**40) == "3"

@@ -1,6 +1,7 @@
 """Feeding a finished table through a streaming job, as a backfill or a rehearsal of restarts."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ def replay(
     """Deliver the rows to a streaming job in parts, in the order of their ``delivery`` number.
 
     Each delivery enters the inbox whole. The job stops after it, and resumes from its saved
-    progress for the next.
+    progress for the next. The rows are all that it will see, so their size decides its state's.
     """
     spark = store.spark
     with scratch_folder(spark, "replay") as folder:
@@ -28,6 +29,7 @@ def replay(
         parts = [name for name in waiting.names() if name.startswith("delivery=")]
         inbox.create()
         stream = job(store, read_inbox(spark, inbox.path, rows.schema.toDDL()))
+        stream = replace(stream, total_bytes=sum(map(waiting.size_of, parts)))
         parts.sort(key=lambda name: int(name.partition("=")[2]))
         stream.work_off(waiting, inbox, batch_bytes=0, deliveries=parts)
 
