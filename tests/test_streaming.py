@@ -200,3 +200,9 @@ def test_state_partitions_follow_a_known_input_unless_they_are_set(spark, unsize
     assert runner._state_partitions(spark, 2**40) == "8192"
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     assert runner._state_partitions(spark, 2**40) == "3"
+
+
+def test_a_replay_of_transactions_sizes_its_own_state(stocked, transactions, unsized_cluster):
+    replay(stocked, cleaning.accept_transactions, transactions, F.lit(0))
+    accepted = stocked.read(cleaning.ACCEPTED_TRANSACTIONS)
+    assert_rows(accepted.select("row_no"), zip([10, 40, 80, 120]))
