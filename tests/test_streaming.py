@@ -206,3 +206,9 @@ def test_a_replay_of_transactions_sizes_its_own_state(stocked, transactions, uns
     replay(stocked, cleaning.accept_transactions, transactions, F.lit(0))
     accepted = stocked.read(cleaning.ACCEPTED_TRANSACTIONS)
     assert_rows(accepted.select("row_no"), zip([10, 40, 80, 120]))
+
+
+def test_a_replay_of_customer_revenue_sizes_its_own_state(stocked, transactions, unsized_cluster):
+    replay(stocked, totals.track_customer_revenue, transactions, F.lit(0))
+    spend = stocked.read(totals.LIVE_CUSTOMER_REVENUE).drop("customer_name", "customer_email")
+    assert_rows(spend, [("c1", 51), ("c4", 10000), ("c6", 0)])
