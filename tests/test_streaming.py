@@ -212,3 +212,10 @@ def test_a_replay_of_customer_revenue_sizes_its_own_state(stocked, transactions,
     replay(stocked, totals.track_customer_revenue, transactions, F.lit(0))
     spend = stocked.read(totals.LIVE_CUSTOMER_REVENUE).drop("customer_name", "customer_email")
     assert_rows(spend, [("c1", 51), ("c4", 10000), ("c6", 0)])
+
+
+def test_a_replay_of_daily_revenue_sizes_its_own_state(spark, store, unsized_cluster):
+    rows = [(n, f"t{n % 2}", None, None, "1.5", "2026-06-24", EARLIER) for n in range(3)]
+    raw = spark.createDataFrame(rows, raw_schema(EXPORTS.transactions))
+    replay(store, totals.track_daily_revenue, raw, F.lit(0))
+    assert_rows(store.read(totals.DAILY_REVENUE), [(date(2026, 6, 24), 2, 3, 0, 0)])
