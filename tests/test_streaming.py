@@ -219,3 +219,9 @@ def test_a_replay_of_daily_revenue_sizes_its_own_state(spark, store, unsized_clu
     raw = spark.createDataFrame(rows, raw_schema(EXPORTS.transactions))
     replay(store, totals.track_daily_revenue, raw, F.lit(0))
     assert_rows(store.read(totals.DAILY_REVENUE), [(date(2026, 6, 24), 2, 3, 0, 0)])
+
+
+def test_a_replay_of_uploads_needs_no_partition_setting(spark, store, unsized_cluster):
+    files = [("good.csv", "customers", EARLIER, "email,customer_id\ne1,c1\nNA,c2")]
+    replay(store, ingest.land_uploads, spark.createDataFrame(files, UPLOADS_SCHEMA), F.lit(0))
+    assert_rows(ingest.landing_report(store), [("good.csv", "customers", "ok", 2, 1)])
