@@ -225,3 +225,8 @@ def test_a_replay_of_uploads_needs_no_partition_setting(spark, store, unsized_cl
     files = [("good.csv", "customers", EARLIER, "email,customer_id\ne1,c1\nNA,c2")]
     replay(store, ingest.land_uploads, spark.createDataFrame(files, UPLOADS_SCHEMA), F.lit(0))
     assert_rows(ingest.landing_report(store), [("good.csv", "customers", "ok", 2, 1)])
+
+
+def test_a_replay_of_defect_counts_sizes_its_own_state(store, transactions, unsized_cluster):
+    replay(store, totals.monitor_defects, transactions, F.lit(0))
+    assert_rows(store.read(totals.DAILY_DEFECTS), [(EARLIER.date(), 13, 1, 1, 3, 1, 2)])
