@@ -205,3 +205,13 @@ def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_p
     assert len(parsed_in_place) >= 8
     assert spark.read.parquet(*parsed_in_place).where("fragment IS NULL").count() > 39_950
     assert [tuple(row) for row in found.orderBy("row_no").drop("row_no").collect()] == records
+
+
+def test_random_ids_land_in_much_less_space_than_their_text(spark, tmp_path):
+    draw = random.Random(6)
+    ids = [draw.randbytes(32).hex() for _ in range(5000)]
+    text = "customer_id,email\n" + "".join(f"{each},e\n" for each in ids)
+    files, landing = write_files(tmp_path / "in", {"a.csv": text}), tmp_path / "landing"
+    landed = read_export(spark, str(files), CUSTOMERS, str(landing))
+    assert [row.customer_id for row in landed.orderBy("row_no").collect()] == ids
+    assert sum(file.stat().st_size for file in landing.rglob("part-*.parquet")) < 0.7 * len(text)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tillworks.operators.constraints import Verdict
@@ -199,3 +200,31 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_unique_values_are_checked_without_shuffling_them(spark, store, items, monkeypatch):
+    frame, key_types = type(spark.range(0)), []
+    group_by = frame.groupBy
+
+    def noting(rows, *keys):
+        key_types.extend(kind for _, kind in rows.select(*keys).dtypes)
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame, "groupBy", noting)
+    assert store.replace(ITEMS, items((1, "2"), (2, "1"))).passed
+    assert key_types == ["bigint"]
+
+
+def test_no_hash_decides_that_a_value_repeats(store, items, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit("always the same"))
+    assert store.replace(ITEMS, items((1, "a"), (2, "b"))) == Verdict(2, 0, {"id": 0, "code": 0})
+
+
+@pytest.mark.parametrize(
+    ("settings", "codec"),
+    [({}, ".zstd"), ({"spark.sql.parquet.compression.codec": "snappy"}, ".snappy")],
+)
+def test_tables_use_zstd_unless_a_codec_is_set(spark, store, items, tmp_path, settings, codec):
+    with configured(spark, settings):
+        store.replace(ITEMS, items((1, "a")))
+    assert {file.suffixes[-2] for file in tmp_path.rglob("part-*.parquet")} == {codec}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.csv_text import csv_fields
 from tillworks.operators.rows import literal_rows, with_column_once
 from tillworks.schema import EXPORTS, Datasets, Export
-from tillworks.session import shuffle_partitions, side_by_side
+from tillworks.session import dense_codec, shuffle_partitions, side_by_side
 from tillworks.sources import csv_lines
 from tillworks.sources.files import Folder, ScratchFolder
 from tillworks.sources.scratch import materialize, scratch_folder
@@ -150,7 +150,7 @@ def _land(lines: DataFrame, export: Export, location: str, target: Folder) -> Da
 
     seen = Observation()
     records = _bind(texts, layouts, export).observe(seen, F.count("fragment").alias("fragments"))
-    landed = materialize(records, target / "in-place")
+    landed = materialize(records, target / "in-place", dense_codec(spark))
     if seen.get["fragments"]:
         fragments = landed.where("fragment IS NOT NULL").select("row_no.*", "fragment.*")
         joined = _bind(csv_lines.join_fragments(fragments.join(layouts, "part")), layouts, export)
