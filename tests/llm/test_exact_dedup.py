@@ -68,3 +68,10 @@ def test_ranges_follow_the_keys_and_split_a_hot_one(spark):
     bounds = [bound for _, *pair, _ in ranges for bound in pair]
     assert bounds == sorted(bounds)
     assert max(size for *_, size in ranges) < 1500
+
+
+def test_the_splitters_enter_the_plan_once(spark, monkeypatch, capsys):
+    splitters = Splitters(bytes(range(80)))
+    monkeypatch.setattr(Splitters, "sample", lambda *_, salt: splitters)
+    exact_dedup._sort_in_ranges(corpus(spark, HOT_ROWS).repartition(2), CopyRule()).explain()
+    assert capsys.readouterr().out.count(splitters.joined.hex().upper()) == 1

@@ -1,6 +1,7 @@
 """The classifier chain by its accuracy on held-out rows. The rude texts are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -91,3 +92,33 @@ def test_a_category_that_can_only_be_memorised_is_not_trusted_later():
     assert np.mean((memorised > 0.5) == coin) > 0.95
     assert np.mean((out_of_fold(postings, [], coin, folds) > 0.5) == coin) < 0.65
     assert fit_chain(postings, np.column_stack([coin, coin]), folds)[1].earlier[0] < 1
+
+
+def test_training_collects_two_bytes_for_each_word_of_a_document(spark, monkeypatch):
+    words = [first + second for first in "abcdefghij" for second in "klmnopqrst"]
+    rows = [(2**40 + n, " ".join(words) + " dolt" * (n % 2)) for n in range(400)]
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in rows], "doc_id long, toxic int")
+    frame, collected = type(labels), []
+    to_arrow = frame.toArrow
+
+    def measured(result):
+        collected.append(to_arrow(result))
+        return collected[-1]
+
+    monkeypatch.setattr(frame, "toArrow", measured)
+    (model,) = train_chain(corpus(spark, rows), labels, ["toxic"]).models
+    assert list(model.words) == ["dolt"]
+    assert 0 < sum(table.nbytes for table in collected) < 2.1 * len(rows) * len(words)
+
+
+def test_fitting_makes_no_copy_of_all_postings():
+    draw = np.random.default_rng(11)
+    postings = {f"w{n}": np.flatnonzero(draw.random(1000) < 0.5) for n in range(8000)}
+    coin = draw.integers(0, 2, 1000).astype(float)
+    tracemalloc.start()
+    try:
+        fit_model(postings, [], coin)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < sum(rows.nbytes for rows in postings.values()) / 4

@@ -91,11 +91,11 @@ def _sort_in_ranges(docs: DataFrame, rule: CopyRule) -> DataFrame:
         lambda content: F.concat(fixed_width(content, KEY_BYTES - SALT_BYTES), hash_bytes(content)),
     )
     splitters = Splitters.sample(rows, key, salt=F.col("row.doc_id"))
-    routed = rows.withColumn("key", key).withColumns(
-        {
-            "range": splitters.range_of(F.col("key"), salt=F.col("row.doc_id")),
-            "straddles": splitters.first_range(F.col("key")) != splitters.last_range(F.col("key")),
-        }
+    found = F.col("found")
+    routed = (
+        rows.withColumn("key", key)
+        .withColumn("found", splitters.range_and_bounds(F.col("key"), salt=F.col("row.doc_id")))
+        .select("row", "key", found[0].alias("range"), (found[1] != found[2]).alias("straddles"))
     )
     return _compare_neighbours(routed, rule)
 

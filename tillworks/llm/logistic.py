@@ -22,6 +22,7 @@ RIDGE = 1.0
 
 _NEVER = -30.0
 _FREE_BIAS = 100.0
+_WORDS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -99,10 +100,7 @@ def _telling_words(postings: Postings, target: np.ndarray) -> dict[str, float]:
     if not postings or rate == 1:
         return {}
     known = ~np.isnan(target)
-    rows = np.concatenate(list(postings.values()))
-    firsts = np.cumsum([0, *map(len, postings.values())])[:-1]
-    seen = np.add.reduceat(known[rows], firsts, dtype=np.int32)
-    positive = np.add.reduceat((target == 1)[rows], firsts, dtype=np.int32)
+    seen, positive = _count_marked(postings, known, target == 1)
     strength = np.abs(positive - seen * rate) / np.sqrt(seen * (1 - seen / known.sum()) + 1)
     shift = np.abs(np.log((positive + rate) / (seen - positive + 1 - rate) * (1 - rate) / rate))
     usable = np.flatnonzero((seen > 1) & (shift > 0))
@@ -111,5 +109,15 @@ def _telling_words(postings: Postings, target: np.ndarray) -> dict[str, float]:
     return {words[place]: float(shift[place]) for place in strongest}
 
 
+def _count_marked(postings: Postings, *marks: np.ndarray) -> np.ndarray:
+    """For each mark, how many rows of each word bear it. Few postings are copied at a time."""
+    lists, counts = list(postings.values()), []
+    for start in range(0, len(lists), _WORDS_AT_ONCE):
+        some = lists[start : start + _WORDS_AT_ONCE]
+        rows, firsts = np.concatenate(some, dtype=np.intp), np.cumsum([0, *map(len, some[:-1])])
+        counts.append([np.add.reduceat(mark[rows], firsts, dtype=np.int32) for mark in marks])
+    return np.concatenate(counts, axis=1)
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import bind
 from tillworks.session import shuffle_partitions
 
 KEY_BYTES = 64
@@ -48,18 +47,25 @@ class Splitters:
         return cls(b"".join(routes[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]))
 
     def range_of(self, key: Column, salt: Column) -> Column:
-        return self._search(_route(key, salt))
+        return self._search(_route(key, salt))[0]
 
     def first_range(self, key: Column) -> Column:
         """The lowest range that can hold the key, whatever the salt."""
-        return self._search(fixed_width(key, KEY_BYTES))
+        return self._search(_lowest_route(key))[0]
 
     def last_range(self, key: Column) -> Column:
         """The highest range that can hold the key, whatever the salt."""
-        return self._search(F.concat(fixed_width(key, KEY_BYTES), F.lit(b"\xff")))
+        return self._search(_highest_route(key))[0]
 
-    def _search(self, route: Column) -> Column:
-        """How many splitters are at most the route, by binary search."""
+    def range_and_bounds(self, key: Column, salt: Column) -> Column:
+        """An array of ``range_of``, ``first_range`` and ``last_range``, in a third of the plan."""
+        return self._search(_route(key, salt), _lowest_route(key), _highest_route(key))
+
+    def _search(self, *routes: Column) -> Column:
+        """How many splitters are at most each route, by binary search.
+
+        The splitters enter the plan once for all routes, because Spark prints every copy in full.
+        """
         count = len(self.joined) // _ROUTE_BYTES
         steps = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
 
@@ -69,11 +75,19 @@ class Splitters:
             passes = (passed + step <= count) & (splitter <= sought)
             return F.when(passes, passed + step).otherwise(passed)
 
-        return bind(
-            route,
+        return F.transform(
+            F.array(*routes),
             lambda sought: F.aggregate(steps, F.lit(0), lambda n, step: advance(sought, n, step)),
         )
 
 
 def _route(key: Column, salt: Column) -> Column:
     return F.concat(fixed_width(key, KEY_BYTES), hash_bytes(salt))
+
+
+def _lowest_route(key: Column) -> Column:
+    return fixed_width(key, KEY_BYTES)
+
+
+def _highest_route(key: Column) -> Column:
+    return F.concat(fixed_width(key, KEY_BYTES), F.lit(b"\xff"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +100,7 @@ def train_chain(
     )
     with materialized(docs.sparkSession, examples) as sample:
         rows = sorted(sample.groupBy("doc_id", "flags").agg(F.min("fold").alias("fold")).collect())
-        postings = _postings(sample, np.array([row.doc_id for row in rows]), vocabulary_words)
+        postings = _postings(sample, [row.doc_id for row in rows], vocabulary_words)
 
     targets = np.array([row.flags for row in rows], float).reshape(len(rows), len(categories))
     models = fit_chain(postings, targets, np.array([row.fold for row in rows], int))
@@ -142,18 +143,26 @@ def _terms(text: Column) -> Column:
     return bind(F.array_distinct(runs), with_stems)
 
 
-def _postings(sample: DataFrame, ids: np.ndarray, words: int) -> dict[str, np.ndarray]:
-    """For each widespread word, the places in the sorted ``ids`` of the documents that have it."""
+def _postings(sample: DataFrame, ids: Sequence[int], words: int) -> dict[str, np.ndarray]:
+    """For each widespread word, the places in ``ids`` of the documents that have it.
+
+    The executors turn ids into places, which take a quarter of the space in a sample of the default
+    size. The arrays are views of what is collected, so it is held only once.
+    """
+    place = np.arange(len(ids), dtype=np.int16 if len(ids) <= 2**15 else np.int32)
+    places = pa.table({"doc_id": pa.array(ids, pa.int64()), "place": place})
     widespread = (
-        sample.select("doc_id", F.explode("terms").alias("word"))
+        sample.join(F.broadcast(sample.sparkSession.createDataFrame(places)), "doc_id")
+        .select("place", F.explode("terms").alias("word"))
         .groupBy("word")
-        .agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
-        .where(F.size("ids") > 1)
-        .orderBy(F.size("ids").desc(), "word")
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
+        .where(F.size("places") > 1)
+        .orderBy(F.size("places").desc(), "word")
         .limit(words)
         .toArrow()
     )
-    return {
-        word: np.searchsorted(ids, found.values.to_numpy()).astype(np.int32)
-        for word, found in zip(widespread["word"].to_pylist(), widespread["ids"])
-    }
+    postings = {}
+    for batch in widespread.to_batches():
+        found, bounds = batch["places"].values.to_numpy(), batch["places"].offsets.to_numpy()
+        postings.update(zip(batch["word"].to_pylist(), np.split(found, bounds)[1:-1]))
+    return postings
