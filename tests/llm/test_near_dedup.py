@@ -12,7 +12,7 @@ from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, prose
 from tillworks.llm import near_dedup, queries
 from tillworks.llm.minhash import SIGNATURE_VALUE, Similarity
 from tillworks.llm.near_dedup import drop_near_copies, find_near_copies
-from tillworks.llm.tasks import map_groups
+from tillworks.llm.tasks import map_batches, map_groups
 
 
 def brute_force(rows, size: int, threshold: str) -> list[tuple]:
@@ -91,6 +91,26 @@ def test_filled_in_templates_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert seats[-1] < 2 * len(rows)
 
 
+@pytest.mark.parametrize(("batch_bytes", "most_rows"), [(2**21, 12_000), (1, 48_000)])
+def test_what_a_crowd_shares_is_counted_once_per_batch(spark, monkeypatch, batch_bytes, most_rows):
+    """The texts have 47,960 shingles, of which 8,160 differ. No cut between them loses a link."""
+    template = prose(50, 204)
+    rows = [(n, f"{template} {prose(n, 40)}") for n in range(1000, 1199)] + [(2000, template)]
+    counted = []
+
+    def counting(texts, work, schema):
+        if "shingle long" not in schema:
+            return map_batches(texts, work, schema)
+        shingles = map_batches(texts, work, schema, batch_bytes)
+        counted.append(shingles.count())
+        return shingles
+
+    monkeypatch.setattr(near_dedup, "map_batches", counting)
+    found = find_near_copies(corpus(spark, rows), block_documents=8)
+    assert_rows(found, brute_force(rows, 5, "0.8"))
+    assert 0 < sum(counted) <= most_rows
+
+
 def test_an_empty_table(spark):
     assert drop_near_copies(corpus(spark, [])).isEmpty()
 

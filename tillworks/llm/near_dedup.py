@@ -174,8 +174,8 @@ def _contenders(unsettled: DataFrame, suspects: DataFrame, similarity: Similarit
     At a threshold t, a link takes t of the larger set and 2t / (1 + t) of the smaller. A member
     that can be the smaller one ``leads``.
     """
-    sets = suspects.join(unsettled.select("node"), "node", "left_semi")
-    sets = sets.withColumn("set", F.xxhash64("digest"))
+    crowds = unsettled.groupBy("node").agg(F.min("main").alias("crowd"))
+    sets = suspects.join(crowds, "node").withColumn("set", F.xxhash64("digest"))
     size, t = F.col("n_shingles"), similarity.exact_threshold
     # One shingle is granted, so that rounding can rule out no link.
     shared = size - F.zeroifnull("own") + 1
@@ -189,18 +189,26 @@ def _contenders(unsettled: DataFrame, suspects: DataFrame, similarity: Similarit
 
 
 def _own_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """How many shingles of each ``set`` are in no other. Equal hashes can only lower the count."""
+    """How many shingles of each ``set`` are in no other. Equal hashes can only lower the count.
 
-    def hashed(batch: pa.RecordBatch) -> tuple:
+    The texts of a ``crowd`` are sorted together, so what they share leaves a batch once, without an
+    owner, instead of once per text.
+    """
+
+    def distinct(batch: pa.RecordBatch) -> tuple:
         hashes = list(map(similarity.shingle_hashes, utf8(batch["text"])))
         rows = np.repeat(np.arange(len(batch)), list(map(len, hashes)))
-        return batch["node"].take(rows), batch["set"].take(rows), np.concatenate(hashes).view("<i8")
+        found = np.unique_all(np.concatenate(hashes))
+        owners = pa.array(rows[found.indices], mask=found.counts > 1)
+        return batch["node"].take(owners), batch["set"].take(owners), found.values.view("<i8")
 
-    shingles = map_batches(sets.select("node", "set", "text"), hashed, _SHINGLES)
+    texts = sets.orderBy("crowd", "node").select("node", "set", "text")
+    shingles = map_batches(texts, distinct, _SHINGLES)
     owners = shingles.groupBy("shingle").agg(
-        F.count("*").alias("sets"), F.min("node").alias("node"), F.min("set").alias("set")
+        F.count("*").alias("batches"), F.min("node").alias("node"), F.min("set").alias("set")
     )
-    return owners.where("sets = 1").groupBy("node", "set").agg(F.count("*").alias("own"))
+    owned = owners.where("batches = 1 AND node IS NOT NULL")
+    return owned.groupBy("node", "set").agg(F.count("*").alias("own"))
 
 
 def _exhaustive_seats(contenders: DataFrame, folder: Folder) -> DataFrame:
