@@ -230,3 +230,28 @@ def test_a_replay_of_uploads_needs_no_partition_setting(spark, store, unsized_cl
 def test_a_replay_of_defect_counts_sizes_its_own_state(store, transactions, unsized_cluster):
     replay(store, totals.monitor_defects, transactions, F.lit(0))
     assert_rows(store.read(totals.DAILY_DEFECTS), [(EARLIER.date(), 13, 1, 1, 3, 1, 2)])
+
+
+@pytest.fixture
+def frequent_state_upkeep(spark):
+    """The first stream sets the interval of upkeep for the whole process, so it is reset."""
+    state_stores = spark._jvm.org.apache.spark.sql.execution.streaming.state.StateStore
+    state_stores.stop()
+    with configured(spark, {"spark.sql.streaming.stateStore.maintenanceInterval": "20ms"}):
+        yield
+    state_stores.stop()
+
+
+def test_a_short_run_survives_the_upkeep_that_another_stream_started(
+    spark, stocked, transactions, inbox, frequent_state_upkeep
+):
+    transactions.write.mode("append").parquet(str(inbox))
+    arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.transactions))
+    running = totals.monitor_defects(stocked, arrivals).start(every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    replay(stocked, totals.track_customer_revenue, transactions, F.expr("int(row_no > 50)"))
+    spend = stocked.read(totals.LIVE_CUSTOMER_REVENUE).drop("customer_name", "customer_email")
+    assert_rows(spend, [("c1", 51), ("c4", 10000), ("c6", 0)])
