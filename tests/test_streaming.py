@@ -1,9 +1,12 @@
 """Streaming jobs across batch cuts, restarts and failures, on a made-up shop."""
 
+import time
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -255,3 +258,47 @@ def test_a_short_run_survives_the_upkeep_that_another_stream_started(
     replay(stocked, totals.track_customer_revenue, transactions, F.expr("int(row_no > 50)"))
     spend = stocked.read(totals.LIVE_CUSTOMER_REVENUE).drop("customer_name", "customer_email")
     assert_rows(spend, [("c1", 51), ("c4", 10000), ("c6", 0)])
+
+
+@pytest.fixture
+def open_state(spark):
+    """Lists the working folders of open state, in a process that has not started its upkeep."""
+    spark._jvm.org.apache.spark.sql.execution.streaming.state.StateStore.stop()
+    local = Path(SparkFiles.getRootDirectory()).parent
+    earlier = set(local.glob("StateStoreId*"))
+    return lambda: set(local.glob("StateStoreId*")) - earlier
+
+
+def replay_and_measure(store, job, rows, delivery, measure) -> list:
+    """What ``measure`` returns in each batch, while the job's state is open."""
+    measured = []
+
+    def measuring_job(store, arrivals):
+        stream = job(store, arrivals)
+
+        def measure_then_write(batch, number):
+            measured.append(measure())
+            stream.write_batch(batch, number)
+
+        return replace(stream, write_batch=measure_then_write)
+
+    replay(store, measuring_job, rows, delivery)
+    return measured
+
+
+def test_the_state_of_a_stopped_run_is_closed_within_seconds(stocked, transactions, open_state):
+    job = cleaning.accept_transactions
+    (opened,) = replay_and_measure(stocked, job, transactions, F.lit(0), open_state)
+    assert len(opened) == 2
+    deadline = time.monotonic() + 10
+    while open_state() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not open_state()
+    accepted = stocked.read(cleaning.ACCEPTED_TRANSACTIONS)
+    assert_rows(accepted.select("row_no"), zip([10, 40, 80, 120]))
+
+
+def test_upkeep_follows_the_size_of_the_state_unless_it_is_set(spark):
+    assert [runner._upkeep_interval(spark, n) for n in (2, 2000, 10**6)] == ["1s", "10s", "60s"]
+    with configured(spark, {"spark.sql.streaming.stateStore.maintenanceInterval": "5min"}):
+        assert runner._upkeep_interval(spark, 2) == "5min"
