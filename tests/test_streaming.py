@@ -302,3 +302,14 @@ def test_upkeep_follows_the_size_of_the_state_unless_it_is_set(spark):
     assert [runner._upkeep_interval(spark, n) for n in (2, 2000, 10**6)] == ["1s", "10s", "60s"]
     with configured(spark, {"spark.sql.streaming.stateStore.maintenanceInterval": "5min"}):
         assert runner._upkeep_interval(spark, 2) == "5min"
+
+
+def test_a_small_state_takes_little_disk(spark, store, open_state):
+    def bytes_on_disk():
+        return sum(512 * f.stat().st_blocks for folder in open_state() for f in folder.rglob("*"))
+
+    rows = [(n, f"t{n % 2}", None, None, "1.5", "2026-06-24", EARLIER) for n in range(3)]
+    raw = spark.createDataFrame(rows, raw_schema(EXPORTS.transactions))
+    (taken,) = replay_and_measure(store, totals.track_daily_revenue, raw, F.lit(0), bytes_on_disk)
+    assert 0 < taken < 2**20
+    assert_rows(store.read(totals.DAILY_REVENUE), [(date(2026, 6, 24), 2, 3, 0, 0)])
