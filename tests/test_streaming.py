@@ -313,3 +313,26 @@ def test_a_small_state_takes_little_disk(spark, store, open_state):
     (taken,) = replay_and_measure(store, totals.track_daily_revenue, raw, F.lit(0), bytes_on_disk)
     assert 0 < taken < 2**20
     assert_rows(store.read(totals.DAILY_REVENUE), [(date(2026, 6, 24), 2, 3, 0, 0)])
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.shuffle.partitions": "50"}])
+def test_defect_counts_keep_few_state_partitions_on_any_cluster(
+    spark, store, transactions, inbox, unsized_cluster, settings
+):
+    transactions.write.mode("append").parquet(str(inbox))
+    arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.transactions))
+    with configured(spark, settings):
+        totals.monitor_defects(store, arrivals).catch_up()
+    state = Folder(spark, store.folder / "_progress/monitor_defects/state/0")
+    assert sum(name.isdigit() for name in state.names()) == 8
+    assert_rows(store.read(totals.DAILY_DEFECTS), [(EARLIER.date(), 13, 1, 1, 3, 1, 2)])
+
+
+def test_defect_counts_resume_from_state_with_other_partitions(spark, store, transactions, inbox):
+    arrivals = read_inbox(spark, str(inbox), raw_schema(EXPORTS.transactions))
+    stream = totals.monitor_defects(store, arrivals)
+    transactions.where("row_no <= 50").write.mode("append").parquet(str(inbox))
+    replace(stream, settings={"spark.sql.shuffle.partitions": "3"}).catch_up()
+    transactions.where("row_no > 50").write.mode("append").parquet(str(inbox))
+    stream.catch_up()
+    assert_rows(store.read(totals.DAILY_DEFECTS), [(EARLIER.date(), 13, 1, 1, 3, 1, 2)])

@@ -20,6 +20,9 @@ from tillworks.streaming.runner import StreamJob
 # A transaction is late if it arrives more than this many days after the purchase.
 LATE_AFTER_DAYS = 7
 
+# Defects are summed per day before the shuffle, and the state holds one row for each day.
+DEFECT_STATE_PARTITIONS = 8
+
 LIVE_CUSTOMER_REVENUE = Table(
     "live_customer_revenue",
     {
@@ -99,7 +102,10 @@ def monitor_defects(store: Store, raw: DataFrame) -> StreamJob:
         store.upsert(DAILY_DEFECTS, changed_days, number)
 
     store.create(DAILY_DEFECTS)
-    return StreamJob("monitor_defects", store, quality.daily_defects(raw), write_batch)
+    updates = quality.daily_defects(raw)
+    return StreamJob(
+        "monitor_defects", store, updates, write_batch, state_partitions=DEFECT_STATE_PARTITIONS
+    )
 
 
 def _clean_sales(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
