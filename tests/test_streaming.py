@@ -336,3 +336,28 @@ def test_defect_counts_resume_from_state_with_other_partitions(spark, store, tra
     transactions.where("row_no > 50").write.mode("append").parquet(str(inbox))
     stream.catch_up()
     assert_rows(store.read(totals.DAILY_DEFECTS), [(EARLIER.date(), 13, 1, 1, 3, 1, 2)])
+
+
+def test_an_inbox_of_uploads_needs_no_partition_setting(spark, store, inbox, unsized_cluster):
+    files = [("good.csv", "customers", EARLIER, "email,customer_id\ne1,c1\nNA,c2")]
+    spark.createDataFrame(files, UPLOADS_SCHEMA).write.mode("append").parquet(str(inbox))
+    ingest.land_uploads(store, read_inbox(spark, str(inbox), UPLOADS_SCHEMA)).catch_up()
+    assert_rows(ingest.landing_report(store), [("good.csv", "customers", "ok", 2, 1)])
+
+
+def test_an_upload_without_content_or_dataset_is_quarantined(spark, store):
+    # These broken uploads are made up for the test.
+    files = [
+        ("void.csv", "customers", EARLIER, None),
+        ("stray.csv", None, EARLIER, "email,customer_id\ne1,c1"),
+        ("good.csv", "customers", EARLIER, "email,customer_id\ne2,c2"),
+    ]
+    replay(store, ingest.land_uploads, spark.createDataFrame(files, UPLOADS_SCHEMA), F.lit(0))
+    assert_rows(
+        ingest.landing_report(store),
+        [
+            ("void.csv", "customers", "empty", 0, 0),
+            ("stray.csv", None, "unknown_dataset", 0, 0),
+            ("good.csv", "customers", "ok", 1, 0),
+        ],
+    )

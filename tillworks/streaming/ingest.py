@@ -21,7 +21,9 @@ _FILE_COLUMNS = {"file_path": "string", "dataset": "string", "status": "string"}
 
 LANDING_TABLES = Datasets(*map(_landing_table, EXPORTS))
 LANDED_FILES = Table("landed_files", _FILE_COLUMNS)
-QUARANTINED_FILES = Table("quarantined_files", {**_FILE_COLUMNS, "content": "string"})
+QUARANTINED_FILES = Table(
+    "quarantined_files", {**_FILE_COLUMNS, "content": "string"}, nullable=("dataset", "content")
+)
 
 
 def land_uploads(store: Store, uploads: DataFrame) -> StreamJob:
@@ -38,7 +40,7 @@ def land_uploads(store: Store, uploads: DataFrame) -> StreamJob:
     for table in (*LANDING_TABLES, LANDED_FILES, QUARANTINED_FILES):
         store.create(table)
     files = parse_uploads(uploads).withColumn("content", F.when(is_broken, F.col("content")))
-    return StreamJob("land_uploads", store, files, write_batch)
+    return StreamJob("land_uploads", store, files, write_batch, state_partitions=0)
 
 
 def landing_report(store: Store) -> DataFrame:
